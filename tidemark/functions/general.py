@@ -15,6 +15,11 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def quoted(name: str) -> Column:
+    """Refer to the column with exactly this name, even if it has a dot or a backtick."""
+    return F.col("`{}`".format(name.replace("`", "``")))
+
+
 def labels_that_apply(conditions: Mapping[str, Column]) -> Column:
     """List, in the given order, the labels whose condition is true."""
     return F.array_compact(F.array(*[F.when(test, label) for label, test in conditions.items()]))

@@ -1,15 +1,20 @@
 """Strict reading of JSON objects that keeps the type of every value.
 
 Spark's own readers are too forgiving for a quality gate: they turn ``5`` into ``"5"`` when a
-string is expected and ignore whatever follows the first object on a line. Here a line is parsed
-once into a map from names to *tagged* text. A blank is put after every quote before parsing. After
-a closing quote it is plain JSON white space; after an opening quote it becomes the first character
-of the string. So in the parsed map the strings, and only the strings, start with a blank.
+string is expected and ignore whatever follows the first object on a line. Here ``from_json`` reads
+every value as text, after a blank has been put behind every quote. Behind a closing quote that is
+plain JSON white space; behind an opening quote it becomes the first character of the string. So
+the strings, and only the strings, come out *tagged* with a leading blank.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.general import evaluated_once
+
+# The columns that :func:`with_json_object` adds and the other functions read.
+OBJECT_COLUMNS = _NAMES, _VALUES = "json_names", "json_values"
+
 _TAG = " "
 # Appended after the line. No name in the line lacks the tag, so the line cannot forge this one.
 _END_KEY = "end"
@@ -21,67 +26,86 @@ _STRICT = {
 }
 
 
-def object_fields(text: Column) -> Column:
-    """Parse ``text`` into a map of tagged values; null unless it is exactly one JSON object.
-
-    Of a name that the object holds twice, the last value counts.
-    """
-    # Escaped backslashes and quotes are respelled first, so that every quote left is a delimiter.
-    for character in ("\\", '"'):
-        text = F.replace(text, F.lit(f"\\{character}"), F.lit(f"\\u{ord(character):04x}"))
-    text = F.replace(text, F.lit('"'), F.lit(f'"{_TAG}'))
-    enclosed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_KEY}":0}}]'))
+def with_json_object(frame: DataFrame, text: Column) -> DataFrame:
+    """Parse ``text`` once, so that the other functions of this module can look into it."""
+    enclosed = F.concat(F.lit("["), _tagged(text), F.lit(f',{{"{_END_KEY}":0}}]'))
     items = F.from_json(enclosed, "array<map<string,string>>", _STRICT)
-    # Passing the items through a lambda binds them, so the text is parsed a single time.
-    return F.transform(F.array(items), _sole_object)[0]
+    fields = F.when(F.get("json_items", 1)[_END_KEY].isNotNull(), F.get("json_items", 0))
+    # Lookups take the first match. Reversed, a name that is there twice has its last value.
+    columns = {_NAMES: F.reverse(F.map_keys(fields)), _VALUES: F.reverse(F.map_values(fields))}
+    parsed = frame.withColumn("json_items", evaluated_once(items))
+    return parsed.withColumns(columns).drop("json_items")
 
 
-def _sole_object(items: Column) -> Column:
-    fields = F.get(items, 0)
-    names = F.map_keys(fields)
-    last_entries = F.filter(
-        F.map_entries(fields),
-        lambda entry, at: ~F.array_contains(F.slice(names, at + 2, F.size(names)), entry["key"]),
-    )
-    repeats_names = F.size(F.array_distinct(names)) < F.size(names)
-    return F.when(
-        F.get(items, 1)[_END_KEY].isNotNull(),
-        F.when(repeats_names, F.map_from_entries(last_entries)).otherwise(fields),
-    )
+def is_object() -> Column:
+    """Tell whether the text was exactly one JSON object."""
+    return F.isnotnull(_NAMES)
 
 
-def _untagged(text: Column) -> Column:
-    return F.substring(text, len(_TAG) + 1, _LONGEST_TEXT)
+def field_count() -> Column:
+    """Count the object's top-level entries."""
+    return F.size(_NAMES)
 
 
-def _integer(value: Column) -> Column:
-    return F.when(~value.startswith(_TAG) & ~value.contains("."), value.try_cast("bigint"))
-
-
-def has_field(fields: Column, name: str) -> Column:
+def has_field(name: str) -> Column:
     """Tell whether the object has the name, even if only with null."""
-    return F.map_contains_key(fields, _TAG + name)
+    return F.array_contains(_NAMES, _TAG + name)
 
 
-def has_value(fields: Column, name: str) -> Column:
+def has_value(name: str) -> Column:
     """Tell whether the object holds something other than null under the name."""
-    return fields[_TAG + name].isNotNull()
+    return _value(name).isNotNull()
 
 
-def typed_field(fields: Column, name: str, field_type: str) -> Column:
-    """Return the named value if it has the given type, and null otherwise. Nothing is converted."""
-    value = fields[_TAG + name]
+def typed_field(name: str, field_type: str) -> Column:
+    """Return the named value if it is a ``string`` or ``bigint`` as asked, and null otherwise."""
+    value = _value(name)
     if field_type == "string":
         return F.when(value.startswith(_TAG), _untagged(value))
     if field_type == "bigint":
         return _integer(value)
-    if field_type == "double":
-        return F.when(_kind(value).isin("bigint", "double"), value.try_cast("double"))
-    if field_type == "boolean":
-        return F.when(value.isin("true", "false"), value == "true")
     raise ValueError(f"cannot read field {name!r} as {field_type}")
 
 
+def object_shape() -> Column:
+    """Describe the object as JSON text that has the kind of each value in place of the value.
+
+    The kinds are null, string, bigint, double (any other number), boolean, struct and array.
+    """
+    entries = F.transform(
+        F.array_distinct(_NAMES), lambda name: F.struct(_untagged(name), _kind(_value(name)))
+    )
+    return F.to_json(F.map_from_entries(entries))
+
+
+def kinds_in(shape: Column | str) -> Column:
+    """Read an :func:`object_shape` as a map from names to kinds."""
+    return F.from_json(shape, "map<string,string>")
+
+
+def _tagged(text: Column) -> Column:
+    # Escaped backslashes and quotes are respelled first, so that every quote left is a delimiter.
+    respelled = text
+    for character in ("\\", '"'):
+        escape, code_point = f"\\{character}", f"\\u{ord(character):04x}"
+        respelled = F.replace(respelled, F.lit(escape), F.lit(code_point))
+    delimited = F.when(text.contains("\\"), respelled).otherwise(text)
+    return F.replace(delimited, F.lit('"'), F.lit(f'"{_TAG}'))
+
+
+def _untagged(text: Column) -> Column:
+    return F.substring(text, len(_TAG) + 1, _LONGEST_TEXT)
+
+
+def _value(name: str | Column) -> Column:
+    tagged_name = _TAG + name if isinstance(name, str) else name
+    return F.get(_VALUES, F.array_position(_NAMES, tagged_name).cast("int") - 1)
+
+
+def _integer(value: Column) -> Column:
+    return F.when(~value.startswith(_TAG) & ~value.contains("."), value.try_cast("bigint"))
+
+
 def _kind(value: Column) -> Column:
     return (
         F.when(value.isNull(), "null")
@@ -92,16 +116,3 @@ def _kind(value: Column) -> Column:
         .when(_integer(value).isNotNull(), "bigint")
         .otherwise("double")
     )
-
-
-def shape_of(fields: Column) -> Column:
-    """List the object's names with the kind of value under each, as ``(field, kind)`` structs.
-
-    The kinds are null, string, bigint, double (any other number), boolean, struct and array.
-    """
-    return F.transform(
-        F.map_entries(fields),
-        lambda entry: F.struct(
-            _untagged(entry["key"]).alias("field"), _kind(entry["value"]).alias("kind")
-        ),
-    )

@@ -5,14 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.general import quoted
 from tidemark.sources.tables import literal_table
 
 
 def count_nulls(table: DataFrame) -> DataFrame:
     """Return one row that holds, under each column's name, its number of nulls."""
-    return table.select(
-        *[F.count_if(table[at].isNull()).alias(name) for at, name in enumerate(table.columns)]
-    )
+    return table.select(*[F.count_if(quoted(name).isNull()).alias(name) for name in table.columns])
 
 
 def profile_columns(table: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,54 +1,54 @@
 """Turning JSON lines into typed log records."""
 
-from functools import reduce
-from operator import or_
+import json
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.general import evaluated_once
-from tidemark.functions.json_values import has_value, object_fields, shape_of, typed_field
+from tidemark.functions import json_values
+from tidemark.functions.general import quoted
 from tidemark.sources.schemas import LOG_SCHEMA, ExpectedSchema
 
 
 def parse_lines(lines: DataFrame, schema: ExpectedSchema = LOG_SCHEMA) -> DataFrame:
-    """Replace the ``line`` column by typed fields and a verdict.
+    """Replace the ``line`` column by the schema's text and integer fields, and a verdict.
 
     A field is null if it is absent, null or of another JSON type. The further columns are:
 
-    - ``is_record``: whether the line is exactly one JSON object;
-    - ``line_state``: for a record ``mistyped`` if a field holds another type, else ``ok``; for
-      other lines ``blank`` if they hold only spaces and tabs, else ``broken``;
-    - ``is_broken``: whether it is ``broken``, which is cheaper to tell than the whole state;
+    - ``is_record``: the line is exactly one JSON object;
+    - ``is_broken``: it is not, and holds more than spaces and tabs;
+    - ``line_state``: ``broken``, ``blank``, ``mistyped`` if a field holds another type, or ``ok``;
     - ``corrupt_record``: the line itself unless it is ``ok``;
-    - ``shape``: the name and kind of every top-level value, expected or not.
+    - ``shape``: JSON text with the name and kind of every top-level value, expected or not.
 
     Each line is parsed once, and Spark computes only the columns that the caller goes on to use.
     """
-    line, fields = F.col("line"), F.col("fields")
-    values = {field.name: typed_field(fields, field.name, field.type) for field in schema.fields}
-    mistyped = reduce(
-        or_,
-        (has_value(fields, name) & value.isNull() for name, value in values.items()),
-        F.lit(False),
-    )
-    is_broken = fields.isNull() & line.rlike(r"[^ \t]")
-    state = F.when(is_broken, "broken").when(fields.isNull(), "blank").when(mistyped, "mistyped")
-    return (
-        lines.withColumn("fields", evaluated_once(object_fields(line)))
-        .withColumns(
-            {
-                **values,
-                "is_record": fields.isNotNull(),
-                "is_broken": is_broken,
-                "line_state": state.otherwise("ok"),
-                "shape": shape_of(fields),
-            }
-        )
-        .withColumn("corrupt_record", F.when(F.col("line_state") != "ok", line))
-        .drop("line", "fields")
+    line = F.col("line")
+    typed = json_values.with_json_object(lines, line).withColumns(
+        {field.name: json_values.typed_field(field.name, field.type) for field in schema.fields}
     )
 
+    is_mistyped, is_regular = F.lit(False), json_values.field_count() == len(schema.fields)
+    for name in schema.names:
+        has_type = F.isnotnull(quoted(name))
+        is_mistyped |= ~has_type & json_values.has_value(name)
+        is_regular &= has_type
+    # Most lines have exactly the expected fields and types, so their shape need not be worked out.
+    regular_shape = json.dumps({field.name: field.type for field in schema.fields})
+
+    is_record = json_values.is_object()
+    is_broken = ~is_record & line.rlike(r"[^ \t]")
+    fault = F.when(is_broken, "broken").when(~is_record, "blank").when(is_mistyped, "mistyped")
+    return typed.withColumns(
+        {
+            "is_record": is_record,
+            "is_broken": is_broken,
+            "line_state": fault.otherwise("ok"),
+            "corrupt_record": F.when(fault.isNotNull(), line),
+            "shape": F.when(is_regular, regular_shape).otherwise(json_values.object_shape()),
+        }
+    ).drop("line", *json_values.OBJECT_COLUMNS)
+
 
 def parse_records(lines: DataFrame, schema: ExpectedSchema = LOG_SCHEMA) -> DataFrame:
     """Like :func:`parse_lines`, without the broken and blank lines."""

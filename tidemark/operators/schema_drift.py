@@ -11,12 +11,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.general import labels_that_apply
+from tidemark.functions.json_values import kinds_in
 from tidemark.operators.quality import DEFAULT_GATE, QualityGate
 from tidemark.scratch import checkpointed
 from tidemark.sources.schemas import LOG_SCHEMA, ExpectedSchema
 from tidemark.sources.tables import literal_rows
 
-_SHAPE_ENTRY = "struct<field:string,kind:string>"
+
+def _shape_entries() -> Column:
+    """Generate a shape's ``field`` and ``kind`` pairs, and one pair of nulls for the line itself."""
+    entries = F.coalesce(F.map_entries(kinds_in("shape")), F.array())
+    own = F.lit(None).cast("struct<key:string,value:string>")
+    return F.inline(F.concat(entries, F.array(own))).alias("field", "kind")
 
 
 def observed_fields(parsed: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -25,6 +31,11 @@ def observed_fields(parsed: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     ``kinds`` are the kinds of its non-null values and ``field_type`` the one type that holds them
     all. ``present_n`` counts the records with the name, ``filled_n`` those where it is not null.
     """
+    return _fields_and_groups(parsed, keys).filter(F.isnotnull("field"))
+
+
+def _fields_and_groups(parsed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Return :func:`observed_fields` plus a row with a null field for every group."""
     kinds, filled = F.col("kinds"), F.col("kind") != "null"
     field_type = (
         F.when(F.size(kinds) == 1, kinds[0])
@@ -34,7 +45,7 @@ def observed_fields(parsed: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return (
         parsed.groupBy(*keys, "shape")
         .agg(F.count("*").alias("records"))
-        .select(*keys, "records", F.inline("shape"))
+        .select(*keys, "records", _shape_entries())
         .groupBy(*keys, "field")
         .agg(
             F.sort_array(F.collect_set(F.when(filled, F.col("kind")))).alias("kinds"),
@@ -59,11 +70,8 @@ def compare_schemas(parsed: DataFrame, schemas: Mapping[str, ExpectedSchema]) ->
     An extra field is reported but does not fail. Any JSON field can be left out, so a field that a
     schema declares non-nullable is always reported.
     """
-    # A null field for every line that has none keeps the files without fields in the comparison.
-    no_field = F.array(F.lit(None).cast(_SHAPE_ENTRY))
-    shapes = parsed.withColumn("shape", F.when(F.size("shape") > 0, F.col("shape")).otherwise(no_field))
     found = checkpointed(
-        observed_fields(shapes, ["file_name"]).select("file_name", "field", "field_type")
+        _fields_and_groups(parsed, ["file_name"]).select("file_name", "field", "field_type")
     )
 
     documents = [{"schema_name": name, "schema_version": s.version} for name, s in schemas.items()]
@@ -74,13 +82,8 @@ def compare_schemas(parsed: DataFrame, schemas: Mapping[str, ExpectedSchema]) ->
     ]
     header = "schema_name string, schema_version string"
     actual = found.filter(F.isnotnull("field")).select("*", literal_rows(documents, header))
-    expected = (
-        found.select("file_name")
-        .distinct()
-        .select(
-            "*", literal_rows(entries, f"{header}, field string, declared string, nullable boolean")
-        )
-    )
+    declared = literal_rows(entries, f"{header}, field string, declared string, nullable boolean")
+    expected = found.filter(F.isnull("field")).select("file_name", declared)
 
     is_expected, is_present = F.isnotnull("nullable"), F.isnotnull("field_type")
     issues = {
@@ -126,7 +129,7 @@ def conformity(parsed: DataFrame, schema: ExpectedSchema = LOG_SCHEMA) -> DataFr
         parsed.groupBy("file_name", "shape")
         .agg(F.count_if("is_record").alias("records"))
         .withColumn("field", F.explode(F.lit(schema.names)))
-        .withColumn("kind", F.try_element_at(F.map_from_entries("shape"), "field"))
+        .withColumn("kind", F.try_element_at(kinds_in("shape"), "field"))
         .groupBy("file_name", "field")
         .agg(
             *[
@@ -142,14 +145,14 @@ def file_reports(
 ) -> DataFrame:
     """Give every file its own schema check, quality measures and gate decision, in one pass."""
     counts = ["broken_lines", *gate.measure_names]
-    # Each shape becomes one row per field, plus one with a null field that carries its counts.
+    # Only the entry with the null field carries the counts, so that each line counts once.
     per_field = (
         parsed.groupBy("file_name", "shape")
         .agg(
             F.count_if("is_broken").alias("broken_lines"),
             *gate.measures(F.col("is_record")),
         )
-        .select("*", F.inline_outer(F.array_append("shape", F.lit(None).cast(_SHAPE_ENTRY))))
+        .select("*", _shape_entries())
         .groupBy("file_name", "field")
         .agg(
             F.bool_or(_is_mistyped(schema)).alias("mistyped"),

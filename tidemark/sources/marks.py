@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import storage
-from tidemark.functions.general import evaluated_once
-from tidemark.functions.json_values import has_field, object_fields, typed_field
+from tidemark.functions.json_values import has_field, typed_field, with_json_object
 from tidemark.functions.times import EPOCH
 
 MARK_KEY = "last_processed_timestamp"
@@ -53,8 +52,6 @@ def save_mark(spark: SparkSession, path: str, mark: str | None, **details: str)
 
 def consumer_marks(state_files: DataFrame) -> DataFrame:
     """Apply the rules of :func:`load_mark` to a table of ``(consumer, body)``."""
-    fields = F.col("fields")
-    mark = F.when(has_field(fields, MARK_KEY), typed_field(fields, MARK_KEY, "string"))
-    return state_files.select(
-        "consumer", evaluated_once(object_fields(F.col("body"))).alias("fields")
-    ).select("consumer", mark.otherwise(EPOCH).alias("mark"))
+    mark = F.when(has_field(MARK_KEY), typed_field(MARK_KEY, "string"))
+    parsed = with_json_object(state_files, F.col("body"))
+    return parsed.select("consumer", mark.otherwise(EPOCH).alias("mark"))
