@@ -1,10 +1,8 @@
 """Strict reading of JSON objects that keeps the type of every value.
 
-Spark's own readers are too forgiving for a quality gate: they turn ``5`` into ``"5"`` when a
-string is expected and ignore whatever follows the first object on a line. Here ``from_json`` reads
-every value as text, after a blank has been put behind every quote. Behind a closing quote that is
-plain JSON white space; behind an opening quote it becomes the first character of the string. So
-the strings, and only the strings, come out *tagged* with a leading blank.
+Spark's JSON reader is too forgiving for a quality gate: it turns ``5`` into ``"5"`` where a string
+is expected, and it ignores whatever follows the first object on a line. Here an object is read as a
+map from its names to variants, which remember what they were.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,107 +10,53 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.general import evaluated_once
 
-# The columns that :func:`with_json_object` adds and the other functions read.
-OBJECT_COLUMNS = _NAMES, _VALUES = "json_names", "json_values"
-
-_TAG = " "
-# Appended after the line. No name in the line lacks the tag, so the line cannot forge this one.
-_END_KEY = "end"
-_LONGEST_TEXT = 2**31 - 1
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "maxStringLen": str(_LONGEST_TEXT),
+# The kind of JSON value behind the first letters of each variant type. A number is a bigint if it
+# has no decimal point or exponent and fits 64 bits.
+_KINDS = {
+    "VOI": "null",
+    "STR": "string",
+    "BIG": "bigint",
+    "DEC": "double",
+    "DOU": "double",
+    "BOO": "boolean",
+    "OBJ": "struct",
+    "ARR": "array",
 }
 
 
-def with_json_object(frame: DataFrame, text: Column) -> DataFrame:
-    """Parse ``text`` once, so that the other functions of this module can look into it."""
-    enclosed = F.concat(F.lit("["), _tagged(text), F.lit(f',{{"{_END_KEY}":0}}]'))
-    items = F.from_json(enclosed, "array<map<string,string>>", _STRICT)
-    fields = F.when(F.get("json_items", 1)[_END_KEY].isNotNull(), F.get("json_items", 0))
-    # Lookups take the first match. Reversed, a name that is there twice has its last value.
-    columns = {_NAMES: F.reverse(F.map_keys(fields)), _VALUES: F.reverse(F.map_values(fields))}
-    parsed = frame.withColumn("json_items", evaluated_once(items))
-    return parsed.withColumns(columns).drop("json_items")
-
-
-def is_object() -> Column:
-    """Tell whether the text was exactly one JSON object."""
-    return F.isnotnull(_NAMES)
-
-
-def field_count() -> Column:
-    """Count the object's top-level entries."""
-    return F.size(_NAMES)
+def with_json_object(frame: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add a map of the top-level values in ``text``; null unless it is exactly one JSON object.
 
-
-def has_field(name: str) -> Column:
-    """Tell whether the object has the name, even if only with null."""
-    return F.array_contains(_NAMES, _TAG + name)
+    JSON allows a name twice in an object, and its last value counts. Spark offers that only as a
+    session setting, which this turns on.
+    """
+    frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The text's own hash, put behind it, is the second item only if the text is a single value.
+    seal = F.xxhash64(text)
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    is_single = F.try_variant_get(name, "$[1]", "bigint") == seal
+    values = F.when(is_single, F.try_variant_get(name, "$[0]", "map<string,variant>"))
+    return frame.withColumn(name, evaluated_once(items)).withColumn(name, evaluated_once(values))
 
 
-def has_value(name: str) -> Column:
-    """Tell whether the object holds something other than null under the name."""
-    return _value(name).isNotNull()
+def kind_of(value: Column) -> Column:
+    """Name a value's kind: null, string, bigint, double, boolean, struct or array."""
+    kinds = F.map_from_arrays(F.lit(list(_KINDS)), F.lit(list(_KINDS.values())))
+    return kinds[F.substring(F.schema_of_variant(value), 1, 3)]
 
 
-def typed_field(name: str, field_type: str) -> Column:
-    """Return the named value if it is a ``string`` or ``bigint`` as asked, and null otherwise."""
-    value = _value(name)
-    if field_type == "string":
-        return F.when(value.startswith(_TAG), _untagged(value))
-    if field_type == "bigint":
-        return _integer(value)
-    raise ValueError(f"cannot read field {name!r} as {field_type}")
+def value_as(value: Column, kind: str) -> Column:
+    """Return a value that is a ``string`` or a ``bigint``, as asked. Any other gives null."""
+    if kind not in ("string", "bigint"):
+        raise ValueError(f"cannot read a JSON value as {kind}")
+    return F.when(F.schema_of_variant(value) == kind.upper(), value.try_cast(kind))
 
 
-def object_shape() -> Column:
-    """Describe the object as JSON text that has the kind of each value in place of the value.
-
-    The kinds are null, string, bigint, double (any other number), boolean, struct and array.
-    """
-    entries = F.transform(
-        F.array_distinct(_NAMES), lambda name: F.struct(_untagged(name), _kind(_value(name)))
-    )
-    return F.to_json(F.map_from_entries(entries))
+def shape_of(values: Column) -> Column:
+    """Describe an object as JSON text that has the kind of each value in place of the value."""
+    return F.to_json(F.transform_values(values, lambda _, value: kind_of(value)))
 
 
 def kinds_in(shape: Column | str) -> Column:
-    """Read an :func:`object_shape` as a map from names to kinds."""
+    """Read a :func:`shape_of` text as a map from names to kinds."""
     return F.from_json(shape, "map<string,string>")
-
-
-def _tagged(text: Column) -> Column:
-    # Escaped backslashes and quotes are respelled first, so that every quote left is a delimiter.
-    respelled = text
-    for character in ("\\", '"'):
-        escape, code_point = f"\\{character}", f"\\u{ord(character):04x}"
-        respelled = F.replace(respelled, F.lit(escape), F.lit(code_point))
-    delimited = F.when(text.contains("\\"), respelled).otherwise(text)
-    return F.replace(delimited, F.lit('"'), F.lit(f'"{_TAG}'))
-
-
-def _untagged(text: Column) -> Column:
-    return F.substring(text, len(_TAG) + 1, _LONGEST_TEXT)
-
-
-def _value(name: str | Column) -> Column:
-    tagged_name = _TAG + name if isinstance(name, str) else name
-    return F.get(_VALUES, F.array_position(_NAMES, tagged_name).cast("int") - 1)
-
-
-def _integer(value: Column) -> Column:
-    return F.when(~value.startswith(_TAG) & ~value.contains("."), value.try_cast("bigint"))
-
-
-def _kind(value: Column) -> Column:
-    return (
-        F.when(value.isNull(), "null")
-        .when(value.startswith(_TAG), "string")
-        .when(value.startswith("{"), "struct")
-        .when(value.startswith("["), "array")
-        .when(value.isin("true", "false"), "boolean")
-        .when(_integer(value).isNotNull(), "bigint")
-        .otherwise("double")
-    )

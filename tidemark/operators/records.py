@@ -1,12 +1,15 @@
 """Turning JSON lines into typed log records."""
 
 import json
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions import json_values
-from tidemark.functions.general import quoted
+from tidemark.functions.general import evaluated_once, quoted
+from tidemark.functions.json_values import shape_of, value_as, with_json_object
+from tidemark.functions.plain_json import plain_pieces, plain_values
 from tidemark.sources.schemas import LOG_SCHEMA, ExpectedSchema
 
 
@@ -21,33 +24,36 @@ def parse_lines(lines: DataFrame, schema: ExpectedSchema = LOG_SCHEMA) -> DataFr
     - ``corrupt_record``: the line itself unless it is ``ok``;
     - ``shape``: JSON text with the name and kind of every top-level value, expected or not.
 
-    Each line is parsed once, and Spark computes only the columns that the caller goes on to use.
+    Only the lines that are not plain go through the JSON parser, each once, and Spark computes only
+    the columns that the caller goes on to use.
     """
-    line = F.col("line")
-    typed = json_values.with_json_object(lines, line).withColumns(
-        {field.name: json_values.typed_field(field.name, field.type) for field in schema.fields}
-    )
-
-    is_mistyped, is_regular = F.lit(False), json_values.field_count() == len(schema.fields)
-    for name in schema.names:
-        has_type = F.isnotnull(quoted(name))
-        is_mistyped |= ~has_type & json_values.has_value(name)
-        is_regular &= has_type
-    # Most lines have exactly the expected fields and types, so their shape need not be worked out.
-    regular_shape = json.dumps({field.name: field.type for field in schema.fields})
-
-    is_record = json_values.is_object()
+    types = {field.name: field.type for field in schema.fields}
+    line, pieces, values = F.col("line"), F.col("plain_pieces"), F.col("json_values")
+    plain = pieces.isNotNull()
+    fields = {
+        name: F.when(plain, plain_value).otherwise(value_as(values[name], types[name]))
+        for name, plain_value in plain_values(pieces, types).items()
+    }
+    split = lines.withColumn("plain_pieces", evaluated_once(plain_pieces(line, types)))
+    typed = with_json_object(split, "json_values", F.when(~plain, line)).withColumns(fields)
+
+    is_record = plain | values.isNotNull()
     is_broken = ~is_record & line.rlike(r"[^ \t]")
-    fault = F.when(is_broken, "broken").when(~is_record, "blank").when(is_mistyped, "mistyped")
-    return typed.withColumns(
-        {
-            "is_record": is_record,
-            "is_broken": is_broken,
-            "line_state": fault.otherwise("ok"),
-            "corrupt_record": F.when(fault.isNotNull(), line),
-            "shape": F.when(is_regular, regular_shape).otherwise(json_values.object_shape()),
-        }
-    ).drop("line", *json_values.OBJECT_COLUMNS)
+    was_refused = [F.isnull(quoted(n)) & (F.schema_of_variant(values[n]) != "VOID") for n in types]
+    state = (
+        F.when(plain, "ok")
+        .when(is_broken, "broken")
+        .when(~is_record, "blank")
+        .when(reduce(or_, was_refused, F.lit(False)), "mistyped")
+        .otherwise("ok")
+    )
+    shape = F.when(plain, json.dumps(types)).otherwise(shape_of(values))
+    verdict = {"is_record": is_record, "is_broken": is_broken, "line_state": state, "shape": shape}
+    return (
+        typed.withColumns(verdict)
+        .withColumn("corrupt_record", F.when(F.col("line_state") != "ok", line))
+        .drop("line", "plain_pieces", "json_values")
+    )
 
 
 def parse_records(lines: DataFrame, schema: ExpectedSchema = LOG_SCHEMA) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import storage
-from tidemark.functions.json_values import has_field, typed_field, with_json_object
+from tidemark.functions.json_values import value_as, with_json_object
 from tidemark.functions.times import EPOCH
 
 MARK_KEY = "last_processed_timestamp"
@@ -52,6 +52,7 @@ def save_mark(spark: SparkSession, path: str, mark: str | None, **details: str)
 
 def consumer_marks(state_files: DataFrame) -> DataFrame:
     """Apply the rules of :func:`load_mark` to a table of ``(consumer, body)``."""
-    mark = F.when(has_field(MARK_KEY), typed_field(MARK_KEY, "string"))
-    parsed = with_json_object(state_files, F.col("body"))
-    return parsed.select("consumer", mark.otherwise(EPOCH).alias("mark"))
+    saved = F.col("state")[MARK_KEY]
+    mark = F.when(saved.isNull(), EPOCH).otherwise(value_as(saved, "string"))
+    states = with_json_object(state_files, "state", F.col("body"))
+    return states.select("consumer", mark.alias("mark"))
