@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.session import build_session
 from tidemark.sources.tables import TABLE_SCHEMAS
 
 _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "timestamp_ntz": pa.timestamp("us")}
@@ -22,6 +23,24 @@ _SPARK_TYPES = {
 }
 
 
+def start_session(home: Path) -> SparkSession:
+    """A small session in a zone with daylight saving, which no result may depend on."""
+    settings = {
+        "spark.checkpoint.dir": str(home / "shared"),
+        "spark.sql.warehouse.dir": str(home / "warehouse"),
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.shuffle.partitions": "3",
+        "spark.driver.memory": "4g",
+        # The tests run thousands of tiny stages; these spare each some allocating and compiling.
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.artifact.isolation.enabled": "false",
+    }
+    session = build_session("local[3]", settings)
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
 def sample_dir(name: str) -> str:
     """The folder of one size of the sample tables."""
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
