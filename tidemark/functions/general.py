@@ -25,7 +25,7 @@ def labels_that_apply(conditions: Mapping[str, Column]) -> Column:
     return F.array_compact(F.array(*[F.when(test, label) for label, test in conditions.items()]))
 
 
-def bounds_below(value: Column, bounds: Sequence[Column]) -> Column:
+def bounds_below(value: Column, bounds: Sequence) -> Column:
     """Count the ascending ``bounds`` that are less than ``value``, by binary search."""
 
     def search(low: int, high: int) -> Column:
@@ -40,9 +40,12 @@ def bounds_below(value: Column, bounds: Sequence[Column]) -> Column:
 
 def nulls_last(*names: str) -> list[Column]:
     """Return struct fields that order the named columns ascending with their nulls last."""
-    return [
-        part for name in names for part in (F.isnull(name).alias(f"no_{name}"), F.col(name))
-    ]
+    return [part for name in names for part in (F.isnull(name).alias(f"no_{name}"), F.col(name))]
+
+
+def clamped(value: Column, low: float, high: float) -> Column:
+    """Move a value outside the limits onto the nearer one."""
+    return F.greatest(F.least(value, F.lit(high)), F.lit(low))
 
 
 def exact_product(left: Column, right: Column) -> Column:

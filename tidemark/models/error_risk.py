@@ -1,32 +1,36 @@
 """The probability that a request is an error, from its service, hour and response time.
 
-The model is a logistic regression. Its main input is the request's *slowness*: the band of its
-response time relative to what is typical for its service. Bands let both timeouts and fast
-failures raise the risk, and carry what is learned on busy services over to quiet ones.
+The model is a logistic regression that starts from each service's own error rate. Its main input is
+the request's *slowness*: the band of its response time relative to what is typical for its service.
+Bands let both timeouts and fast failures raise the risk, and carry what is learned on busy services
+over to quiet and new ones.
 """
 
-from dataclasses import dataclass
+import math
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark import storage
+from tidemark.functions.general import clamped
 from tidemark.functions.measures import is_error
 from tidemark.operators.quality import DEFAULT_GATE
 from tidemark.operators.selection import plausible_responses, timed_rows
 from tidemark.scratch import checkpointed
-from tidemark.sources.tables import literal_table
 
+_HOURS = 24
+_BANDS = 25
 # A band spans this much of the response's natural logarithm; the outermost bands are open-ended.
 _BAND_WIDTH = 0.25
-_OUTERMOST_BAND = 12
-_FEATURES = ["service", "hour_of_day", "slowness"]
-_HASH_SLOTS = 2**15
-# Weight of the squared coefficients against the summed log loss.
+# A service's own error rate counts as much as the overall one once it has this many rows.
+_PRIOR_ROWS = 200
+# Weight of the squared effects against the summed log loss.
 _PENALTY = 2.0
-_LEAST_PROBABILITY = 1e-9
+# Keeps every probability strictly between 0 and 1.
+_MAX_LOG_ODDS = 20
 
 
 def request_counts(logs: DataFrame) -> DataFrame:
@@ -39,66 +43,88 @@ def request_counts(logs: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class Coefficients:
+    """What all services share: the values assumed for a new one, and the effects on the odds."""
+
+    typical: float
+    log_odds: float
+    intercept: float = 0.0
+    effects: tuple[float, ...] = (0.0,) * (_HOURS + _BANDS)
+
+
 @dataclass(frozen=True)
 class ErrorRiskModel:
-    """A fitted model: the services' typical log response times, and the regression."""
+    """A fitted model. ``services`` holds their typical log response and log odds of an error."""
 
-    typical: DataFrame
-    regression: LogisticRegressionModel
+    services: DataFrame
+    shared: Coefficients
 
     @classmethod
     def fit(cls, counts: DataFrame) -> "ErrorRiskModel":
         """Learn from :func:`request_counts`, so the iterations never touch the log rows."""
         counts = checkpointed(counts)
         rows, errors = F.sum("total_logs"), F.sum("error_count")
-        log_sum = F.sum(F.log1p("response_time_ms") * F.col("total_logs"))
-        typical = checkpointed(counts.groupBy("service").agg((log_sum / rows).alias("typical")))
-
-        outcomes = F.posexplode(F.array(rows - errors, errors)).alias("label", "weight")
-        examples = _with_slowness(counts, typical).groupBy(*_FEATURES).agg(outcomes)
-        # Half a row of each outcome keeps the fit finite when the training rows lack one.
-        prior = literal_table(
-            counts.sparkSession,
-            [{"label": label, "weight": 0.5} for label in (0, 1)],
-            "label int, weight double",
+        typical = F.sum(F.log1p("response_time_ms") * F.col("total_logs")) / rows
+        totals = counts.select(rows, errors, typical).first()
+        all_rows, all_errors, all_typical = (value or 0 for value in totals)
+
+        base_rate = (all_errors + 0.5) / (all_rows + 1)
+        rate = (errors + _PRIOR_ROWS * base_rate) / (rows + _PRIOR_ROWS)
+        services = counts.groupBy("service").agg(
+            typical.alias("typical"), F.log(rate / (1 - rate)).alias("log_odds")
         )
-        examples = examples.filter("weight > 0").unionByName(prior, allowMissingColumns=True)
-
-        all_rows = counts.select(rows).first()[0] or 1
-        learner = LogisticRegression(
-            weightCol="weight", regParam=_PENALTY / all_rows, standardization=False, tol=1e-4
+        shared = Coefficients(all_typical, math.log(base_rate / (1 - base_rate)))
+        model = cls(checkpointed(services), shared)
+        if all_errors in (0, all_rows):
+            return model
+
+        slots = F.lit(list(range(_HOURS + _BANDS)))
+        flags = F.transform(slots, lambda slot: F.array_contains("slots", slot).cast("double"))
+        examples = (
+            model._with_terms(counts)
+            .groupBy("log_odds", "slots")
+            .agg(rows.alias("weight"), (errors / rows).alias("label"))
+            .withColumn("features", array_to_vector(flags))
         )
-        return cls(typical, learner.fit(_with_features(checkpointed(examples))))
+        regression = GeneralizedLinearRegression(
+            family="binomial",
+            weightCol="weight",
+            offsetCol="log_odds",
+            # Spark scales the penalty by the summed variance of the labels.
+            regParam=_PENALTY / (all_rows * base_rate * (1 - base_rate)),
+            tol=1e-3,
+        ).fit(checkpointed(examples))
+        effects = tuple(regression.coefficients.toArray().tolist())
+        return cls(model.services, replace(shared, intercept=regression.intercept, effects=effects))
 
     def score(self, requests: DataFrame) -> DataFrame:
         """Add ``error_probability`` to rows with a service, hour of day and response time."""
-        scored = self.regression.transform(_with_features(_with_slowness(requests, self.typical)))
-        probability = F.greatest(vector_to_array(F.col("probability"))[1], F.lit(_LEAST_PROBABILITY))
-        bounded = F.least(probability, F.lit(1 - _LEAST_PROBABILITY))
-        return scored.select(*requests.columns, bounded.alias("error_probability"))
+        effects, slots = F.lit(list(self.shared.effects)), F.col("slots")
+        log_odds = F.col("log_odds") + self.shared.intercept + effects[slots[0]] + effects[slots[1]]
+        probability = 1 / (1 + F.exp(-clamped(log_odds, -_MAX_LOG_ODDS, _MAX_LOG_ODDS)))
+        scored = self._with_terms(requests)
+        return scored.select(*requests.columns, probability.alias("error_probability"))
 
     def save(self, path: str) -> None:
         """Store the model in a new folder."""
-        self.typical.write.parquet(f"{path}/typical")
-        self.regression.save(f"{path}/regression")
+        self.services.write.parquet(f"{path}/services")
+        spark = self.services.sparkSession
+        storage.write_document(spark, f"{path}/coefficients.json", asdict(self.shared))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ErrorRiskModel":
         """Read a model stored by :meth:`save`."""
-        typical = spark.read.schema("service string, typical double").parquet(f"{path}/typical")
-        return cls(typical, LogisticRegressionModel.load(f"{path}/regression"))
-
-
-def _with_slowness(requests: DataFrame, typical: DataFrame) -> DataFrame:
-    """Band each response against its service, or against the average service for a new one."""
-    expected = F.coalesce("typical", typical.select(F.avg("typical")).scalar())
-    band = F.floor((F.log1p("response_time_ms") - expected) / _BAND_WIDTH)
-    slowness = F.greatest(F.least(band, F.lit(_OUTERMOST_BAND)), F.lit(-_OUTERMOST_BAND))
-    return requests.join(typical, "service", "left").withColumn("slowness", slowness)
-
-
-def _with_features(rows: DataFrame) -> DataFrame:
-    hasher = FeatureHasher(
-        inputCols=_FEATURES, categoricalCols=_FEATURES, outputCol="features", numFeatures=_HASH_SLOTS
-    )
-    return hasher.transform(rows)
+        reader = spark.read.schema("service string, typical double, log_odds double")
+        shared = Coefficients(**storage.read_document(spark, f"{path}/coefficients.json"))
+        return cls(reader.parquet(f"{path}/services"), shared)
+
+    def _with_terms(self, requests: DataFrame) -> DataFrame:
+        """Add the service's log odds, and the ``slots`` of the hour's and the band's effects."""
+        band = F.floor((F.log1p("response_time_ms") - F.col("typical")) / _BAND_WIDTH)
+        band_slot = _HOURS + clamped(band + _BANDS // 2, 0, _BANDS - 1).cast("int")
+        return (
+            requests.join(self.services, "service", "left")
+            .fillna({"typical": self.shared.typical, "log_odds": self.shared.log_odds})
+            .withColumn("slots", F.array("hour_of_day", band_slot))
+        )

@@ -8,8 +8,8 @@ from operator import and_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# At most this many keys are spread. Any other key holds less than 1 / MAX_HOT_KEYS of the rows.
-MAX_HOT_KEYS = 1_000
+from tidemark.operators.skew import has_hot_key, shuffle_tasks
+
 _BYTES_PER_VALUE = 8
 _UNITS = "bkmgtp"
 
@@ -44,8 +44,7 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
 
-    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.xxhash64(*keys).isin(_hot_key_hashes(facts, keys, tasks))
+    tasks, is_hot = shuffle_tasks(facts.sparkSession), has_hot_key(facts, keys)
     # Salting by input split also spreads identical rows, which a hash of the row would not.
     salt = F.when(is_hot, F.spark_partition_id() % tasks).otherwise(0)
     all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0)))
@@ -53,16 +52,6 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return facts.withColumn("salt", salt).join(copies, [*keys, "salt"], how).drop("salt")
 
 
-def _hot_key_hashes(facts: DataFrame, keys: Sequence[str], tasks: int) -> list[int]:
-    """Find the keys, null included, that hold over half of one task's fair share of the rows."""
-    rows, frequent = (
-        facts.select(F.xxhash64(*keys).alias("key"))
-        .select(F.count("*"), F.expr(f"approx_top_k(key, {MAX_HOT_KEYS})"))
-        .first()
-    )
-    return [key for key, count in frequent or [] if 2 * count * tasks > rows]
-
-
 def without_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the ``rows`` whose keys no row of ``others`` has, with null equal to null."""
     renamed = others.select(*[F.col(key).alias(f"other_{key}") for key in keys])

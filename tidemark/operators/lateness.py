@@ -87,30 +87,27 @@ def audit_late_rows(logs: DataFrame) -> DataFrame:
     """
     marks = literal_table(
         logs.sparkSession,
-        [
-            {"run_date": day, "mark": before, "mark_time": before}
-            for day, (before, _) in marks_by_delivery(logs).items()
-        ],
-        "run_date date, mark string, mark_time timestamp_ntz",
+        [{"run_date": day, "mark": before} for day, (before, _) in marks_by_delivery(logs).items()],
+        "run_date date, mark string",
     )
     # There is one mark per calendar day, so the broadcast does not grow with the traffic.
-    rows = (
-        with_event_time(logs)
-        .select("*", delivery_date("run_date"))
-        .join(F.broadcast(marks), "run_date")
-    )
-    time, mark = F.col("event_time"), F.col("mark_time")
-    counts = rows.groupBy("run_date", "mark").agg(
-        F.count("*").alias("received_rows"),
-        F.count_if(time.isNull()).alias("bad_time_rows"),
-        F.count_if(time > mark).alias("taken_rows"),
-        F.count_if(time == mark).alias("tied_rows"),
-        F.count_if(time < mark).alias("late_rows"),
+    rows = logs.select("*", delivery_date("run_date")).join(F.broadcast(marks), "run_date")
+    text, mark, is_valid = F.col("timestamp"), F.col("mark"), F.isnotnull("event_time")
+    counts = (
+        with_event_time(rows)
+        .groupBy("run_date", "mark")
+        .agg(
+            F.count("*").alias("received_rows"),
+            F.count_if(~is_valid).alias("bad_time_rows"),
+            F.count_if(is_valid & (text > mark)).alias("taken_rows"),
+            F.count_if(is_valid & (text == mark)).alias("tied_rows"),
+            F.count_if(is_valid & (text < mark)).alias("late_rows"),
+        )
     )
 
-    # Only the few skipped rows are counted per day, so the bulk is shuffled a single time.
-    skipped = rows.filter(time <= mark).groupBy(*LOG_FIELDS, "run_date").count()
-    taken = rows.filter(time > mark).select(*LOG_FIELDS, "run_date", F.lit(0).alias("count"))
+    # Only the few skipped rows are parsed and counted per day. The bulk is shuffled a single time.
+    skipped = timed_rows(rows.filter(text <= mark)).groupBy(*LOG_FIELDS, "run_date").count()
+    taken = rows.filter(text > mark).select(*LOG_FIELDS, "run_date", F.lit(0).alias("count"))
     lost = (
         skipped.unionByName(taken)
         .groupBy(*LOG_FIELDS)

@@ -11,17 +11,17 @@ from tidemark.operators.ranks import exact_percentile, running_totals
 from tidemark.operators.selection import having, timed_rows
 
 
-def latency_metrics(logs: DataFrame, keys: Sequence[str]) -> DataFrame:
+def latency_metrics(logs: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
     """Report volume, mean and 95th percentile response, and errors per group.
 
     Rows with a null key or response are left out. The logs are read once, into a count per group
     and response time; few response times are distinct, so only a small table is shuffled and the
-    percentile comes out exact.
+    percentile comes out exact. ``weight`` names a column of rows that were counted already.
     """
     counts = (
         having(logs, *keys, "response_time_ms")
         .groupBy(*keys, "response_time_ms", is_error().alias("is_error"))
-        .agg(F.count("*").alias("logs"))
+        .agg((F.sum(weight) if weight else F.count("*")).alias("logs"))
     )
     rows = F.coalesce(F.sum("logs"), F.lit(0))
     return (
@@ -40,9 +40,9 @@ def latency_metrics(logs: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def metrics_by_service(logs: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Report :func:`latency_metrics` per service, within the groups of ``per`` if given."""
-    return latency_metrics(logs, [*per, "service"])
+def metrics_by_service(logs: DataFrame) -> DataFrame:
+    """Report :func:`latency_metrics` per service."""
+    return latency_metrics(logs, ["service"])
 
 
 def hourly_metrics(logs: DataFrame) -> DataFrame:

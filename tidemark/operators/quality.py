@@ -68,11 +68,17 @@ class QualityGate:
         """The names of the columns that :meth:`measures` makes."""
         return ["total_rows", *(check.measure for check in self.checks)]
 
-    def measures(self, counted: Column | None = None) -> list[Column]:
-        """Aggregate all measures in one pass, over the rows where ``counted`` holds if given."""
-        counted = F.lit(True) if counted is None else counted
-        faults = [F.count_if(counted & test).alias(name) for name, test in self.faults().items()]
-        return [F.count_if(counted).alias("total_rows"), *faults]
+    def measures(self, weight: str | None = None) -> list[Column]:
+        """Aggregate all measures in one pass.
+
+        ``weight`` names a column that tells whether, or how many times, each row counts.
+        """
+        rows = F.col(weight).cast("bigint") if weight else F.lit(1)
+        counted = {name: F.when(test, rows) for name, test in self.faults().items()}
+        return [
+            F.coalesce(F.sum(value), F.lit(0)).alias(name)
+            for name, value in {"total_rows": rows, **counted}.items()
+        ]
 
     def failed_checks(self, schema_ok: Column) -> Column:
         """List the checks that a row of measures fails. A value on the threshold passes."""

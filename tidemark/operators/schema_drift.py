@@ -148,10 +148,7 @@ def file_reports(
     # Only the entry with the null field carries the counts, so that each line counts once.
     per_field = (
         parsed.groupBy("file_name", "shape")
-        .agg(
-            F.count_if("is_broken").alias("broken_lines"),
-            *gate.measures(F.col("is_record")),
-        )
+        .agg(F.count_if("is_broken").alias("broken_lines"), *gate.measures("is_record"))
         .select("*", _shape_entries())
         .groupBy("file_name", "field")
         .agg(

@@ -1,28 +1,30 @@
 """The gated job over a table of delivered logs: one run for each date of ``received_at``.
 
 Started once a day, it makes that day's run. Started after a pause, it makes all missed runs with
-the same results, in the same few passes over the data. That works because a written run always
-leaves the mark at the latest time delivered so far: the possible marks are known in advance, and
-one aggregation measures the batch under each of them.
+the same results and the same few passes over the data. That works because a written run always
+leaves the mark at the latest time delivered so far. A first pass finds these possible marks; a
+second counts the rows by delivery and by how many of the marks they are after. The gate and the
+service metrics of every run follow from those counts. Plan metrics take one pass more.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import storage
 from tidemark.functions.general import bounds_below
 from tidemark.functions.times import delivery_date, is_valid_time, time_literal
 from tidemark.operators.lateness import marks_by_delivery
-from tidemark.operators.metrics import metrics_by_service
-from tidemark.operators.quality import DEFAULT_GATE, QualityGate, quality_measures
-from tidemark.operators.selection import having, rows_after, with_event_time
+from tidemark.operators.metrics import latency_metrics
+from tidemark.operators.quality import DEFAULT_GATE, QualityGate
+from tidemark.operators.selection import having, rows_after
 from tidemark.operators.user_plans import metrics_by_plan
 from tidemark.plans.reports import REPORT_FILE, Outcome, Run, SchemaCheck, fields_of, quality_report
+from tidemark.scratch import temporary_table
 from tidemark.sources.marks import load_mark, load_state, mark_of, save_mark
 from tidemark.sources.schemas import LOG_SCHEMA
 from tidemark.sources.tables import literal_table, read_stored
@@ -30,6 +32,9 @@ from tidemark.sources.tables import literal_table, read_stored
 # Kept beside the mark: the last written run's date. No row delivered by then is after the mark.
 SETTLED_KEY = "settled_through"
 
+# Rows that agree in these two belong to the same runs, whatever the gate decides.
+_COHORT = ("delivery_date", "marks_below")
+
 
 @dataclass(frozen=True)
 class DailyJob:
@@ -72,13 +77,20 @@ def run_daily(logs: DataFrame, job: DailyJob, through: date | None = None) -> di
     schema = SchemaCheck.of(LOG_SCHEMA, fields_of(logs.schema))
     if not schema.ok:
         raise ValueError(f"the table does not hold log records: {schema}")
-    runs = _judge_runs(logs, mark, job.gate)
 
-    with ExitStack() as cleanup:
+    marks = marks_by_delivery(logs, mark)
+    possible = sorted({before for before, _ in marks.values()})
+    marks_below = bounds_below(F.col("timestamp"), possible).alias("marks_below")
+    rows = rows_after(logs, mark).select("*", delivery_date(), marks_below)
+    counted = rows.groupBy(*_COHORT, "service", "level", "response_time_ms").count()
+
+    with temporary_table(counted) as counts, ExitStack() as cleanup:
+        runs = _judge_runs(counts, marks, possible, job.gate)
         staged = {}
-        for table, metrics in _metrics_of_written(logs, runs, job).items():
-            staged[table] = cleanup.enter_context(storage.staging_folder(spark, table)) + "/runs"
-            metrics.hint("rebalance", "run_date").write.parquet(staged[table], partitionBy="run_date")
+        for table, metrics in _metrics_of_written(rows, counts, runs, possible, job).items():
+            folder = cleanup.enter_context(storage.staging_folder(spark, table)) + "/runs"
+            metrics.hint("rebalance", "run_date").write.parquet(folder, partitionBy="run_date")
+            staged[table] = folder
         for run_date, run in runs.items():
             _commit(spark, job, run_date, run, schema, staged)
     return runs
@@ -102,53 +114,56 @@ def _read_runs(spark: SparkSession, path: str, columns: str) -> DataFrame:
     return table.select("run_date", *table.drop("run_date").columns)
 
 
-def _end_of(day: date):
+def _end_of(day: date) -> Column:
     return time_literal(day + timedelta(days=1))
 
 
-def _judge_runs(logs: DataFrame, mark: str, gate: QualityGate) -> dict[date, Run]:
-    """Decide every run from counts per delivery and possible mark: a few rows per calendar day."""
-    marks = marks_by_delivery(logs, mark)
-    possible = sorted({before for before, _ in marks.values()})
-    marks_below = bounds_below(F.col("event_time"), [time_literal(m) for m in possible])
-    keys = [delivery_date(), marks_below.alias("marks_below")]
-    cells = quality_measures(rows_after(logs, mark), keys, gate).collect()
-
-    runs = {}
+def _judge_runs(
+    counts: DataFrame,
+    marks: Mapping[date, tuple[str, str]],
+    possible: Sequence[str],
+    gate: QualityGate,
+) -> dict[date, Run]:
+    """Decide every run from the measures of each cohort: a few rows per calendar day."""
+    cohorts = counts.groupBy(*_COHORT).agg(*gate.measures("count")).collect()
+    runs, mark = {}, min(possible, default=None)
     for run_date, (_, latest_time) in marks.items():
         rank = possible.index(mark)
-        batch = [c for c in cells if c.delivery_date <= run_date and c.marks_below > rank]
-        measures = {name: sum(cell[name] for cell in batch) for name in gate.measure_names}
+        batch = [c for c in cohorts if c.delivery_date <= run_date and c.marks_below > rank]
+        measures = {name: sum(cohort[name] for cohort in batch) for name in gate.measure_names}
         runs[run_date] = Run(mark, latest_time, measures, gate.failed_in(measures))
         mark = runs[run_date].mark_after
     return runs
 
 
 def _metrics_of_written(
-    logs: DataFrame, runs: Mapping[date, Run], job: DailyJob
+    rows: DataFrame,
+    counts: DataFrame,
+    runs: Mapping[date, Run],
+    possible: Sequence[str],
+    job: DailyJob,
 ) -> dict[str, DataFrame]:
     """Compute each table's metrics for all written runs at once, keyed by ``run_date``."""
-    routes, waiting = [], []
+    takers, waiting = [], []
     for run_date, run in runs.items():
         waiting.append(run_date)
         if run.outcome is Outcome.WRITTEN:
-            taker = {"run_date": run_date, "mark": run.mark_before}
-            routes += [{"delivery_date": day, **taker} for day in waiting]
+            taker = {"run_date": run_date, "mark_rank": possible.index(run.mark_before)}
+            takers += [{"delivery_date": day, **taker} for day in waiting]
             waiting = []
-    if not routes:
+    if not takers:
         return {}
 
-    # There is one route per calendar day, so the broadcast does not grow with the traffic.
-    schema = "delivery_date date, run_date date, mark timestamp_ntz"
-    batches = (
-        with_event_time(logs)
-        .select("*", delivery_date())
-        .join(F.broadcast(literal_table(logs.sparkSession, routes, schema)), "delivery_date")
-        .filter(F.col("event_time") > F.col("mark"))
-    )
-    tables = {job.service_table: metrics_by_service(batches, ["run_date"])}
+    # There is one taker per calendar day, so the broadcast does not grow with the traffic.
+    schema = "delivery_date date, run_date date, mark_rank int"
+    by_delivery = F.broadcast(literal_table(rows.sparkSession, takers, schema))
+
+    def taken(cohorts: DataFrame) -> DataFrame:
+        return cohorts.join(by_delivery, "delivery_date").filter("marks_below > mark_rank")
+
+    tables = {job.service_table: latency_metrics(taken(counts), ["run_date", "service"], "count")}
     if job.plan_table:
-        tables[job.plan_table] = metrics_by_plan(batches, job.users(), ["run_date"])
+        tables[job.plan_table] = metrics_by_plan(taken(rows), job.users(), ["run_date"])
     return tables
 
 

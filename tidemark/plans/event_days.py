@@ -7,7 +7,7 @@ delivery, by rebuilding a range of dates, or by storing a new version.
 from collections import defaultdict
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.measures import TALLIES, TALLY_SCHEMA, metric_columns, tallies
@@ -46,29 +46,29 @@ def merge_deliveries(logs: DataFrame, path: str) -> None:
         .withColumn("event_month", F.trunc("event_date", "month"))
     )
     months = defaultdict(list)
-    for delivery, month in updates.select("delivery_date", "event_month").distinct().collect():
-        months[delivery].append(month)
-    for delivery in sorted(months):
-        rows = updates.filter(F.col("delivery_date") == delivery)
-        merge_into(rows, path, "event_month", _add_delivery, months[delivery], _MERGED_SCHEMA)
-
-
-def _add_delivery(stored: DataFrame, delivery: DataFrame) -> DataFrame:
-    key = [*_KEY, "event_month"]
-    known = "array_contains(old.delivery_dates, new.delivery_date)"
-    return (
-        stored.alias("old")
-        .join(delivery.alias("new"), key, "full")
-        .selectExpr(
-            *key,
-            *[
-                f"if({known}, old.{n}, coalesce(old.{n} + new.{n}, old.{n}, new.{n})) AS {n}"
-                for n in TALLIES
-            ],
-            "array_union(coalesce(old.delivery_dates, array()), "
-            "array_compact(array(new.delivery_date))) AS delivery_dates",
-        )
-    )
+    for day, month in updates.select("delivery_date", "event_month").distinct().collect():
+        months[day].append(month)
+    added_once = _added_once()
+
+    def add(stored: DataFrame, delivery: DataFrame) -> DataFrame:
+        both = stored.unionByName(delivery, allowMissingColumns=True)
+        return both.groupBy(*_KEY, "event_month").agg(*added_once)
+
+    for day in sorted(months):
+        delivery = updates.filter(F.col("delivery_date") == day)
+        merge_into(delivery, path, "event_month", add, months[day], _MERGED_SCHEMA)
+
+
+def _added_once() -> list[Column]:
+    """Aggregate a key's stored row and its row in a delivery; either may be missing."""
+    included = F.coalesce(F.first("delivery_dates", ignorenulls=True), F.array())
+    arriving = F.array_compact(F.array(F.max("delivery_date")))
+    is_repeat, is_stored = F.arrays_overlap(included, arriving), F.isnull("delivery_date")
+    totals = [
+        F.when(is_repeat, F.sum(F.when(is_stored, F.col(name)))).otherwise(F.sum(name)).alias(name)
+        for name in TALLIES
+    ]
+    return [*totals, F.array_union(included, arriving).alias("delivery_dates")]
 
 
 def read_merged(spark: SparkSession, path: str) -> DataFrame:

@@ -126,7 +126,7 @@ def _judge(
 ) -> Run:
     """Measure the batch and, unless it is empty, apply the gate and write the report."""
     totals = intake.lines.agg(
-        *job.gate.measures(F.col("in_batch")),
+        *job.gate.measures("in_batch"),
         # These never reach a batch, so the report is the only place where they show.
         F.count_if("is_broken").alias("broken_line_count"),
         F.count_if("has_bad_time").alias("bad_timestamp_count"),

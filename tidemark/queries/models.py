@@ -42,9 +42,9 @@ def error_risk_model(
     logs = read_table(spark, data_dir, "app_logs")
     # Valid times sort as text, so the split reaches the scan.
     held_out = F.col("timestamp") >= held_out_from.isoformat()
-    model = ErrorRiskModel.fit(request_counts(logs.filter(~held_out)))
-    model.save(new_folder(spark, "error-risk-model"))
-    return model.score(request_counts(logs.filter(held_out)))
+    path = new_folder(spark, "error-risk-model")
+    ErrorRiskModel.fit(request_counts(logs.filter(~held_out))).save(path)
+    return ErrorRiskModel.load(spark, path).score(request_counts(logs.filter(held_out)))
 
 
 def traffic_forecast(spark: SparkSession, data_dir: str, start: date = HELD_OUT_FROM) -> DataFrame:

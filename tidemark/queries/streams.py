@@ -5,6 +5,7 @@ every result has been through a stop and a restart from the checkpoint.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,32 +14,34 @@ from tidemark.queries import sql
 from tidemark.queries.quality import FILE_QUALITY_REPORTS_SQL
 from tidemark.scratch import new_folder
 from tidemark.sources.json_lines import stream_lines
-from tidemark.sources.replay import replay_files, replay_rows
+from tidemark.sources.replay import replay_files, replay_lines, replay_rows
 from tidemark.sources.tables import read_table, stream_table
 from tidemark.streaming import alerts, gated, last_seen, metrics, routing
 
 _Start = Callable[[DataFrame, str], StreamingQuery]
 
 
-def _stream_files(spark: SparkSession, data_dir: str, table: str, start: _Start) -> str:
-    """Feed a table of lines to a stream as JSON-lines files, and return the output folder."""
+def _feed(table: DataFrame, replay: Callable, watch: Callable, start: _Start) -> str:
+    """Replay a table into a folder that a stream watches, and return the stream's output folder."""
+    spark = table.sparkSession
     inbox, output = new_folder(spark, "stream-inbox"), new_folder(spark, "stream-output")
-    for _ in replay_files(read_table(spark, data_dir, table), inbox):
-        start(stream_lines(spark, inbox), output).awaitTermination()
+    for _ in replay(table, inbox):
+        start(watch(spark, inbox), output).awaitTermination()
     return output
 
 
+def _stream_lines(spark: SparkSession, data_dir: str, start: _Start) -> str:
+    return _feed(read_table(spark, data_dir, "log_lines"), replay_lines, stream_lines, start)
+
+
 def _stream_logs(spark: SparkSession, data_dir: str, start: _Start) -> str:
-    """Feed the application logs to a stream in order of arrival, and return the output folder."""
-    inbox, output = new_folder(spark, "stream-inbox"), new_folder(spark, "stream-output")
-    for _ in replay_rows(read_table(spark, data_dir, "app_logs"), inbox):
-        start(stream_table(spark, inbox, "app_logs"), output).awaitTermination()
-    return output
+    watch = partial(stream_table, name="app_logs")
+    return _feed(read_table(spark, data_dir, "app_logs"), replay_rows, watch, start)
 
 
 def stream_service_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Service metrics kept current from arriving JSON-lines files."""
-    output = _stream_files(spark, data_dir, "log_lines", metrics.start_service_metrics)
+    output = _stream_lines(spark, data_dir, metrics.start_service_metrics)
     return metrics.read_service_metrics(spark, output)
 
 
@@ -61,7 +64,8 @@ FROM {sql.APP_LOGS} LEFT JOIN app_users USING (user_id) GROUP BY ALL
 
 def stream_gated_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Service metrics from those arriving canary files that pass the gate on their own."""
-    output = _stream_files(spark, data_dir, "canary_lines", gated.start_gated_metrics)
+    lines = read_table(spark, data_dir, "canary_lines")
+    output = _feed(lines, replay_files, stream_lines, gated.start_gated_metrics)
     return gated.read_gated_metrics(spark, output)
 
 
@@ -75,7 +79,7 @@ GROUP BY service
 
 def stream_error_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error records of arriving JSON-lines files, each routed to a folder exactly once."""
-    output = _stream_files(spark, data_dir, "log_lines", routing.start_error_route)
+    output = _stream_lines(spark, data_dir, routing.start_error_route)
     return routing.read_routed_rows(spark, output)
 
 

@@ -12,6 +12,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Sketch aggregates start sorting their input beyond this many groups per task.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

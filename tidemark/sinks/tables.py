@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -42,6 +42,12 @@ def touched_partitions(updates: DataFrame, partition_by: str) -> list:
     return [row[0] for row in updates.select(partition_by).distinct().collect()]
 
 
+def in_partitions(partition_by: str, values: Collection) -> Column:
+    """Select the folders of the given values, null included, without opening any other."""
+    listed = F.col(partition_by).isin([value for value in values if value is not None])
+    return listed | F.isnull(partition_by) if None in values else listed
+
+
 def merge_into(
     updates: DataFrame,
     path: str,
@@ -57,11 +63,7 @@ def merge_into(
     """
     if touched is None:
         touched = touched_partitions(updates, partition_by)
-    if not touched:
-        return
-    partition = F.col(partition_by)
-    is_touched = partition.isin([value for value in touched if value is not None])
-    if None in touched:
-        is_touched |= partition.isNull()
-    stored = read_stored(updates.sparkSession, path, schema or updates.schema).filter(is_touched)
-    replace_partitions(merge(stored, updates), path, partition_by)
+    if touched:
+        table = read_stored(updates.sparkSession, path, schema or updates.schema)
+        stored = table.filter(in_partitions(partition_by, touched))
+        replace_partitions(merge(stored, updates), path, partition_by)

@@ -5,7 +5,7 @@ Rows and lines are delivered whole and unchanged, each exactly once.
 
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import storage
@@ -17,13 +17,19 @@ def land_lines(lines: DataFrame, folder: str) -> None:
     lines.select("line").write.text(folder)
 
 
+def replay_lines(lines: DataFrame, inbox: str, waves: int = 2) -> Iterator[int]:
+    """Deliver a table of ``(file_name, line)`` packed into large files, pausing after each wave."""
+    writer = lines.select(_wave_of_file(waves), "line").write.partitionBy("wave")
+    return _release(lines.sparkSession, writer.text, inbox, waves)
+
+
 def replay_files(lines: DataFrame, inbox: str, waves: int = 2) -> Iterator[int]:
-    """Deliver a table of ``(file_name, line)`` as whole files, pausing after each wave.
+    """Deliver a table of ``(file_name, line)`` as the files it names, pausing after each wave.
 
     A file is a folder of parts, so that a very large one is still written by many tasks.
     """
-    wave = F.pmod(F.xxhash64("file_name"), F.lit(waves)).alias("wave")
-    writer = lines.select(wave, "file_name", "line").write.partitionBy("wave", "file_name")
+    files = lines.select(_wave_of_file(waves), "file_name", "line").hint("rebalance", "file_name")
+    writer = files.write.partitionBy("wave", "file_name")
     return _release(lines.sparkSession, writer.text, inbox, waves)
 
 
@@ -36,6 +42,10 @@ def replay_rows(logs: DataFrame, inbox: str, waves: int = 2) -> Iterator[int]:
     return _release(logs.sparkSession, writer.parquet, inbox, waves)
 
 
+def _wave_of_file(waves: int) -> Column:
+    return F.pmod(F.xxhash64("file_name"), F.lit(waves)).alias("wave")
+
+
 def _release(
     spark: SparkSession, write: Callable[[str], None], inbox: str, waves: int
 ) -> Iterator[int]:

@@ -4,45 +4,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.functions.times import event_date
+from tidemark.operators.duplicates import new_events
 from tidemark.operators.records import parse_records
-from tidemark.operators.selection import error_rows
-from tidemark.session import defaults_applied
-from tidemark.sinks.tables import append_batch
+from tidemark.operators.selection import error_rows, with_event_time
+from tidemark.sinks.tables import in_partitions, replace_partitions, touched_partitions
 from tidemark.sources.tables import LOG_FIELDS, RECORD_SCHEMA, read_stored
 from tidemark.streaming.runner import for_each_batch, resumable
 
-# State that grows with the data belongs on the executors' disks rather than on their heaps.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+_EVENT_SCHEMA = f"{RECORD_SCHEMA}, event_date date, batch_id bigint"
 
 
 def start_error_route(lines: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Append the error records of arriving JSON lines to a Parquet folder, each exactly once."""
-    errors = error_rows(parse_records(lines)).select(*LOG_FIELDS)
+    # An error's line spells its level out or has an escape, so few lines need parsing.
+    suspects = lines.filter(F.col("line").contains("ERROR") | F.col("line").contains("\\u"))
+    errors = error_rows(parse_records(suspects)).select(*LOG_FIELDS)
     return resumable(errors, output, interval).start(output, format="parquet")
 
 
 def start_distinct_events(
     logs: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each event to a Parquet folder when it is first seen, however late its copies come.
+    """Append each event to a table when it is first seen, however late its copies come.
 
-    ``dropDuplicates`` would send all copies of an event to one task. An aggregation combines them
-    before the shuffle; an event is new if the batch that first saw it is also the latest to do so.
+    ``dropDuplicates`` would keep every event in the state store for ever and send all copies of
+    one to a single task. Here the table is the memory. Copies share their event date, so a batch is
+    compared only with the folders of the dates that it has rows for.
     """
-    seen = logs.withColumn("batch_time", F.current_timestamp()).groupBy(*LOG_FIELDS)
-    events = seen.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+
+    def dated(rows: DataFrame) -> DataFrame:
+        return with_event_time(rows).select(*LOG_FIELDS, event_date())
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch.filter("is_new").drop("is_new"), output, batch_id)
+        same_dates = in_partitions("event_date", touched_partitions(dated(batch), "event_date"))
+        stored = read_stored(batch.sparkSession, output, _EVENT_SCHEMA)
+        known = stored.filter(same_dates & (F.col("batch_id") < batch_id))
+        new = dated(new_events(batch, known)).withColumn("batch_id", F.lit(batch_id))
+        replace_partitions(new.hint("rebalance", "event_date"), output, "event_date", "batch_id")
 
-    with defaults_applied(logs.sparkSession, _STATE_ON_DISK):
-        return for_each_batch(events, output, append_new, interval, mode="update")
+    return for_each_batch(logs.select(*LOG_FIELDS), output, append_new, interval)
 
 
 def read_routed_rows(spark: SparkSession, output: str) -> DataFrame:

@@ -8,8 +8,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidemark.operators.joins import without_matches
 from tidemark.scratch import cached
+from tidemark.session import defaults_applied
 from tidemark.sinks.tables import merge_into
 
+# The aggregating streams keep a few rows per service, and each partition of that state costs files
+# in every batch. This applies only where the session has not chosen a number.
+_STATE_PARTITIONS = {"spark.sql.shuffle.partitions": "16"}
+
 
 def resumable(stream: DataFrame, output: str, interval: str | None = None) -> DataStreamWriter:
     """Prepare a stream that resumes where the last one with this output stopped.
@@ -29,7 +34,8 @@ def for_each_batch(
     mode: str = "append",
 ) -> StreamingQuery:
     """Start a :func:`resumable` stream. After a failure, ``handle`` may get a batch again."""
-    return resumable(stream, output, interval).outputMode(mode).foreachBatch(handle).start()
+    with defaults_applied(stream.sparkSession, {} if mode == "append" else _STATE_PARTITIONS):
+        return resumable(stream, output, interval).outputMode(mode).foreachBatch(handle).start()
 
 
 def accumulate(
