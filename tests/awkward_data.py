@@ -94,7 +94,8 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
 
 
 def _moment(dice: random.Random, day: int) -> datetime:
-    return _FIRST_DAY + timedelta(days=day, hours=dice.choice(_HOURS), seconds=dice.choice(_SECONDS))
+    hours, seconds = dice.choice(_HOURS), dice.choice(_SECONDS)
+    return _FIRST_DAY + timedelta(days=day, hours=hours, seconds=seconds)
 
 
 def _sound_row(dice: random.Random, day: int) -> dict:
@@ -151,7 +152,8 @@ def _web_row(dice: random.Random, row: dict) -> dict:
 
 
 def _json_line(dice: random.Random, row: dict, drift: dict) -> str:
-    record = {name: row[name] for name in LOG_FIELDS if row[name] is not None or dice.random() < 0.5}
+    names = [name for name in LOG_FIELDS if row[name] is not None or dice.random() < 0.5]
+    record = {name: row[name] for name in names}
     entries = list((record | drift).items())
     dice.shuffle(entries)
     separators = dice.choice([(",", ":"), (" , ", " :\t")])
@@ -185,7 +187,9 @@ def _canary_lines(dice: random.Random) -> list[tuple[str, str]]:
 
 
 def _numbered(lines: list[tuple[str, str]]) -> list[dict]:
-    return [{"line_id": at, "file_name": name, "line": text} for at, (name, text) in enumerate(lines)]
+    return [
+        {"line_id": at, "file_name": name, "line": text} for at, (name, text) in enumerate(lines)
+    ]
 
 
 def _users(dice: random.Random) -> list[dict]:

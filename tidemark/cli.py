@@ -135,8 +135,8 @@ def _parser() -> argparse.ArgumentParser:
         users.add_argument("--users-table", default="users", help="table in the PG* database")
         users.add_argument("--users-parquet", metavar="PATH", help="read the users from files")
     run.add_argument("--format", default="parquet", help="format of both tables")
-    run.add_argument("--lookback-hours", type=float, help="skip files this much older than the mark")
-    each_day.add_argument("--through", type=date.fromisoformat, help="last completely delivered date")
+    run.add_argument("--lookback-hours", type=float, help="skip files this far behind the mark")
+    each_day.add_argument("--through", type=date.fromisoformat, help="last fully delivered date")
 
     add(_refresh, "input", "output")
     add(_archive, "input", "output")

@@ -29,10 +29,7 @@ def tallies() -> list[Column]:
 
 def merged_tallies(weight: Column | None = None) -> list[Column]:
     """Aggregate rows of tallies into tallies, counting each row ``weight`` times."""
-    sums = {name: F.sum(name if weight is None else F.col(name) * weight) for name in TALLIES}
-    # A count is never null, and the catalog publishes it as such.
-    sums["total_logs"] = F.coalesce(sums["total_logs"], F.lit(0))
-    return [value.alias(name) for name, value in sums.items()]
+    return [F.sum(name if weight is None else F.col(name) * weight).alias(name) for name in TALLIES]
 
 
 def mean_response() -> Column:
@@ -48,4 +45,6 @@ def error_rate() -> Column:
 def metric_columns(p95: Column | None = None) -> list[Column]:
     """Select the published metrics from a row of tallies, with the 95th percentile if given."""
     percentile = [] if p95 is None else [p95.alias("p95_response_time_ms")]
-    return [F.col("total_logs"), mean_response(), *percentile, F.col("error_count"), error_rate()]
+    # A count is never null, and the catalog publishes it as such.
+    rows = F.coalesce("total_logs", F.lit(0)).alias("total_logs")
+    return [rows, mean_response(), *percentile, F.col("error_count"), error_rate()]

@@ -15,23 +15,25 @@ from pyspark.sql import functions as F
 _VALUE_PATTERNS = {"string": r'"[ !#-\[\]-\x{D7FF}]*"', "bigint": "-?(?:0|[1-9][0-9]{0,17})"}
 
 
-def plain_pieces(line: Column, field_types: Mapping[str, str]) -> Column:
-    """Split a plain line of ``string`` and ``bigint`` fields at its quotes; null for any other."""
+def is_plain(line: Column, field_types: Mapping[str, str]) -> Column:
+    """Tell whether a line is plain, given the ``string`` and ``bigint`` fields it should have."""
     entries = [
         f"{re.escape(json.dumps(name))}: ?{_VALUE_PATTERNS[field_type]}"
         for name, field_type in field_types.items()
     ]
-    return F.when(line.rlike(r"\A\{" + ", ?".join(entries) + r"\}\z"), F.split(line, '"'))
+    return line.rlike(r"\A\{" + ", ?".join(entries) + r"\}\z")
 
 
 def plain_values(pieces: Column, field_types: Mapping[str, str]) -> dict[str, Column]:
-    """Pick the value of every field from :func:`plain_pieces`."""
+    """Pick the value of every field from a plain line that has been split at its quotes."""
     values, quotes = {}, 0
-    for name, field_type in field_types.items():
+    for number, (name, field_type) in enumerate(field_types.items(), start=1):
         quotes += json.dumps(name).count('"')
         if field_type == "string":
             values[name] = pieces[quotes + 1]
             quotes += 2
         else:
-            values[name] = F.btrim(pieces[quotes], F.lit(": ,}")).cast("bigint")
+            end = "}" if number == len(field_types) else ","
+            digits = F.substring_index(F.substring_index(pieces[quotes], ":", -1), end, 1)
+            values[name] = digits.cast("bigint")
     return values

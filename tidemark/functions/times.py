@@ -78,3 +78,8 @@ def event_date() -> Column:
 def delivery_date(name: str = "delivery_date") -> Column:
     """The date on which the collector got the row. The rows of one such date form a delivery."""
     return F.col("received_at").cast("date").alias(name)
+
+
+def month_label(time: str) -> Column:
+    """Name the month of a date or time column as ``yyyy-MM``, or ``undated`` for null."""
+    return F.coalesce(F.substring(F.col(time).cast("string"), 1, 7), F.lit("undated"))

@@ -6,7 +6,7 @@ from functools import reduce
 from itertools import accumulate
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.models.tasks import self_contained
@@ -58,7 +58,7 @@ def clipped_baselines(logs: DataFrame, max_values_per_task: int = 200_000) -> Da
     )
 
 
-def _weighted_mean(value):
+def _weighted_mean(value: Column) -> Column:
     return F.sum(value * F.col("logs")) / F.sum("logs")
 
 
@@ -115,5 +115,6 @@ def _clip_until_settled(counts: pd.DataFrame) -> pd.DataFrame:
         )
         if narrowed == kept:
             service, largest = counts["service"].iloc[0], values[kept[1] - 1]
-            return pd.DataFrame([(service, n, total / n, math.sqrt(scatter) / n, largest, clippings)])
+            mean, deviation = total / n, math.sqrt(scatter) / n
+            return pd.DataFrame([(service, n, mean, deviation, largest, clippings)])
         kept, clippings = narrowed, clippings + 1

@@ -11,7 +11,9 @@ from tidemark.functions.times import HOUR, event_hour, slot_start
 from tidemark.models.tasks import self_contained
 from tidemark.operators.selection import plausible_responses, timed_rows
 
-_SCHEMA = "service string, first_hour bigint, last_hour bigint, total_logs bigint, typical_ms double"
+_SCHEMA = (
+    "service string, first_hour bigint, last_hour bigint, total_logs bigint, typical_ms double"
+)
 # Cuts whose gains differ by less than this fraction are tied; the rest is floating-point noise.
 _TIE = 1e-10
 

@@ -43,6 +43,7 @@ def forecast_week(logs: DataFrame, start: date, training_weeks: int = 3) -> Data
     own_share = (F.col("by_hour")[hour_of_day] + _RHYTHM_PRIOR_ROWS * hour_shares[hour_of_day]) / (
         F.col("rows") + _RHYTHM_PRIOR_ROWS
     )
+    forecast = F.col("volume") * weekday_shares[weekday] * own_share
     return (
         history.groupBy("service")
         .agg(
@@ -52,13 +53,13 @@ def forecast_week(logs: DataFrame, start: date, training_weeks: int = 3) -> Data
         )
         .withColumn("volume", F.sort_array(suggested)[_DAYS_IN_WEEK // 2])
         .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(_WEEK - 1))))
-        .select("service", ahead, (F.col("volume") * weekday_shares[weekday] * own_share).alias("f"))
+        .select("service", ahead, forecast.alias("forecast_logs"))
         .join(counts, ["service", "ahead"], "left")
         .select(
             "service",
             slot_start(origin + ahead, HOUR).alias("hour_start"),
             F.coalesce("total_logs", F.lit(0)).alias("actual_logs"),
-            F.col("f").alias("forecast_logs"),
+            "forecast_logs",
         )
     )
 

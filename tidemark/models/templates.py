@@ -93,7 +93,7 @@ def _generalised(templates: DataFrame, min_variants: int) -> DataFrame:
     token_hashes = F.transform("tokens", lambda token, at: F.xxhash64(at, token))
     line_hash = F.aggregate(token_hashes, F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b))
     words = F.array_distinct(F.filter("tokens", lambda token: token.rlike(_LETTER)))
-    # XOR swaps a word's part of the hash for the wildcard's in constant time, however long the line.
+    # XOR swaps a word's part of the hash for the wildcard's without hashing the line again.
     swap = F.xxhash64("at", "word").bitwiseXOR(F.xxhash64("at", F.lit(WILDCARD)))
     hashed = templates.withColumn("tokens", _tokens()).withColumn("line_hash", line_hash)
     blanks = (

@@ -97,7 +97,7 @@ def recoveries(logs: DataFrame, within_seconds: int = 300) -> DataFrame:
         .groupBy(*pair, F.floor(second / MINUTE).alias("minute"))
         .agg(F.bit_or(bit).alias("success_bits"))
     )
-    minutes = F.sequence(F.floor((second + 1) / MINUTE), F.floor((second + within_seconds) / MINUTE))
+    minutes = F.sequence(*[F.floor((second + wait) / MINUTE) for wait in (1, within_seconds)])
     errors = at_level("ERROR").groupBy(*pair, second).agg(F.count("*").alias("errors"))
 
     start = F.greatest(F.col("minute") * MINUTE, second + 1)

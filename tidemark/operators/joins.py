@@ -2,13 +2,12 @@
 
 import re
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.skew import has_hot_key, shuffle_tasks
+from tidemark.operators.skew import has_hot_key
+from tidemark.session import shuffle_tasks
 
 _BYTES_PER_VALUE = 8
 _UNITS = "bkmgtp"
@@ -50,10 +49,3 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0)))
     copies = lookup.withColumn("salt", all_salts).hint("shuffle_merge")
     return facts.withColumn("salt", salt).join(copies, [*keys, "salt"], how).drop("salt")
-
-
-def without_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep the ``rows`` whose keys no row of ``others`` has, with null equal to null."""
-    renamed = others.select(*[F.col(key).alias(f"other_{key}") for key in keys])
-    same = reduce(and_, (F.col(key).eqNullSafe(F.col(f"other_{key}")) for key in keys))
-    return rows.join(renamed, same, "left_anti")

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.measures import is_error
 from tidemark.functions.times import event_date
 from tidemark.operators.joins import lookup_join
-from tidemark.operators.ranks import exact_percentile, running_totals
+from tidemark.operators.ranks import exact_percentiles, running_totals
 from tidemark.operators.selection import complete_rows, timed_rows
 from tidemark.scratch import checkpointed
 
@@ -16,17 +16,9 @@ from tidemark.scratch import checkpointed
 def percentiles(logs: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
     """Report each service's exact percentiles. They are responses that occur, not interpolated."""
     response = "response_time_ms"
-    counts = complete_rows(logs).groupBy("service", response).agg(F.count("*").alias("logs"))
-    return (
-        running_totals(counts, ["service"], response, ["logs"])
-        .groupBy("service")
-        .agg(
-            F.sum("logs").alias("total_logs"),
-            F.min(response).alias("min_ms"),
-            *[exact_percentile(response, "logs", p).alias(f"p{p}_ms") for p in percents],
-            F.max(response).alias("max_ms"),
-        )
-    )
+    counts = complete_rows(logs).groupBy("service", response).agg(F.count("*").alias("total_logs"))
+    named = {"min_ms": 0, **{f"p{percent}_ms": percent for percent in percents}, "max_ms": 100}
+    return exact_percentiles(counts, ["service"], response, named)
 
 
 def histogram(logs: DataFrame, width_ms: int = 100, limit_ms: int = 10_000) -> DataFrame:
@@ -41,11 +33,12 @@ def histogram(logs: DataFrame, width_ms: int = 100, limit_ms: int = 10_000) -> D
         .otherwise(response - response % width_ms)
     )
     service, rows = Window.partitionBy("service"), F.sum("total_logs")
+    share = rows.over(service.orderBy("bucket_ms")) / rows.over(service)
     return (
         complete_rows(logs)
         .groupBy("service", bucket.alias("bucket_ms"))
         .agg(F.count("*").alias("total_logs"), F.count_if(is_error()).alias("error_count"))
-        .withColumn("cumulative_share", rows.over(service.orderBy("bucket_ms")) / rows.over(service))
+        .withColumn("cumulative_share", share)
     )
 
 
@@ -63,7 +56,8 @@ def slowest(logs: DataFrame, places: int = 10) -> DataFrame:
     )
 
     def top(frame: DataFrame, *tie_breaks: str) -> DataFrame:
-        order = Window.partitionBy(*day).orderBy(response.desc(), *map(F.asc_nulls_last, tie_breaks))
+        slowest_first = [response.desc(), *map(F.asc_nulls_last, tie_breaks)]
+        order = Window.partitionBy(*day).orderBy(*slowest_first)
         # Spark applies this limit in every task before it shuffles a group together.
         ranked = frame.distinct().withColumn("place", F.row_number().over(order))
         return ranked.filter(F.col("place") <= places)
@@ -102,7 +96,7 @@ def daily_drift(logs: DataFrame) -> DataFrame:
         "previous_through", "previous_total"
     )
 
-    def mean(side: str):
+    def mean(side: str) -> Column:
         return F.try_divide(F.sum(response.cast("double") * F.col(side)), F.sum(side))
 
     return (

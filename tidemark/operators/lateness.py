@@ -1,20 +1,25 @@
 """What a high-water mark lets through and what it skips."""
 
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.general import clamped
 from tidemark.functions.times import (
+    DAY,
     EPOCH,
     HOUR,
+    MINUTE,
     delivery_date,
     epoch_seconds,
     format_time,
     parse_time,
     slot_of,
 )
-from tidemark.operators.ranks import exact_percentile, running_totals
+from tidemark.operators.ranks import exact_percentiles, running_totals
 from tidemark.operators.selection import timed_rows, with_event_time
 from tidemark.scratch import checkpointed
 from tidemark.sources.tables import LOG_FIELDS, literal_table
@@ -28,19 +33,30 @@ def latest_event_time(logs: DataFrame) -> DataFrame:
     )
 
 
-def marks_by_delivery(logs: DataFrame, first_mark: str = EPOCH) -> dict[date, tuple[str, str]]:
-    """Map each delivery date, in order, to the mark before and after it when nothing is gated.
+@dataclass(frozen=True)
+class Delivery:
+    """The rows received on one date, and where they move the mark when nothing is gated."""
 
-    One row per calendar day is collected. Valid times sort as text, so marks compare as text.
-    """
-    latest = format_time(F.max("event_time"))
-    deliveries = with_event_time(logs).groupBy(delivery_date()).agg(latest).collect()
-    marks, before = {}, first_mark
-    for day, time in sorted(deliveries, key=lambda row: row[0]):
-        after = max(before, time or before)
-        marks[day] = (before, after)
-        before = after
-    return marks
+    run_date: date
+    mark_before: str
+    mark_after: str
+    received_rows: int
+    bad_time_rows: int
+
+
+def list_deliveries(logs: DataFrame, first_mark: str = EPOCH) -> list[Delivery]:
+    """Describe the deliveries in order, collecting one row per calendar day."""
+    days = (
+        with_event_time(logs)
+        .groupBy(delivery_date())
+        .agg(format_time(F.max("event_time")), F.count("*"), F.count_if(F.isnull("event_time")))
+    )
+    deliveries, mark = [], first_mark
+    for day, latest, *counts in sorted(days.collect()):
+        # Valid times sort as text.
+        deliveries.append(Delivery(day, mark, max(mark, latest or mark), *counts))
+        mark = deliveries[-1].mark_after
+    return deliveries
 
 
 def pending_rows(logs: DataFrame, marks: DataFrame) -> DataFrame:
@@ -71,7 +87,8 @@ def pending_rows(logs: DataFrame, marks: DataFrame) -> DataFrame:
     )
 
     takes_all = F.coalesce("mark", F.lit("")) == ""
-    pending = F.when(takes_all, series.select(F.sum("rows")).scalar()).otherwise(F.col("later_rows"))
+    all_rows = series.select(F.sum("rows")).scalar()
+    pending = F.when(takes_all, all_rows).otherwise(F.col("later_rows"))
     latest = F.when(F.col("pending_rows") > 0, series.select(F.max("latest")).scalar())
     return (
         placed.join(later, "second", "left")
@@ -85,37 +102,38 @@ def audit_late_rows(logs: DataFrame) -> DataFrame:
 
     ``lost_rows`` are the skipped rows that matter: those whose event no earlier delivery brought.
     """
-    marks = literal_table(
+    deliveries = literal_table(
         logs.sparkSession,
-        [{"run_date": day, "mark": before} for day, (before, _) in marks_by_delivery(logs).items()],
-        "run_date date, mark string",
-    )
+        map(asdict, list_deliveries(logs)),
+        "run_date date, mark_before string, received_rows bigint, bad_time_rows bigint",
+    ).withColumnRenamed("mark_before", "mark")
     # There is one mark per calendar day, so the broadcast does not grow with the traffic.
-    rows = logs.select("*", delivery_date("run_date")).join(F.broadcast(marks), "run_date")
-    text, mark, is_valid = F.col("timestamp"), F.col("mark"), F.isnotnull("event_time")
-    counts = (
-        with_event_time(rows)
-        .groupBy("run_date", "mark")
-        .agg(
-            F.count("*").alias("received_rows"),
-            F.count_if(~is_valid).alias("bad_time_rows"),
-            F.count_if(is_valid & (text > mark)).alias("taken_rows"),
-            F.count_if(is_valid & (text == mark)).alias("tied_rows"),
-            F.count_if(is_valid & (text < mark)).alias("late_rows"),
-        )
-    )
+    rows = logs.select("*", delivery_date("run_date")).join(F.broadcast(deliveries), "run_date")
+    text, mark = F.col("timestamp"), F.col("mark")
 
     # Only the few skipped rows are parsed and counted per day. The bulk is shuffled a single time.
-    skipped = timed_rows(rows.filter(text <= mark)).groupBy(*LOG_FIELDS, "run_date").count()
+    skipped = checkpointed(
+        timed_rows(rows.filter(text <= mark)).groupBy(*LOG_FIELDS, "run_date", "mark").count()
+    )
+    reasons = skipped.groupBy("run_date").agg(
+        F.sum(F.when(text == mark, F.col("count"))).alias("tied_rows"),
+        F.sum(F.when(text < mark, F.col("count"))).alias("late_rows"),
+    )
     taken = rows.filter(text > mark).select(*LOG_FIELDS, "run_date", F.lit(0).alias("count"))
     lost = (
-        skipped.unionByName(taken)
+        taken.unionByName(skipped.drop("mark"))
         .groupBy(*LOG_FIELDS)
         .agg(F.min("run_date").alias("run_date"), F.min_by("count", "run_date").alias("lost"))
         .groupBy("run_date")
         .agg(F.sum("lost").alias("lost_rows"))
     )
-    return counts.join(lost, "run_date", "left").fillna(0, "lost_rows")
+    taken_rows = F.expr("received_rows - bad_time_rows - tied_rows - late_rows").alias("taken_rows")
+    return (
+        deliveries.join(reasons, "run_date", "left")
+        .join(lost, "run_date", "left")
+        .fillna(0)
+        .select(*deliveries.columns, taken_rows, "tied_rows", "late_rows", "lost_rows")
+    )
 
 
 def delivery_lag(logs: DataFrame) -> DataFrame:
@@ -128,15 +146,31 @@ def delivery_lag(logs: DataFrame) -> DataFrame:
     counts = (
         timed_rows(logs, "received_at")
         .groupBy(delivery_date(), lag.alias("lag"))
-        .agg(F.count("*").alias("logs"))
+        .agg(F.count("*").alias("total_logs"))
+        .withColumn("early_rows", F.when(F.col("lag") < 0, F.col("total_logs")).otherwise(0))
     )
+    percents = {"p50_seconds": 50, "p95_seconds": 95, "p99_seconds": 99, "max_seconds": 100}
+    return exact_percentiles(counts, ["delivery_date"], "lag", percents, ["early_rows"])
+
+
+def losses_by_settle_time(logs: DataFrame, minutes: Sequence[int]) -> DataFrame:
+    """Count the rows that a nightly job would skip if its mark trailed midnight by ``minutes``.
+
+    A row is skipped if it happened at or before the mark that the night before its arrival left.
+    The rows are counted once, by how many whole minutes they precede their day of arrival.
+    """
+    midnight = slot_of(F.col("received_at"), DAY) * DAY
+    overdue = F.floor((midnight - epoch_seconds(F.col("event_time"))) / MINUTE)
+    is_skipped = F.col("overdue") >= F.col("settle_minutes")
     return (
-        running_totals(counts, ["delivery_date"], "lag", ["logs"])
-        .groupBy("delivery_date")
+        timed_rows(logs, "received_at")
+        .groupBy(clamped(overdue, -1, max(minutes)).alias("overdue"))
+        .count()
+        .withColumn("settle_minutes", F.explode(F.lit(sorted(set(minutes)))))
+        .groupBy("settle_minutes")
         .agg(
-            F.sum("logs").alias("total_logs"),
-            F.sum(F.when(F.col("lag") < 0, F.col("logs")).otherwise(0)).alias("early_rows"),
-            *[exact_percentile("lag", "logs", p).alias(f"p{p}_seconds") for p in (50, 95, 99)],
-            F.max("lag").alias("max_seconds"),
+            F.sum("count").alias("total_logs"),
+            F.sum(F.when(is_skipped, F.col("count")).otherwise(0)).alias("skipped_rows"),
         )
+        .withColumn("skipped_share", F.col("skipped_rows") / F.col("total_logs"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.measures import is_error, metric_columns
 from tidemark.functions.times import HOUR, event_hour, slot_start
-from tidemark.operators.ranks import exact_percentile, running_totals
+from tidemark.operators.ranks import exact_percentiles
 from tidemark.operators.selection import having, timed_rows
 
 
@@ -18,24 +18,20 @@ def latency_metrics(logs: DataFrame, keys: Sequence[str], weight: str | None = N
     and response time; few response times are distinct, so only a small table is shuffled and the
     percentile comes out exact. ``weight`` names a column of rows that were counted already.
     """
+    response, rows = "response_time_ms", F.col("total_logs")
+    sums = {
+        "response_sum_ms": F.col(response).cast("double") * rows,
+        "error_count": F.col("is_error").cast("int") * rows,
+    }
     counts = (
-        having(logs, *keys, "response_time_ms")
-        .groupBy(*keys, "response_time_ms", is_error().alias("is_error"))
-        .agg((F.sum(weight) if weight else F.count("*")).alias("logs"))
+        having(logs, *keys, response)
+        .groupBy(*keys, response, is_error().alias("is_error"))
+        .agg((F.sum(weight) if weight else F.count("*")).alias("total_logs"))
+        .withColumns(sums)
     )
-    rows = F.coalesce(F.sum("logs"), F.lit(0))
     return (
-        running_totals(counts, keys, "response_time_ms", ["logs"])
-        .groupBy(*keys)
-        .agg(
-            rows.alias("total_logs"),
-            rows.alias("timed_logs"),
-            F.sum(F.col("response_time_ms").cast("double") * F.col("logs")).alias(
-                "response_sum_ms"
-            ),
-            F.sum(F.col("is_error").cast("int") * F.col("logs")).alias("error_count"),
-            exact_percentile("response_time_ms", "logs", 95).alias("p95"),
-        )
+        exact_percentiles(counts, keys, response, {"p95": 95}, list(sums))
+        .withColumn("timed_logs", rows)
         .select(*keys, *metric_columns(F.col("p95")))
     )
 

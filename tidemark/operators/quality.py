@@ -55,9 +55,10 @@ class QualityGate:
     @property
     def checks(self) -> tuple[Check, ...]:
         """The checks in the order in which reports list them."""
+        limit = self.max_null_rate
         return (
-            Check("service_nulls_rate", "service_nulls", self.max_null_rate, True),
-            Check("response_time_ms_nulls_rate", "response_time_ms_nulls", self.max_null_rate, True),
+            Check("service_nulls_rate", "service_nulls", limit, is_rate=True),
+            Check("response_time_ms_nulls_rate", "response_time_ms_nulls", limit, is_rate=True),
             Check("negative_response_time_count", "negative_response_time_count"),
             Check("response_time_over_10s_count", "response_time_over_10s_count"),
             Check("invalid_level_count", "invalid_level_count"),

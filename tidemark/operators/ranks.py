@@ -1,50 +1,86 @@
-"""Exact running totals and percentiles that no large group can overload."""
+"""Exact running totals and percentiles that no large group can overload.
 
-from collections.abc import Sequence
+The input is a table of counts per group and integer value, with no null keys or values. One window
+per group would sort the whole group in one task. Instead the values are cut into blocks by their
+square root: one window runs over the totals of the blocks and another inside each block. For values
+up to ``M`` neither sees more than about ``2 * sqrt(M)`` of them.
+"""
+
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def running_totals(
-    counts: DataFrame, keys: Sequence[str], value: str, measures: Sequence[str]
+    counts: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    measures: Sequence[str],
+    wanted_blocks: Column | None = None,
 ) -> DataFrame:
-    """Accumulate ``measures`` within each group in the order of an integer column.
+    """Accumulate ``measures`` within each group in the order of ``value``.
 
     Adds ``<measure>_through``, the sum over the group's rows with a value up to this row's, and
-    ``<measure>_total``, the sum over the group. Keys and values must not be null, and ``counts``
-    should be aggregated by value already.
-
-    One window per group would sort the whole group in one task. Instead the values are cut into
-    blocks by their square root: one window runs over the totals of the blocks and another inside
-    each block. For values up to ``M`` neither sees more than about ``2 * sqrt(M)`` of them.
+    ``<measure>_total``, the sum over the group. ``wanted_blocks`` can restrict the output by a test
+    on these two at a block's end and on ``<measure>_below``, the sum before its start.
     """
     block = F.floor(F.signum(value) * F.sqrt(F.abs(F.col(value).cast("double"))))
     blocked = counts.withColumn("block", F.coalesce(block, F.lit(0)))
 
     across = Window.partitionBy(*keys).orderBy("block")
-    whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
+    frames = {
+        "below": across.rowsBetween(Window.unboundedPreceding, -1),
+        "through": across.rowsBetween(Window.unboundedPreceding, 0),
+        "total": across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+    }
+    sums = {f"{name}_{end}": F.sum(name).over(frames[end]) for name in measures for end in frames}
+    blocks = (
         blocked.groupBy(*keys, "block")
         .agg(*[F.sum(name).alias(name) for name in measures])
-        .select(
-            *keys,
-            "block",
-            *[(F.sum(name).over(across) - F.col(name)).alias(f"{name}_below") for name in measures],
-            *[F.sum(name).over(whole).alias(f"{name}_total") for name in measures],
-        )
+        .withColumns(sums)
+        .fillna(0, [f"{name}_below" for name in measures])
+        .drop(*measures)
     )
+    if wanted_blocks is not None:
+        blocks = blocks.filter(wanted_blocks)
 
     within = Window.partitionBy(*keys, "block").orderBy(value)
     through = {
         f"{name}_through": F.col(f"{name}_below") + F.sum(name).over(within) for name in measures
     }
     # The window needs the rows shuffled by these keys anyway, so a broadcast would save nothing.
-    joined = blocked.join(offsets.hint("shuffle_hash"), [*keys, "block"])
+    joined = blocked.join(blocks.hint("shuffle_hash"), [*keys, "block"])
     return joined.withColumns(through).drop("block", *[f"{name}_below" for name in measures])
 
 
-def exact_percentile(value: str, measure: str, percent: int) -> Column:
-    """Aggregate :func:`running_totals` into the k-th smallest value, k = ceil(n * percent / 100)."""
-    reached = F.col(f"{measure}_through") * 100 >= F.col(f"{measure}_total") * percent
-    return F.min(F.when(reached, F.col(value)))
+def exact_percentiles(
+    counts: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    percents: Mapping[str, int],
+    sums: Sequence[str] = (),
+) -> DataFrame:
+    """Reduce ``total_logs`` per value to one row per group, with a column per named percent.
+
+    Of n values, the p-th percentile is the k-th smallest for k = ceil(n * p / 100); 0 and 100 give
+    the extremes. The row also has the group's sum of ``total_logs`` and of each column in ``sums``.
+    Only the blocks that hold a percentile are sorted.
+    """
+
+    def reaches(rows: str, percent: int) -> Column:
+        return (F.col(rows) > 0) & (F.col(rows) * 100 >= F.col("total_logs_total") * percent)
+
+    reached = {name: reaches("total_logs_through", percent) for name, percent in percents.items()}
+    crossed = [reached[name] & ~reaches("total_logs_below", p) for name, p in percents.items()]
+    measures = ["total_logs", *sums]
+    return (
+        running_totals(counts, keys, value, measures, reduce(or_, crossed))
+        .groupBy(*keys)
+        .agg(
+            *[F.max(f"{name}_total").alias(name) for name in measures],
+            *[F.min(F.when(test, F.col(value))).alias(name) for name, test in reached.items()],
+        )
+    )

@@ -1,15 +1,16 @@
 """Turning JSON lines into typed log records."""
 
 import json
+from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.general import evaluated_once, quoted
 from tidemark.functions.json_values import shape_of, value_as, with_json_object
-from tidemark.functions.plain_json import plain_pieces, plain_values
+from tidemark.functions.plain_json import is_plain, plain_values
 from tidemark.sources.schemas import LOG_SCHEMA, ExpectedSchema
 
 
@@ -28,31 +29,44 @@ def parse_lines(lines: DataFrame, schema: ExpectedSchema = LOG_SCHEMA) -> DataFr
     the columns that the caller goes on to use.
     """
     types = {field.name: field.type for field in schema.fields}
-    line, pieces, values = F.col("line"), F.col("plain_pieces"), F.col("json_values")
-    plain = pieces.isNotNull()
-    fields = {
-        name: F.when(plain, plain_value).otherwise(value_as(values[name], types[name]))
-        for name, plain_value in plain_values(pieces, types).items()
+    line, plain, state = F.col("line"), F.col("is_plain"), F.col("line_state")
+    shortcuts = {
+        **plain_values(F.col("pieces"), types),
+        "is_record": True,
+        "is_broken": False,
+        "line_state": "ok",
+        "shape": json.dumps(types),
     }
-    split = lines.withColumn("plain_pieces", evaluated_once(plain_pieces(line, types)))
-    typed = with_json_object(split, "json_values", F.when(~plain, line)).withColumns(fields)
+    marked = lines.withColumn("is_plain", is_plain(line, types))
+    return (
+        _parse_fully(marked, F.when(~plain, line), types)
+        .withColumn("pieces", evaluated_once(F.when(plain, F.split(line, '"'))))
+        .withColumns(
+            {name: F.when(plain, fast).otherwise(quoted(name)) for name, fast in shortcuts.items()}
+        )
+        .withColumn("corrupt_record", F.when(state != "ok", line))
+        .drop("line", "is_plain", "pieces")
+    )
+
 
-    is_record = plain | values.isNotNull()
-    is_broken = ~is_record & line.rlike(r"[^ \t]")
+def _parse_fully(lines: DataFrame, text: Column, types: Mapping[str, str]) -> DataFrame:
+    """Add the fields and the verdict of ``text``, however it is laid out."""
+    values = F.col("json_values")
+    is_record = values.isNotNull()
+    is_broken = ~is_record & text.rlike(r"[^ \t]")
     was_refused = [F.isnull(quoted(n)) & (F.schema_of_variant(values[n]) != "VOID") for n in types]
     state = (
-        F.when(plain, "ok")
-        .when(is_broken, "broken")
+        F.when(is_broken, "broken")
         .when(~is_record, "blank")
         .when(reduce(or_, was_refused, F.lit(False)), "mistyped")
         .otherwise("ok")
     )
-    shape = F.when(plain, json.dumps(types)).otherwise(shape_of(values))
-    verdict = {"is_record": is_record, "is_broken": is_broken, "line_state": state, "shape": shape}
+    verdict = {"is_record": is_record, "is_broken": is_broken, "line_state": state}
     return (
-        typed.withColumns(verdict)
-        .withColumn("corrupt_record", F.when(F.col("line_state") != "ok", line))
-        .drop("line", "plain_pieces", "json_values")
+        with_json_object(lines, "json_values", text)
+        .withColumns({name: value_as(values[name], kind) for name, kind in types.items()})
+        .withColumns({**verdict, "shape": shape_of(values)})
+        .drop("json_values")
     )
 
 

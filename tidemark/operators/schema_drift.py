@@ -19,7 +19,7 @@ from tidemark.sources.tables import literal_rows
 
 
 def _shape_entries() -> Column:
-    """Generate a shape's ``field`` and ``kind`` pairs, and one pair of nulls for the line itself."""
+    """Generate a shape's ``field`` and ``kind`` pairs, and a pair of nulls for the line."""
     entries = F.coalesce(F.map_entries(kinds_in("shape")), F.array())
     own = F.lit(None).cast("struct<key:string,value:string>")
     return F.inline(F.concat(entries, F.array(own))).alias("field", "kind")
@@ -144,12 +144,20 @@ def file_reports(
     parsed: DataFrame, schema: ExpectedSchema = LOG_SCHEMA, gate: QualityGate = DEFAULT_GATE
 ) -> DataFrame:
     """Give every file its own schema check, quality measures and gate decision, in one pass."""
+    return judge_files(parsed.groupBy("file_name", "shape").agg(*line_measures(gate)), schema, gate)
+
+
+def line_measures(gate: QualityGate) -> list[Column]:
+    """Aggregate parsed lines into what :func:`judge_files` needs."""
+    return [F.count_if("is_broken").alias("broken_lines"), *gate.measures("is_record")]
+
+
+def judge_files(measured: DataFrame, schema: ExpectedSchema, gate: QualityGate) -> DataFrame:
+    """Make the reports from :func:`line_measures` per file and shape, or per any finer groups."""
     counts = ["broken_lines", *gate.measure_names]
     # Only the entry with the null field carries the counts, so that each line counts once.
     per_field = (
-        parsed.groupBy("file_name", "shape")
-        .agg(F.count_if("is_broken").alias("broken_lines"), *gate.measures("is_record"))
-        .select("*", _shape_entries())
+        measured.select("*", _shape_entries())
         .groupBy("file_name", "field")
         .agg(
             F.bool_or(_is_mistyped(schema)).alias("mistyped"),

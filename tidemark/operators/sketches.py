@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.measures import merged_tallies, metric_columns, tallies
 from tidemark.functions.times import event_date
 from tidemark.operators.selection import complete_rows, having, timed_rows
+from tidemark.operators.skew import frequent_values
 
 # A KLL sketch is exact up to this many values. Beyond, it takes about 100 kB and misses a rank by
 # less than 0.07% of the values in 99 cases out of 100.
@@ -89,7 +90,8 @@ def daily_user_sketches(logs: DataFrame) -> DataFrame:
 
 def distinct_user_estimates(daily: DataFrame) -> DataFrame:
     """Estimate the users per day, and under a null date over all days, from the daily sketches."""
-    return daily.groupingSets([["service", "event_date"], ["service"]], "service", "event_date").agg(
+    day = ["service", "event_date"]
+    return daily.groupingSets([day, ["service"]], *day).agg(
         F.sum("total_logs").alias("total_logs"),
         F.hll_sketch_estimate(F.hll_union_agg("user_sketch")).alias("approx_users"),
     )
@@ -98,19 +100,13 @@ def distinct_user_estimates(daily: DataFrame) -> DataFrame:
 def frequent_users(logs: DataFrame, share: float = 0.01) -> DataFrame:
     """Find the users with at least ``share`` of a service's rows, in one pass.
 
-    Only a frequent-items sketch per service is shuffled, not a count per user. Its counts are off
-    by less than a tenth of ``share``, so listing everyone above three quarters of it misses no one
-    who reaches it and admits no one below half of it.
+    The counts are off by less than a tenth of ``share``, so listing everyone above three quarters
+    of it misses no one who reaches it and admits no one below half of it.
     """
-    candidates, counters = math.ceil(2 / share), math.ceil(40 / share)
+    rows = having(logs, "service", "user_id")
     return (
-        having(logs, "service", "user_id")
-        .groupBy("service")
-        .agg(
-            F.count("*").alias("service_logs"),
-            F.expr(f"approx_top_k(user_id, {candidates}, {counters})").alias("users"),
-        )
-        .select("service", "service_logs", F.inline("users").alias("user_id", "approx_logs"))
-        .filter(F.col("approx_logs") >= 0.75 * share * F.col("service_logs"))
-        .select("service", "user_id", "service_logs", "approx_logs")
+        frequent_values(rows, "service", "user_id", most=math.ceil(2 / share))
+        .select("service", "total_rows", F.inline("frequent").alias("user_id", "approx_logs"))
+        .filter(F.col("approx_logs") >= 0.75 * share * F.col("total_rows"))
+        .select("service", "user_id", F.col("total_rows").alias("service_logs"), "approx_logs")
     )

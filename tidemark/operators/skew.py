@@ -1,17 +1,36 @@
-"""Finding the keys that hold too many rows for one task."""
+"""Finding the values that hold a large share of the rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.session import shuffle_tasks
+
 # At most this many keys count as hot. Any other key holds less than 1 / MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 1_000
+# A large table has a million input splits, each with its own sketch. They are merged in this many
+# lanes first, so that no task has to merge them all.
+_LANES = 1_000
+_COUNTERS_PER_VALUE = 20
 
 
-def shuffle_tasks(spark: SparkSession) -> int:
-    """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def frequent_values(rows: DataFrame, key: str, value: str, most: int) -> DataFrame:
+    """Give each ``key`` its ``total_rows`` and its ``most`` ``frequent`` pairs of value and count.
+
+    Only frequent-items sketches are shuffled, not a count per value. The counts are off by less
+    than a fifth of ``total_rows / most``.
+    """
+    counters = _COUNTERS_PER_VALUE * most
+    sketch = F.call_function("approx_top_k_accumulate", F.col(value), F.lit(counters))
+    frequent = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most})")
+    return (
+        rows.withColumn("lane", F.spark_partition_id() % _LANES)
+        .groupBy(key, "lane")
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
+        .groupBy(key)
+        .agg(F.sum("rows").alias("total_rows"), frequent.alias("frequent"))
+    )
 
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
@@ -21,10 +40,9 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
     so an error of the sketch behind it cannot change a result.
     """
     tasks, key = shuffle_tasks(rows.sparkSession), F.xxhash64(*keys)
-    most = min(2 * tasks, MAX_HOT_KEYS)
-    total, frequent = (
-        rows.select(key.alias("key"))
-        .select(F.count("*"), F.expr(f"approx_top_k(key, {most}, {10 * most})"))
-        .first()
-    )
-    return key.isin([value for value, count in frequent or [] if 2 * count * tasks > total])
+    hashes = rows.select(F.lit("all").alias("scope"), key.alias("key"))
+    found = frequent_values(hashes, "scope", "key", min(2 * tasks, MAX_HOT_KEYS)).first()
+    if found is None:
+        return F.lit(False)
+    limit = found.total_rows / tasks / 2
+    return key.isin([value for value, count in found.frequent if count > limit])

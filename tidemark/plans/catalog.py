@@ -1,4 +1,4 @@
-"""The catalog: one JSON document that tells readers what the metrics are and where they came from."""
+"""The catalog: one JSON document that tells what the metrics are and where they came from."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tidemark import storage
 from tidemark.functions.general import bounds_below
 from tidemark.functions.times import delivery_date, is_valid_time, time_literal
-from tidemark.operators.lateness import marks_by_delivery
+from tidemark.operators.lateness import Delivery, list_deliveries
 from tidemark.operators.metrics import latency_metrics
 from tidemark.operators.quality import DEFAULT_GATE, QualityGate
 from tidemark.operators.selection import having, rows_after
@@ -78,14 +78,14 @@ def run_daily(logs: DataFrame, job: DailyJob, through: date | None = None) -> di
     if not schema.ok:
         raise ValueError(f"the table does not hold log records: {schema}")
 
-    marks = marks_by_delivery(logs, mark)
-    possible = sorted({before for before, _ in marks.values()})
+    deliveries = list_deliveries(logs, mark)
+    possible = sorted({delivery.mark_before for delivery in deliveries})
     marks_below = bounds_below(F.col("timestamp"), possible).alias("marks_below")
     rows = rows_after(logs, mark).select("*", delivery_date(), marks_below)
     counted = rows.groupBy(*_COHORT, "service", "level", "response_time_ms").count()
 
     with temporary_table(counted) as counts, ExitStack() as cleanup:
-        runs = _judge_runs(counts, marks, possible, job.gate)
+        runs = _judge_runs(counts, deliveries, possible, job.gate)
         staged = {}
         for table, metrics in _metrics_of_written(rows, counts, runs, possible, job).items():
             folder = cleanup.enter_context(storage.staging_folder(spark, table)) + "/runs"
@@ -119,19 +119,16 @@ def _end_of(day: date) -> Column:
 
 
 def _judge_runs(
-    counts: DataFrame,
-    marks: Mapping[date, tuple[str, str]],
-    possible: Sequence[str],
-    gate: QualityGate,
+    counts: DataFrame, deliveries: Sequence[Delivery], possible: Sequence[str], gate: QualityGate
 ) -> dict[date, Run]:
     """Decide every run from the measures of each cohort: a few rows per calendar day."""
     cohorts = counts.groupBy(*_COHORT).agg(*gate.measures("count")).collect()
     runs, mark = {}, min(possible, default=None)
-    for run_date, (_, latest_time) in marks.items():
-        rank = possible.index(mark)
+    for delivery in deliveries:
+        run_date, rank = delivery.run_date, possible.index(mark)
         batch = [c for c in cohorts if c.delivery_date <= run_date and c.marks_below > rank]
         measures = {name: sum(cohort[name] for cohort in batch) for name in gate.measure_names}
-        runs[run_date] = Run(mark, latest_time, measures, gate.failed_in(measures))
+        runs[run_date] = Run(mark, delivery.mark_after, measures, gate.failed_in(measures))
         mark = runs[run_date].mark_after
     return runs
 

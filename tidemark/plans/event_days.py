@@ -7,19 +7,28 @@ delivery, by rebuilding a range of dates, or by storing a new version.
 from collections import defaultdict
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.measures import TALLIES, TALLY_SCHEMA, metric_columns, tallies
-from tidemark.functions.times import delivery_date, event_date
-from tidemark.operators.selection import complete_rows, rows_between, timed_rows
-from tidemark.scratch import checkpointed
-from tidemark.sinks.tables import merge_into, replace_partitions
+from tidemark.functions.measures import (
+    TALLY_SCHEMA,
+    mean_response,
+    merged_tallies,
+    metric_columns,
+    tallies,
+)
+from tidemark.functions.times import delivery_date, event_date, month_label
+from tidemark.operators.selection import complete_rows, having, rows_between, timed_rows
+from tidemark.scratch import temporary_table
+from tidemark.sinks.merged import MergedTable
+from tidemark.sinks.snapshots import SnapshotTable
+from tidemark.sinks.tables import replace_partitions
 from tidemark.sources.tables import read_stored
 
 _KEY = ["event_date", "service"]
 _MERGED_SCHEMA = (
-    f"event_date date, service string, {TALLY_SCHEMA}, delivery_dates array<date>, event_month date"
+    f"event_date date, service string, {TALLY_SCHEMA}, "
+    "first_delivery date, last_delivery date, deliveries bigint"
 )
 _REBUILT_SCHEMA = (
     "service string, total_logs bigint, avg_response_time_ms double, error_count bigint, "
@@ -27,59 +36,50 @@ _REBUILT_SCHEMA = (
 )
 
 
-def daily_metrics(logs: DataFrame) -> DataFrame:
-    """Report volume, mean response and errors per event date and service."""
-    days = timed_rows(complete_rows(logs)).groupBy(event_date(), "service")
-    return days.agg(*tallies()).select(*_KEY, *metric_columns())
+def _daily_tallies(logs: DataFrame, *per: str) -> DataFrame:
+    return timed_rows(complete_rows(logs)).groupBy(*per, event_date(), "service").agg(*tallies())
 
 
 def merge_deliveries(logs: DataFrame, path: str) -> None:
     """Merge each complete delivery in ``logs``, oldest first, into the table at ``path``.
 
     The logs are read once; each merge then rewrites only the months of the small table that the
-    delivery touches. A stored row lists the deliveries it includes, so none is added twice.
+    delivery touches. The table lists the deliveries it includes, so none is added twice.
     """
-    updates = checkpointed(
-        timed_rows(complete_rows(logs), "received_at")
-        .groupBy(delivery_date(), event_date(), "service")
-        .agg(*tallies())
-        .withColumn("event_month", F.trunc("event_date", "month"))
+    table = _merged_table(logs.sparkSession, path)
+    included = table.progress() or []
+    delivery = F.col("delivery")
+    labelled = having(logs, "received_at").withColumn("delivery", delivery_date().cast("string"))
+    arrivals = _daily_tallies(labelled.filter(~delivery.isin(included)), "delivery").withColumns(
+        {
+            "first_delivery": delivery.cast("date"),
+            "last_delivery": delivery.cast("date"),
+            "deliveries": F.lit(1),
+        }
     )
-    months = defaultdict(list)
-    for day, month in updates.select("delivery_date", "event_month").distinct().collect():
-        months[day].append(month)
-    added_once = _added_once()
-
-    def add(stored: DataFrame, delivery: DataFrame) -> DataFrame:
-        both = stored.unionByName(delivery, allowMissingColumns=True)
-        return both.groupBy(*_KEY, "event_month").agg(*added_once)
-
-    for day in sorted(months):
-        delivery = updates.filter(F.col("delivery_date") == day)
-        merge_into(delivery, path, "event_month", add, months[day], _MERGED_SCHEMA)
-
-
-def _added_once() -> list[Column]:
-    """Aggregate a key's stored row and its row in a delivery; either may be missing."""
-    included = F.coalesce(F.first("delivery_dates", ignorenulls=True), F.array())
-    arriving = F.array_compact(F.array(F.max("delivery_date")))
-    is_repeat, is_stored = F.arrays_overlap(included, arriving), F.isnull("delivery_date")
-    totals = [
-        F.when(is_repeat, F.sum(F.when(is_stored, F.col(name)))).otherwise(F.sum(name)).alias(name)
-        for name in TALLIES
-    ]
-    return [*totals, F.array_union(included, arriving).alias("delivery_dates")]
+    with temporary_table(arrivals) as updates:
+        months = defaultdict(list)
+        for day, month in updates.select(delivery, table.part).distinct().collect():
+            months[day].append(month)
+        for day in sorted(months):
+            included.append(day)
+            table.merge(updates.filter(delivery == day).drop("delivery"), included, months[day])
 
 
 def read_merged(spark: SparkSession, path: str) -> DataFrame:
     """Read the table that :func:`merge_deliveries` keeps."""
-    return read_stored(spark, path, _MERGED_SCHEMA).select(
-        *_KEY,
-        *metric_columns(),
-        F.array_min("delivery_dates").alias("first_delivery"),
-        F.array_max("delivery_dates").alias("last_delivery"),
-        F.size("delivery_dates").cast("bigint").alias("deliveries"),
-    )
+    rows = _merged_table(spark, path).read()
+    return rows.select(*_KEY, *metric_columns(), "first_delivery", "last_delivery", "deliveries")
+
+
+def _merged_table(spark: SparkSession, path: str) -> MergedTable:
+    combine = [
+        *merged_tallies(),
+        F.min("first_delivery").alias("first_delivery"),
+        F.max("last_delivery").alias("last_delivery"),
+        F.sum("deliveries").alias("deliveries"),
+    ]
+    return MergedTable(spark, path, _MERGED_SCHEMA, _KEY, combine, month_label("event_date"))
 
 
 def store_same_day_metrics(logs: DataFrame, path: str) -> None:
@@ -88,14 +88,17 @@ def store_same_day_metrics(logs: DataFrame, path: str) -> None:
 
 
 def backfill(logs: DataFrame, path: str, first: date, last: date) -> None:
-    """Rebuild the dates from ``first`` to ``last`` from all their rows; leave all others alone."""
+    """Rebuild the dates from ``first`` to ``last`` from all their rows; leave all others alone.
+
+    A date of which ``logs`` has nothing, because its raw rows have expired, keeps its metrics.
+    """
     if first > last:
         raise ValueError(f"the range ends on {last}, before it starts on {first}")
     _replace_dates(rows_between(logs, first, last), path, rebuilt=True)
 
 
 def _replace_dates(logs: DataFrame, path: str, rebuilt: bool) -> None:
-    metrics = daily_metrics(logs).withColumn("rebuilt", F.lit(rebuilt))
+    metrics = _daily_tallies(logs).select(*_KEY, *metric_columns(), F.lit(rebuilt).alias("rebuilt"))
     replace_partitions(metrics.hint("rebalance", "event_date"), path, "event_date")
 
 
@@ -105,8 +108,20 @@ def read_backfilled(spark: SparkSession, path: str) -> DataFrame:
     return table.select("event_date", *table.drop("event_date").columns)
 
 
+def add_version(table: SnapshotTable, new_logs: DataFrame) -> int:
+    """Store a version that covers the rows of the latest one and ``new_logs``; return its number.
+
+    The earlier rows enter through their stored tallies, so no log row is aggregated twice.
+    """
+    days = _daily_tallies(new_logs)
+    if table.versions():
+        both = table.read().select(*days.columns).unionByName(days)
+        days = both.groupBy(*_KEY).agg(*merged_tallies())
+    return table.commit(days.select("*", mean_response()))
+
+
 def changed_days(old: DataFrame, new: DataFrame) -> DataFrame:
-    """List the keys whose row count differs between two versions of :func:`daily_metrics`."""
+    """List the keys whose row count differs between two versions from :func:`add_version`."""
 
     def side(metrics: DataFrame, name: str) -> DataFrame:
         names = {"total_logs": f"{name}_logs", "avg_response_time_ms": f"{name}_avg_ms"}

@@ -28,13 +28,14 @@ def parse_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_REFUSED_SQL = [f"{name} IS NULL AND json_type(doc, '{name}') <> 'NULL'" for name in LOG_FIELDS]
+
 PARSE_LOG_LINES_SQL = f"""
 WITH lines AS (SELECT 'log_lines' AS source, * FROM log_lines
                UNION ALL SELECT 'canary_lines', * FROM canary_lines)
 SELECT source, line_id, {sql.FIELDS},
        CASE WHEN doc IS NULL THEN 'broken'
-            WHEN {" OR ".join(f"{n} IS NULL AND json_type(doc, '{n}') <> 'NULL'" for n in LOG_FIELDS)}
-            THEN 'mistyped' ELSE 'ok' END AS line_state,
+            WHEN {" OR ".join(_REFUSED_SQL)} THEN 'mistyped' ELSE 'ok' END AS line_state,
        CASE WHEN line_state <> 'ok' THEN line END AS corrupt_record
 FROM {sql.parsed("lines")}
 """

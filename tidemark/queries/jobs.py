@@ -1,6 +1,7 @@
 """The batch jobs, run end to end in a new folder, and what they leave behind."""
 
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,35 +17,37 @@ from tidemark.queries import sql
 from tidemark.queries.extracts import SAVED_MARK
 from tidemark.scratch import new_folder
 from tidemark.sources.marks import load_mark, save_mark
-from tidemark.sources.replay import land_lines
+from tidemark.sources.replay import landed_lines
 from tidemark.sources.schemas import LOG_SCHEMA
 from tidemark.sources.tables import literal_table, read_table
 
 
-def _deploy_metrics_job(spark: SparkSession, data_dir: str, mark: str | None) -> MetricsJob:
-    """Lay out a new folder for the main job: the log files, the schema and any saved mark."""
+@contextmanager
+def _metrics_job(spark: SparkSession, data_dir: str, mark: str | None) -> Iterator[MetricsJob]:
+    """Set the main job up in a new folder. Its log files last for the length of the block."""
     home = new_folder(spark, "metrics-job")
-    job = MetricsJob(
-        input_path=f"{home}/landing",
-        users=lambda: read_table(spark, data_dir, "app_users"),
-        service_table=f"{home}/service_metrics",
-        plan_table=f"{home}/user_metrics",
-        schema_path=f"{home}/schema.json",
-        reports_dir=f"{home}/reports",
-        state_path=f"{home}/state.json",
-    )
-    land_lines(read_table(spark, data_dir, "log_lines"), job.input_path)
-    storage.write_document(spark, job.schema_path, LOG_SCHEMA.to_document())
-    if mark:
-        save_mark(spark, job.state_path, mark)
-    return job
+    with landed_lines(read_table(spark, data_dir, "log_lines")) as landing:
+        job = MetricsJob(
+            input_path=landing,
+            users=lambda: read_table(spark, data_dir, "app_users"),
+            service_table=f"{home}/service_metrics",
+            plan_table=f"{home}/user_metrics",
+            schema_path=f"{home}/schema.json",
+            reports_dir=f"{home}/reports",
+            state_path=f"{home}/state.json",
+        )
+        storage.write_document(spark, job.schema_path, LOG_SCHEMA.to_document())
+        if mark:
+            save_mark(spark, job.state_path, mark)
+        yield job
 
 
 def _gated_batch_sql(mark: str) -> str:
     """Define ``batch``, the records after the mark, and ``report``, the gate's view of it."""
     return f"""
     WITH batch AS (
-        SELECT * FROM {sql.with_times(sql.parsed("log_lines"))} WHERE event_time > TIMESTAMP '{mark}'),
+        SELECT * FROM {sql.with_times(sql.parsed("log_lines"))}
+        WHERE event_time > TIMESTAMP '{mark}'),
     names AS (
         SELECT {sql.FIELD_LISTS}
         FROM {sql.top_level_values("log_lines")} LEFT JOIN {sql.EXPECTED_FIELDS} USING (field)),
@@ -56,10 +59,12 @@ def _gated_batch_sql(mark: str) -> str:
         FROM names POSITIONAL JOIN measures)"""
 
 
-def incremental_metrics_job(spark: SparkSession, data_dir: str, mark: str = SAVED_MARK) -> DataFrame:
+def incremental_metrics_job(
+    spark: SparkSession, data_dir: str, mark: str = SAVED_MARK
+) -> DataFrame:
     """Run the main job from a saved mark and return both metrics tables with the new mark."""
-    job = _deploy_metrics_job(spark, data_dir, mark)
-    run_metrics_job(spark, job)
+    with _metrics_job(spark, data_dir, mark) as job:
+        run_metrics_job(spark, job)
     new_mark = F.lit(load_mark(spark, job.state_path))
     return read_metrics(spark, job).drop("batch_id").withColumn("new_mark", new_mark)
 
@@ -78,8 +83,8 @@ WHERE (SELECT written FROM report)
 
 def first_run_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main job without a saved mark and return its stored report, exit code and mark."""
-    job = _deploy_metrics_job(spark, data_dir, mark=None)
-    run = run_metrics_job(spark, job)
+    with _metrics_job(spark, data_dir, mark=None) as job:
+        run = run_metrics_job(spark, job)
     rows = []
     if run.outcome is not Outcome.EMPTY:
         report = storage.read_document(spark, job.report_path)
@@ -114,13 +119,13 @@ FROM report WHERE total_rows > 0
 
 def rerun_without_new_data(spark: SparkSession, data_dir: str, mark: str = SAVED_MARK) -> DataFrame:
     """Run the main job twice over the same files, showing that the mark prevents a double count."""
-    job = _deploy_metrics_job(spark, data_dir, mark)
     rows = []
-    for run_no in (1, 2):
-        run = run_metrics_job(spark, job)
-        services = read_metrics(spark, job).filter(F.col("dataset") == "service_metrics")
-        stored_logs = services.select(F.sum("total_logs")).first()[0] or 0
-        rows.append({"run_no": run_no, **run.summary(), "stored_logs": stored_logs})
+    with _metrics_job(spark, data_dir, mark) as job:
+        for run_no in (1, 2):
+            run = run_metrics_job(spark, job)
+            services = read_metrics(spark, job).filter(F.col("dataset") == "service_metrics")
+            stored_logs = services.select(F.sum("total_logs")).first()[0] or 0
+            rows.append({"run_no": run_no, **run.summary(), "stored_logs": stored_logs})
     schema = """
         run_no int, mark_before string, batch_rows bigint, outcome string, exit_code int,
         mark_after string, stored_logs bigint"""
@@ -131,7 +136,8 @@ RERUN_WITHOUT_NEW_DATA_SQL = f"""
 {_gated_batch_sql(SAVED_MARK)}
 SELECT run_no, if(written AND run_no = 2, latest, '{SAVED_MARK}') AS mark_before,
        if(written AND run_no = 2, 0, total_rows) AS batch_rows,
-       CASE WHEN batch_rows = 0 THEN 'empty' WHEN written THEN 'written' ELSE 'failed' END AS outcome,
+       CASE WHEN batch_rows = 0 THEN 'empty' WHEN written THEN 'written'
+            ELSE 'failed' END AS outcome,
        if(outcome = 'failed', 1, 0) AS exit_code, if(written, latest, '{SAVED_MARK}') AS mark_after,
        if(written, (SELECT count(*) FROM batch WHERE {sql.COMPLETE}), 0) AS stored_logs
 FROM (SELECT *, unnest([1, 2]) AS run_no FROM report)
@@ -151,10 +157,10 @@ def restart_after_stop(spark: SparkSession, data_dir: str, mark: str = SAVED_MAR
 
     The first attempt finds the users source down after it has written the service metrics.
     """
-    job = _deploy_metrics_job(spark, data_dir, mark)
-    with suppress(_UsersOutage):
-        run_metrics_job(spark, replace(job, users=_users_outage))
-    run_metrics_job(spark, job)
+    with _metrics_job(spark, data_dir, mark) as job:
+        with suppress(_UsersOutage):
+            run_metrics_job(spark, replace(job, users=_users_outage))
+        run_metrics_job(spark, job)
     saved_mark = F.lit(load_mark(spark, job.state_path)).alias("saved_mark")
     return read_metrics(spark, job).select(
         "dataset", "group_value", "total_logs", "error_count", saved_mark
@@ -169,9 +175,9 @@ FROM ({INCREMENTAL_METRICS_JOB_SQL})
 
 def catalog_document(spark: SparkSession, data_dir: str, mark: str = SAVED_MARK) -> DataFrame:
     """Publish the main job's catalog and return the columns it lists for each dataset."""
-    job = _deploy_metrics_job(spark, data_dir, mark)
-    if run_metrics_job(spark, job).outcome is not Outcome.WRITTEN:
-        publish_catalog(spark, job)
+    with _metrics_job(spark, data_dir, mark) as job:
+        if run_metrics_job(spark, job).outcome is not Outcome.WRITTEN:
+            publish_catalog(spark, job)
     return catalog.read_columns(spark, job.catalog_path)
 
 
@@ -197,9 +203,8 @@ FROM outputs
 
 def full_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the plain job over all log lines, print what it found and return the stored metrics."""
-    home = new_folder(spark, "full-refresh")
-    land_lines(read_table(spark, data_dir, "log_lines"), f"{home}/landing")
-    refresh = refresh_service_metrics(spark, f"{home}/landing", f"{home}/service_metrics")
+    with landed_lines(read_table(spark, data_dir, "log_lines")) as landing:
+        refresh = refresh_service_metrics(spark, landing, new_folder(spark, "service-metrics"))
     refresh.show()
     return refresh.metrics
 
@@ -210,14 +215,14 @@ WHERE {sql.COMPLETE} GROUP BY service
 """
 
 
-def _deploy_daily_job(spark: SparkSession) -> daily.DailyJob:
+def _daily_job(spark: SparkSession) -> daily.DailyJob:
     home = new_folder(spark, "daily-job")
     return daily.DailyJob(f"{home}/service_metrics", f"{home}/reports", f"{home}/state.json")
 
 
 def daily_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the gated job for every delivery and return each run's batch, outcome and marks."""
-    runs = daily.run_daily(read_table(spark, data_dir, "app_logs"), _deploy_daily_job(spark))
+    runs = daily.run_daily(read_table(spark, data_dir, "app_logs"), _daily_job(spark))
     schema = """
         run_date date, mark_before string, batch_rows bigint, failed_checks array<string>,
         outcome string, exit_code int, mark_after string"""
@@ -226,7 +231,8 @@ def daily_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _DAILY_RUNS_SQL = f"""
-WITH RECURSIVE logs AS MATERIALIZED (SELECT *, CAST(received_at AS DATE) AS day FROM {sql.APP_LOGS}),
+WITH RECURSIVE
+logs AS MATERIALIZED (SELECT *, CAST(received_at AS DATE) AS day FROM {sql.APP_LOGS}),
 days AS (SELECT day AS run_date, row_number() OVER (ORDER BY day) AS step FROM logs GROUP BY day),
 runs (step, run_date, mark_before, batch_rows, failed_checks, mark_after) AS (
     SELECT 0::BIGINT, NULL::DATE, '{EPOCH}', 0::BIGINT, []::VARCHAR[], '{EPOCH}'
@@ -256,7 +262,7 @@ FROM runs WHERE step > 0
 
 def daily_service_metrics_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the gated job for every delivery and return the service metrics it appended."""
-    job = _deploy_daily_job(spark)
+    job = _daily_job(spark)
     daily.run_daily(read_table(spark, data_dir, "app_logs"), job)
     return daily.read_service_table(spark, job)
 
@@ -270,7 +276,7 @@ SELECT run_date, service, {sql.METRICS_WITH_P95} FROM written WHERE {sql.COMPLET
 def daily_plan_metrics_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the gated job for every delivery and return the plan metrics it appended."""
     job = replace(
-        _deploy_daily_job(spark),
+        _daily_job(spark),
         plan_table=new_folder(spark, "daily-plan-metrics"),
         users=lambda: read_table(spark, data_dir, "app_users"),
     )

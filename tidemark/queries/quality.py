@@ -121,7 +121,8 @@ WITH documents AS (
 declared AS (
     SELECT schema_name, entry.value ->> 'name' AS field, entry.value ->> 'type' AS declared_type,
            coalesce(CAST(entry.value -> 'nullable' AS VARCHAR) = 'false', false) AS required
-    FROM documents, json_each(if(json_type(doc, 'fields') = 'ARRAY', doc -> 'fields', NULL)) AS entry
+    FROM documents,
+         json_each(if(json_type(doc, 'fields') = 'ARRAY', doc -> 'fields', NULL)) AS entry
     WHERE json_type(entry.value, 'name') = 'VARCHAR'
     QUALIFY row_number() OVER (
         PARTITION BY schema_name, field ORDER BY CAST(entry.key AS INT) DESC) = 1),
@@ -170,7 +171,8 @@ def file_quality_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 FILE_QUALITY_REPORTS_SQL = f"""
 WITH lines AS (SELECT * FROM {sql.parsed("canary_lines")}),
 broken AS (SELECT file_name, count(*) AS n FROM lines WHERE doc IS NULL GROUP BY ALL),
-measures AS (SELECT file_name, {sql.QUALITY_MEASURES} FROM lines WHERE doc IS NOT NULL GROUP BY ALL),
+measures AS (SELECT file_name, {sql.QUALITY_MEASURES}
+             FROM lines WHERE doc IS NOT NULL GROUP BY ALL),
 names AS (SELECT file_name, {sql.FIELD_LISTS}
           FROM (SELECT DISTINCT file_name FROM canary_lines)
           LEFT JOIN {sql.top_level_values("canary_lines")} USING (file_name)

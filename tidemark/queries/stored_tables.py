@@ -17,10 +17,10 @@ from tidemark.sources.tables import read_table
 
 def typed_log_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the JSON-lines files into a Parquet archive and return its inventory by date."""
-    home = new_folder(spark, "archive")
-    for _ in replay_files(read_table(spark, data_dir, "log_lines"), f"{home}/landing", waves=1):
-        archive.load_new_files(spark, f"{home}/landing", f"{home}/archive")
-    return archive.inventory(archive.read_records(spark, f"{home}/archive"))
+    path = new_folder(spark, "archive")
+    for landing in replay_files(read_table(spark, data_dir, "log_lines"), waves=1):
+        archive.load_new_files(spark, landing, path)
+    return archive.inventory(archive.read_records(spark, path))
 
 
 TYPED_LOG_ARCHIVE_SQL = f"""
@@ -52,9 +52,9 @@ def metrics_version_diff(
     """Store the daily metrics as of an earlier date and as of now, and list what has changed."""
     logs = read_table(spark, data_dir, "app_logs")
     table = SnapshotTable(spark, new_folder(spark, "versioned-days"))
-    earlier = logs.filter(F.col("received_at") < time_literal(first_version_until))
-    old = table.commit(event_days.daily_metrics(earlier))
-    new = table.commit(event_days.daily_metrics(logs))
+    is_earlier = F.col("received_at") < time_literal(first_version_until)
+    old = event_days.add_version(table, logs.filter(is_earlier))
+    new = event_days.add_version(table, logs.filter(~is_earlier))
     return event_days.changed_days(table.read(old), table.read(new))
 
 
@@ -93,8 +93,8 @@ GROUP BY event_date, service
 def schema_evolution_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the wider web logs to a table of application logs, and count across both versions."""
     table = WideningTable(spark, new_folder(spark, "all-logs"))
-    table.append(read_table(spark, data_dir, "app_logs"), "v1")
-    table.append(read_table(spark, data_dir, "http_logs"), "v2")
+    table.append(read_table(spark, data_dir, "app_logs"), "v1", load_id=1)
+    table.append(read_table(spark, data_dir, "http_logs"), "v2", load_id=2)
     return (
         table.read()
         .groupBy("schema_version", "service", "method", "status")

@@ -4,8 +4,7 @@ The input arrives in waves. After each, the stream is started, takes what is the
 every result has been through a stop and a restart from the checkpoint.
 """
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +14,7 @@ from tidemark.queries.quality import FILE_QUALITY_REPORTS_SQL
 from tidemark.scratch import new_folder
 from tidemark.sources.json_lines import stream_lines
 from tidemark.sources.replay import replay_files, replay_lines, replay_rows
-from tidemark.sources.tables import read_table, stream_table
+from tidemark.sources.tables import read_table, stream_rows
 from tidemark.streaming import alerts, gated, last_seen, metrics, routing
 
 _Start = Callable[[DataFrame, str], StreamingQuery]
@@ -24,9 +23,9 @@ _Start = Callable[[DataFrame, str], StreamingQuery]
 def _feed(table: DataFrame, replay: Callable, watch: Callable, start: _Start) -> str:
     """Replay a table into a folder that a stream watches, and return the stream's output folder."""
     spark = table.sparkSession
-    inbox, output = new_folder(spark, "stream-inbox"), new_folder(spark, "stream-output")
-    for _ in replay(table, inbox):
-        start(watch(spark, inbox), output).awaitTermination()
+    output = new_folder(spark, "stream-output")
+    for landing in replay(table):
+        start(watch(spark, landing), output).awaitTermination()
     return output
 
 
@@ -34,9 +33,12 @@ def _stream_lines(spark: SparkSession, data_dir: str, start: _Start) -> str:
     return _feed(read_table(spark, data_dir, "log_lines"), replay_lines, stream_lines, start)
 
 
-def _stream_logs(spark: SparkSession, data_dir: str, start: _Start) -> str:
-    watch = partial(stream_table, name="app_logs")
-    return _feed(read_table(spark, data_dir, "app_logs"), replay_rows, watch, start)
+def _stream_logs(
+    spark: SparkSession, data_dir: str, start: _Start, unused: Sequence[str] = ()
+) -> str:
+    """Replay all log rows, leaving out of the copy the columns that the stream never reads."""
+    logs = read_table(spark, data_dir, "app_logs")
+    return _feed(logs.drop(*unused), replay_rows, stream_rows, start)
 
 
 def stream_service_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +55,8 @@ def stream_plan_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
             logs, lambda: read_table(spark, data_dir, "app_users"), output
         )
 
-    return metrics.read_plan_metrics(spark, _stream_logs(spark, data_dir, start))
+    output = _stream_logs(spark, data_dir, start, unused=["request_id", "service"])
+    return metrics.read_plan_metrics(spark, output)
 
 
 STREAM_PLAN_METRICS_SQL = f"""
@@ -97,7 +100,9 @@ STREAM_DEDUPE_LOGS_SQL = f"SELECT DISTINCT {sql.FIELDS} FROM app_logs"
 
 def stream_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for the sliding one-hour windows in which a service's error rate is high."""
-    return alerts.read_alerts(spark, _stream_logs(spark, data_dir, alerts.start_error_alerts))
+    unused = ["request_id", "response_time_ms", "user_id"]
+    output = _stream_logs(spark, data_dir, alerts.start_error_alerts, unused)
+    return alerts.read_alerts(spark, output)
 
 
 STREAM_ERROR_ALERTS_SQL = f"""
@@ -114,7 +119,9 @@ GROUP BY service, window_start HAVING error_count >= 3 AND error_count * 10 > to
 
 def stream_user_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's latest activity and latest error, kept right when rows arrive out of order."""
-    return last_seen.read_last_seen(spark, _stream_logs(spark, data_dir, last_seen.start_last_seen))
+    unused = ["request_id", "response_time_ms"]
+    output = _stream_logs(spark, data_dir, last_seen.start_last_seen, unused)
+    return last_seen.read_last_seen(spark, output)
 
 
 STREAM_USER_LAST_SEEN_SQL = f"""

@@ -3,15 +3,15 @@
 Intermediate results kept there outlive any executor.
 """
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark import storage
+from tidemark.session import is_single_process
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -20,7 +20,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_single_process(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
     return context.getCheckpointDir()
@@ -31,6 +31,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/tidemark/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """Create a folder under the shared root that is removed when the block ends."""
+    return storage.staging_folder(spark, f"{shared_root(spark)}/tidemark", purpose)
+
+
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, for results that several steps read."""
     spark = frame.sparkSession
@@ -47,7 +52,7 @@ def temporary_table(frame: DataFrame) -> Iterator[DataFrame]:
     Every step in the block sees the same rows and reads only the columns it needs.
     """
     spark = frame.sparkSession
-    with storage.staging_folder(spark, f"{shared_root(spark)}/tidemark", "temporary") as folder:
+    with temporary_folder(spark, "table") as folder:
         frame.write.parquet(f"{folder}/rows")
         yield spark.read.schema(frame.schema).parquet(f"{folder}/rows")
 

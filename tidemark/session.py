@@ -1,5 +1,6 @@
 """Spark sessions and their settings."""
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -12,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Sketch aggregates start sorting their input beyond this many groups per task.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # A task that writes to this many folders or fewer need not sort its rows by folder.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -30,13 +33,26 @@ def build_session(
 
 
 @contextmanager
-def defaults_applied(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the session has not made itself."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+def settings_applied(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change settings for the length of the block, then put the session's own back."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, str(value))
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def is_single_process(spark: SparkSession) -> bool:
+    """Tell whether all tasks run inside the process that holds the session."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

@@ -1,12 +1,7 @@
 """Writing whole tables and replacing parts of partitioned ones."""
 
-from collections.abc import Callable, Collection
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from tidemark.sources.tables import read_stored
 
 
 def save_table(
@@ -23,7 +18,7 @@ def replace_partitions(
     """Replace the partitions that ``frame`` has rows for, creating the table if need be.
 
     The other partitions stay as they are. Spark swaps the new files in only after all tasks have
-    finished, so ``frame`` may be computed from the partitions it replaces.
+    finished, so a write that fails in a task changes nothing.
     """
     writer = frame.write.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.save(path, format=table_format, mode="overwrite")
@@ -35,35 +30,3 @@ def append_batch(
     """Add one batch to a table. Writing the same ``batch_id`` again replaces that batch."""
     batch = frame.withColumn("batch_id", F.lit(batch_id))
     replace_partitions(batch, path, "batch_id", table_format=table_format)
-
-
-def touched_partitions(updates: DataFrame, partition_by: str) -> list:
-    """List the values of a partition column; there is one per folder, not per row."""
-    return [row[0] for row in updates.select(partition_by).distinct().collect()]
-
-
-def in_partitions(partition_by: str, values: Collection) -> Column:
-    """Select the folders of the given values, null included, without opening any other."""
-    listed = F.col(partition_by).isin([value for value in values if value is not None])
-    return listed | F.isnull(partition_by) if None in values else listed
-
-
-def merge_into(
-    updates: DataFrame,
-    path: str,
-    partition_by: str,
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
-    touched: Collection | None = None,
-    schema: StructType | str | None = None,
-) -> None:
-    """Rewrite the partitions that ``updates`` touch as ``merge(stored rows, updates)``.
-
-    No other partition is read or written. ``touched`` spares finding those partitions if the
-    caller knows them. ``schema`` is that of the stored rows, by default that of ``updates``.
-    """
-    if touched is None:
-        touched = touched_partitions(updates, partition_by)
-    if touched:
-        table = read_stored(updates.sparkSession, path, schema or updates.schema)
-        stored = table.filter(in_partitions(partition_by, touched))
-        replace_partitions(merge(stored, updates), path, partition_by)

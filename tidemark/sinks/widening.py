@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark import storage
+from tidemark.sinks.tables import replace_partitions
 
 
 @dataclass(frozen=True)
@@ -20,9 +21,13 @@ class WideningTable:
     spark: SparkSession
     path: str
 
-    def append(self, rows: DataFrame, schema_version: str) -> None:
-        """Add rows under a version label. A column may be new, but may not change its type."""
-        labelled = rows.withColumn("schema_version", F.lit(schema_version))
+    def append(self, rows: DataFrame, schema_version: str, load_id: int) -> None:
+        """Add rows under a version label. A column may be new, but may not change its type.
+
+        Appending the same load of a version again replaces it.
+        """
+        labels = {"schema_version": F.lit(schema_version), "load_id": F.lit(load_id).cast("bigint")}
+        labelled = rows.withColumns(labels)
         schema = self.schema()
         for field in labelled.schema:
             if field.name not in schema.names:
@@ -31,7 +36,7 @@ class WideningTable:
                 stored = schema[field.name].simpleString()
                 raise ValueError(f"cannot append {field.simpleString()} to a table with {stored}")
         storage.write_document(self.spark, self._schema_path, schema.jsonValue())
-        labelled.write.parquet(self.path, mode="append", partitionBy="schema_version")
+        replace_partitions(labelled, self.path, *labels)
 
     def schema(self) -> StructType:
         """Return the columns of all versions appended so far."""

@@ -1,59 +1,70 @@
 """Replay stored logs into a landing folder, so that jobs that watch files can process them again.
 
-Rows and lines are delivered whole and unchanged, each exactly once.
+Rows and lines are delivered unchanged, each exactly once. The landing folder is a second copy of
+the logs, so it is removed when the replay ends. The ``replay_*`` functions deliver in waves and
+yield the folder after each.
 """
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import storage
 from tidemark.functions.times import epoch_seconds
+from tidemark.scratch import temporary_folder
+from tidemark.session import settings_applied
 
 
-def land_lines(lines: DataFrame, folder: str) -> None:
-    """Write the ``line`` column to JSON-lines files in a new folder."""
-    lines.select("line").write.text(folder)
+@contextmanager
+def landed_lines(lines: DataFrame) -> Iterator[str]:
+    """Hold the ``line`` column as a folder of JSON-lines files for the length of the block."""
+    with temporary_folder(lines.sparkSession, "landing") as folder:
+        lines.select("line").write.text(f"{folder}/lines")
+        yield f"{folder}/lines"
 
 
-def replay_lines(lines: DataFrame, inbox: str, waves: int = 2) -> Iterator[int]:
-    """Deliver a table of ``(file_name, line)`` packed into large files, pausing after each wave."""
+def replay_lines(lines: DataFrame, waves: int = 2) -> Iterator[str]:
+    """Deliver a table of ``(file_name, line)`` packed into large files."""
     writer = lines.select(_wave_of_file(waves), "line").write.partitionBy("wave")
-    return _release(lines.sparkSession, writer.text, inbox, waves)
+    return _release(lines.sparkSession, writer.text, waves)
 
 
-def replay_files(lines: DataFrame, inbox: str, waves: int = 2) -> Iterator[int]:
-    """Deliver a table of ``(file_name, line)`` as the files it names, pausing after each wave.
+def replay_files(lines: DataFrame, waves: int = 2) -> Iterator[str]:
+    """Deliver a table of ``(file_name, line)`` as the files it names.
 
     A file is a folder of parts, so that a very large one is still written by many tasks.
     """
     files = lines.select(_wave_of_file(waves), "file_name", "line").hint("rebalance", "file_name")
     writer = files.write.partitionBy("wave", "file_name")
-    return _release(lines.sparkSession, writer.text, inbox, waves)
+    return _release(lines.sparkSession, writer.text, waves)
 
 
-def replay_rows(logs: DataFrame, inbox: str, waves: int = 2) -> Iterator[int]:
-    """Deliver log rows as Parquet files in order of ``received_at``, pausing after each wave."""
-    second = epoch_seconds(F.col("received_at"))
-    first, last = (bound or 0 for bound in logs.agg(F.min(second), F.max(second)).first())
-    wave = F.floor((second - first) * waves / (last - first + 1))
+def replay_rows(logs: DataFrame, waves: int = 2) -> Iterator[str]:
+    """Deliver log rows as Parquet files in order of ``received_at``."""
+    bounds = (epoch_seconds(extreme("received_at")) for extreme in (F.min, F.max))
+    first, last = (second or 0 for second in logs.select(*bounds).first())
+    wave = F.floor((epoch_seconds(F.col("received_at")) - first) * waves / (last - first + 1))
     writer = logs.withColumn("wave", F.coalesce(wave, F.lit(0))).write.partitionBy("wave")
-    return _release(logs.sparkSession, writer.parquet, inbox, waves)
+    return _release(logs.sparkSession, writer.parquet, waves)
 
 
 def _wave_of_file(waves: int) -> Column:
     return F.pmod(F.xxhash64("file_name"), F.lit(waves)).alias("wave")
 
 
-def _release(
-    spark: SparkSession, write: Callable[[str], None], inbox: str, waves: int
-) -> Iterator[int]:
-    """Write all waves out of sight in one pass, then move them into the inbox one at a time."""
-    with storage.staging_folder(spark, inbox) as staging:
-        write(f"{staging}/waves")
+def _release(spark: SparkSession, write: Callable[[str], None], waves: int) -> Iterator[str]:
+    """Write all waves out of sight in one pass, then move them into view one at a time."""
+    # By default Spark starts a task for every folder it lists, and here there may be one per file.
+    cores = spark.sparkContext.defaultParallelism
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    with temporary_folder(spark, "replay") as home, settings_applied(spark, listing):
+        landing = f"{home}/landing"
+        storage.make_folder(spark, landing)
+        write(f"{home}/waves")
         for number in range(waves):
-            staged = f"{staging}/waves/wave={number}"
+            staged = f"{home}/waves/wave={number}"
             if storage.exists(spark, staged):
-                storage.move(spark, staged, f"{inbox}/wave-{number}")
-            yield number
+                storage.move(spark, staged, f"{landing}/wave-{number}")
+            yield landing

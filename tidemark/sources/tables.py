@@ -42,9 +42,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Stream the Parquet files that arrive anywhere below ``folder`` as rows of the named table."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+def stream_rows(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the Parquet files of log rows that arrive anywhere below ``folder``."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS["app_logs"])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
@@ -53,7 +55,7 @@ def read_stored(
 ) -> DataFrame:
     """Read a job's output. A table that no run has created yet reads as empty."""
     if not storage.exists(spark, path):
-        return literal_table(spark, [], schema).limit(0)
+        return empty_table(spark, schema)
     return spark.read.schema(schema).format(table_format).load(path)
 
 
@@ -69,3 +71,8 @@ def literal_table(
 ) -> DataFrame:
     """Make a DataFrame of :func:`literal_rows`, which needs no Python workers to be read."""
     return spark.range(0, 1, 1, 1).select(literal_rows(rows, schema))
+
+
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """Make a DataFrame that the optimizer knows to be empty."""
+    return literal_table(spark, [], schema).limit(0)

@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.measures import error_rate, is_error
-from tidemark.functions.times import HOUR, epoch_seconds, from_epoch_seconds
+from tidemark.functions.times import HOUR, epoch_seconds, from_epoch_seconds, month_label
 from tidemark.operators.health import DEFAULT_THRESHOLD, ErrorThreshold
 from tidemark.operators.selection import timed_rows
 from tidemark.scratch import cached
-from tidemark.sinks.tables import merge_into
-from tidemark.sources.tables import read_stored
+from tidemark.sinks.merged import MergedTable
 from tidemark.streaming.runner import for_each_batch
 
 _KEY = ["service", "window_start", "window_end"]
+_STATUS = ["total_logs", "error_count", "is_active"]
 _SCHEMA = (
     "service string, window_start timestamp_ntz, window_end timestamp_ntz, total_logs bigint, "
-    "error_count bigint, is_active boolean, window_date date"
+    "error_count bigint, is_active boolean"
 )
 
 
@@ -51,31 +51,26 @@ def start_error_alerts(
         .groupBy("service", F.window("instant", window, slide))
         .agg(F.count("*").alias("total_logs"), F.count_if(is_error()).alias("error_count"))
         .select("service", bound("start"), bound("end"), "total_logs", "error_count")
-        .withColumn("window_date", F.col("window_start").cast("date"))
+        .withColumn("is_active", threshold.is_exceeded())
     )
-
-    def merge(stored: DataFrame, updates: DataFrame) -> DataFrame:
-        # A window's counts only grow, so the larger are the newer and a repeat changes nothing.
-        newest = [F.max(name).alias(name) for name in ("total_logs", "error_count", "was_raised")]
-        return (
-            stored.drop("is_active")
-            .withColumn("was_raised", F.lit(True))
-            .unionByName(updates.withColumn("was_raised", threshold.is_exceeded()))
-            .groupBy("window_date", *_KEY)
-            .agg(*newest)
-            .filter("was_raised")
-            .drop("was_raised")
-            .withColumn("is_active", threshold.is_exceeded())
-        )
+    table = _table(logs.sparkSession, output)
 
     def store(batch: DataFrame, _: int) -> None:
-        with cached(batch.filter(F.col("error_count") >= threshold.errors)) as updates:
-            merge_into(updates, output, "window_date", merge, schema=_SCHEMA)
+        raised = table.read().select(*_KEY, F.lit(True).alias("was_raised"))
+        changed = batch.join(raised, _KEY, "left").filter("is_active OR was_raised")
+        with cached(changed.drop("was_raised")) as updates:
+            table.merge(updates)
 
     return for_each_batch(windows, output, store, interval, mode="update")
 
 
 def read_alerts(spark: SparkSession, output: str) -> DataFrame:
     """Read the alerts that still stand."""
-    active = read_stored(spark, output, _SCHEMA).filter("is_active")
+    active = _table(spark, output).read().filter("is_active")
     return active.select(*_KEY, "total_logs", "error_count", error_rate())
+
+
+def _table(spark: SparkSession, output: str) -> MergedTable:
+    # A window's count only grows, so the larger is the newer and a repeated batch changes nothing.
+    newest = [F.max_by(name, "total_logs").alias(name) for name in _STATUS]
+    return MergedTable(spark, output, _SCHEMA, _KEY, newest, month_label("window_start"))

@@ -1,13 +1,14 @@
 """Service metrics from the files of a stream that pass the gate, each judged on its own."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.measures import TALLY_SCHEMA, merged_tallies, metric_columns, tallies
 from tidemark.operators.quality import DEFAULT_GATE, QualityGate
 from tidemark.operators.records import parse_lines
-from tidemark.operators.schema_drift import file_reports
-from tidemark.operators.selection import complete_rows
+from tidemark.operators.schema_drift import judge_files, line_measures
+from tidemark.operators.selection import having
 from tidemark.scratch import cached
 from tidemark.sinks.tables import append_batch
 from tidemark.sources.schemas import LOG_SCHEMA, ExpectedSchema
@@ -25,20 +26,22 @@ def start_gated_metrics(
     """Store a report for every file in ``<output>/decisions`` and tally the files that pass.
 
     A failing file does not stop the stream. It stays where it is and adds nothing to the metrics.
+    A batch is read once, into counts per file and service that serve both the gate and the metrics.
     """
 
     def judge(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch), cached(file_reports(batch, schema, gate)) as reports:
-            append_batch(reports, f"{output}/decisions", batch_id)
-            passed = (
-                complete_rows(batch)
-                .groupBy("file_name", "service")
-                .agg(*tallies())
-                .join(reports.filter("quality_passed"), "file_name", "left_semi")
+        groups = batch.groupBy("file_name", "shape", "service", F.isnull("response_time_ms"))
+        with cached(groups.agg(*line_measures(gate), *tallies())) as counts:
+            append_batch(judge_files(counts, schema, gate), f"{output}/decisions", batch_id)
+            decisions = read_decisions(batch.sparkSession, output)
+            passed = decisions.filter((F.col("batch_id") == batch_id) & F.col("quality_passed"))
+            totals = (
+                having(counts, "service", "response_sum_ms")
+                .join(passed, "file_name", "left_semi")
                 .groupBy("service")
                 .agg(*merged_tallies())
             )
-            append_batch(passed, f"{output}/tallies", batch_id)
+            append_batch(totals, f"{output}/tallies", batch_id)
 
     parsed = parse_lines(lines).select(
         "file_name", "is_record", "is_broken", "shape", "service", "level", "response_time_ms"
@@ -48,8 +51,8 @@ def start_gated_metrics(
 
 def read_decisions(spark: SparkSession, output: str) -> DataFrame:
     """Read each file's verdict and the checks it failed."""
-    schema = "file_name string, quality_passed boolean, failed_checks array<string>, batch_id bigint"
-    return read_stored(spark, f"{output}/decisions", schema)
+    columns = "file_name string, quality_passed boolean, failed_checks array<string>"
+    return read_stored(spark, f"{output}/decisions", f"{columns}, batch_id bigint")
 
 
 def read_gated_metrics(spark: SparkSession, output: str) -> DataFrame:

@@ -8,7 +8,7 @@ from tidemark.functions.general import nulls_last
 from tidemark.functions.measures import is_error
 from tidemark.functions.times import epoch_seconds
 from tidemark.operators.selection import timed_rows
-from tidemark.sources.tables import read_stored
+from tidemark.sinks.merged import MergedTable
 from tidemark.streaming.runner import accumulate, for_each_batch
 
 # Users are spread over this many folders; a batch rewrites those it has users for. Changing it
@@ -27,17 +27,8 @@ def start_last_seen(logs: DataFrame, output: str, interval: str | None = None) -
     A log row is the summary of a single request, and one aggregation combines summaries in any
     order: those of a batch with each other, then the result with the stored one.
     """
-    newest_first = F.struct(
-        (-epoch_seconds(F.col("last_seen"))).alias("age"), *nulls_last("last_service")
-    )
-    combine = [
-        F.sum("total_logs").alias("total_logs"),
-        F.max("last_seen").alias("last_seen"),
-        F.min(newest_first)["last_service"].alias("last_service"),
-        F.max("last_error_at").alias("last_error_at"),
-    ]
+    table = _table(logs.sparkSession, output)
     requests = timed_rows(logs, "user_id").select(
-        F.pmod(F.xxhash64("user_id"), BUCKETS).alias("bucket"),
         "user_id",
         F.lit(1).alias("total_logs"),
         F.col("event_time").alias("last_seen"),
@@ -46,12 +37,25 @@ def start_last_seen(logs: DataFrame, output: str, interval: str | None = None) -
     )
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        keys = ["bucket", "user_id"]
-        accumulate(batch.groupBy(*keys).agg(*combine), batch_id, output, keys, combine)
+        accumulate(table, batch.groupBy("user_id").agg(*table.combine), batch_id)
 
     return for_each_batch(requests, output, update, interval)
 
 
 def read_last_seen(spark: SparkSession, output: str) -> DataFrame:
     """Read the table that :func:`start_last_seen` keeps."""
-    return read_stored(spark, output, _SCHEMA).drop("bucket")
+    return _table(spark, output).read()
+
+
+def _table(spark: SparkSession, output: str) -> MergedTable:
+    newest_first = F.struct(
+        (-epoch_seconds(F.col("last_seen"))).alias("age"), *nulls_last("last_service")
+    )
+    combine = [
+        F.sum("total_logs").alias("total_logs"),
+        F.max("last_seen").alias("last_seen"),
+        F.min(newest_first)["last_service"].alias("last_service"),
+        F.max("last_error_at").alias("last_error_at"),
+    ]
+    bucket = F.pmod(F.xxhash64("user_id"), BUCKETS).cast("string")
+    return MergedTable(spark, output, _SCHEMA, ["user_id"], combine, bucket)

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.measures import TALLY_SCHEMA, merged_tallies, metric_columns
-from tidemark.functions.times import event_date
+from tidemark.functions.times import event_date, month_label
 from tidemark.operators.records import parse_records
 from tidemark.operators.selection import with_event_time
 from tidemark.operators.sketches import service_summaries, summary_metrics
 from tidemark.operators.user_plans import plan_tallies
+from tidemark.sinks.merged import MergedTable
 from tidemark.sinks.tables import save_table
 from tidemark.sources.tables import read_stored
 from tidemark.streaming.runner import accumulate, for_each_batch
@@ -50,10 +51,10 @@ def start_plan_metrics(
 
     The join happens inside the micro-batch, where the rows can be tallied per user before it.
     """
+    table = _plan_table(logs.sparkSession, output)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        summary = plan_tallies(batch, users(), ["event_date"])
-        accumulate(summary, batch_id, output, ["event_date", "plan"], merged_tallies())
+        accumulate(table, plan_tallies(batch, users(), ["event_date"]), batch_id)
 
     rows = with_event_time(logs).select(event_date(), "user_id", "level", "response_time_ms")
     return for_each_batch(rows, output, add, interval)
@@ -61,5 +62,15 @@ def start_plan_metrics(
 
 def read_plan_metrics(spark: SparkSession, output: str) -> DataFrame:
     """Read the table that :func:`start_plan_metrics` keeps."""
-    table = read_stored(spark, output, f"plan string, {TALLY_SCHEMA}, event_date date")
-    return table.select("event_date", "plan", *metric_columns())
+    return _plan_table(spark, output).read().select("event_date", "plan", *metric_columns())
+
+
+def _plan_table(spark: SparkSession, output: str) -> MergedTable:
+    return MergedTable(
+        spark,
+        output,
+        schema=f"event_date date, plan string, {TALLY_SCHEMA}",
+        keys=["event_date", "plan"],
+        combine=merged_tallies(),
+        part=month_label("event_date"),
+    )

@@ -8,7 +8,7 @@ from tidemark.functions.times import event_date
 from tidemark.operators.duplicates import new_events
 from tidemark.operators.records import parse_records
 from tidemark.operators.selection import error_rows, with_event_time
-from tidemark.sinks.tables import in_partitions, replace_partitions, touched_partitions
+from tidemark.sinks.tables import replace_partitions
 from tidemark.sources.tables import LOG_FIELDS, RECORD_SCHEMA, read_stored
 from tidemark.streaming.runner import for_each_batch, resumable
 
@@ -37,11 +37,14 @@ def start_distinct_events(
         return with_event_time(rows).select(*LOG_FIELDS, event_date())
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        same_dates = in_partitions("event_date", touched_partitions(dated(batch), "event_date"))
+        dates = [row[0] for row in dated(batch).select("event_date").distinct().collect()]
+        same_dates = F.when(F.isnull("event_date"), None in dates).otherwise(
+            F.col("event_date").isin(dates)
+        )
         stored = read_stored(batch.sparkSession, output, _EVENT_SCHEMA)
         known = stored.filter(same_dates & (F.col("batch_id") < batch_id))
         new = dated(new_events(batch, known)).withColumn("batch_id", F.lit(batch_id))
-        replace_partitions(new.hint("rebalance", "event_date"), output, "event_date", "batch_id")
+        replace_partitions(new, output, "event_date", "batch_id")
 
     return for_each_batch(logs.select(*LOG_FIELDS), output, append_new, interval)
 

@@ -1,19 +1,17 @@
 """Starting streams, and adding their micro-batches to stored totals exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tidemark.operators.joins import without_matches
 from tidemark.scratch import cached
-from tidemark.session import defaults_applied
-from tidemark.sinks.tables import merge_into
+from tidemark.session import settings_applied, shuffle_tasks
+from tidemark.sinks.merged import MergedTable
 
 # The aggregating streams keep a few rows per service, and each partition of that state costs files
-# in every batch. This applies only where the session has not chosen a number.
-_STATE_PARTITIONS = {"spark.sql.shuffle.partitions": "16"}
+# in every batch. The thousands of partitions that suit a large batch job would be wasted on it.
+MAX_STATE_PARTITIONS = 16
 
 
 def resumable(stream: DataFrame, output: str, interval: str | None = None) -> DataStreamWriter:
@@ -22,8 +20,9 @@ def resumable(stream: DataFrame, output: str, interval: str | None = None) -> Da
     With an ``interval`` such as ``"5 minutes"`` it keeps running; without, it takes what has
     arrived and ends. The checkpoint lies in the output folder, so neither outlives the other.
     """
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.option("checkpointLocation", f"{output}/_checkpoint")
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    return writer.trigger(**trigger)
 
 
 def for_each_batch(
@@ -34,27 +33,16 @@ def for_each_batch(
     mode: str = "append",
 ) -> StreamingQuery:
     """Start a :func:`resumable` stream. After a failure, ``handle`` may get a batch again."""
-    with defaults_applied(stream.sparkSession, {} if mode == "append" else _STATE_PARTITIONS):
-        return resumable(stream, output, interval).outputMode(mode).foreachBatch(handle).start()
-
-
-def accumulate(
-    summary: DataFrame, batch_id: int, path: str, keys: Sequence[str], combine: Sequence[Column]
-) -> None:
-    """Fold one micro-batch's summary into a table with one row per key.
-
-    The table is partitioned by the first key, and ``combine`` aggregates a stored and a new row
-    into one. Each row records the last batch it includes, so a repeated batch adds nothing.
-    """
-
-    def merge(stored: DataFrame, updates: DataFrame) -> DataFrame:
-        fresh = without_matches(updates, stored.filter(F.col("batch_id") >= batch_id), keys)
-        return (
-            stored.unionByName(fresh)
-            .groupBy(*keys)
-            .agg(*combine, F.max("batch_id").alias("batch_id"))
-            .hint("rebalance", keys[0])
-        )
-
-    with cached(summary.withColumn("batch_id", F.lit(batch_id).cast("bigint"))) as updates:
-        merge_into(updates, path, keys[0], merge)
+    writer = resumable(stream, output, interval).outputMode(mode).foreachBatch(handle)
+    if mode == "append":
+        return writer.start()
+    partitions = min(shuffle_tasks(stream.sparkSession), MAX_STATE_PARTITIONS)
+    with settings_applied(stream.sparkSession, {"spark.sql.shuffle.partitions": partitions}):
+        return writer.start()
+
+
+def accumulate(table: MergedTable, summary: DataFrame, batch_id: int) -> None:
+    """Merge one micro-batch's summary into a table, unless the table includes that batch."""
+    if table.progress() != batch_id:
+        with cached(summary):
+            table.merge(summary, batch_id)
