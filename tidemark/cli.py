@@ -5,24 +5,34 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.operators.selection import rows_received_by
 from tidemark.plans import archive, daily, event_days
 from tidemark.plans.full_refresh import refresh_service_metrics
 from tidemark.plans.incremental import MetricsJob, run_metrics_job
+from tidemark.plans.quarantine import separate_bad_rows
 from tidemark.queries.registry import QUERIES
 from tidemark.session import build_session
 from tidemark.sinks.tables import save_table
 from tidemark.sources.database import DatabaseTable, read_database_table
 from tidemark.sources.json_lines import stream_lines
-from tidemark.streaming import gated, metrics, routing
+from tidemark.sources.schemas import LOG_SCHEMA
+from tidemark.sources.tables import stream_rows
+from tidemark.streaming import alerts, gated, last_seen, metrics, routing
 
+# Each stream's reader, of JSON lines or of Parquet rows, and the function that starts it.
 _STREAMS = {
-    "service-metrics": metrics.start_service_metrics,
-    "gated-metrics": gated.start_gated_metrics,
-    "errors": routing.start_error_route,
+    "service-metrics": (stream_lines, metrics.start_service_metrics),
+    "gated-metrics": (stream_lines, gated.start_gated_metrics),
+    "errors": (stream_lines, routing.start_error_route),
+    "plan-metrics": (stream_rows, metrics.start_plan_metrics),
+    "distinct-events": (stream_rows, routing.start_distinct_events),
+    "alerts": (stream_rows, alerts.start_error_alerts),
+    "last-seen": (stream_rows, last_seen.start_last_seen),
 }
 
 
@@ -48,7 +58,10 @@ def _run(options: argparse.Namespace) -> int:
         table_format=options.format,
         file_lookback=None if hours is None else timedelta(hours=hours),
     )
-    run = run_metrics_job(spark, job)
+    until = None
+    if options.settle_minutes is not None:
+        until = datetime.now(UTC).replace(tzinfo=None) - timedelta(minutes=options.settle_minutes)
+    run = run_metrics_job(spark, job, until)
     print(json.dumps(run.summary()))
     return run.exit_code
 
@@ -79,6 +92,17 @@ def _archive(options: argparse.Namespace) -> None:
     archive.load_new_files(_session(), options.input, options.output)
 
 
+def _quarantine(options: argparse.Namespace) -> None:
+    """Split a Parquet table of logs into the clean rows and those that break a rule."""
+    separate_bad_rows(_session().read.parquet(options.input), options.output)
+
+
+def _merge(options: argparse.Namespace) -> None:
+    """Merge the new deliveries in a Parquet table of logs into metrics per event date."""
+    logs = rows_received_by(_session().read.parquet(options.input), options.through)
+    event_days.merge_deliveries(logs, options.output)
+
+
 def _backfill(options: argparse.Namespace) -> None:
     """Rebuild a range of dates in the daily metrics from a Parquet table of logs."""
     logs = _session().read.parquet(options.input)
@@ -86,9 +110,13 @@ def _backfill(options: argparse.Namespace) -> None:
 
 
 def _stream(options: argparse.Namespace) -> None:
-    """Process the JSON-lines files that arrive in a folder, resuming after the last start."""
-    lines = stream_lines(_session(), options.input)
-    _STREAMS[options.job](lines, options.output, options.interval).awaitTermination()
+    """Process the files that arrive in a folder, resuming after the last start."""
+    spark = _session()
+    watch, start = _STREAMS[options.job]
+    if start is metrics.start_plan_metrics:
+        start = partial(start, users=_users(spark, options))
+    arriving = watch(spark, options.input, options.files_per_batch)
+    start(arriving, options.output, interval=options.interval).awaitTermination()
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -106,6 +134,11 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
 
 
+def _schema(_: argparse.Namespace) -> None:
+    """Print version 1 of the log schema, as a start for the document that ``run`` enforces."""
+    print(json.dumps(LOG_SCHEMA.to_document(), indent=2))
+
+
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
@@ -129,17 +162,22 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     gated_paths = ("input", "service-table", "plan-table", "reports", "state")
-    run, each_day = add(_run, *gated_paths, "schema"), add(_daily, *gated_paths)
-    for job in (run, each_day):
-        users = job.add_mutually_exclusive_group()
-        users.add_argument("--users-table", default="users", help="table in the PG* database")
-        users.add_argument("--users-parquet", metavar="PATH", help="read the users from files")
+    run = add(_run, *gated_paths, "schema")
     run.add_argument("--format", default="parquet", help="format of both tables")
     run.add_argument("--lookback-hours", type=float, help="skip files this far behind the mark")
-    each_day.add_argument("--through", type=date.fromisoformat, help="last fully delivered date")
+    run.add_argument("--settle-minutes", type=float, help="leave younger records for the next run")
 
-    add(_refresh, "input", "output")
-    add(_archive, "input", "output")
+    each_day, merge = add(_daily, *gated_paths), add(_merge, "input", "output")
+    for job in (each_day, merge):
+        job.add_argument(
+            "--through",
+            type=date.fromisoformat,
+            default=datetime.now(UTC).date() - timedelta(days=1),
+            help="last fully delivered date; by default, yesterday in UTC",
+        )
+
+    for command in (_refresh, _archive, _quarantine):
+        add(command, "input", "output")
 
     backfill = add(_backfill, "input", "output")
     backfill.add_argument("--first", type=date.fromisoformat, required=True)
@@ -148,10 +186,17 @@ def _parser() -> argparse.ArgumentParser:
     stream = add(_stream, "input", "output")
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--interval", help="keep running, e.g. '5 minutes'; by default, run once")
+    stream.add_argument("--files-per-batch", type=int, help="work off a backlog in steps")
+
+    for job in (run, each_day, stream):
+        users = job.add_mutually_exclusive_group()
+        users.add_argument("--users-table", default="users", help="table in the PG* database")
+        users.add_argument("--users-parquet", metavar="PATH", help="read the users from files")
 
     query = add(_query, "data-dir")
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("--output", metavar="PATH", help="new Parquet folder for the whole result")
 
     add(_list)
+    add(_schema)
     return parser

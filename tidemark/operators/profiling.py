@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.general import quoted
@@ -21,28 +21,63 @@ def profile_columns(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     one scan and one aggregation by value.
     """
     value, rows = F.col("value"), F.col("rows")
-    counts = (
-        table.select(*[F.col(name).cast("string") for name in columns])
-        .unpivot([], list(columns), "column_name", "value")
-        .groupBy("column_name", "value")
-        .agg(F.count("*").alias("rows"))
-    )
     # These give every column a profile even if the table is empty.
     no_rows = literal_table(
         table.sparkSession,
         [{"column_name": name, "rows": 0} for name in columns],
         "column_name string, value string, rows bigint",
     )
-    ranking = F.when(value.isNotNull(), F.struct((-rows).alias("negated_rows"), value))
     return (
-        counts.unionByName(no_rows)
+        _value_counts(table, columns)
+        .unionByName(no_rows)
         .groupBy("column_name")
         .agg(
             F.sum(rows).alias("total_rows"),
             F.sum(F.when(value.isNull(), rows).otherwise(0)).alias("null_count"),
             F.sum(F.when(value == "", rows).otherwise(0)).alias("empty_count"),
             F.count(value).alias("distinct_values"),
-            F.min(ranking)["value"].alias("top_value"),
-            F.coalesce(-F.min(ranking)["negated_rows"], F.lit(0)).alias("top_count"),
+            _most_frequent()["value"].alias("top_value"),
+            F.coalesce(-_most_frequent()["negated_rows"], F.lit(0)).alias("top_count"),
+        )
+    )
+
+
+def spelling_variants(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """List the values that differ from a more frequent one only in case or outer white space.
+
+    Metrics compare text exactly, so each such variant splits a group or fails the level check.
+    """
+    value, rows = F.col("value"), F.col("rows")
+    family = ["column_name", "folded"]
+    counts = (
+        _value_counts(table, columns)
+        .filter(value.isNotNull())
+        .withColumn("folded", F.coalesce(F.lower(F.btrim(value, F.lit(" \t\r\n"))), F.lit("")))
+    )
+    usual = counts.groupBy(*family).agg(_most_frequent().alias("usual"))
+    return (
+        counts.join(usual, family)
+        .filter(value != F.col("usual.value"))
+        .select(
+            "column_name",
+            value.alias("variant"),
+            rows.alias("variant_logs"),
+            F.col("usual.value").alias("usual_value"),
+            (-F.col("usual.negated_rows")).alias("usual_logs"),
         )
     )
+
+
+def _value_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return (
+        table.select(*[F.col(name).cast("string") for name in columns])
+        .unpivot([], list(columns), "column_name", "value")
+        .groupBy("column_name", "value")
+        .agg(F.count("*").alias("rows"))
+    )
+
+
+def _most_frequent() -> Column:
+    """Aggregate value counts into the non-null value with most rows, the smallest on a tie."""
+    ranking = F.struct((-F.col("rows")).alias("negated_rows"), "value")
+    return F.min(F.when(F.isnotnull("value"), ranking))

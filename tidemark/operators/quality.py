@@ -119,6 +119,39 @@ def check_results(measures: DataFrame, gate: QualityGate = DEFAULT_GATE) -> Data
     )
 
 
+def failure_sources(measures: DataFrame, batch: str, gate: QualityGate = DEFAULT_GATE) -> DataFrame:
+    """Divide the offending rows of each check that a batch fails among the sources they came from.
+
+    ``measures`` has one row per ``batch`` and source, such as a service.
+    """
+    keys = [name for name in measures.columns if name not in gate.measure_names]
+
+    def per_check(count: str) -> Column:
+        names = F.lit([check.name for check in gate.checks])
+        counts = F.array(*[check.measure for check in gate.checks])
+        return F.explode(F.map_from_arrays(names, counts)).alias("check_name", count)
+
+    failures = (
+        measures.groupBy(batch)
+        .agg(*[F.sum(name).alias(name) for name in gate.measure_names])
+        .select(batch, gate.failed_checks(F.lit(True)).alias("failed"), per_check("all_offending"))
+        .filter(F.array_contains("failed", F.col("check_name")))
+    )
+    offending = F.col("offending_rows")
+    return (
+        measures.select(*keys, "total_rows", per_check("offending_rows"))
+        .filter(offending > 0)
+        .join(failures, [batch, "check_name"])
+        .select(
+            *keys,
+            "check_name",
+            "total_rows",
+            offending,
+            (offending / F.col("all_offending")).alias("share_of_failure"),
+        )
+    )
+
+
 def with_reasons(logs: DataFrame, gate: QualityGate = DEFAULT_GATE) -> DataFrame:
     """Add ``reasons``, the list of rules that each row breaks."""
     faults = gate.faults()

@@ -1,6 +1,6 @@
 """Choosing log rows. The filters on stored columns all reach the Parquet scan."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,3 +80,13 @@ def rows_between(logs: DataFrame, first: date, last: date) -> DataFrame:
     """Keep the rows with a valid time on the given dates, both included, adding ``event_time``."""
     in_range = F.col("timestamp").between(f"{first}T00:00:00", f"{last}T23:59:59")
     return timed_rows(logs.filter(in_range))
+
+
+def rows_received_by(logs: DataFrame, day: date) -> DataFrame:
+    """Keep the deliveries up to and including ``day``."""
+    return logs.filter(F.col("received_at") < time_literal(day + timedelta(days=1)))
+
+
+def rows_received_after(logs: DataFrame, day: date) -> DataFrame:
+    """Keep the deliveries after ``day``."""
+    return logs.filter(F.col("received_at") >= time_literal(day + timedelta(days=1)))

@@ -10,18 +10,18 @@ service metrics of every run follow from those counts. Plan metrics take one pas
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import storage
 from tidemark.functions.general import bounds_below
-from tidemark.functions.times import delivery_date, is_valid_time, time_literal
+from tidemark.functions.times import delivery_date, is_valid_time
 from tidemark.operators.lateness import Delivery, list_deliveries
 from tidemark.operators.metrics import latency_metrics
 from tidemark.operators.quality import DEFAULT_GATE, QualityGate
-from tidemark.operators.selection import having, rows_after
+from tidemark.operators.selection import having, rows_after, rows_received_after, rows_received_by
 from tidemark.operators.user_plans import metrics_by_plan
 from tidemark.plans.reports import REPORT_FILE, Outcome, Run, SchemaCheck, fields_of, quality_report
 from tidemark.scratch import temporary_table
@@ -70,9 +70,9 @@ def run_daily(logs: DataFrame, job: DailyJob, through: date | None = None) -> di
 
     logs = having(logs, "received_at")
     if SETTLED_KEY in state:
-        logs = logs.filter(F.col("received_at") >= _end_of(date.fromisoformat(state[SETTLED_KEY])))
+        logs = rows_received_after(logs, date.fromisoformat(state[SETTLED_KEY]))
     if through:
-        logs = logs.filter(F.col("received_at") < _end_of(through))
+        logs = rows_received_by(logs, through)
 
     schema = SchemaCheck.of(LOG_SCHEMA, fields_of(logs.schema))
     if not schema.ok:
@@ -114,10 +114,6 @@ def _read_runs(spark: SparkSession, path: str, columns: str) -> DataFrame:
     return table.select("run_date", *table.drop("run_date").columns)
 
 
-def _end_of(day: date) -> Column:
-    return time_literal(day + timedelta(days=1))
-
-
 def _judge_runs(
     counts: DataFrame, deliveries: Sequence[Delivery], possible: Sequence[str], gate: QualityGate
 ) -> dict[date, Run]:

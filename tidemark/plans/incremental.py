@@ -70,16 +70,23 @@ class MetricsJob:
         return f"{self.reports_dir}/{catalog.CATALOG_FILE}"
 
 
-def run_metrics_job(spark: SparkSession, job: MetricsJob) -> Run:
-    """Process one batch. An empty one writes nothing, and a failed one only its report."""
+def run_metrics_job(spark: SparkSession, job: MetricsJob, until: datetime | None = None) -> Run:
+    """Process one batch. An empty one writes nothing, and a failed one only its report.
+
+    Records later than ``until``, a time in UTC without a zone, wait for a later run. Setting it a
+    little behind the clock gives stragglers time to arrive, and keeps one record from a wrong clock
+    from pushing the mark past everything that is still to come.
+    """
     mark = load_mark(spark, job.state_path)
     expected = load_expected_schema(spark, job.schema_path)
-    with take_in(_input_lines(spark, job, mark), mark) as intake:
+    with take_in(_input_lines(spark, job, mark), mark, until) as intake:
+        _log.info("parsed %s", job.input_path)
         run = _judge(spark, job, intake, mark, expected)
         if run.outcome is Outcome.WRITTEN:
             outputs = []
             for dataset, metrics in _outputs(job, intake):
                 append_batch(metrics, dataset.path, _batch_id(mark), job.table_format)
+                _log.info("appended %s to %s", dataset.name, dataset.path)
                 outputs.append(dataset)
             _write_catalog(spark, job, intake, outputs, expected)
             save_mark(spark, job.state_path, run.mark_after)

@@ -3,11 +3,13 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tidemark.functions.times import time_literal
 from tidemark.operators.records import parse_lines
 from tidemark.operators.schema_drift import observed_fields
 from tidemark.operators.selection import is_after, with_event_time
@@ -25,7 +27,7 @@ class Intake:
 
     @property
     def batch(self) -> DataFrame:
-        """The records after the mark."""
+        """The records after the mark and, if the batch has an upper bound, not after that."""
         return self.lines.filter("in_batch").select(*_MEASURED)
 
     @cached_property
@@ -40,13 +42,17 @@ class Intake:
 
 
 @contextmanager
-def take_in(lines: DataFrame, mark: str | None = None) -> Iterator[Intake]:
+def take_in(
+    lines: DataFrame, mark: str | None = None, until: datetime | None = None
+) -> Iterator[Intake]:
     """Parse the lines once into a narrow columnar copy that lasts for the length of the block.
 
     Parsing is the costly part of a job, and the copy is a small fraction of the input. It also
     fixes the batch: lines that arrive during the run cannot reach the metrics unchecked.
     """
     in_batch = F.coalesce(F.col("is_record") & is_after(mark), F.lit(False))
+    if until:
+        in_batch &= F.isnull("event_time") | (F.col("event_time") <= time_literal(until))
     narrow = with_event_time(parse_lines(lines)).select(
         "shape",
         "is_broken",

@@ -12,6 +12,7 @@ from tidemark.functions.times import EPOCH
 from tidemark.plans import catalog, daily
 from tidemark.plans.full_refresh import refresh_service_metrics
 from tidemark.plans.incremental import MetricsJob, publish_catalog, read_metrics, run_metrics_job
+from tidemark.plans.reconciliation import reconcile
 from tidemark.plans.reports import Outcome
 from tidemark.queries import sql
 from tidemark.queries.extracts import SAVED_MARK
@@ -288,3 +289,26 @@ DAILY_PLAN_METRICS_TABLE_SQL = f"""
 {_DAILY_RUNS_SQL}
 SELECT run_date, plan, {sql.METRICS} FROM written LEFT JOIN app_users USING (user_id) GROUP BY ALL
 """
+
+
+def row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the gated job for every delivery and account per service for each row it was given."""
+    logs, job = read_table(spark, data_dir, "app_logs"), _daily_job(spark)
+    runs = daily.run_daily(logs, job)
+    return reconcile(logs, daily.read_service_table(spark, job), runs)
+
+
+ROW_RECONCILIATION_SQL = f"""
+{_DAILY_RUNS_SQL}
+SELECT service, count(*) AS received_rows,
+       count(*) FILTER (is_new AND is_settled AND {sql.COMPLETE}) AS published_rows,
+       count(*) FILTER (event_time IS NULL) AS bad_time_rows,
+       count(*) FILTER (NOT is_new) AS skipped_rows,
+       count(*) FILTER (is_new AND NOT is_settled) AS held_rows,
+       count(*) FILTER (is_new AND is_settled AND NOT ({sql.COMPLETE})) AS incomplete_rows,
+       0::BIGINT AS unexplained_rows
+FROM (SELECT logs.*, event_time > CAST(mark_before AS TIMESTAMP) AS is_new,
+             coalesce(day <= (SELECT max(run_date) FROM written), false) AS is_settled
+      FROM logs JOIN runs ON day = run_date)
+GROUP BY service
+"""

@@ -1,5 +1,7 @@
 """Where the high-water marks stand and what they skip."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.times import EPOCH
@@ -8,6 +10,9 @@ from tidemark.queries import sql
 from tidemark.sources.marks import MARK_KEY, consumer_marks
 from tidemark.sources.tables import read_table
 
+# The delays that are compared unless others are given: from none to three days.
+SETTLE_MINUTES = (0, 5, 15, 60, 180, 720, 1_440, 4_320)
+
 
 def max_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest valid time in the logs, which is where a run over all of them leaves its mark."""
@@ -76,3 +81,20 @@ SELECT CAST(received_at AS DATE) AS delivery_date, count(*) AS total_logs,
 FROM (SELECT *, date_diff('second', event_time, received_at) AS lag FROM {sql.TIMED_LOGS})
 GROUP BY delivery_date
 """
+
+
+def settle_time_losses(
+    spark: SparkSession, data_dir: str, minutes: Sequence[int] = SETTLE_MINUTES
+) -> DataFrame:
+    """How many late rows a nightly job would still skip for each delay of its mark."""
+    return lateness.losses_by_settle_time(read_table(spark, data_dir, "app_logs"), minutes)
+
+
+SETTLE_TIME_LOSSES_SQL = f"""
+SELECT settle_minutes, count(*) AS total_logs,
+       count(*) FILTER (event_time <= CAST(received_at AS DATE) - to_minutes(settle_minutes))
+           AS skipped_rows,
+       skipped_rows / total_logs AS skipped_share
+FROM (SELECT *, unnest({list(SETTLE_MINUTES)}) AS settle_minutes FROM {sql.TIMED_LOGS})
+GROUP BY settle_minutes
+"""

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.times import delivery_date
 from tidemark.operators import schema_drift
-from tidemark.operators.profiling import count_nulls, profile_columns
-from tidemark.operators.quality import check_results, quality_measures
+from tidemark.operators.profiling import count_nulls, profile_columns, spelling_variants
+from tidemark.operators.quality import check_results, failure_sources, quality_measures
 from tidemark.operators.records import parse_lines
+from tidemark.operators.selection import having
 from tidemark.plans.quarantine import separate_bad_rows
 from tidemark.queries import sql
 from tidemark.scratch import new_folder
@@ -48,6 +49,29 @@ FROM counts
 """
 
 
+def gate_failure_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each check that a delivery fails, the services that sent the offending rows."""
+    logs = having(read_table(spark, data_dir, "app_logs"), "received_at")
+    return failure_sources(quality_measures(logs, [delivery_date(), "service"]), "delivery_date")
+
+
+GATE_FAILURE_SOURCES_SQL = f"""
+WITH measures AS (
+    SELECT CAST(received_at AS DATE) AS delivery_date, service, {sql.QUALITY_MEASURES}
+    FROM app_logs GROUP BY ALL),
+sources AS (
+    SELECT delivery_date, service, replace(measure, '_nulls', '_nulls_rate') AS check_name,
+           total_rows, offending_rows
+    FROM (UNPIVOT measures ON COLUMNS(* EXCLUDE (delivery_date, service, total_rows))
+          INTO NAME measure VALUE offending_rows))
+SELECT *, offending_rows / sum(offending_rows) OVER (PARTITION BY delivery_date, check_name)
+          AS share_of_failure
+FROM sources SEMI JOIN (SELECT * FROM ({QUALITY_GATE_BY_DAY_SQL}) WHERE NOT passed)
+     USING (delivery_date, check_name)
+WHERE offending_rows > 0
+"""
+
+
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of nulls in every column of the web tier's logs, in one row."""
     return count_nulls(read_table(spark, data_dir, "http_logs"))
@@ -74,6 +98,24 @@ COLUMN_PROFILE_SQL = " UNION ALL ".join(
 )
 
 
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The web tier's services, levels and methods that are misspellings of a more frequent one."""
+    logs = read_table(spark, data_dir, "http_logs")
+    return spelling_variants(logs, ["service", "level", "method"])
+
+
+LABEL_VARIANTS_SQL = """
+SELECT column_name, variant, count(*) AS variant_logs, first(variant) OVER family AS usual_value,
+       first(count(*)) OVER family AS usual_logs
+FROM (UNPIVOT (SELECT service, level, method FROM http_logs) ON COLUMNS(*)
+      INTO NAME column_name VALUE variant)
+GROUP BY column_name, variant
+WINDOW family AS (PARTITION BY column_name, lower(trim(variant, e' \\t\\r\\n'))
+                  ORDER BY count(*) DESC, variant)
+QUALIFY variant <> usual_value
+"""
+
+
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the logs into a clean table and a quarantine, and return the quarantine."""
     logs = read_table(spark, data_dir, "app_logs")

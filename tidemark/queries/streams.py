@@ -5,6 +5,7 @@ every result has been through a stop and a restart from the checkpoint.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -49,12 +50,8 @@ def stream_service_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_plan_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily metrics per plan, kept current from the log stream joined to the users table."""
-
-    def start(logs: DataFrame, output: str) -> StreamingQuery:
-        return metrics.start_plan_metrics(
-            logs, lambda: read_table(spark, data_dir, "app_users"), output
-        )
-
+    users = read_table(spark, data_dir, "app_users")
+    start = partial(metrics.start_plan_metrics, users=lambda: users)
     output = _stream_logs(spark, data_dir, start, unused=["request_id", "service"])
     return metrics.read_plan_metrics(spark, output)
 

@@ -18,7 +18,8 @@ def read_lines(spark: SparkSession, path: str, modified_after: datetime | None =
     """
     reader = spark.read.options(**_OPTIONS)
     if modified_after:
-        reader = reader.options(modifiedAfter=modified_after.isoformat(), timeZone="UTC")
+        limit = modified_after.isoformat(timespec="seconds")
+        reader = reader.options(modifiedAfter=limit, timeZone="UTC")
     return _named_lines(reader.text(path))
 
 

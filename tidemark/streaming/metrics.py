@@ -45,7 +45,7 @@ def read_service_metrics(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_plan_metrics(
-    logs: DataFrame, users: Callable[[], DataFrame], output: str, interval: str | None = None
+    logs: DataFrame, output: str, users: Callable[[], DataFrame], interval: str | None = None
 ) -> StreamingQuery:
     """Keep a table of metrics per event date and plan, reading ``users`` anew for every batch.
 
