@@ -23,7 +23,7 @@ _SECONDS = (0, 1, 59, 60, 300, 301, 1800, 1801, 3599)
 _HOURS = (0, 2, 3, 12, 23)
 _SERVICES = ["auth"] * 8 + ["lookup"] * 3 + ["", "Auth", "auth ", "übersetzer", "𝒳", "～"]
 _USERS = [7] * 6 + [None, -1, 2**63 - 1, *range(1, 12)]
-_BAD_TIMES = (
+BAD_TIMES = (
     None,
     "",
     "soon",
@@ -49,7 +49,7 @@ _MESSAGES = (
     "grÖsse ١٢ über limit",
 )
 _ENDPOINTS = (None, "", "/a/1/2/", "/a/12x?id=3/4", "12", "/a//007", "?", "/A/١", "/a/5\n", "/pay")
-_ODD_LINES = (
+ODD_LINES = (
     "",
     " \t ",
     "plain text",
@@ -118,7 +118,7 @@ def _logs(dice: random.Random, size: int) -> list[dict]:
         day = dice.randrange(_DAYS)
         row = _sound_row(dice, day)
         if dice.random() < 0.05:
-            row["timestamp"] = dice.choice(_BAD_TIMES + _OLD_TIMES)
+            row["timestamp"] = dice.choice(BAD_TIMES + _OLD_TIMES)
         if day in _DIRTY_DAYS and dice.random() < 0.4:
             row |= dice.choice(
                 [
@@ -164,11 +164,11 @@ def _json_line(dice: random.Random, row: dict, drift: dict) -> str:
 def _production_lines(dice: random.Random) -> list[tuple[str, str]]:
     extras = [{}, {}, {"context": {"service": 1, "level": "ERROR"}}, {"note": 1}, {"note": 1.5}]
     names = ["2025-02-20/a.jsonl", "2025-02-20/b c+d%20=e.jsonl", "_hidden", "2025"]
-    lines = list(_ODD_LINES)
+    lines = list(ODD_LINES)
     for _ in range(400):
         row = _sound_row(dice, dice.randrange(8))
         if dice.random() < 0.1:
-            row["timestamp"] = dice.choice(_BAD_TIMES + _OLD_TIMES)
+            row["timestamp"] = dice.choice(BAD_TIMES + _OLD_TIMES)
         if dice.random() < 0.1:
             row["request_id"] = dice.choice(['say "hi" ', "back\\", '\\" ', "123", "true", "a\nb"])
         lines += [_json_line(dice, row, dice.choice(extras))] * dice.choice([1, 1, 1, 2])
@@ -176,7 +176,7 @@ def _production_lines(dice: random.Random) -> list[tuple[str, str]]:
 
 
 def _canary_lines(dice: random.Random) -> list[tuple[str, str]]:
-    lines = [("broken.jsonl", line) for line in _ODD_LINES]
+    lines = [("broken.jsonl", line) for line in ODD_LINES]
     lines += [("blank.jsonl", " "), ("bare.jsonl", "{}"), ("build-0.jsonl", "{cut off")]
     for number, drift in enumerate(_DRIFTS * 2):
         share = 1 if number < len(_DRIFTS) else 0.3

@@ -1,5 +1,6 @@
 """Building small tables, and comparing results with DuckDB."""
 
+import json
 import math
 import os
 from collections.abc import Iterable, Mapping
@@ -12,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.session import build_session
+from tidemark.sources.schemas import LOG_SCHEMA
 from tidemark.sources.tables import TABLE_SCHEMAS
 
 _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "timestamp_ntz": pa.timestamp("us")}
@@ -33,6 +35,7 @@ def start_session(home: Path) -> SparkSession:
         "spark.driver.memory": "4g",
         # The tests run thousands of tiny stages; these spare each some allocating and compiling.
         "spark.buffer.pageSize": "1m",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.artifact.isolation.enabled": "false",
     }
@@ -64,6 +67,39 @@ def log_row(timestamp: str | None = "2025-03-01T10:00:00", **changes) -> dict:
     }
 
 
+def json_line(timestamp: str | None = "2025-03-01T10:00:00", **changes) -> str:
+    """A :func:`log_row` as the logger writes it. Names outside the schema become extra fields."""
+    row = log_row(timestamp)
+    return json.dumps({name: row[name] for name in LOG_SCHEMA.names} | changes)
+
+
+def write_lines(path: Path, lines: Iterable[str]) -> None:
+    """Write a JSON-lines file, creating its folder if need be."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+
+
+def write_rows(path: Path, rows: Iterable[Mapping], name: str = "app_logs") -> None:
+    """Write a Parquet file in the schema of the named table, creating its folder if need be."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(name, rows), path)
+
+
+def data_files(folder: Path | str) -> dict[str, int]:
+    """The Parquet files below a folder with their modification times, to tell a rewrite."""
+    files = Path(folder).rglob("*.parquet")
+    return {str(file.relative_to(folder)): file.stat().st_mtime_ns for file in files}
+
+
+class Outage(Exception):
+    """A failure that a test brings about on purpose."""
+
+
+def break_down(*_, **__):
+    """Stand in for any step that a test wants to fail."""
+    raise Outage
+
+
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """Put rows into the schema of the named table; keys that a row lacks become null."""
     columns = (column.split() for column in TABLE_SCHEMAS[name].split(","))
@@ -78,9 +114,8 @@ def frame(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
 
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write a folder with every table; those not given are empty."""
-    folder.mkdir(parents=True, exist_ok=True)
     for name in TABLE_SCHEMAS:
-        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+        write_rows(folder / f"{name}.parquet", tables.get(name, []), name)
     return str(folder)
 
 
@@ -112,6 +147,14 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def assert_percentile(value: int, values: Iterable[int], percent: int, slack: float = 0) -> None:
+    """Check that ``value`` is the percentile, give or take a ``slack`` share of the places."""
+    ordered = sorted(values)
+    place, reach = -(-len(ordered) * percent // 100), int(len(ordered) * slack)
+    allowed = ordered[max(place - 1 - reach, 0) : max(place, 1) + reach]
+    assert value in allowed, f"p{percent} of {len(ordered)} values is {value}, not in {allowed}"
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
     """Compare a result's column names, types and rows with those of a DuckDB statement."""
     connection = connect(data_dir)
