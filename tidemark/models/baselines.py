@@ -6,7 +6,7 @@ from functools import reduce
 from itertools import accumulate
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.models.tasks import self_contained
@@ -17,6 +17,7 @@ from tidemark.scratch import checkpointed
 # A response is an outlier if it lies more than this many standard deviations from the mean.
 DEVIATIONS = 3
 
+_HALF_BITS = 32
 _SCHEMA = (
     "service string, kept_logs bigint, baseline_ms double, deviation_ms double, "
     "max_kept_ms bigint, rounds int"
@@ -58,46 +59,71 @@ def clipped_baselines(logs: DataFrame, max_values_per_task: int = 200_000) -> Da
     )
 
 
-def _weighted_mean(value: Column) -> Column:
-    return F.sum(value * F.col("logs")) / F.sum("logs")
-
-
 def _wide_services(counts: DataFrame, max_values: int) -> DataFrame:
-    mean = _weighted_mean(F.col("response_time_ms").cast("double"))
-    sizes = counts.groupBy("service").agg(F.count("*").alias("size"), mean.alias("baseline_ms"))
-    return sizes.filter(F.col("size") > max_values).drop("size")
+    """Sum up the responses and their squares for the services with too many distinct values.
 
-
-def _clip_once(counts: DataFrame, means: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Clip the services in ``means``; return the counts still open and the settled results."""
-    distance = F.abs(F.col("response_time_ms") - F.col("baseline_ms"))
-    moments = checkpointed(
-        lookup_join(counts, means, ["service"], "inner")
-        .groupBy("service")
+    The square of a 64-bit integer overflows Spark's decimals, so the sums are taken over the two
+    halves of each response.
+    """
+    response, weight = F.col("response_time_ms"), F.col("logs").cast("decimal(16,0)")
+    upper = F.shiftright(response, _HALF_BITS).cast("decimal(10,0)")
+    lower = F.pmod(response, 2**_HALF_BITS).cast("decimal(10,0)")
+    terms = (upper, lower, upper * upper, upper * lower, lower * lower)
+    return (
+        counts.groupBy("service", "rounds")
         .agg(
-            F.sum("logs").alias("kept_logs"),
-            F.max("baseline_ms").alias("baseline_ms"),
-            F.sqrt(_weighted_mean(distance * distance)).alias("deviation_ms"),
-            F.max("response_time_ms").alias("max_kept_ms"),
-            F.max("rounds").alias("rounds"),
-            F.max(distance).alias("farthest"),
+            F.count("*").alias("distinct_values"),
+            F.sum("logs").alias("logs"),
+            F.min(response).alias("smallest"),
+            F.max(response).alias("largest"),
+            F.array(*[F.sum(weight * term) for term in terms]).alias("sums"),
         )
+        .filter(F.col("distinct_values") > max_values)
     )
-    limit = DEVIATIONS * F.col("deviation_ms")
-    is_settled, is_clipped = F.col("farthest") <= limit, F.isnotnull("farthest")
-    limits = moments.select("service", "baseline_ms", "deviation_ms", "farthest")
+
+
+def _clip_once(counts: DataFrame, wide: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Clip the ``wide`` services; return the counts still open and the settled results."""
+    schema = f"{_SCHEMA}, low bigint, high bigint, is_settled boolean"
+    judged = checkpointed(wide.groupBy("service").applyInPandas(_limits_from_sums, schema))
+    is_clipped = F.isnotnull("is_settled")
+    is_inside = F.col("response_time_ms").between(F.col("low"), F.col("high"))
+    limits = ["low", "high", "is_settled"]
     remaining = (
-        lookup_join(counts, limits, ["service"], "left")
-        .filter(~is_clipped | (~is_settled & (distance <= limit)))
+        lookup_join(counts, judged.select("service", *limits), ["service"], "left")
+        .filter(~is_clipped | (~F.col("is_settled") & is_inside))
         .withColumn("rounds", F.col("rounds") + is_clipped.cast("int"))
         .select(*counts.columns)
     )
-    return checkpointed(remaining), moments.filter(is_settled).drop("farthest")
+    return checkpointed(remaining), judged.filter("is_settled").drop(*limits)
+
+
+def _spread(n: int, total: int, squares: int) -> tuple[float, float, int, int]:
+    """Return the mean, the deviation, and the lowest and highest response that is no outlier.
+
+    The limits are worked out in exact integers, so a response that lies on one stays.
+    """
+    scatter = n * squares - total**2
+    reach = math.isqrt(DEVIATIONS**2 * scatter)
+    return total / n, math.sqrt(scatter) / n, -((reach - total) // n), (total + reach) // n
+
+
+@self_contained
+def _limits_from_sums(sums: pd.DataFrame) -> pd.DataFrame:
+    """Judge the one row that :func:`_wide_services` has for a service."""
+    [row] = sums.itertuples()
+    upper, lower, upper_squares, products, lower_squares = map(int, row.sums)
+    total = (upper << _HALF_BITS) + lower
+    squares = (upper_squares << 2 * _HALF_BITS) + (2 * products << _HALF_BITS) + lower_squares
+    mean, deviation, low, high = _spread(row.logs, total, squares)
+    kept = max(low, row.smallest), min(high, row.largest)
+    result = row.service, row.logs, mean, deviation, row.largest, row.rounds
+    return pd.DataFrame([(*result, *kept, kept == (row.smallest, row.largest))])
 
 
 @self_contained
 def _clip_until_settled(counts: pd.DataFrame) -> pd.DataFrame:
-    """Narrow a range of the sorted values, in exact integers so a value on the limit stays."""
+    """Narrow a range of one service's sorted values until it holds no outlier."""
     counts = counts.sort_values("response_time_ms")
     values, weights = counts["response_time_ms"].tolist(), counts["logs"].tolist()
     running = [
@@ -107,14 +133,9 @@ def _clip_until_settled(counts: pd.DataFrame) -> pd.DataFrame:
     kept, clippings = (0, len(values)), int(counts["rounds"].iloc[0])
     while True:
         n, total, squares = (sums[kept[1]] - sums[kept[0]] for sums in running)
-        scatter = n * squares - total**2
-        reach = math.isqrt(DEVIATIONS**2 * scatter)
-        narrowed = (
-            bisect_left(values, total - reach, *kept, key=n.__mul__),
-            bisect_right(values, total + reach, *kept, key=n.__mul__),
-        )
+        mean, deviation, low, high = _spread(n, total, squares)
+        narrowed = bisect_left(values, low, *kept), bisect_right(values, high, *kept)
         if narrowed == kept:
             service, largest = counts["service"].iloc[0], values[kept[1] - 1]
-            mean, deviation = total / n, math.sqrt(scatter) / n
             return pd.DataFrame([(service, n, mean, deviation, largest, clippings)])
         kept, clippings = narrowed, clippings + 1
