@@ -66,6 +66,7 @@ def test_numbers_are_never_converted(spark):
 def test_escapes_nesting_and_repeated_names(spark):
     lines = [
         r'{"service": "ü𝒳", "level": "a\"b\\", "request_id": "\/\n"}',
+        json_line(service="ü𝒳").replace("level", f"l\\u{ord('e'):04x}vel"),
         '{"service": "first", "service": "last", "user_id": "x", "user_id": 4}',
         '{"context": {"service": "inner", "level": 1, "level": 2}, "Service": "other case"}',
         json_line(service='", "level": "ERROR'),
