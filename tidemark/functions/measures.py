@@ -48,3 +48,10 @@ def metric_columns(p95: Column | None = None) -> list[Column]:
     # A count is never null, and the catalog publishes it as such.
     rows = F.coalesce("total_logs", F.lit(0)).alias("total_logs")
     return [rows, mean_response(), *percentile, F.col("error_count"), error_rate()]
+
+
+def metric_schema(with_p95: bool = False) -> str:
+    """Declare the columns that :func:`metric_columns` selects."""
+    percentile = "p95_response_time_ms bigint, " if with_p95 else ""
+    volume = "total_logs bigint, avg_response_time_ms double"
+    return f"{volume}, {percentile}error_count bigint, error_rate double"

@@ -5,7 +5,7 @@ differ in nothing but that word. Lines are never compared in pairs: each word of
 gets a hash of the line with that word blanked, and the lines are counted per hash.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.measures import is_error
@@ -21,12 +21,13 @@ _WORD_WITH_DIGIT = rf"(?<!{_WORD_CHARACTER}){_LETTER}*+\p{{N}}{_WORD_CHARACTER}*
 _TOKEN = rf"(?s)<\*>|{_LETTER}++|."
 
 
-def mine_templates(logs: DataFrame, min_variants: int = 3) -> DataFrame:
+def mine_templates(logs: DataFrame, min_variants: int = 3, shown_words: int = 20) -> DataFrame:
     """Count the messages of each template, ignoring case and spacing.
 
     Every line of a message takes part. Successive lines with one template, such as the frames of a
     stack trace, appear once in the message's template. ``wordings`` counts the template's messages
-    that differ in more than their numbers.
+    that differ in more than their numbers, and ``variable_words`` lists the ``shown_words`` most
+    frequent words that its wildcards stand for.
     """
     masked = F.regexp_replace(F.lower("message"), _WORD_WITH_DIGIT, WILDCARD)
     messages = checkpointed(
@@ -49,20 +50,40 @@ def mine_templates(logs: DataFrame, min_variants: int = 3) -> DataFrame:
     templates = _line_templates(lines.select("line").distinct(), min_variants)
 
     in_order = F.sort_array(F.collect_list(F.struct("number", "template")))["template"]
+    blanked = F.collect_list(F.array_except(_tokens("line"), _tokens("template")))
     parts = F.col("parts")
     unrepeated = F.filter(parts, lambda part, at: ~F.equal_null(part, F.get(parts, at - 1)))
-    return (
+    wordings = checkpointed(
         lookup_join(lines, templates, ["line"], "inner")
         .groupBy("message_id", "usage")
-        .agg(F.array_remove(in_order, "").alias("parts"))
-        .groupBy(F.array_join(unrepeated, "\n").alias("template"))
+        .agg(F.array_remove(in_order, "").alias("parts"), F.flatten(blanked).alias("words"))
+        .select(F.array_join(unrepeated, "\n").alias("template"), "words", "usage.*")
+    )
+    return (
+        wordings.groupBy("template")
         .agg(
-            F.sum("usage.total_logs").alias("total_logs"),
-            F.sum("usage.error_count").alias("error_count"),
+            F.sum("total_logs").alias("total_logs"),
+            F.sum("error_count").alias("error_count"),
             F.count("*").alias("wordings"),
-            F.min("usage.first_seen").alias("first_seen"),
-            F.max("usage.last_seen").alias("last_seen"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
+        .join(_frequent_words(wordings, shown_words), "template", "left")
+        .withColumn("variable_words", F.coalesce("variable_words", F.array()))
+    )
+
+
+def _frequent_words(wordings: DataFrame, most: int) -> DataFrame:
+    ranking = Window.partitionBy("template").orderBy(F.desc("messages"), "word")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return (
+        wordings.withColumn("word", F.explode(F.array_distinct("words")))
+        .groupBy("template", "word")
+        .agg(F.sum("total_logs").alias("messages"))
+        .withColumn("place", F.row_number().over(ranking))
+        .filter(F.col("place") <= most)
+        .groupBy("template")
+        .agg(in_order.alias("variable_words"))
     )
 
 
@@ -83,8 +104,8 @@ def _line_templates(lines: DataFrame, min_variants: int) -> DataFrame:
         )
 
 
-def _tokens() -> Column:
-    return F.regexp_extract_all("template", F.lit(_TOKEN), 0)
+def _tokens(text: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 
 
 def _generalised(templates: DataFrame, min_variants: int) -> DataFrame:
@@ -95,7 +116,7 @@ def _generalised(templates: DataFrame, min_variants: int) -> DataFrame:
     words = F.array_distinct(F.filter("tokens", lambda token: token.rlike(_LETTER)))
     # XOR swaps a word's part of the hash for the wildcard's without hashing the line again.
     swap = F.xxhash64("at", "word").bitwiseXOR(F.xxhash64("at", F.lit(WILDCARD)))
-    hashed = templates.withColumn("tokens", _tokens()).withColumn("line_hash", line_hash)
+    hashed = templates.withColumn("tokens", _tokens("template")).withColumn("line_hash", line_hash)
     blanks = (
         # A template keeps at least one word, or all one-word messages would become the same.
         hashed.filter(F.size(words) > 1)
@@ -114,7 +135,8 @@ def _generalised(templates: DataFrame, min_variants: int) -> DataFrame:
         .filter(F.col("variants") >= min_variants)
     )
     general = F.transform(
-        _tokens(), lambda token: F.when(F.array_contains("words", token), WILDCARD).otherwise(token)
+        _tokens("template"),
+        lambda token: F.when(F.array_contains("words", token), WILDCARD).otherwise(token),
     )
     return (
         lookup_join(blanks, accepted, ["blanked_hash"], "left_semi")

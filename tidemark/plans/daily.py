@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemark import storage
 from tidemark.functions.general import bounds_below
+from tidemark.functions.measures import metric_schema
 from tidemark.functions.times import delivery_date, is_valid_time
 from tidemark.operators.lateness import Delivery, list_deliveries
 from tidemark.operators.metrics import latency_metrics
@@ -98,19 +99,16 @@ def run_daily(logs: DataFrame, job: DailyJob, through: date | None = None) -> di
 
 def read_service_table(spark: SparkSession, job: DailyJob) -> DataFrame:
     """Read the service metrics of all written runs."""
-    columns = "service string, total_logs bigint, avg_response_time_ms double"
-    return _read_runs(spark, job.service_table, f"{columns}, p95_response_time_ms bigint")
+    return _read_runs(spark, job.service_table, f"service string, {metric_schema(with_p95=True)}")
 
 
 def read_plan_table(spark: SparkSession, job: DailyJob) -> DataFrame:
     """Read the plan metrics of all written runs."""
-    columns = "plan string, total_logs bigint, avg_response_time_ms double"
-    return _read_runs(spark, job.plan_table, columns)
+    return _read_runs(spark, job.plan_table, f"plan string, {metric_schema()}")
 
 
 def _read_runs(spark: SparkSession, path: str, columns: str) -> DataFrame:
-    schema = f"{columns}, error_count bigint, error_rate double, run_date date"
-    table = read_stored(spark, path, schema)
+    table = read_stored(spark, path, f"{columns}, run_date date")
     return table.select("run_date", *table.drop("run_date").columns)
 
 

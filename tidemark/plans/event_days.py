@@ -15,6 +15,7 @@ from tidemark.functions.measures import (
     mean_response,
     merged_tallies,
     metric_columns,
+    metric_schema,
     tallies,
 )
 from tidemark.functions.times import delivery_date, event_date, month_label
@@ -30,10 +31,7 @@ _MERGED_SCHEMA = (
     f"event_date date, service string, {TALLY_SCHEMA}, "
     "first_delivery date, last_delivery date, deliveries bigint"
 )
-_REBUILT_SCHEMA = (
-    "service string, total_logs bigint, avg_response_time_ms double, error_count bigint, "
-    "error_rate double, rebuilt boolean, event_date date"
-)
+_REBUILT_SCHEMA = f"service string, {metric_schema()}, rebuilt boolean, event_date date"
 
 
 def _daily_tallies(logs: DataFrame, *per: str) -> DataFrame:

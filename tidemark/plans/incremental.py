@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import storage
+from tidemark.functions.measures import metric_schema
 from tidemark.functions.times import format_time, is_valid_time
 from tidemark.operators.metrics import metrics_by_service
 from tidemark.operators.quality import DEFAULT_GATE, QualityGate
@@ -104,20 +105,16 @@ def publish_catalog(spark: SparkSession, job: MetricsJob) -> None:
 
 def read_metrics(spark: SparkSession, job: MetricsJob) -> DataFrame:
     """Read both tables as one, with the service or plan in ``group_value``."""
-    metrics = (
-        "total_logs bigint, avg_response_time_ms double, p95_response_time_ms bigint, "
-        "error_count bigint, error_rate double, batch_id string"
-    )
 
-    def stored(dataset: str, path: str, key: str) -> DataFrame:
-        table = read_stored(spark, path, f"{key} string, {metrics}", job.table_format)
-        return table.select(F.lit(dataset).alias("dataset"), "*").withColumnRenamed(
-            key, "group_value"
-        )
+    def stored(dataset: str, path: str, key: str, metrics: str) -> DataFrame:
+        schema = f"{key} string, {metrics}, batch_id string"
+        table = read_stored(spark, path, schema, job.table_format)
+        labelled = table.select(F.lit(dataset).alias("dataset"), "*")
+        return labelled.withColumnRenamed(key, "group_value")
 
-    return stored("service_metrics", job.service_table, "service").unionByName(
-        stored("user_metrics", job.plan_table, "plan")
-    )
+    services = stored("service_metrics", job.service_table, "service", metric_schema(with_p95=True))
+    plans = stored("user_metrics", job.plan_table, "plan", metric_schema())
+    return services.unionByName(plans, allowMissingColumns=True)
 
 
 def _input_lines(spark: SparkSession, job: MetricsJob, mark: str | None) -> DataFrame:

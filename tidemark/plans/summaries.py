@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from tidemark.session import SKETCH_SETTINGS, settings_applied
 from tidemark.sinks.tables import replace_partitions
 from tidemark.sources.tables import read_stored
 
@@ -11,5 +12,6 @@ def store_summaries(summaries: DataFrame, path: str, period: str) -> DataFrame:
 
     ``period`` names the column that tells the batch or day. Storing one again replaces it.
     """
-    replace_partitions(summaries.hint("rebalance", period), path, period)
+    with settings_applied(summaries.sparkSession, SKETCH_SETTINGS):
+        replace_partitions(summaries.hint("rebalance", period), path, period)
     return read_stored(summaries.sparkSession, path, summaries.schema)

@@ -6,15 +6,16 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# A task sorts its input once it holds sketches for more groups than this. Spark's default of 128 is
+# reached by a week of twenty services.
+SKETCH_SETTINGS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048"}
+
 # No job depends on these for its result; they only make the jobs cheaper to run.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Sketch aggregates start sorting their input beyond this many groups per task.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
-    # A task that writes to this many folders or fewer need not sort its rows by folder.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    **SKETCH_SETTINGS,
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

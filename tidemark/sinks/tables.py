@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.sources.tables import read_stored
+
 
 def save_table(
     frame: DataFrame, path: str, table_format: str = "parquet", mode: str = "overwrite"
 ) -> DataFrame:
     """Store ``frame`` in any format Spark can write, and return the stored table."""
     frame.write.save(path, format=table_format, mode=mode)
-    return frame.sparkSession.read.load(path, format=table_format, schema=frame.schema)
+    return read_stored(frame.sparkSession, path, frame.schema, table_format)
 
 
 def replace_partitions(

@@ -16,6 +16,9 @@ from tidemark.functions.times import epoch_seconds
 from tidemark.scratch import temporary_folder
 from tidemark.session import settings_applied
 
+# A file whose lines lie in many input splits goes to this many tasks, or more if it is very large.
+_WRITERS_PER_FILE = 8
+
 
 @contextmanager
 def landed_lines(lines: DataFrame) -> Iterator[str]:
@@ -36,8 +39,12 @@ def replay_files(lines: DataFrame, waves: int = 2) -> Iterator[str]:
 
     A file is a folder of parts, so that a very large one is still written by many tasks.
     """
-    files = lines.select(_wave_of_file(waves), "file_name", "line").hint("rebalance", "file_name")
-    writer = files.write.partitionBy("wave", "file_name")
+    writer = (
+        lines.withColumn("salt", F.spark_partition_id() % _WRITERS_PER_FILE)
+        .hint("rebalance", "file_name", "salt")
+        .select(_wave_of_file(waves), "file_name", "line")
+        .write.partitionBy("wave", "file_name")
+    )
     return _release(lines.sparkSession, writer.text, waves)
 
 

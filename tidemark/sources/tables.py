@@ -36,6 +36,9 @@ TABLE_SCHEMAS = {
     "state_files": "consumer string, body string",
 }
 
+# Plain files need to be told their schema. Transactional table formats keep it and refuse another.
+_FILE_FORMATS = ("parquet", "orc", "json", "csv")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` under its declared schema, which spares inference."""
@@ -56,7 +59,8 @@ def read_stored(
     """Read a job's output. A table that no run has created yet reads as empty."""
     if not storage.exists(spark, path):
         return empty_table(spark, schema)
-    return spark.read.schema(schema).format(table_format).load(path)
+    declared = schema if table_format in _FILE_FORMATS else None
+    return spark.read.load(path, format=table_format, schema=declared)
 
 
 def literal_rows(rows: Iterable[Mapping[str, Any]], schema: StructType | str) -> Column:

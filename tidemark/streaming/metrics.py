@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.functions.measures import TALLY_SCHEMA, merged_tallies, metric_columns
+from tidemark.functions.measures import TALLY_SCHEMA, merged_tallies, metric_columns, metric_schema
 from tidemark.functions.times import event_date, month_label
 from tidemark.operators.records import parse_records
 from tidemark.operators.selection import with_event_time
@@ -37,10 +37,7 @@ def start_service_metrics(
 
 def read_service_metrics(spark: SparkSession, output: str) -> DataFrame:
     """Read the table that :func:`start_service_metrics` keeps."""
-    schema = (
-        "service string, total_logs bigint, avg_response_time_ms double, "
-        "p95_response_time_ms bigint, error_count bigint, error_rate double"
-    )
+    schema = f"service string, {metric_schema(with_p95=True)}"
     return read_stored(spark, f"{output}/metrics", schema)
 
 
