@@ -8,7 +8,7 @@ import random
 from datetime import datetime, timedelta
 from pathlib import Path
 
-from tests.support import write_tables
+from tests.support import log_row, write_tables
 from tidemark.sources.marks import MARK_KEY
 from tidemark.sources.schemas import LOG_SCHEMA
 from tidemark.sources.tables import LOG_FIELDS
@@ -39,6 +39,7 @@ BAD_TIMES = (
     "２０２５-03-01T10:00:00",
 )
 _OLD_TIMES = ("1970-01-01T00:00:00", "1969-12-31T23:59:59", "1969-12-31T23:55:01")
+_EXTREME_TIMES = ("0001-01-01T00:00:00", "1582-10-10T00:00:00", "9999-12-31T23:59:59")
 _MESSAGES = (
     None,
     "",
@@ -136,6 +137,9 @@ def _logs(dice: random.Random, size: int) -> list[dict]:
     rows[-1]["received_at"] = datetime(2025, 2, 23, 23, 59, 59)
     # A delivery without any valid time makes an empty run.
     rows.append(_sound_row(dice, -5) | {"timestamp": None})
+    # Clocks that were never set.
+    for time in _EXTREME_TIMES:
+        rows.append(log_row(time, received_at=_FIRST_DAY + timedelta(days=_DAYS + 3)))
     dice.shuffle(rows)
     return rows
 
@@ -164,6 +168,7 @@ def _json_line(dice: random.Random, row: dict, drift: dict) -> str:
 def _production_lines(dice: random.Random) -> list[tuple[str, str]]:
     extras = [{}, {}, {"context": {"service": 1, "level": "ERROR"}}, {"note": 1}, {"note": 1.5}]
     names = ["2025-02-20/a.jsonl", "2025-02-20/b c+d%20=e.jsonl", "_hidden", "2025"]
+    names += ["", "..", "größe/*[~]:日本", "a._COPYING_"]
     lines = list(ODD_LINES)
     for _ in range(400):
         row = _sound_row(dice, dice.randrange(8))

@@ -97,6 +97,13 @@ def test_replayed_files_keep_their_names_and_lines_and_are_cleared_away(spark, a
     assert not storage.exists(spark, landing)
 
 
+def test_replayed_files_with_overlong_names_stay_apart(spark):
+    lines = [{"file_name": "x" * 300 + end, "line": json_line()} for end in "aab"]
+    for landing in replay_files(frame(spark, "log_lines", lines), waves=1):
+        sizes = read_lines(spark, landing).groupBy("file_name").count()
+        assert rows_of(sizes.select("count")) == [(1,), (2,)]
+
+
 def test_replayed_rows_arrive_in_order_of_receipt(spark, awkward_dir):
     logs = read_table(spark, awkward_dir, "app_logs")
     in_order, sizes = sorted(row.received_at for row in logs.collect()), []

@@ -138,6 +138,13 @@ def test_an_alert_is_raised_at_once_and_follows_the_rate(spark, feed, feed_with_
     assert standing() == [(4, 31)] * 4
 
 
+def test_alerts_before_1970_are_not_taken_for_late(spark, feed, output):
+    errors = [log_row("1969-07-20T20:17:00", level="ERROR")] * 3
+    feed(stream_rows, alerts.start_error_alerts, errors)
+    starts = [row.window_start for row in alerts.read_alerts(spark, output).collect()]
+    assert len(starts) == 4 and max(starts) == datetime(1969, 7, 20, 20, 15)
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, tmp_path, output):
     write_lines(tmp_path / "landing" / "first", [json_line()])
     lines = stream_lines(spark, str(tmp_path / "landing"))

@@ -2,14 +2,14 @@
 
 import math
 from bisect import bisect_left, bisect_right
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import accumulate
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.models.tasks import self_contained
+from tidemark.models.tasks import per_group
 from tidemark.operators.joins import lookup_join
 from tidemark.operators.selection import complete_rows
 from tidemark.scratch import checkpointed
@@ -19,8 +19,7 @@ DEVIATIONS = 3
 
 _HALF_BITS = 32
 _SCHEMA = (
-    "service string, kept_logs bigint, baseline_ms double, deviation_ms double, "
-    "max_kept_ms bigint, rounds int"
+    "kept_logs bigint, baseline_ms double, deviation_ms double, max_kept_ms bigint, rounds int"
 )
 
 
@@ -42,7 +41,7 @@ def clipped_baselines(logs: DataFrame, max_values_per_task: int = 200_000) -> Da
     while not (wide := _wide_services(counts, max_values_per_task)).isEmpty():
         counts, settled = _clip_once(counts, wide)
         finished.append(settled)
-    finished.append(counts.groupBy("service").applyInPandas(_clip_until_settled, _SCHEMA))
+    finished.append(per_group(counts, _clip_until_settled, _SCHEMA))
 
     return (
         reduce(DataFrame.unionByName, finished)
@@ -79,13 +78,14 @@ def _wide_services(counts: DataFrame, max_values: int) -> DataFrame:
             F.array(*[F.sum(weight * term) for term in terms]).alias("sums"),
         )
         .filter(F.col("distinct_values") > max_values)
+        .drop("distinct_values")
     )
 
 
 def _clip_once(counts: DataFrame, wide: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Clip the ``wide`` services; return the counts still open and the settled results."""
     schema = f"{_SCHEMA}, low bigint, high bigint, is_settled boolean"
-    judged = checkpointed(wide.groupBy("service").applyInPandas(_limits_from_sums, schema))
+    judged = checkpointed(per_group(wide, _limits_from_sums, schema))
     is_clipped = F.isnotnull("is_settled")
     is_inside = F.col("response_time_ms").between(F.col("low"), F.col("high"))
     limits = ["low", "high", "is_settled"]
@@ -108,34 +108,31 @@ def _spread(n: int, total: int, squares: int) -> tuple[float, float, int, int]:
     return total / n, math.sqrt(scatter) / n, -((reach - total) // n), (total + reach) // n
 
 
-@self_contained
-def _limits_from_sums(sums: pd.DataFrame) -> pd.DataFrame:
+def _limits_from_sums(*columns: Sequence) -> Iterator[tuple]:
     """Judge the one row that :func:`_wide_services` has for a service."""
-    [row] = sums.itertuples()
-    upper, lower, upper_squares, products, lower_squares = map(int, row.sums)
+    [(clippings, n, smallest, largest, sums)] = zip(*columns)
+    upper, lower, upper_squares, products, lower_squares = map(int, sums)
     total = (upper << _HALF_BITS) + lower
     squares = (upper_squares << 2 * _HALF_BITS) + (2 * products << _HALF_BITS) + lower_squares
-    mean, deviation, low, high = _spread(row.logs, total, squares)
-    kept = max(low, row.smallest), min(high, row.largest)
-    result = row.service, row.logs, mean, deviation, row.largest, row.rounds
-    return pd.DataFrame([(*result, *kept, kept == (row.smallest, row.largest))])
+    mean, deviation, low, high = _spread(n, total, squares)
+    kept = max(low, smallest), min(high, largest)
+    yield n, mean, deviation, largest, clippings, *kept, kept == (smallest, largest)
 
 
-@self_contained
-def _clip_until_settled(counts: pd.DataFrame) -> pd.DataFrame:
+def _clip_until_settled(
+    values: Sequence[int], weights: Sequence[int], clippings_so_far: Sequence[int]
+) -> Iterator[tuple]:
     """Narrow a range of one service's sorted values until it holds no outlier."""
-    counts = counts.sort_values("response_time_ms")
-    values, weights = counts["response_time_ms"].tolist(), counts["logs"].tolist()
     running = [
         list(accumulate((w * v**power for v, w in zip(values, weights)), initial=0))
         for power in range(3)
     ]
-    kept, clippings = (0, len(values)), int(counts["rounds"].iloc[0])
+    kept, clippings = (0, len(values)), clippings_so_far[0]
     while True:
         n, total, squares = (sums[kept[1]] - sums[kept[0]] for sums in running)
         mean, deviation, low, high = _spread(n, total, squares)
         narrowed = bisect_left(values, low, *kept), bisect_right(values, high, *kept)
         if narrowed == kept:
-            service, largest = counts["service"].iloc[0], values[kept[1] - 1]
-            return pd.DataFrame([(service, n, mean, deviation, largest, clippings)])
+            break
         kept, clippings = narrowed, clippings + 1
+    yield n, mean, deviation, values[kept[1] - 1], clippings

@@ -1,19 +1,17 @@
 """Periods of steady response time, found by binary segmentation of each service's history."""
 
 import math
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import HOUR, event_hour, slot_start
-from tidemark.models.tasks import self_contained
+from tidemark.models.tasks import per_group
 from tidemark.operators.selection import plausible_responses, timed_rows
 
-_SCHEMA = (
-    "service string, first_hour bigint, last_hour bigint, total_logs bigint, typical_ms double"
-)
+_SCHEMA = "first_hour bigint, last_hour bigint, total_logs bigint, typical_ms double"
 # Cuts whose gains differ by less than this fraction are tied; the rest is floating-point noise.
 _TIE = 1e-10
 
@@ -29,33 +27,28 @@ def steady_periods(
     then sees at most 8,784 rows per service and year.
     """
 
-    def periods(hours: pd.DataFrame) -> pd.DataFrame:
-        hours = hours.sort_values("hour")
-        service = hours["service"].iloc[0]
-        hour, rows, sums = (hours[name].to_numpy() for name in ("hour", "logs", "log_sum"))
-        found, open_ranges = [], [(0, len(hours))]
+    def periods(hours: Sequence[int], *totals: Sequence[float]) -> Iterator[tuple]:
+        rows, sums = map(np.array, totals)
+        open_ranges = [(0, len(hours))]
         while open_ranges:
             start, stop = open_ranges.pop()
             cut = _best_cut(rows[start:stop], sums[start:stop], min_hours, min_logs, min_ratio)
             if cut:
                 open_ranges += [(start, start + cut), (start + cut, stop)]
             else:
-                total = rows[start:stop].sum()
-                typical = math.exp(sums[start:stop].sum() / total)
-                found.append((service, hour[start], hour[stop - 1], total, typical))
-        return pd.DataFrame(found)
+                total = int(rows[start:stop].sum())
+                yield hours[start], hours[stop - 1], total, math.exp(sums[start:stop].sum() / total)
 
-    return (
+    hourly = (
         timed_rows(plausible_responses(logs, shortest_ms=1), "service")
         .groupBy("service", event_hour())
         .agg(F.count("*").alias("logs"), F.sum(F.log("response_time_ms")).alias("log_sum"))
-        .groupBy("service")
-        .applyInPandas(periods, _SCHEMA)
-        .withColumns({name: slot_start(F.col(name), HOUR) for name in ("first_hour", "last_hour")})
+    )
+    return per_group(hourly, periods, _SCHEMA).withColumns(
+        {name: slot_start(F.col(name), HOUR) for name in ("first_hour", "last_hour")}
     )
 
 
-@self_contained
 def _best_cut(
     rows: np.ndarray, sums: np.ndarray, min_hours: int, min_logs: int, min_ratio: float
 ) -> int | None:

@@ -1,12 +1,40 @@
-"""Running a small piece of Python inside Spark tasks."""
+"""Running a small piece of Python on each group of an aggregated table."""
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched, groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+_ROWS_PER_BATCH = 10_000
 
-def self_contained(function: Callable) -> Callable:
-    """Ship the function's code with the task, so executors need not have this package installed."""
+
+def per_group(table: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+    """Call ``function`` once per value of the first column. Every group must be of bounded size.
+
+    It gets one tuple of values for each further column, in the order of the second, and yields the
+    group's result rows in ``schema``. The key is put in front of them. Unlike ``applyInPandas``,
+    this sends many groups in one batch, which matters when there are thousands of small ones.
+    """
+    # The code travels with the task, so executors need not have this package installed.
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
-    return function
+    key, order, *_ = table.columns
+    result_type = StructType([table.schema[key], *StructType.fromDDL(schema)])
+    arrow_type = to_arrow_schema(result_type)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        results = (
+            dict(zip(arrow_type.names, (value, *result)))
+            for value, group in groupby(rows, itemgetter(0))
+            for result in function(*zip(*(row[1:] for row in group)))
+        )
+        for chunk in batched(results, _ROWS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(chunk, arrow_type)
+
+    return table.repartition(key).sortWithinPartitions(key, order).mapInArrow(run, result_type)

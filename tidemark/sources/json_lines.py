@@ -5,8 +5,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A folder with this prefix holds the parts of one file that several tasks wrote.
-_PARTS_FOLDER = "file_name="
+# A folder ``file=<name>.parts`` holds one file that several tasks wrote.
+_PARTS_SUFFIX = ".parts"
+_MAX_NAME_LENGTH = 240
 # Only a line feed ends a line; a carriage return before it is JSON white space.
 _OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
@@ -33,16 +34,24 @@ def stream_lines(
     return _named_lines(reader.text(folder))
 
 
+def parts_folder(file_name: Column) -> Column:
+    """Make the partition column under which a file's parts read back as that one file.
+
+    The name is URL-encoded with ``~`` for ``%``, which neither Spark nor a URI escapes again. A
+    name that would be too long for a folder is replaced by its digest.
+    """
+    escaped = F.replace(F.url_encode(file_name), F.lit("*"), F.lit("%2A"))
+    name = F.when(F.length(escaped) <= _MAX_NAME_LENGTH, F.replace(escaped, F.lit("%"), F.lit("~")))
+    return F.concat(name.otherwise(F.sha2(file_name, 256)), F.lit(_PARTS_SUFFIX)).alias("file")
+
+
 def _named_lines(text: DataFrame) -> DataFrame:
     path = F.col("_metadata.file_path")
     folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
-    # The name is escaped twice: as a folder name, and again as part of a URI.
-    name = _unescaped(_unescaped(F.substring_index(folder, "=", -1)))
+    value = F.substring_index(folder, "=", -1)
+    escaped = F.replace(F.left(value, F.length(value) - len(_PARTS_SUFFIX)), F.lit("~"), F.lit("%"))
+    holds_parts = folder.startswith("file=") & folder.endswith(_PARTS_SUFFIX)
     return text.select(
-        F.when(folder.startswith(_PARTS_FOLDER), name).otherwise(path).alias("file_name"),
+        F.when(holds_parts, F.url_decode(escaped)).otherwise(path).alias("file_name"),
         F.col("value").alias("line"),
     )
-
-
-def _unescaped(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -15,6 +15,7 @@ from tidemark import storage
 from tidemark.functions.times import epoch_seconds
 from tidemark.scratch import temporary_folder
 from tidemark.session import settings_applied
+from tidemark.sources.json_lines import parts_folder
 
 # A file whose lines lie in many input splits goes to this many tasks, or more if it is very large.
 _WRITERS_PER_FILE = 8
@@ -42,8 +43,8 @@ def replay_files(lines: DataFrame, waves: int = 2) -> Iterator[str]:
     writer = (
         lines.withColumn("salt", F.spark_partition_id() % _WRITERS_PER_FILE)
         .hint("rebalance", "file_name", "salt")
-        .select(_wave_of_file(waves), "file_name", "line")
-        .write.partitionBy("wave", "file_name")
+        .select(_wave_of_file(waves), parts_folder(F.col("file_name")), "line")
+        .write.partitionBy("wave", "file")
     )
     return _release(lines.sparkSession, writer.text, waves)
 

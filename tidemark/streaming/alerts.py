@@ -2,18 +2,21 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.measures import error_rate, is_error
-from tidemark.functions.times import HOUR, epoch_seconds, from_epoch_seconds, month_label
+from tidemark.functions.times import DAY, HOUR, epoch_seconds, from_epoch_seconds, month_label
 from tidemark.operators.health import DEFAULT_THRESHOLD, ErrorThreshold
 from tidemark.operators.selection import timed_rows
 from tidemark.scratch import cached
 from tidemark.sinks.merged import MergedTable
 from tidemark.streaming.runner import for_each_batch
 
+# Spark's watermark starts at 1970 and would drop earlier times, so all are moved this far ahead.
+_SHIFT = 720_000 * DAY
+
 _KEY = ["service", "window_start", "window_end"]
 _STATUS = ["total_logs", "error_count", "is_active"]
 _SCHEMA = (
@@ -40,13 +43,14 @@ def start_error_alerts(
     """
     time = F.col("event_time")
 
-    def bound(side: str):
-        return from_epoch_seconds(F.unix_seconds(F.col("window")[side])).alias(f"window_{side}")
+    def bound(side: str) -> Column:
+        seconds = F.unix_seconds(F.col("window")[side]) - _SHIFT
+        return from_epoch_seconds(seconds).alias(f"window_{side}")
 
     windows = (
         timed_rows(logs, "service")
         .filter(F.abs(time - F.col("received_at")) <= F.lit(timedelta(seconds=max_lag_seconds)))
-        .withColumn("instant", F.timestamp_seconds(epoch_seconds(time)))
+        .withColumn("instant", F.timestamp_seconds(epoch_seconds(time) + _SHIFT))
         .withWatermark("instant", f"{2 * max_lag_seconds + 1} seconds")
         .groupBy("service", F.window("instant", window, slide))
         .agg(F.count("*").alias("total_logs"), F.count_if(is_error()).alias("error_count"))

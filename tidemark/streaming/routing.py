@@ -37,12 +37,11 @@ def start_distinct_events(
         return with_event_time(rows).select(*LOG_FIELDS, event_date())
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        dates = [row[0] for row in dated(batch).select("event_date").distinct().collect()]
-        same_dates = F.when(F.isnull("event_date"), None in dates).otherwise(
-            F.col("event_date").isin(dates)
-        )
+        # As text, because Python's dates before 1583 do not reach the JVM intact.
+        label = F.coalesce(F.col("event_date").cast("string"), F.lit("undated"))
+        dates = [row[0] for row in dated(batch).select(label).distinct().collect()]
         stored = read_stored(batch.sparkSession, output, _EVENT_SCHEMA)
-        known = stored.filter(same_dates & (F.col("batch_id") < batch_id))
+        known = stored.filter(label.isin(dates) & (F.col("batch_id") < batch_id))
         new = dated(new_events(batch, known)).withColumn("batch_id", F.lit(batch_id))
         replace_partitions(new, output, "event_date", "batch_id")
 
