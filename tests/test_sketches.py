@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from datetime import date, timedelta
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -91,7 +91,8 @@ def test_rolling_percentiles_cover_seven_calendar_days(spark, data_dir):
     rows = rows_of(summaries.approx_rolling_percentiles(spark, data_dir))
     assert sorted(row[:2] for row in rows) == sorted(days)
     for service, day, window_logs, *found in rows:
-        window = [ms for back in range(7) for ms in days.get((service, day - timedelta(back)), [])]
+        week = [key for key in days if key[0] == service and (day - key[1]).days in range(7)]
+        window = [ms for key in week for ms in days[key]]
         assert window_logs == len(window)
         for percent, value in zip((50, 95, 99), found, strict=True):
             assert_percentile(value, window, percent, RANK_SLACK)

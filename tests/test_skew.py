@@ -56,7 +56,10 @@ def test_a_shuffled_lookup_join_spreads_the_hot_key(facts, users, setting):
     assert max(per_task) < 0.4 * sum(per_task)
 
 
-@pytest.mark.parametrize("name", ["logs_with_plan", "users_upsert", "slowest_requests"])
+@pytest.mark.parametrize(
+    "name",
+    ["logs_with_plan", "plan_metrics_as_of", "users_upsert", "slowest_requests", "late_row_audit"],
+)
 def test_results_are_the_same_without_broadcasts(spark, awkward_dir, setting, name):
     setting(THRESHOLD, "-1")
     setting("spark.sql.shuffle.partitions", "8")

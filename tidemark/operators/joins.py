@@ -49,3 +49,17 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0)))
     copies = lookup.withColumn("salt", all_salts).hint("shuffle_merge")
     return facts.withColumn("salt", salt).join(copies, [*keys, "salt"], how).drop("salt")
+
+
+def possible_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep at least the ``rows`` that equal one of ``others`` in all keys, null equal to null.
+
+    This thins a table out before a shuffle. It compares hashes, and only if those of ``others`` are
+    few enough to broadcast; otherwise it keeps every row.
+    """
+    key_hash = F.xxhash64(*keys).alias("key_hash")
+    hashes = others.select(key_hash)
+    if not fits_broadcast(hashes):
+        return rows
+    matching = rows.select("*", key_hash).join(F.broadcast(hashes), "key_hash", "left_semi")
+    return matching.select(*rows.columns)

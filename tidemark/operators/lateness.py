@@ -19,6 +19,7 @@ from tidemark.functions.times import (
     parse_time,
     slot_of,
 )
+from tidemark.operators.joins import possible_matches
 from tidemark.operators.ranks import exact_percentiles, running_totals
 from tidemark.operators.selection import timed_rows, with_event_time
 from tidemark.scratch import checkpointed
@@ -111,7 +112,7 @@ def audit_late_rows(logs: DataFrame) -> DataFrame:
     rows = logs.select("*", delivery_date("run_date")).join(F.broadcast(deliveries), "run_date")
     text, mark = F.col("timestamp"), F.col("mark")
 
-    # Only the few skipped rows are parsed and counted per day. The bulk is shuffled a single time.
+    # Only the skipped rows are parsed and counted. The bulk matters only as their earlier copies.
     skipped = checkpointed(
         timed_rows(rows.filter(text <= mark)).groupBy(*LOG_FIELDS, "run_date", "mark").count()
     )
@@ -119,9 +120,10 @@ def audit_late_rows(logs: DataFrame) -> DataFrame:
         F.sum(F.when(text == mark, F.col("count"))).alias("tied_rows"),
         F.sum(F.when(text < mark, F.col("count"))).alias("late_rows"),
     )
-    taken = rows.filter(text > mark).select(*LOG_FIELDS, "run_date", F.lit(0).alias("count"))
     lost = (
-        taken.unionByName(skipped.drop("mark"))
+        possible_matches(rows.filter(text > mark), skipped, LOG_FIELDS)
+        .select(*LOG_FIELDS, "run_date", F.lit(0).alias("count"))
+        .unionByName(skipped.drop("mark"))
         .groupBy(*LOG_FIELDS)
         .agg(F.min("run_date").alias("run_date"), F.min_by("count", "run_date").alias("lost"))
         .groupBy("run_date")

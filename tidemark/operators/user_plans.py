@@ -16,6 +16,7 @@ from tidemark.functions.times import DAY, epoch_seconds, from_epoch_seconds
 from tidemark.operators.change_feed import is_delete
 from tidemark.operators.joins import lookup_join
 from tidemark.operators.selection import having, timed_rows
+from tidemark.scratch import checkpointed
 
 
 def attach_plan(logs: DataFrame, users: DataFrame) -> DataFrame:
@@ -76,13 +77,11 @@ def metrics_by_plan_at_the_time(logs: DataFrame, users: DataFrame, changes: Data
     within a day, at most two rows per second; then across days, one row per day and plan. Requests
     before a user's first change fall back on the users table.
     """
-    requests = (
-        timed_rows(logs)
-        .groupBy("user_id", epoch_seconds(F.col("event_time")).alias("second"))
-        .agg(*tallies())
-    )
-    timeline = requests.unionByName(_plan_steps(changes), allowMissingColumns=True).withColumn(
-        "day", F.floor(F.col("second") / DAY)
+    steps = checkpointed(_plan_steps(changes))
+    timeline = (
+        _tallies_between_steps(logs, steps)
+        .unionByName(steps, allowMissingColumns=True)
+        .withColumn("day", F.floor(F.col("second") / DAY))
     )
 
     latest_step = F.last("step", ignorenulls=True)
@@ -108,6 +107,23 @@ def metrics_by_plan_at_the_time(logs: DataFrame, users: DataFrame, changes: Data
     )
 
 
+def _tallies_between_steps(logs: DataFrame, steps: DataFrame) -> DataFrame:
+    """Tally the requests per user and second, as far as the second can matter.
+
+    It matters only between a user's first and last change. All earlier requests share one row, and
+    so do all later ones, which leaves one or two rows for most users.
+    """
+    spans = steps.groupBy("user_id").agg(
+        (F.min("second") - 1).alias("before_first"), F.max("second").alias("last")
+    )
+    second = F.greatest(F.least(epoch_seconds(F.col("event_time")), "last"), "before_first")
+    return (
+        timed_rows(lookup_join(logs, spans, ["user_id"], "left"))
+        .groupBy("user_id", F.when(F.isnotnull("last"), second).alias("second"))
+        .agg(*tallies())
+    )
+
+
 def _plan_steps(changes: DataFrame) -> DataFrame:
     """Keep the deciding change per user and first whole second in which it applies."""
     changed_at = F.col("changed_at")
