@@ -139,6 +139,17 @@ def test_a_restart_counts_every_row_once(spark, job, monkeypatch, step, reached)
     assert stored_counts(spark, job) == [("auth", 2), ("plus", 2)]
 
 
+def test_summaries_combine_the_batches_into_all_time_metrics(spark, job, tmp_path):
+    job = replace(job, summary_table=str(tmp_path / "summaries"))
+    deliver(job, "a.jsonl", json_line(TEN, response_time_ms=2_100, level="ERROR"))
+    run_metrics_job(spark, job)
+    deliver(job, "a.jsonl", *[json_line(ELEVEN)] * 19)
+    run_metrics_job(spark, job)
+    totals = incremental.read_all_time_metrics(spark, job)
+    assert rows_of(totals) == [("auth", 20, 200.0, 100, 1, 0.05)]
+    assert document(job.catalog_path)["outputs"][-1]["path"] == job.summary_table
+
+
 def test_lines_that_arrive_during_a_run_wait_for_the_next(spark, job):
     def users_after_a_delivery():
         deliver(job, "a.jsonl", json_line(TEN), json_line(NOON, response_time_ms=-1))

@@ -57,6 +57,7 @@ def _run(options: argparse.Namespace) -> int:
         state_path=options.state,
         table_format=options.format,
         file_lookback=None if hours is None else timedelta(hours=hours),
+        summary_table=options.summary_table,
     )
     until = None
     if options.settle_minutes is not None:
@@ -135,7 +136,7 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _schema(_: argparse.Namespace) -> None:
-    """Print version 1 of the log schema, as a start for the document that ``run`` enforces."""
+    """Print version 1 of the log schema, as a start for the document that the gate enforces."""
     print(json.dumps(LOG_SCHEMA.to_document(), indent=2))
 
 
@@ -163,7 +164,8 @@ def _parser() -> argparse.ArgumentParser:
 
     gated_paths = ("input", "service-table", "plan-table", "reports", "state")
     run = add(_run, *gated_paths, "schema")
-    run.add_argument("--format", default="parquet", help="format of both tables")
+    run.add_argument("--format", default="parquet", help="format of the tables")
+    run.add_argument("--summary-table", metavar="PATH", help="also keep summaries that combine")
     run.add_argument("--lookback-hours", type=float, help="skip files this far behind the mark")
     run.add_argument("--settle-minutes", type=float, help="leave younger records for the next run")
 

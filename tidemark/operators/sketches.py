@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.measures import merged_tallies, metric_columns, tallies
+from tidemark.functions.measures import TALLY_SCHEMA, merged_tallies, metric_columns, tallies
 from tidemark.functions.times import event_date
 from tidemark.operators.selection import complete_rows, having, timed_rows
 from tidemark.operators.skew import frequent_values
@@ -20,6 +20,8 @@ KLL_SIZE = 4_096
 # A HyperLogLog sketch with 2 ** 14 registers takes 16 kB and has a standard error of 0.8%.
 HLL_PRECISION = 14
 
+SUMMARY_SCHEMA = f"service string, {TALLY_SCHEMA}, response_sketch binary"
+
 
 def _response_sketch() -> Column:
     return F.kll_sketch_agg_bigint("response_time_ms", KLL_SIZE).alias("response_sketch")

@@ -17,6 +17,7 @@ SCHEMA_KEYS = {
     "raw_logs": "raw_schema",
     "service_metrics": "processed_schema",
     "user_metrics": "user_metrics_schema",
+    "service_summaries": "service_summaries_schema",
 }
 
 METRIC_DESCRIPTIONS = {

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidemark import storage
 from tidemark.functions.measures import metric_schema
 from tidemark.functions.times import format_time, is_valid_time
+from tidemark.operators import sketches
 from tidemark.operators.metrics import metrics_by_service
 from tidemark.operators.quality import DEFAULT_GATE, QualityGate
 from tidemark.operators.user_plans import metrics_by_plan
@@ -46,7 +47,8 @@ class MetricsJob:
 
     ``users`` is called only once a batch has passed the gate. With ``file_lookback``, files last
     modified more than that long before the mark are not opened, so a run costs as much as the new
-    files do and not the whole history; it must cover the worst clock skew of any service.
+    files do and not the whole history; it must cover the worst clock skew of any service. With
+    ``summary_table``, each batch also leaves the summaries behind :func:`read_all_time_metrics`.
     """
 
     input_path: str
@@ -59,6 +61,7 @@ class MetricsJob:
     table_format: str = "parquet"
     gate: QualityGate = DEFAULT_GATE
     file_lookback: timedelta | None = None
+    summary_table: str | None = None
 
     @property
     def report_path(self) -> str:
@@ -117,6 +120,14 @@ def read_metrics(spark: SparkSession, job: MetricsJob) -> DataFrame:
     return services.unionByName(plans, allowMissingColumns=True)
 
 
+def read_all_time_metrics(spark: SparkSession, job: MetricsJob) -> DataFrame:
+    """Combine all batches into one row of metrics per service, without reading any log line."""
+    if job.summary_table is None:
+        raise ValueError("the means and percentiles of batches combine only through summary_table")
+    stored = read_stored(spark, job.summary_table, sketches.SUMMARY_SCHEMA, job.table_format)
+    return sketches.summary_metrics(sketches.merge_service_summaries(stored))
+
+
 def _input_lines(spark: SparkSession, job: MetricsJob, mark: str | None) -> DataFrame:
     if mark and not is_valid_time(mark):
         _log.warning("no row is newer than the malformed mark %r in %s", mark, job.state_path)
@@ -156,6 +167,9 @@ def _outputs(job: MetricsJob, intake: Intake) -> Iterator[tuple[catalog.Dataset,
     batch = intake.batch
     yield output("service_metrics", job.service_table, metrics_by_service(batch), _SERVICE_STEPS)
     yield output("user_metrics", job.plan_table, metrics_by_plan(batch, job.users()), _PLAN_STEPS)
+    if job.summary_table:
+        summaries = sketches.service_summaries(batch)
+        yield output("service_summaries", job.summary_table, summaries, _SERVICE_STEPS)
 
 
 def _write_catalog(

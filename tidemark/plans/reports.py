@@ -54,7 +54,7 @@ class Run:
             "mark_before": self.mark_before,
             "batch_rows": self.measures["total_rows"],
             "failed_checks": list(self.failed_checks),
-            "outcome": self.outcome,
+            "outcome": self.outcome.value,
             "exit_code": self.exit_code,
             "mark_after": self.mark_after,
         }

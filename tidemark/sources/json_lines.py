@@ -5,11 +5,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.sources.tables import file_stream
+
 # A folder ``file=<name>.parts`` holds one file that several tasks wrote.
 _PARTS_SUFFIX = ".parts"
 _MAX_NAME_LENGTH = 240
 # Only a line feed ends a line; a carriage return before it is JSON white space.
-_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+_LINE_END = "\n"
 
 
 def read_lines(spark: SparkSession, path: str, modified_after: datetime | None = None) -> DataFrame:
@@ -17,7 +19,7 @@ def read_lines(spark: SparkSession, path: str, modified_after: datetime | None =
 
     With ``modified_after``, a time in UTC, files last written before then are not opened.
     """
-    reader = spark.read.options(**_OPTIONS)
+    reader = spark.read.options(lineSep=_LINE_END, recursiveFileLookup=True)
     if modified_after:
         limit = modified_after.isoformat(timespec="seconds")
         reader = reader.options(modifiedAfter=limit, timeZone="UTC")
@@ -28,10 +30,7 @@ def stream_lines(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the files that arrive anywhere below ``folder`` as ``(file_name, line)``."""
-    reader = spark.readStream.options(**_OPTIONS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _named_lines(reader.text(folder))
+    return _named_lines(file_stream(spark, files_per_batch).text(folder, lineSep=_LINE_END))
 
 
 def parts_folder(file_name: Column) -> Column:

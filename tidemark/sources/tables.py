@@ -6,6 +6,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, StructType
 
 from tidemark import storage
@@ -45,12 +46,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """Prepare to stream every file that arrives anywhere below a folder.
+
+    By default Spark ignores a file dated a week before the newest, as a restored one may be.
+    """
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_rows(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files of log rows that arrive anywhere below ``folder``."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS["app_logs"])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder, recursiveFileLookup=True)
+    return file_stream(spark, files_per_batch).schema(TABLE_SCHEMAS["app_logs"]).parquet(folder)
 
 
 def read_stored(
@@ -63,6 +70,20 @@ def read_stored(
     return spark.read.load(path, format=table_format, schema=declared)
 
 
+def read_partitions(
+    spark: SparkSession, path: str, schema: str, column: str, values: Iterable[str | int]
+) -> DataFrame:
+    """Read some folders of a partitioned Parquet table without listing the files of the others.
+
+    The values must be ones that Spark does not escape in a folder name.
+    """
+    wanted = (f"{path}/{column}={value}" for value in values)
+    folders = [folder for folder in wanted if storage.exists(spark, folder)]
+    if not folders:
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
+
+
 def literal_rows(rows: Iterable[Mapping[str, Any]], schema: StructType | str) -> Column:
     """Generate a few rows of job metadata from a constant."""
     row_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -12,9 +12,11 @@ from tidemark.operators.selection import having
 from tidemark.scratch import cached
 from tidemark.sinks.tables import append_batch
 from tidemark.sources.schemas import LOG_SCHEMA, ExpectedSchema
-from tidemark.sources.tables import read_stored
+from tidemark.sources.tables import read_partitions, read_stored
 from tidemark.streaming.runner import for_each_batch
 
+_VERDICT = "file_name string, quality_passed boolean, failed_checks array<string>, batch_id bigint"
+
 
 def start_gated_metrics(
     lines: DataFrame,
@@ -28,16 +30,16 @@ def start_gated_metrics(
     A failing file does not stop the stream. It stays where it is and adds nothing to the metrics.
     A batch is read once, into counts per file and service that serve both the gate and the metrics.
     """
+    decisions = f"{output}/decisions"
 
     def judge(batch: DataFrame, batch_id: int) -> None:
         groups = batch.groupBy("file_name", "shape", "service", F.isnull("response_time_ms"))
         with cached(groups.agg(*line_measures(gate), *tallies())) as counts:
-            append_batch(judge_files(counts, schema, gate), f"{output}/decisions", batch_id)
-            decisions = read_decisions(batch.sparkSession, output)
-            passed = decisions.filter((F.col("batch_id") == batch_id) & F.col("quality_passed"))
+            append_batch(judge_files(counts, schema, gate), decisions, batch_id)
+            files = read_partitions(batch.sparkSession, decisions, _VERDICT, "batch_id", [batch_id])
             totals = (
                 having(counts, "service", "response_sum_ms")
-                .join(passed, "file_name", "left_semi")
+                .join(files.filter("quality_passed"), "file_name", "left_semi")
                 .groupBy("service")
                 .agg(*merged_tallies())
             )
@@ -51,8 +53,7 @@ def start_gated_metrics(
 
 def read_decisions(spark: SparkSession, output: str) -> DataFrame:
     """Read each file's verdict and the checks it failed."""
-    columns = "file_name string, quality_passed boolean, failed_checks array<string>"
-    return read_stored(spark, f"{output}/decisions", f"{columns}, batch_id bigint")
+    return read_stored(spark, f"{output}/decisions", _VERDICT)
 
 
 def read_gated_metrics(spark: SparkSession, output: str) -> DataFrame:

@@ -6,13 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.times import event_date
 from tidemark.operators.duplicates import new_events
+from tidemark.operators.joins import possible_matches
 from tidemark.operators.records import parse_records
 from tidemark.operators.selection import error_rows, with_event_time
 from tidemark.sinks.tables import replace_partitions
-from tidemark.sources.tables import LOG_FIELDS, RECORD_SCHEMA, read_stored
+from tidemark.sources.tables import LOG_FIELDS, RECORD_SCHEMA, read_partitions, read_stored
 from tidemark.streaming.runner import for_each_batch, resumable
 
-_EVENT_SCHEMA = f"{RECORD_SCHEMA}, event_date date, batch_id bigint"
+_EVENT_SCHEMA = f"{RECORD_SCHEMA}, day string, batch_id bigint"
 
 
 def start_error_route(lines: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
@@ -34,16 +35,15 @@ def start_distinct_events(
     """
 
     def dated(rows: DataFrame) -> DataFrame:
-        return with_event_time(rows).select(*LOG_FIELDS, event_date())
+        day = F.coalesce(event_date().cast("string"), F.lit("undated"))
+        return with_event_time(rows).select(*LOG_FIELDS, day.alias("day"))
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        # As text, because Python's dates before 1583 do not reach the JVM intact.
-        label = F.coalesce(F.col("event_date").cast("string"), F.lit("undated"))
-        dates = [row[0] for row in dated(batch).select(label).distinct().collect()]
-        stored = read_stored(batch.sparkSession, output, _EVENT_SCHEMA)
-        known = stored.filter(label.isin(dates) & (F.col("batch_id") < batch_id))
+        days = [row.day for row in dated(batch).select("day").distinct().collect()]
+        stored = read_partitions(batch.sparkSession, output, _EVENT_SCHEMA, "day", days)
+        known = possible_matches(stored.filter(F.col("batch_id") < batch_id), batch, LOG_FIELDS)
         new = dated(new_events(batch, known)).withColumn("batch_id", F.lit(batch_id))
-        replace_partitions(new, output, "event_date", "batch_id")
+        replace_partitions(new, output, "day", "batch_id")
 
     return for_each_batch(logs.select(*LOG_FIELDS), output, append_new, interval)
 
