@@ -55,13 +55,3 @@ def temporary_table(frame: DataFrame) -> Iterator[DataFrame]:
     with temporary_folder(spark, "table") as folder:
         frame.write.parquet(f"{folder}/rows")
         yield spark.read.schema(frame.schema).parquet(f"{folder}/rows")
-
-
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``frame`` for the length of the block. Spark recomputes the parts that get lost."""
-    frame.persist()
-    try:
-        yield frame
-    finally:
-        frame.unpersist()

@@ -10,7 +10,7 @@ from tidemark.functions.measures import error_rate, is_error
 from tidemark.functions.times import DAY, HOUR, epoch_seconds, from_epoch_seconds, month_label
 from tidemark.operators.health import DEFAULT_THRESHOLD, ErrorThreshold
 from tidemark.operators.selection import timed_rows
-from tidemark.scratch import cached
+from tidemark.scratch import temporary_table
 from tidemark.sinks.merged import MergedTable
 from tidemark.streaming.runner import for_each_batch
 
@@ -62,7 +62,7 @@ def start_error_alerts(
     def store(batch: DataFrame, _: int) -> None:
         raised = table.read().select(*_KEY, F.lit(True).alias("was_raised"))
         changed = batch.join(raised, _KEY, "left").filter("is_active OR was_raised")
-        with cached(changed.drop("was_raised")) as updates:
+        with temporary_table(changed.drop("was_raised")) as updates:
             table.merge(updates)
 
     return for_each_batch(windows, output, store, interval, mode="update")

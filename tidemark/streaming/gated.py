@@ -9,7 +9,7 @@ from tidemark.operators.quality import DEFAULT_GATE, QualityGate
 from tidemark.operators.records import parse_lines
 from tidemark.operators.schema_drift import judge_files, line_measures
 from tidemark.operators.selection import having
-from tidemark.scratch import cached
+from tidemark.scratch import temporary_table
 from tidemark.sinks.tables import append_batch
 from tidemark.sources.schemas import LOG_SCHEMA, ExpectedSchema
 from tidemark.sources.tables import read_partitions, read_stored
@@ -33,12 +33,13 @@ def start_gated_metrics(
     decisions = f"{output}/decisions"
 
     def judge(batch: DataFrame, batch_id: int) -> None:
-        groups = batch.groupBy("file_name", "shape", "service", F.isnull("response_time_ms"))
-        with cached(groups.agg(*line_measures(gate), *tallies())) as counts:
+        is_timed = F.isnotnull("response_time_ms").alias("is_timed")
+        groups = batch.groupBy("file_name", "shape", "service", is_timed)
+        with temporary_table(groups.agg(*line_measures(gate), *tallies())) as counts:
             append_batch(judge_files(counts, schema, gate), decisions, batch_id)
             files = read_partitions(batch.sparkSession, decisions, _VERDICT, "batch_id", [batch_id])
             totals = (
-                having(counts, "service", "response_sum_ms")
+                having(counts.filter("is_timed"), "service")
                 .join(files.filter("quality_passed"), "file_name", "left_semi")
                 .groupBy("service")
                 .agg(*merged_tallies())

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tidemark.scratch import cached
+from tidemark.scratch import temporary_table
 from tidemark.session import settings_applied, shuffle_tasks
 from tidemark.sinks.merged import MergedTable
 
@@ -44,5 +44,5 @@ def for_each_batch(
 def accumulate(table: MergedTable, summary: DataFrame, batch_id: int) -> None:
     """Merge one micro-batch's summary into a table, unless the table includes that batch."""
     if table.progress() != batch_id:
-        with cached(summary):
-            table.merge(summary, batch_id)
+        with temporary_table(summary) as updates:
+            table.merge(updates, batch_id)
