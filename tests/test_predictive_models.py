@@ -93,6 +93,13 @@ def test_the_forecast_beats_repeating_last_week(spark, data_dir):
     assert error <= 0.9 * naive
 
 
+def test_a_single_burst_is_not_learned_as_rhythm(spark, built_dir, tmp_path):
+    burst = [log_row("2025-02-20T03:00:00")] * 5_000
+    folders = built_dir, write_tables(tmp_path, app_logs=four_weeks_of_logs() + burst)
+    calm, disturbed = (rows_of(models.traffic_forecast(spark, folder)) for folder in folders)
+    assert [row[3] for row in disturbed] == pytest.approx([row[3] for row in calm], abs=1)
+
+
 def test_held_out_rows_influence_neither_model(spark, built_dir, tmp_path):
     flood = [log_row(HELD_OUT.isoformat(), level="ERROR", response_time_ms=9_999)] * 3_000
     folders = built_dir, write_tables(tmp_path, app_logs=four_weeks_of_logs() + flood)

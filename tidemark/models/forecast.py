@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import HOUR, slot_of, slot_start, time_literal
@@ -30,9 +30,9 @@ def forecast_week(logs: DataFrame, start: date, training_weeks: int = 3) -> Data
         .select("service", (F.col("hour") - origin).alias("ahead"), "total_logs")
         .filter(ahead.between(-training_weeks * _WEEK, _WEEK - 1))
     )
-    history = counts.filter(ahead < 0)
-
     hour_of_day, weekday = F.pmod(ahead, _DAY), F.floor(F.pmod(ahead, _WEEK) / _DAY)
+    history = _without_bursts(counts.filter(ahead < 0), hour_of_day)
+
     pooled = history.select(_totals(hour_of_day, _DAY), _totals(weekday, _DAYS_IN_WEEK)).first()
     hour_shares, weekday_shares = (
         F.lit([(rows + 1) / (sum(totals) + len(totals)) for rows in totals]) for totals in pooled
@@ -64,6 +64,12 @@ def forecast_week(logs: DataFrame, start: date, training_weeks: int = 3) -> Data
     )
 
 
+def _without_bursts(history: DataFrame, hour_of_day: Column) -> DataFrame:
+    """Lower the counts that neither a busy weekday nor chance explains, as they will not recur."""
+    usual = F.median("total_logs").over(Window.partitionBy("service", hour_of_day))
+    return history.withColumn("total_logs", F.least("total_logs", 1.5 * usual + 4 * F.sqrt(usual)))
+
+
 def _totals(index: Column, size: int) -> Column:
     """Aggregate hourly counts into an array of sums, one for each value of ``index``."""
     sums = (F.sum(F.when(index == at, F.col("total_logs"))) for at in range(size))
