@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.times import event_date
 from tidemark.operators.records import parse_lines
 from tidemark.operators.selection import with_event_time
-from tidemark.sinks.tables import replace_partitions
+from tidemark.sinks.tables import gathered_by, replace_partitions
 from tidemark.sources.json_lines import stream_lines
 from tidemark.sources.tables import LOG_FIELDS, RECORD_SCHEMA, read_stored
 from tidemark.streaming.runner import for_each_batch
@@ -34,8 +34,8 @@ def load_new_files(spark: SparkSession, landing: str, archive: str) -> None:
     )
 
     def store(batch: DataFrame, load_id: int) -> None:
-        # Rebalancing gives each date few large files, yet splits a date too big for one task.
-        load = batch.withColumn("load_id", F.lit(load_id)).hint("rebalance", "event_date")
+        labelled = batch.withColumn("load_id", F.lit(load_id))
+        load = gathered_by(labelled, "event_date", spread=F.xxhash64("file_name"))
         replace_partitions(load, archive, "content", "event_date", "load_id")
 
     for_each_batch(rows, archive, store).awaitTermination()

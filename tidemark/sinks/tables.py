@@ -1,10 +1,12 @@
 """Writing whole tables and replacing parts of partitioned ones."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.sources.tables import read_stored
 
+_WRITERS_PER_FOLDER = 8
+
 
 def save_table(
     frame: DataFrame, path: str, table_format: str = "parquet", mode: str = "overwrite"
@@ -32,3 +34,13 @@ def append_batch(
     """Add one batch to a table. Writing the same ``batch_id`` again replaces that batch."""
     batch = frame.withColumn("batch_id", F.lit(batch_id))
     replace_partitions(batch, path, "batch_id", table_format=table_format)
+
+
+def gathered_by(rows: DataFrame, folder: str, spread: Column) -> DataFrame:
+    """Shuffle rows before a partitioned write, so that not every task writes to every folder.
+
+    The integer ``spread`` divides a folder among a few tasks, and Spark splits a very large one
+    further. It must give a row the same value when a task is retried.
+    """
+    salted = rows.withColumn("salt", F.pmod(spread, _WRITERS_PER_FOLDER))
+    return salted.hint("rebalance", folder, "salt").drop("salt")

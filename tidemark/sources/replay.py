@@ -15,11 +15,9 @@ from tidemark import storage
 from tidemark.functions.times import epoch_seconds
 from tidemark.scratch import temporary_folder
 from tidemark.session import settings_applied
+from tidemark.sinks.tables import gathered_by
 from tidemark.sources.json_lines import parts_folder
 
-# A file whose lines lie in many input splits goes to this many tasks, or more if it is very large.
-_WRITERS_PER_FILE = 8
-
 
 @contextmanager
 def landed_lines(lines: DataFrame) -> Iterator[str]:
@@ -41,8 +39,7 @@ def replay_files(lines: DataFrame, waves: int = 2) -> Iterator[str]:
     A file is a folder of parts, so that a very large one is still written by many tasks.
     """
     writer = (
-        lines.withColumn("salt", F.spark_partition_id() % _WRITERS_PER_FILE)
-        .hint("rebalance", "file_name", "salt")
+        gathered_by(lines, "file_name", spread=F.spark_partition_id())
         .select(_wave_of_file(waves), parts_folder(F.col("file_name")), "line")
         .write.partitionBy("wave", "file")
     )

@@ -9,7 +9,7 @@ from tidemark.operators.duplicates import new_events
 from tidemark.operators.joins import possible_matches
 from tidemark.operators.records import parse_records
 from tidemark.operators.selection import error_rows, with_event_time
-from tidemark.sinks.tables import replace_partitions
+from tidemark.sinks.tables import gathered_by, replace_partitions
 from tidemark.sources.tables import LOG_FIELDS, RECORD_SCHEMA, read_partitions, read_stored
 from tidemark.streaming.runner import for_each_batch, resumable
 
@@ -43,7 +43,8 @@ def start_distinct_events(
         stored = read_partitions(batch.sparkSession, output, _EVENT_SCHEMA, "day", days)
         known = possible_matches(stored.filter(F.col("batch_id") < batch_id), batch, LOG_FIELDS)
         new = dated(new_events(batch, known)).withColumn("batch_id", F.lit(batch_id))
-        replace_partitions(new, output, "day", "batch_id")
+        in_few_files = gathered_by(new, "day", spread=F.xxhash64(*LOG_FIELDS))
+        replace_partitions(in_few_files, output, "day", "batch_id")
 
     return for_each_batch(logs.select(*LOG_FIELDS), output, append_new, interval)
 
