@@ -44,15 +44,22 @@ def test_the_scorer_holds_on_new_documents(spark, model):
 
 
 def test_accuracies_are_recovered_from_votes_alone():
-    rng = np.random.default_rng(1)
-    on_clean, on_junk = np.array([0.99, 0.92, 0.95, 0.97, 0.93]), np.array([0.5, 0.9, 0.7, 0.3, 0.8])
-    clean = rng.random((200_000, 1)) < 0.7
-    right = rng.random((200_000, 5)) < np.where(clean, on_clean, on_junk)
-    votes = np.where(right == clean, CLEAN, JUNK) * (rng.random((200_000, 5)) < 0.8)
-    fitted = fit_label_model(*np.unique(votes, axis=0, return_counts=True))
-    assert fitted.clean_share == pytest.approx(0.7, abs=0.01)
-    assert fitted.accuracy_on_clean == pytest.approx(on_clean, abs=0.01)
-    assert fitted.accuracy_on_junk == pytest.approx(on_junk, abs=0.02)
+    rng, shares = np.random.default_rng(1), np.array([0.7, 0.2, 0.1])
+    accuracy = np.array(
+        [
+            [0.99, 0.92, 0.95, 0.97, 0.93, 0.98],
+            [0.95, 0.90, 0.70, 0.15, 0.20, 0.30],
+            [0.20, 0.15, 0.30, 0.90, 0.80, 0.95],
+        ]
+    )
+    classes = rng.choice(3, 400_000, p=shares)
+    right = rng.random((400_000, 6)) < accuracy[classes]
+    votes = np.where(right == (classes == 0)[:, None], CLEAN, JUNK)
+    votes[rng.random(votes.shape) < 0.2] = ABSTAIN
+    fitted = fit_label_model(*np.unique(votes, axis=0, return_counts=True), accuracy[1:] > 0.5)
+    assert fitted.shares == pytest.approx(shares, abs=0.01)
+    assert fitted.accuracy[0] == pytest.approx(accuracy[0], abs=0.01)
+    assert fitted.accuracy[1:] == pytest.approx(accuracy[1:], abs=0.02)
 
 
 def test_labellers_overlap_on_junk_and_abstain_on_a_few_words():

@@ -2,7 +2,8 @@
 
 No heuristic is right for all kinds of junk, and each is wrong about some clean text. The label
 model (Dawid and Skene 1979) learns from their agreement alone how often each is right about clean
-texts and about junk, and turns a set of votes into the probability that the text is clean.
+texts and about each kind of junk, and turns a set of votes into the probability that a text is
+clean. With a single class for all junk, the commonest kind would outvote the others.
 """
 
 import string
@@ -15,6 +16,7 @@ from typing import NamedTuple
 import numpy as np
 
 JUNK, ABSTAIN, CLEAN = -1, 0, 1
+KINDS_OF_JUNK = ("noise", "repetition")
 
 # Each byte's class. Bytes beyond ASCII count as lower-case letters, so any script can be clean.
 _CLASSES = {
@@ -36,22 +38,23 @@ class Labeller(NamedTuple):
     """Votes by a share that is high in junk, and abstains between its limits or on short texts."""
 
     measure: str
+    aimed_at: str
     clean_below: float
     junk_above: float
     min_words: int
 
 
 LABELLERS = (
-    Labeller("non_letters", 0.10, 0.22, 12),
-    Labeller("symbols_per_word", 0.05, 0.25, 5),
-    Labeller("marks_per_word", 0.50, 0.90, 12),
-    Labeller("capitals", 0.15, 0.50, 5),
-    Labeller("words_without_letters", 0.10, 0.30, 12),
-    Labeller("unusual_words", 0.40, 0.80, 20),
-    Labeller("commonest_word", 0.15, 0.30, 20),
-    Labeller("doubled_words", 0.05, 0.25, 20),
-    Labeller("repeated_pairs", 0.30, 0.60, 20),
-    Labeller("repeated_lines", 0.15, 0.50, 20),
+    Labeller("non_letters", "noise", 0.10, 0.22, 12),
+    Labeller("symbols_per_word", "noise", 0.05, 0.25, 5),
+    Labeller("marks_per_word", "noise", 0.50, 0.90, 12),
+    Labeller("capitals", "noise", 0.15, 0.50, 5),
+    Labeller("words_without_letters", "noise", 0.10, 0.30, 12),
+    Labeller("unusual_words", "noise", 0.40, 0.80, 20),
+    Labeller("commonest_word", "repetition", 0.15, 0.30, 20),
+    Labeller("doubled_words", "repetition", 0.05, 0.25, 20),
+    Labeller("repeated_pairs", "repetition", 0.30, 0.60, 20),
+    Labeller("repeated_lines", "repetition", 0.15, 0.50, 20),
 )
 
 
@@ -95,47 +98,57 @@ def votes_on(text: bytes) -> list[int]:
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of clean texts, and how often each labeller's votes are right on either kind."""
+    """The ``shares`` of clean text and of each kind of junk, and each labeller's ``accuracy``.
 
-    clean_share: float
-    accuracy_on_clean: np.ndarray
-    accuracy_on_junk: np.ndarray
+    Row 0 is the clean class. An accuracy is the share of a labeller's votes there that are right.
+    """
+
+    shares: np.ndarray
+    accuracy: np.ndarray
+
+    def class_probabilities(self, votes: np.ndarray) -> np.ndarray:
+        """The probability of each class for one row of votes, or for each of many."""
+        votes_clean = np.vstack([self.accuracy[:1], 1 - self.accuracy[1:]]).T
+        evidence = (votes == CLEAN) @ np.log(votes_clean) + (votes == JUNK) @ np.log1p(-votes_clean)
+        joint = self.shares * np.exp(evidence)
+        return joint / joint.sum(axis=-1, keepdims=True)
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """The probability of being clean for one row of votes, or for each of many."""
-        clean_vote = np.log(self.accuracy_on_clean / (1 - self.accuracy_on_junk))
-        junk_vote = np.log((1 - self.accuracy_on_clean) / self.accuracy_on_junk)
-        prior = np.log(self.clean_share / (1 - self.clean_share))
-        odds = prior + (votes == CLEAN) @ clean_vote + (votes == JUNK) @ junk_vote
-        return 0.5 + 0.5 * np.tanh(odds / 2)
+        """The probability of being clean."""
+        return self.class_probabilities(votes).take(0, axis=-1)
 
 
 # Where the estimates start, and how many texts that first guess counts for.
-_CLEAN_SHARE, _ON_CLEAN, _ON_JUNK, _GUESS_WEIGHT = 0.85, 0.99, 0.4, 10
-# With these floors no vote counts for the opposite class, even in a corpus of only one kind.
+_JUNK_SHARE, _ON_CLEAN, _ON_OWN_KIND, _ON_OTHER_KIND, _GUESS_WEIGHT = 0.15, 0.99, 0.6, 0.1, 10
+# With these floors no vote counts for the opposite verdict, even in a corpus of only one class.
 _LEAST_ON_CLEAN, _LEAST_ON_JUNK = 0.9, 0.1
 _MAX_ROUNDS, _TOLERANCE = 1_000, 1e-9
-
-
-def fit_label_model(patterns: np.ndarray, counts: np.ndarray) -> LabelModel:
-    """Run expectation-maximisation on the distinct rows of votes and how often each occurs."""
-
-    def rate(hits, trials, guess: float):
-        return (hits + _GUESS_WEIGHT * guess) / (trials + _GUESS_WEIGHT)
-
-    labellers, voted = patterns.shape[1], patterns != ABSTAIN
-    model = LabelModel(_CLEAN_SHARE, np.full(labellers, _ON_CLEAN), np.full(labellers, _ON_JUNK))
-    posterior = model.posterior(patterns)
+_AIMS = np.equal.outer(KINDS_OF_JUNK, [labeller.aimed_at for labeller in LABELLERS])
+
+
+def fit_label_model(
+    patterns: np.ndarray, counts: np.ndarray, aims: np.ndarray = _AIMS
+) -> LabelModel:
+    """Run expectation-maximisation on the distinct rows of votes and how often each occurs.
+
+    ``aims`` has a row for each kind of junk that flags the labellers made for it.
+    """
+    kinds, labellers = aims.shape
+    guess = LabelModel(
+        np.array([1 - _JUNK_SHARE, *[_JUNK_SHARE / kinds] * kinds]),
+        np.vstack([np.full(labellers, _ON_CLEAN), np.where(aims, _ON_OWN_KIND, _ON_OTHER_KIND)]),
+    )
+    floors = np.array([[_LEAST_ON_CLEAN], *[[_LEAST_ON_JUNK]] * kinds])
+    probabilities = guess.class_probabilities(patterns)
     for _ in range(_MAX_ROUNDS):
-        clean, junk = counts * posterior, counts * (1 - posterior)
-        on_clean = rate(clean @ (patterns == CLEAN), clean @ voted, _ON_CLEAN)
-        on_junk = rate(junk @ (patterns == JUNK), junk @ voted, _ON_JUNK)
+        texts = probabilities.T * counts
+        right = np.vstack([texts[:1] @ (patterns == CLEAN), texts[1:] @ (patterns == JUNK)])
+        cast = texts @ (patterns != ABSTAIN)
         model = LabelModel(
-            rate(clean.sum(), counts.sum(), _CLEAN_SHARE),
-            np.maximum(on_clean, _LEAST_ON_CLEAN),
-            np.maximum(on_junk, _LEAST_ON_JUNK),
+            (texts.sum(axis=1) + _GUESS_WEIGHT * guess.shares) / (counts.sum() + _GUESS_WEIGHT),
+            np.maximum((right + _GUESS_WEIGHT * guess.accuracy) / (cast + _GUESS_WEIGHT), floors),
         )
-        previous, posterior = posterior, model.posterior(patterns)
-        if np.allclose(posterior, previous, rtol=0, atol=_TOLERANCE):
+        previous, probabilities = probabilities, model.class_probabilities(patterns)
+        if np.allclose(probabilities, previous, rtol=0, atol=_TOLERANCE):
             break
     return model
