@@ -48,6 +48,11 @@ def shape(value: str) -> str:
     return re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub("[0-9]", "9", value)))
 
 
+def is_card(number: str) -> bool:
+    doubled = "".join(str(2 * int(digit)) for digit in number[-2::-2])
+    return sum(map(int, number[::-2] + doubled)) % 10 == 0
+
+
 def hidden(spark, texts, key: bytes = KEY) -> list:
     return pseudonymise(corpus(spark, numbered(texts)), key).collect()
 
@@ -69,10 +74,7 @@ def test_the_network_permutes_a_domain_of_any_size(size):
 
 def test_twins_differ_from_their_values_and_are_valid_in_the_same_format(twins):
     assert all(twin != value and shape(twin) == shape(value) for value, twin in twins.items())
-    for card in ("4111111111111111", "3782-822463-10005"):
-        number = digits(twins[card])
-        doubled = "".join(str(2 * int(digit)) for digit in number[-2::-2])
-        assert sum(map(int, number[::-2] + doubled)) % 10 == 0
+    assert is_card(twins["4111111111111111"]) and is_card(digits(twins["3782-822463-10005"]))
     iban = twins["GB82WEST12345698765432"]
     assert int("".join(str(int(symbol, 36)) for symbol in iban[4:] + iban[:4])) % 97 == 1
     assert ipaddress.ip_address(twins["192.0.2.14"])
@@ -111,7 +113,7 @@ def test_the_sample_loses_its_personal_data_and_the_key_brings_it_back(spark, se
     originals = {doc_id: text for doc_id, text, _ in sample_documents("sf0.01")}
     result = pseudonymised_texts(spark, sample_dir("sf0.01"))
     for doc_id, text, replaced in result.collect():
-        values = private.findall(originals[doc_id])
+        values = [v for v in private.findall(originals[doc_id]) if not v.isdigit() or is_card(v)]
         assert replaced == len(values) and not any(value in text for value in values)
         assert values or text == originals[doc_id]
     assert {row.doc_id: row.text for row in restore(result, KEY).collect()} == originals

@@ -155,7 +155,8 @@ def _number(kind: str, twin: Callable, value: str) -> Format:
 _YEAR, _MONTH, _DAY = r"(?P<year>(?:19|20)\d\d)", r"(?P<month>\d\d)", r"(?P<day>\d\d)"
 _LABEL = "[A-Za-z0-9-]{1,63}"
 _EMAIL = rf"(?P<name>[\w.%+-]{{1,64}})@(?P<domain>{_LABEL}(?:\.{_LABEL}){{0,8}})\.(?P<top>[A-Za-z]{{2,24}})"
-_CARD = r"[2-6](?:\d{12,18}|\d{3}(?P<gap>[ -])(?:\d{6}|\d{4}(?P=gap)\d{4})(?P=gap)\d{4,5})"
+_GROUPED_CARD = r"\d{4}(?P<gap>[ -])(?:\d{6}|\d{4}(?P=gap)\d{4})(?P=gap)\d{4,5}"
+_CARD = rf"\d{{16}}|[2-6]\d{{12,18}}|{_GROUPED_CARD}"
 _IBAN = r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d[A-Z0-9]{0,2})?)"
 _AMERICAN_PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+1(?: ?\d{3}){2} ?\d{4}"
 _INTERNATIONAL_PHONE = r"\+[2-9]\d{0,2}(?: ?\(\d{1,4}\))?(?:[ .-]?\d){6,12}"
