@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -20,6 +20,15 @@ def quoted(name: str) -> Column:
     return F.col("`{}`".format(name.replace("`", "``")))
 
 
+def row_spread(rows: DataFrame) -> Column:
+    """A salt that spreads the rows of one key, and is the same again when a task is retried.
+
+    It hashes the row's content, and its input split so that identical rows spread as well.
+    """
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.xxhash64(F.spark_partition_id(), *map(quoted, hashable))
+
+
 def labels_that_apply(conditions: Mapping[str, Column]) -> Column:
     """List, in the given order, the labels whose condition is true."""
     return F.array_compact(F.array(*[F.when(test, label) for label, test in conditions.items()]))

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.general import row_spread
 from tidemark.operators.skew import has_hot_key
 from tidemark.session import shuffle_tasks
 
@@ -44,8 +45,7 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
         return facts.join(F.broadcast(lookup), list(keys), how)
 
     tasks, is_hot = shuffle_tasks(facts.sparkSession), has_hot_key(facts, keys)
-    # Salting by input split also spreads identical rows, which a hash of the row would not.
-    salt = F.when(is_hot, F.spark_partition_id() % tasks).otherwise(0)
+    salt = F.when(is_hot, F.pmod(row_spread(facts), tasks).cast("int")).otherwise(0)
     all_salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0)))
     copies = lookup.withColumn("salt", all_salts).hint("shuffle_merge")
     return facts.withColumn("salt", salt).join(copies, [*keys, "salt"], how).drop("salt")

@@ -35,7 +35,7 @@ def load_new_files(spark: SparkSession, landing: str, archive: str) -> None:
 
     def store(batch: DataFrame, load_id: int) -> None:
         labelled = batch.withColumn("load_id", F.lit(load_id))
-        load = gathered_by(labelled, "event_date", spread=F.xxhash64("file_name"))
+        load = gathered_by(labelled, "event_date")
         replace_partitions(load, archive, "content", "event_date", "load_id")
 
     for_each_batch(rows, archive, store).awaitTermination()

@@ -3,6 +3,8 @@
 Intermediate results kept there outlive any executor.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -15,14 +17,19 @@ from tidemark.session import is_single_process
 
 
 def shared_root(spark: SparkSession) -> str:
-    """Return the shared folder. Only a single-machine session may do without the setting."""
+    """Return the shared folder. Only a single-machine session may do without the setting.
+
+    It then gets a new folder, which is removed again when the process ends.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not is_single_process(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
+    own_folder = tempfile.mkdtemp(prefix="tidemark-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 

@@ -1,11 +1,12 @@
 """Writing whole tables and replacing parts of partitioned ones."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.general import row_spread
 from tidemark.sources.tables import read_stored
 
-_WRITERS_PER_FOLDER = 8
+WRITERS_SETTING = "spark.tidemark.writersPerFolder"
 
 
 def save_table(
@@ -36,11 +37,11 @@ def append_batch(
     replace_partitions(batch, path, "batch_id", table_format=table_format)
 
 
-def gathered_by(rows: DataFrame, folder: str, spread: Column) -> DataFrame:
+def gathered_by(rows: DataFrame, folder: str) -> DataFrame:
     """Shuffle rows before a partitioned write, so that not every task writes to every folder.
 
-    The integer ``spread`` divides a folder among a few tasks, and Spark splits a very large one
-    further. It must give a row the same value when a task is retried.
+    A salt divides each folder among a few tasks, and Spark splits a very large one further.
     """
-    salted = rows.withColumn("salt", F.pmod(spread, _WRITERS_PER_FOLDER))
+    writers = int(rows.sparkSession.conf.get(WRITERS_SETTING, "8"))
+    salted = rows.withColumn("salt", F.pmod(row_spread(rows), writers))
     return salted.hint("rebalance", folder, "salt").drop("salt")

@@ -6,12 +6,15 @@ classes rather than the local disk of whichever machine submitted the job.
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from itertools import batched, chain
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+_PIECES_PER_WRITE = 50_000
+
 
 def _hadoop(spark: SparkSession, name: str):
     return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
@@ -88,13 +91,36 @@ def read_document(spark: SparkSession, path: str) -> Any:
     return json.loads(read_text(spark, path))
 
 
+def _json_pieces(value: Any, indent: str = "") -> Iterator[str]:
+    if isinstance(value, str) or not isinstance(value, Iterable):
+        yield json.dumps(value)
+        return
+    if isinstance(value, Mapping):
+        brackets, items = "{}", ((f"{json.dumps(str(key))}: ", item) for key, item in value.items())
+    else:
+        brackets, items = "[]", (("", item) for item in value)
+    yield brackets[0]
+    comma = ""
+    for label, item in items:
+        yield f"{comma}\n{indent}  {label}"
+        yield from _json_pieces(item, f"{indent}  ")
+        comma = ","
+    yield f"\n{indent}{brackets[1]}" if comma else brackets[1]
+
+
 def write_document(spark: SparkSession, path: str, document: Any) -> None:
-    """Write one JSON document under a hidden name, then rename it, so none is seen half-written."""
+    """Write one JSON document. An iterator in it becomes a list without being held whole."""
+    write_text(spark, path, chain(_json_pieces(document), "\n"))
+
+
+def write_text(spark: SparkSession, path: str, pieces: Iterable[str]) -> None:
+    """Write a file under a hidden name, then rename it, so that it is never seen half-written."""
     system, location = _locate(spark, path)
     draft = _hadoop(spark, "Path")(location.getParent(), f"_draft-{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
-        stream.write((json.dumps(document, indent=2) + "\n").encode("utf-8"))
+        for some in batched(pieces, _PIECES_PER_WRITE):
+            stream.write("".join(some).encode("utf-8"))
     finally:
         stream.close()
     if not system.rename(draft, location):
