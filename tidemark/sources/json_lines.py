@@ -1,56 +1,97 @@
 """JSON-lines files, read as unparsed lines so that nothing is lost before it can be checked."""
 
-from datetime import datetime
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.sources.tables import file_stream
+from tidemark import storage
+from tidemark.sources.tables import file_stream, list_files
 
 # A folder ``file=<name>.parts`` holds one file that several tasks wrote.
 _PARTS_SUFFIX = ".parts"
 _MAX_NAME_LENGTH = 240
+# Below a landing folder, the table of the names that are too long for such a folder.
+_LONG_NAMES = "_names/long"
 # Only a line feed ends a line; a carriage return before it is JSON white space.
 _LINE_END = "\n"
 
 
-def read_lines(spark: SparkSession, path: str, modified_after: datetime | None = None) -> DataFrame:
+def list_line_files(spark: SparkSession, path: str) -> DataFrame:
+    """List, without opening any, the files that :func:`read_lines` would read.
+
+    Beside its ``file_name``, each has the ids of its ``parts`` and a ``stamp`` that changes with
+    their sizes and modification times.
+    """
+    parts = _with_file_name(list_files(spark, path), F.col("path"), path)
+    return parts.groupBy("file_name").agg(
+        F.collect_list(F.xxhash64("path")).alias("parts"),
+        F.bit_xor(F.xxhash64("path", "length", "modified_at")).alias("stamp"),
+    )
+
+
+def read_lines(spark: SparkSession, path: str, parts: Collection[int] | None = None) -> DataFrame:
     """Read a file, a glob or all files below a folder as ``(file_name, line)``.
 
-    With ``modified_after``, a time in UTC, files last written before then are not opened.
+    With ``parts``, ids from :func:`list_line_files`, no other files are opened.
     """
-    reader = spark.read.options(lineSep=_LINE_END, recursiveFileLookup=True)
-    if modified_after:
-        limit = modified_after.isoformat(timespec="seconds")
-        reader = reader.options(modifiedAfter=limit, timeZone="UTC")
-    return _named_lines(reader.text(path))
+    text = spark.read.options(lineSep=_LINE_END, recursiveFileLookup=True).text(path)
+    if parts is not None:
+        ids = ", ".join(f"{part:d}L" for part in parts)
+        text = text.filter(f"xxhash64(_metadata.file_path) IN ({ids})" if ids else "false")
+    return _named_lines(text, path)
 
 
 def stream_lines(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the files that arrive anywhere below ``folder`` as ``(file_name, line)``."""
-    return _named_lines(file_stream(spark, files_per_batch).text(folder, lineSep=_LINE_END))
+    return _named_lines(file_stream(spark, files_per_batch).text(folder, lineSep=_LINE_END), folder)
 
 
 def parts_folder(file_name: Column) -> Column:
     """Make the partition column under which a file's parts read back as that one file.
 
-    The name is URL-encoded with ``~`` for ``%``, which neither Spark nor a URI escapes again. A
-    name that would be too long for a folder is replaced by its digest.
+    The name is URL-encoded with ``~`` for ``%``, which neither Spark nor a URI escapes again. One
+    that would be too long for a folder goes by its digest, and :func:`store_long_names` keeps it.
     """
-    escaped = F.replace(F.url_encode(file_name), F.lit("*"), F.lit("%2A"))
-    name = F.when(F.length(escaped) <= _MAX_NAME_LENGTH, F.replace(escaped, F.lit("%"), F.lit("~")))
-    return F.concat(name.otherwise(F.sha2(file_name, 256)), F.lit(_PARTS_SUFFIX)).alias("file")
+    name = F.when(_is_long(file_name), F.sha2(file_name, 256)).otherwise(_escaped(file_name))
+    return F.concat(name, F.lit(_PARTS_SUFFIX)).alias("file")
+
+
+def store_long_names(lines: DataFrame, landing: str) -> None:
+    """Let the readers of a landing folder restore every ``file_name`` that goes by its digest."""
+    name = F.col("file_name")
+    names = lines.select(name).distinct().filter(_is_long(name))
+    if not names.isEmpty():
+        table = names.select(F.sha2(name, 256).alias("file_name"), name.alias("long_name"))
+        table.write.parquet(f"{landing}/{_LONG_NAMES}")
 
 
-def _named_lines(text: DataFrame) -> DataFrame:
-    path = F.col("_metadata.file_path")
+def _escaped(file_name: Column) -> Column:
+    encoded = F.replace(F.url_encode(file_name), F.lit("*"), F.lit("%2A"))
+    return F.replace(encoded, F.lit("%"), F.lit("~"))
+
+
+def _is_long(file_name: Column) -> Column:
+    # Escaping at most triples a name, so most need not be escaped to be measured.
+    may_be_long = F.octet_length(file_name) > _MAX_NAME_LENGTH // 3
+    return may_be_long & (F.length(_escaped(file_name)) > _MAX_NAME_LENGTH)
+
+
+def _with_file_name(rows: DataFrame, path: Column, landing: str) -> DataFrame:
     folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
     value = F.substring_index(folder, "=", -1)
     escaped = F.replace(F.left(value, F.length(value) - len(_PARTS_SUFFIX)), F.lit("~"), F.lit("%"))
     holds_parts = folder.startswith("file=") & folder.endswith(_PARTS_SUFFIX)
-    return text.select(
-        F.when(holds_parts, F.url_decode(escaped)).otherwise(path).alias("file_name"),
-        F.col("value").alias("line"),
-    )
+    named = rows.withColumn("file_name", F.when(holds_parts, F.url_decode(escaped)).otherwise(path))
+    if not storage.exists(rows.sparkSession, f"{landing}/{_LONG_NAMES}"):
+        return named
+    long_names = rows.sparkSession.read.parquet(f"{landing}/{_LONG_NAMES}")
+    restored = F.coalesce("long_name", "file_name")
+    return named.join(long_names, "file_name", "left").withColumn("file_name", restored)
+
+
+def _named_lines(text: DataFrame, landing: str) -> DataFrame:
+    named = _with_file_name(text, F.col("_metadata.file_path"), landing)
+    return named.select("file_name", F.col("value").alias("line"))

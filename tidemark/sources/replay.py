@@ -6,7 +6,8 @@ yield the folder after each.
 """
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,20 +17,20 @@ from tidemark.functions.times import epoch_seconds
 from tidemark.scratch import temporary_folder
 from tidemark.session import settings_applied
 from tidemark.sinks.tables import gathered_by
-from tidemark.sources.json_lines import parts_folder
+from tidemark.sources.json_lines import parts_folder, store_long_names
 
 
 @contextmanager
 def landed_lines(lines: DataFrame) -> Iterator[str]:
     """Hold the ``line`` column as a folder of JSON-lines files for the length of the block."""
     with temporary_folder(lines.sparkSession, "landing") as folder:
-        lines.select("line").write.text(f"{folder}/lines")
+        lines.select(_staged_line()).write.text(f"{folder}/lines")
         yield f"{folder}/lines"
 
 
 def replay_lines(lines: DataFrame, waves: int = 2) -> Iterator[str]:
     """Deliver a table of ``(file_name, line)`` packed into large files."""
-    writer = lines.select(_wave_of_file(waves), "line").write.partitionBy("wave")
+    writer = lines.select(_wave_of_file(waves), _staged_line()).write.partitionBy("wave")
     return _release(lines.sparkSession, writer.text, waves)
 
 
@@ -38,12 +39,21 @@ def replay_files(lines: DataFrame, waves: int = 2) -> Iterator[str]:
 
     A file is a folder of parts, so that a very large one is still written by many tasks.
     """
-    writer = (
-        gathered_by(lines, "file_name", spread=F.spark_partition_id())
-        .select(_wave_of_file(waves), parts_folder(F.col("file_name")), "line")
-        .write.partitionBy("wave", "file")
-    )
-    return _release(lines.sparkSession, writer.text, waves)
+    writer = _as_files(lines, _wave_of_file(waves)).write.partitionBy("wave", "file")
+    for wave, landing in enumerate(_release(lines.sparkSession, writer.text, waves)):
+        if not wave:
+            store_long_names(lines, landing)
+        yield landing
+
+
+def replay_growing_files(*portions: DataFrame) -> Iterator[str]:
+    """Deliver tables of ``(file_name, line)`` in turn. Lines for a known file are added to it."""
+    spark = portions[0].sparkSession
+    with temporary_folder(spark, "replay") as landing, _few_listing_tasks(spark):
+        store_long_names(reduce(lambda lines, more: lines.unionByName(more), portions), landing)
+        for lines in portions:
+            _as_files(lines).write.partitionBy("file").mode("append").text(landing)
+            yield landing
 
 
 def replay_rows(logs: DataFrame, waves: int = 2) -> Iterator[str]:
@@ -55,16 +65,31 @@ def replay_rows(logs: DataFrame, waves: int = 2) -> Iterator[str]:
     return _release(logs.sparkSession, writer.parquet, waves)
 
 
+def _staged_line() -> Column:
+    """Spark drops a byte-order mark at the start of a file; a blank line before it keeps it."""
+    line = F.col("line")
+    guarded = F.when(line.startswith("\ufeff"), F.concat(F.lit("\n"), line))
+    return guarded.otherwise(line).alias("line")
+
+
+def _as_files(lines: DataFrame, *folders: Column) -> DataFrame:
+    gathered = gathered_by(lines.select("file_name", "line"), "file_name")
+    return gathered.select(*folders, parts_folder(F.col("file_name")), _staged_line())
+
+
+def _few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """By default Spark starts a task for every folder it lists, and there may be one per file."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return settings_applied(spark, {setting: spark.sparkContext.defaultParallelism})
+
+
 def _wave_of_file(waves: int) -> Column:
     return F.pmod(F.xxhash64("file_name"), F.lit(waves)).alias("wave")
 
 
 def _release(spark: SparkSession, write: Callable[[str], None], waves: int) -> Iterator[str]:
     """Write all waves out of sight in one pass, then move them into view one at a time."""
-    # By default Spark starts a task for every folder it lists, and here there may be one per file.
-    cores = spark.sparkContext.defaultParallelism
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
-    with temporary_folder(spark, "replay") as home, settings_applied(spark, listing):
+    with temporary_folder(spark, "replay") as home, _few_listing_tasks(spark):
         landing = f"{home}/landing"
         storage.make_folder(spark, landing)
         write(f"{home}/waves")

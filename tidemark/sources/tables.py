@@ -46,6 +46,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """List the ``path``, ``length`` and ``modified_at`` of the data files below ``path``."""
+    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("_metadata.file_path path", "length", "modificationTime modified_at")
+
+
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """Prepare to stream every file that arrives anywhere below a folder.
 
