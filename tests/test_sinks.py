@@ -8,6 +8,7 @@ from tests.support import Outage, break_down, data_files, rows_of
 from tidemark import storage
 from tidemark.sinks.merged import MergedTable
 from tidemark.sinks.snapshots import SnapshotTable
+from tidemark.sinks.swapped import UpsertTable
 from tidemark.sinks.tables import append_batch, save_table
 from tidemark.sinks.widening import WideningTable
 from tidemark.sources.tables import literal_table, read_stored
@@ -73,6 +74,16 @@ def test_a_merge_that_dies_before_its_commit_changes_nothing(spark, merged, monk
     assert rows_of(opened_earlier) == [("a", 1)]
 
 
+def test_upserts_survive_repeats_and_the_reuse_of_their_folders(spark, path):
+    table = UpsertTable(spark, path, SCHEMA, ["name"], ring_size=2)
+    assert table.read().isEmpty()
+    batches = [{"a": 9, "b": 1}, {"a": 2}, {"c": 3}, {}, {"c": None}]
+    for batch_id in (0, 1, 1, 2, 3, 4, 4):
+        table.upsert(totals(spark, **batches[batch_id]), batch_id)
+    assert rows_of(table.read()) == [("a", 2), ("b", 1), ("c", None)]
+    assert len(storage.list_names(spark, f"{path}/changes")) == 2
+
+
 def test_versions_stay_readable_and_a_failed_one_is_never_seen(spark, path, monkeypatch):
     table = SnapshotTable(spark, path)
     first = table.commit(totals(spark, a=1))

@@ -5,9 +5,12 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from tests.support import (
     Outage,
+    assert_matches_sql,
+    break_down,
     data_files,
     frame,
     json_line,
@@ -16,6 +19,8 @@ from tests.support import (
     write_lines,
     write_rows,
 )
+from tidemark import storage
+from tidemark.queries.registry import QUERIES, sql_of
 from tidemark.sources.json_lines import stream_lines
 from tidemark.sources.tables import stream_rows
 from tidemark.streaming import alerts, gated, last_seen, metrics, routing, runner
@@ -32,11 +37,13 @@ def feed(spark, tmp_path, output):
     landing = tmp_path / "landing"
     landing.mkdir()
 
-    def run(watch, start, *files) -> None:
+    def run(watch, start, *files) -> StreamingQuery:
         write = write_lines if watch is stream_lines else write_rows
         for content in files:
             write(landing / f"file-{len(list(landing.iterdir()))}", content)
-        start(watch(spark, str(landing), files_per_batch=1), output).awaitTermination()
+        query = start(watch(spark, str(landing), files_per_batch=1), output)
+        query.awaitTermination()
+        return query
 
     return run
 
@@ -72,6 +79,24 @@ def test_service_metrics_count_each_file_once(spark, feed, feed_with_crash, outp
     assert data_files(output) == before
 
 
+def test_a_crash_while_publishing_leaves_the_old_metrics(spark, feed, output, monkeypatch):
+    job = stream_lines, metrics.start_service_metrics
+    feed(*job, [json_line()])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Outage"):
+        patch.setattr(storage, "write_document", break_down)
+        feed(*job, [json_line()])
+    opened_earlier = metrics.read_service_metrics(spark, output)
+    feed(*job)
+    assert opened_earlier.first().total_logs == 1
+    assert metrics.read_service_metrics(spark, output).first().total_logs == 2
+
+
+@pytest.mark.parametrize("job", ["plan_metrics", "dedupe_logs", "error_alerts", "user_last_seen"])
+def test_rows_in_waves_with_restarts_give_the_same_result(spark, awkward_dir, job):
+    name = f"stream_{job}"
+    assert_matches_sql(QUERIES[name](spark, awkward_dir, waves=2), awkward_dir, sql_of(name))
+
+
 def test_plan_metrics_count_each_row_once_however_late(spark, feed, feed_with_crash, output):
     users = frame(spark, "app_users", [{"user_id": 1, "plan": "plus"}])
     job = stream_rows, partial(metrics.start_plan_metrics, users=lambda: users)
@@ -113,6 +138,27 @@ def test_copies_are_dropped_across_batches_and_restarts(spark, feed, feed_with_c
     assert stored == rows_of(frame(spark, "app_logs", events).drop("received_at"))
 
 
+def test_dropping_copies_looks_up_only_the_events_of_the_batch(spark, feed, output):
+    job = stream_rows, routing.start_distinct_events
+    history = [log_row(f"2025-03-{1 + n % 28:02}T10:00:00", user_id=n) for n in range(20_000)]
+    feed(*job, history)
+    progress = feed(*job, history[:28] * 100 + [log_row("soon")]).lastProgress
+    assert progress.stateOperators[0].numRowsUpdated == 29
+    assert progress.stateOperators[0].customMetrics["rocksdbGetCount"] <= 2 * 29
+    assert routing.read_routed_rows(spark, output).count() == 20_001
+
+
+def test_a_batch_writes_only_the_users_that_it_changes(spark, feed, output):
+    job = stream_rows, last_seen.start_last_seen
+    feed(*job, [log_row(user_id=number) for number in range(50_000)])
+    before = data_files(output)
+    feed(*job, [log_row(user_id=500 * number) for number in range(100)])
+    written = [f"{output}/{name}" for name, _ in data_files(output).items() - before.items()]
+    assert len(written) <= 3 and spark.read.parquet(*written).count() == 100
+    users = last_seen.read_last_seen(spark, output).groupBy("total_logs").count()
+    assert rows_of(users) == [(1, 49_900), (2, 100)]
+
+
 def test_a_late_row_never_replaces_a_newer_one(spark, feed, feed_with_crash, output):
     job = stream_rows, last_seen.start_last_seen
     feed(*job, [log_row(service=None)], [log_row(service="feed")])
@@ -138,6 +184,13 @@ def test_an_alert_is_raised_at_once_and_follows_the_rate(spark, feed, feed_with_
     assert standing() == [(4, 31)] * 4
 
 
+def test_alerts_do_not_depend_on_the_order_of_the_files(spark, feed, output):
+    early, late = (log_row(f"2025-03-0{day}T10:00:00", level="ERROR") for day in (1, 9))
+    feed(stream_rows, alerts.start_error_alerts, [late, early], [late], [early, late], [early])
+    standing = alerts.read_alerts(spark, output).select("error_count", "total_logs")
+    assert rows_of(standing) == [(3, 3)] * 8
+
+
 def test_alerts_before_1970_are_not_taken_for_late(spark, feed, output):
     errors = [log_row("1969-07-20T20:17:00", level="ERROR")] * 3
     feed(stream_rows, alerts.start_error_alerts, errors)

@@ -21,10 +21,9 @@ class ErrorThreshold:
     errors: int = 3
     percent: int = 10
 
-    def is_exceeded(self) -> Column:
-        """Judge a row that has ``total_logs`` and ``error_count``."""
-        errors = F.col("error_count")
-        return (errors >= self.errors) & (errors * 100 > F.col("total_logs") * self.percent)
+    def is_exceeded(self, rows: Column, errors: Column) -> Column:
+        """Judge a number of rows and the errors among them."""
+        return (errors >= self.errors) & (errors * 100 > rows * self.percent)
 
 
 DEFAULT_THRESHOLD = ErrorThreshold()
@@ -59,7 +58,8 @@ def incidents(logs: DataFrame, threshold: ErrorThreshold = DEFAULT_THRESHOLD) ->
     hour = F.col("hour")
     # Along a run, the hour and the row number rise together.
     run = hour - F.row_number().over(Window.partitionBy("service").orderBy(hour))
-    bad_hours = hourly_counts(logs).filter(threshold.is_exceeded()).withColumn("run", run)
+    is_bad = threshold.is_exceeded(F.col("total_logs"), F.col("error_count"))
+    bad_hours = hourly_counts(logs).filter(is_bad).withColumn("run", run)
     totals = bad_hours.groupBy("service", "run").agg(
         slot_start(F.min(hour), HOUR).alias("started_at"),
         slot_start(F.max(hour) + 1, HOUR).alias("ended_at"),

@@ -1,10 +1,11 @@
-"""The streaming jobs, fed by a replay of the stored logs.
+"""The streaming jobs over the stored logs.
 
-The input arrives in waves. After each, the stream is started, takes what is there and ends, so
-every result has been through a stop and a restart from the checkpoint.
+JSON lines are replayed as files, in waves. After each, the stream is started, takes what is there
+and ends, so the result has been through a stop and a restart from the checkpoint. Log rows are
+Parquet files already and are streamed where they lie, unless a query is given ``waves``.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,12 +35,13 @@ def _stream_lines(spark: SparkSession, data_dir: str, start: _Start) -> str:
     return _feed(read_table(spark, data_dir, "log_lines"), replay_lines, stream_lines, start)
 
 
-def _stream_logs(
-    spark: SparkSession, data_dir: str, start: _Start, unused: Sequence[str] = ()
-) -> str:
-    """Replay all log rows, leaving out of the copy the columns that the stream never reads."""
-    logs = read_table(spark, data_dir, "app_logs")
-    return _feed(logs.drop(*unused), replay_rows, stream_rows, start)
+def _stream_logs(spark: SparkSession, data_dir: str, start: _Start, waves: int) -> str:
+    if waves:
+        logs = read_table(spark, data_dir, "app_logs")
+        return _feed(logs, partial(replay_rows, waves=waves), stream_rows, start)
+    output = new_folder(spark, "stream-output")
+    start(stream_rows(spark, f"{data_dir}/app_logs.parquet"), output).awaitTermination()
+    return output
 
 
 def stream_service_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,11 +50,11 @@ def stream_service_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.read_service_metrics(spark, output)
 
 
-def stream_plan_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_plan_metrics(spark: SparkSession, data_dir: str, waves: int = 0) -> DataFrame:
     """Daily metrics per plan, kept current from the log stream joined to the users table."""
     users = read_table(spark, data_dir, "app_users")
     start = partial(metrics.start_plan_metrics, users=lambda: users)
-    output = _stream_logs(spark, data_dir, start, unused=["request_id", "service"])
+    output = _stream_logs(spark, data_dir, start, waves)
     return metrics.read_plan_metrics(spark, output)
 
 
@@ -86,19 +88,18 @@ def stream_error_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_ERROR_LOGS_SQL = f"SELECT {sql.FIELDS} FROM {sql.parsed('log_lines')} WHERE level = 'ERROR'"
 
 
-def stream_dedupe_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedupe_logs(spark: SparkSession, data_dir: str, waves: int = 0) -> DataFrame:
     """The log stream with every event once, however far apart its copies arrive."""
-    output = _stream_logs(spark, data_dir, routing.start_distinct_events)
+    output = _stream_logs(spark, data_dir, routing.start_distinct_events, waves)
     return routing.read_routed_rows(spark, output)
 
 
 STREAM_DEDUPE_LOGS_SQL = f"SELECT DISTINCT {sql.FIELDS} FROM app_logs"
 
 
-def stream_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_error_alerts(spark: SparkSession, data_dir: str, waves: int = 0) -> DataFrame:
     """Alerts for the sliding one-hour windows in which a service's error rate is high."""
-    unused = ["request_id", "response_time_ms", "user_id"]
-    output = _stream_logs(spark, data_dir, alerts.start_error_alerts, unused)
+    output = _stream_logs(spark, data_dir, alerts.start_error_alerts, waves)
     return alerts.read_alerts(spark, output)
 
 
@@ -114,10 +115,9 @@ GROUP BY service, window_start HAVING error_count >= 3 AND error_count * 10 > to
 """
 
 
-def stream_user_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_user_last_seen(spark: SparkSession, data_dir: str, waves: int = 0) -> DataFrame:
     """Each user's latest activity and latest error, kept right when rows arrive out of order."""
-    unused = ["request_id", "response_time_ms"]
-    output = _stream_logs(spark, data_dir, last_seen.start_last_seen, unused)
+    output = _stream_logs(spark, data_dir, last_seen.start_last_seen, waves)
     return last_seen.read_last_seen(spark, output)
 
 

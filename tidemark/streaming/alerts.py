@@ -2,23 +2,18 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.measures import error_rate, is_error
-from tidemark.functions.times import DAY, HOUR, epoch_seconds, from_epoch_seconds, month_label
+from tidemark.functions.times import HOUR, MINUTE, month_label, slot_of, slot_start
 from tidemark.operators.health import DEFAULT_THRESHOLD, ErrorThreshold
 from tidemark.operators.selection import timed_rows
-from tidemark.scratch import temporary_table
 from tidemark.sinks.merged import MergedTable
-from tidemark.streaming.runner import for_each_batch
-
-# Spark's watermark starts at 1970 and would drop earlier times, so all are moved this far ahead.
-_SHIFT = 720_000 * DAY
+from tidemark.streaming.runner import accumulate, for_each_batch
 
 _KEY = ["service", "window_start", "window_end"]
-_STATUS = ["total_logs", "error_count", "is_active"]
 _SCHEMA = (
     "service string, window_start timestamp_ntz, window_end timestamp_ntz, total_logs bigint, "
     "error_count bigint, is_active boolean"
@@ -30,42 +25,36 @@ def start_error_alerts(
     output: str,
     interval: str | None = None,
     threshold: ErrorThreshold = DEFAULT_THRESHOLD,
-    window: str = "1 hour",
-    slide: str = "15 minutes",
+    slide_seconds: int = 15 * MINUTE,
+    slides_per_window: int = 4,
     max_lag_seconds: int = HOUR,
 ) -> StreamingQuery:
-    """Keep a table of alerts from rows that arrive in order of ``received_at``.
+    """Keep a table of every window's counts, in which those over the threshold are active alerts.
 
-    An alert is stored as soon as its window exceeds the threshold, without waiting for the window
-    to close, and is marked inactive if later rows bring the rate back down. Rows that arrive more
-    than ``max_lag_seconds`` from their event time are ignored. The others are then at most twice
-    that out of order, so a watermark of that length frees old windows without dropping a row.
+    An alert is stored as soon as its window exceeds the threshold, and turns inactive if later rows
+    bring the rate back down. Rows received more than ``max_lag_seconds`` from their event time are
+    ignored. Each batch adds its counts to the stored ones, so files may come in any order.
     """
-    time = F.col("event_time")
-
-    def bound(side: str) -> Column:
-        seconds = F.unix_seconds(F.col("window")[side]) - _SHIFT
-        return from_epoch_seconds(seconds).alias(f"window_{side}")
-
-    windows = (
-        timed_rows(logs, "service")
-        .filter(F.abs(time - F.col("received_at")) <= F.lit(timedelta(seconds=max_lag_seconds)))
-        .withColumn("instant", F.timestamp_seconds(epoch_seconds(time) + _SHIFT))
-        .withWatermark("instant", f"{2 * max_lag_seconds + 1} seconds")
-        .groupBy("service", F.window("instant", window, slide))
-        .agg(F.count("*").alias("total_logs"), F.count_if(is_error()).alias("error_count"))
-        .select("service", bound("start"), bound("end"), "total_logs", "error_count")
-        .withColumn("is_active", threshold.is_exceeded())
-    )
-    table = _table(logs.sparkSession, output)
-
-    def store(batch: DataFrame, _: int) -> None:
-        raised = table.read().select(*_KEY, F.lit(True).alias("was_raised"))
-        changed = batch.join(raised, _KEY, "left").filter("is_active OR was_raised")
-        with temporary_table(changed.drop("was_raised")) as updates:
-            table.merge(updates)
-
-    return for_each_batch(windows, output, store, interval, mode="update")
+    table, time = _table(logs.sparkSession, output, threshold), F.col("event_time")
+    is_prompt = F.abs(time - F.col("received_at")) <= F.lit(timedelta(seconds=max_lag_seconds))
+    slot, first = F.col("slot"), F.col("first_slot")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        windows = (
+            batch.groupBy("service", slot)
+            .agg(F.count("*").alias("total_logs"), F.count_if(is_error()).alias("error_count"))
+            .withColumn("first_slot", F.explode(F.sequence(slot - slides_per_window + 1, slot)))
+            .groupBy(
+                "service",
+                slot_start(first, slide_seconds).alias("window_start"),
+                slot_start(first + slides_per_window, slide_seconds).alias("window_end"),
+            )
+        )
+        accumulate(table, windows.agg(*table.combine), batch_id)
+
+    rows = timed_rows(logs, "service").filter(is_prompt)
+    slotted = rows.select("service", "level", slot_of(time, slide_seconds).alias("slot"))
+    return for_each_batch(slotted, output, add, interval)
 
 
 def read_alerts(spark: SparkSession, output: str) -> DataFrame:
@@ -74,7 +63,10 @@ def read_alerts(spark: SparkSession, output: str) -> DataFrame:
     return active.select(*_KEY, "total_logs", "error_count", error_rate())
 
 
-def _table(spark: SparkSession, output: str) -> MergedTable:
-    # A window's count only grows, so the larger is the newer and a repeated batch changes nothing.
-    newest = [F.max_by(name, "total_logs").alias(name) for name in _STATUS]
-    return MergedTable(spark, output, _SCHEMA, _KEY, newest, month_label("window_start"))
+def _table(
+    spark: SparkSession, output: str, threshold: ErrorThreshold = DEFAULT_THRESHOLD
+) -> MergedTable:
+    rows, errors = F.sum("total_logs"), F.sum("error_count")
+    is_active = threshold.is_exceeded(rows, errors).alias("is_active")
+    combine = [rows.alias("total_logs"), errors.alias("error_count"), is_active]
+    return MergedTable(spark, output, _SCHEMA, _KEY, combine, month_label("window_start"))

@@ -8,12 +8,8 @@ from tidemark.functions.general import nulls_last
 from tidemark.functions.measures import is_error
 from tidemark.functions.times import epoch_seconds
 from tidemark.operators.selection import timed_rows
-from tidemark.sinks.merged import MergedTable
-from tidemark.streaming.runner import accumulate, for_each_batch
-
-# Users are spread over this many folders; a batch rewrites those it has users for. Changing it
-# would put a user of an existing table into a second folder.
-BUCKETS = 16
+from tidemark.sinks.swapped import UpsertTable
+from tidemark.streaming.runner import for_each_batch
 
 _SCHEMA = (
     "user_id bigint, total_logs bigint, last_seen timestamp_ntz, last_service string, "
@@ -22,24 +18,22 @@ _SCHEMA = (
 
 
 def start_last_seen(logs: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
-    """Keep a table with one row per user. The table itself is the stream's state.
+    """Keep a table with one row per user.
 
-    A log row is the summary of a single request, and one aggregation combines summaries in any
-    order: those of a batch with each other, then the result with the stored one.
+    The totals live in Spark's state store. A batch looks up and writes only the users it has rows
+    for, so it costs the same however many other users there are.
     """
-    table = _table(logs.sparkSession, output)
-    requests = timed_rows(logs, "user_id").select(
-        "user_id",
-        F.lit(1).alias("total_logs"),
-        F.col("event_time").alias("last_seen"),
-        F.col("service").alias("last_service"),
-        F.when(is_error(), F.col("event_time")).alias("last_error_at"),
+    time = F.col("event_time")
+    newest_first = F.struct((-epoch_seconds(time)).alias("age"), *nulls_last("service"))
+    users = timed_rows(logs, "user_id").groupBy("user_id")
+    totals = users.agg(
+        F.count("*").alias("total_logs"),
+        F.max(time).alias("last_seen"),
+        F.min(newest_first)["service"].alias("last_service"),
+        F.max(F.when(is_error(), time)).alias("last_error_at"),
     )
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        accumulate(table, batch.groupBy("user_id").agg(*table.combine), batch_id)
-
-    return for_each_batch(requests, output, update, interval)
+    table = _table(logs.sparkSession, output)
+    return for_each_batch(totals, output, table.upsert, interval, mode="update")
 
 
 def read_last_seen(spark: SparkSession, output: str) -> DataFrame:
@@ -47,15 +41,5 @@ def read_last_seen(spark: SparkSession, output: str) -> DataFrame:
     return _table(spark, output).read()
 
 
-def _table(spark: SparkSession, output: str) -> MergedTable:
-    newest_first = F.struct(
-        (-epoch_seconds(F.col("last_seen"))).alias("age"), *nulls_last("last_service")
-    )
-    combine = [
-        F.sum("total_logs").alias("total_logs"),
-        F.max("last_seen").alias("last_seen"),
-        F.min(newest_first)["last_service"].alias("last_service"),
-        F.max("last_error_at").alias("last_error_at"),
-    ]
-    bucket = F.pmod(F.xxhash64("user_id"), BUCKETS).cast("string")
-    return MergedTable(spark, output, _SCHEMA, ["user_id"], combine, bucket)
+def _table(spark: SparkSession, output: str) -> UpsertTable:
+    return UpsertTable(spark, output, _SCHEMA, ["user_id"])

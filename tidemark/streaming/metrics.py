@@ -15,8 +15,7 @@ from tidemark.operators.selection import with_event_time
 from tidemark.operators.sketches import service_summaries, summary_metrics
 from tidemark.operators.user_plans import plan_tallies
 from tidemark.sinks.merged import MergedTable
-from tidemark.sinks.tables import save_table
-from tidemark.sources.tables import read_stored
+from tidemark.sinks.swapped import SwappedTable
 from tidemark.streaming.runner import accumulate, for_each_batch
 
 
@@ -25,11 +24,12 @@ def start_service_metrics(
 ) -> StreamingQuery:
     """Keep ``<output>/metrics`` equal to the service metrics of all lines so far.
 
-    The stream's state is one summary of bounded size per service.
+    The stream's state is one summary of bounded size per service. Readers see the metrics of one
+    batch or the next, never a part of them.
     """
 
     def publish(metrics: DataFrame, _: int) -> None:
-        save_table(metrics, f"{output}/metrics")
+        _service_table(lines.sparkSession, output).replace(metrics)
 
     totals = summary_metrics(service_summaries(parse_records(lines)))
     return for_each_batch(totals, output, publish, interval, mode="complete")
@@ -37,8 +37,12 @@ def start_service_metrics(
 
 def read_service_metrics(spark: SparkSession, output: str) -> DataFrame:
     """Read the table that :func:`start_service_metrics` keeps."""
+    return _service_table(spark, output).read()
+
+
+def _service_table(spark: SparkSession, output: str) -> SwappedTable:
     schema = f"service string, {metric_schema(with_p95=True)}"
-    return read_stored(spark, f"{output}/metrics", schema)
+    return SwappedTable(spark, f"{output}/metrics", schema)
 
 
 def start_plan_metrics(

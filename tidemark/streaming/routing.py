@@ -4,17 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.functions.times import event_date
-from tidemark.operators.duplicates import new_events
-from tidemark.operators.joins import possible_matches
 from tidemark.operators.records import parse_records
-from tidemark.operators.selection import error_rows, with_event_time
-from tidemark.sinks.tables import gathered_by, replace_partitions
-from tidemark.sources.tables import LOG_FIELDS, RECORD_SCHEMA, read_partitions, read_stored
+from tidemark.operators.selection import error_rows
+from tidemark.sinks.tables import append_batch
+from tidemark.sources.tables import LOG_FIELDS, RECORD_SCHEMA, read_stored
 from tidemark.streaming.runner import for_each_batch, resumable
 
-_EVENT_SCHEMA = f"{RECORD_SCHEMA}, day string, batch_id bigint"
-
 
 def start_error_route(lines: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Append the error records of arriving JSON lines to a Parquet folder, each exactly once."""
@@ -29,24 +24,23 @@ def start_distinct_events(
 ) -> StreamingQuery:
     """Append each event to a table when it is first seen, however late its copies come.
 
-    ``dropDuplicates`` would keep every event in the state store for ever and send all copies of
-    one to a single task. Here the table is the memory. Copies share their event date, so a batch is
-    compared only with the folders of the dates that it has rows for.
+    The state store remembers every event, and a batch looks up only its own. ``dropDuplicates``
+    would send all copies of one event to a single task; an aggregation combines them first. An
+    event is new if the first batch that had it is also the latest.
     """
 
-    def dated(rows: DataFrame) -> DataFrame:
-        day = F.coalesce(event_date().cast("string"), F.lit("undated"))
-        return with_event_time(rows).select(*LOG_FIELDS, day.alias("day"))
-
-    def append_new(batch: DataFrame, batch_id: int) -> None:
-        days = [row.day for row in dated(batch).select("day").distinct().collect()]
-        stored = read_partitions(batch.sparkSession, output, _EVENT_SCHEMA, "day", days)
-        known = possible_matches(stored.filter(F.col("batch_id") < batch_id), batch, LOG_FIELDS)
-        new = dated(new_events(batch, known)).withColumn("batch_id", F.lit(batch_id))
-        in_few_files = gathered_by(new, "day", spread=F.xxhash64(*LOG_FIELDS))
-        replace_partitions(in_few_files, output, "day", "batch_id")
-
-    return for_each_batch(logs.select(*LOG_FIELDS), output, append_new, interval)
+    def append(events: DataFrame, batch_id: int) -> None:
+        append_batch(events.hint("rebalance"), output, batch_id)
+
+    # In a stream this is the start of the batch, which the checkpoint keeps for a retry.
+    new_events = (
+        logs.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*LOG_FIELDS)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .filter("is_new")
+        .drop("is_new")
+    )
+    return for_each_batch(new_events, output, append, interval, mode="update")
 
 
 def read_routed_rows(spark: SparkSession, output: str) -> DataFrame:

@@ -9,9 +9,17 @@ from tidemark.scratch import temporary_table
 from tidemark.session import settings_applied, shuffle_tasks
 from tidemark.sinks.merged import MergedTable
 
-# The aggregating streams keep a few rows per service, and each partition of that state costs files
-# in every batch. The thousands of partitions that suit a large batch job would be wasted on it.
-MAX_STATE_PARTITIONS = 16
+# A stream that publishes its whole state keeps a row per service, and each partition of that state
+# costs files in every batch. The thousands that suit a large batch job would be wasted on it.
+SMALL_STATE_SETTING = "spark.tidemark.smallStatePartitions"
+# State per user or event outgrows memory. RocksDB keeps it on disk and uploads only the changes.
+_LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def resumable(stream: DataFrame, output: str, interval: str | None = None) -> DataStreamWriter:
@@ -34,10 +42,10 @@ def for_each_batch(
 ) -> StreamingQuery:
     """Start a :func:`resumable` stream. After a failure, ``handle`` may get a batch again."""
     writer = resumable(stream, output, interval).outputMode(mode).foreachBatch(handle)
-    if mode == "append":
-        return writer.start()
-    partitions = min(shuffle_tasks(stream.sparkSession), MAX_STATE_PARTITIONS)
-    with settings_applied(stream.sparkSession, {"spark.sql.shuffle.partitions": partitions}):
+    spark = stream.sparkSession
+    few = min(shuffle_tasks(spark), int(spark.conf.get(SMALL_STATE_SETTING, "16")))
+    by_mode = {"update": _LARGE_STATE, "complete": {"spark.sql.shuffle.partitions": few}}
+    with settings_applied(spark, by_mode.get(mode, {})):
         return writer.start()
 
 
