@@ -16,14 +16,16 @@ from tests.support import (
 )
 from tidemark import scratch, storage
 from tidemark.functions.times import EPOCH
+from tidemark.plans import archive
 from tidemark.session import settings_applied
 from tidemark.sources.database import DatabaseTable, read_database_table
 from tidemark.sources.embedded_database import embedded_table
-from tidemark.sources.json_lines import read_lines
-from tidemark.sources.marks import consumer_marks, load_mark, save_mark
-from tidemark.sources.replay import replay_files, replay_rows
+from tidemark.sources.json_lines import read_lines, stream_lines
+from tidemark.sources.marks import DamagedStateError, consumer_marks, load_mark, save_mark
+from tidemark.sources.replay import landed_lines, replay_files, replay_lines, replay_rows
 from tidemark.sources.schemas import LOG_SCHEMA, load_expected_schema
 from tidemark.sources.tables import read_table
+from tidemark.streaming import gated
 
 
 def test_a_mark_is_saved_replaced_and_editable_by_hand(spark, tmp_path):
@@ -37,13 +39,18 @@ def test_a_mark_is_saved_replaced_and_editable_by_hand(spark, tmp_path):
     assert list(path.parent.iterdir()) == [path]
 
 
-def test_state_files_mean_the_same_on_disk_and_in_a_table(spark, awkward_dir, tmp_path):
+def test_sound_state_files_mean_the_same_on_disk_and_in_a_table(spark, awkward_dir, tmp_path):
     states = read_table(spark, awkward_dir, "state_files")
     marks = dict(consumer_marks(states).collect())
     for consumer, body in states.collect():
         if body is not None:
             (tmp_path / consumer).write_text(body)
-        assert load_mark(spark, str(tmp_path / consumer)) == marks[consumer], body
+        if body in ("", "[]", "{cut off"):
+            assert marks[consumer] == EPOCH
+            with pytest.raises(DamagedStateError):
+                load_mark(spark, str(tmp_path / consumer))
+        else:
+            assert load_mark(spark, str(tmp_path / consumer)) == marks[consumer], body
 
 
 def test_a_gate_needs_a_readable_schema_document(spark, tmp_path):
@@ -97,11 +104,29 @@ def test_replayed_files_keep_their_names_and_lines_and_are_cleared_away(spark, a
     assert not storage.exists(spark, landing)
 
 
-def test_replayed_files_with_overlong_names_stay_apart(spark):
-    lines = [{"file_name": "x" * 300 + end, "line": json_line()} for end in "aab"]
-    for landing in replay_files(frame(spark, "log_lines", lines), waves=1):
-        sizes = read_lines(spark, landing).groupBy("file_name").count()
-        assert rows_of(sizes.select("count")) == [(1,), (2,)]
+def test_overlong_file_names_reach_the_archive_and_the_gate(spark, tmp_path):
+    names = ["ログ" * 200 + end for end in "aab"] + ["ロ" * 27, "ロ" * 26, "x" * 241]
+    lines = frame(spark, "log_lines", [{"file_name": name, "line": json_line()} for name in names])
+    archived, judged = str(tmp_path / "archive"), str(tmp_path / "gate")
+    for landing in replay_files(lines, waves=1):
+        archive.load_new_files(spark, landing, archived)
+        gated.start_gated_metrics(stream_lines(spark, landing), judged).awaitTermination()
+    records = archive.read_records(spark, archived).collect()
+    assert sorted(row.file_name for row in records) == sorted(names)
+    assert {row.file_name for row in gated.read_decisions(spark, judged).collect()} == set(names)
+
+
+def test_a_line_keeps_its_byte_order_mark_wherever_it_lands(spark):
+    marked = "\ufeff" + json_line()
+    lines = frame(spark, "log_lines", [{"file_name": "a", "line": marked}] * 2).coalesce(1)
+
+    def arrived(landing: str) -> list[str]:
+        return [row.line for row in read_lines(spark, landing).collect() if row.line]
+
+    with landed_lines(lines) as landing:
+        assert arrived(landing) == [marked] * 2
+    for replay in (replay_lines, replay_files):
+        assert [arrived(landing) for landing in replay(lines, waves=1)] == [[marked] * 2]
 
 
 def test_replayed_rows_arrive_in_order_of_receipt(spark, awkward_dir):

@@ -87,6 +87,6 @@ def rows_received_by(logs: DataFrame, day: date) -> DataFrame:
     return logs.filter(F.col("received_at") < time_literal(day + timedelta(days=1)))
 
 
-def rows_received_after(logs: DataFrame, day: date) -> DataFrame:
-    """Keep the deliveries after ``day``."""
-    return logs.filter(F.col("received_at") >= time_literal(day + timedelta(days=1)))
+def is_received_after(day: date) -> Column:
+    """Tell whether a row belongs to a delivery after ``day``."""
+    return F.col("received_at") >= time_literal(day + timedelta(days=1))

@@ -7,6 +7,7 @@ second counts the rows by delivery and by how many of the marks they are after.
 service metrics of every run follow from those counts. Plan metrics take one pass more.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
@@ -14,6 +15,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark import storage
 from tidemark.functions.general import bounds_below
@@ -22,16 +24,16 @@ from tidemark.functions.times import delivery_date, is_valid_time
 from tidemark.operators.lateness import Delivery, list_deliveries
 from tidemark.operators.metrics import latency_metrics
 from tidemark.operators.quality import DEFAULT_GATE, QualityGate
-from tidemark.operators.selection import having, rows_after, rows_received_after, rows_received_by
+from tidemark.operators.selection import having, is_received_after, rows_after, rows_received_by
 from tidemark.operators.user_plans import metrics_by_plan
 from tidemark.plans.reports import REPORT_FILE, Outcome, Run, SchemaCheck, fields_of, quality_report
 from tidemark.scratch import temporary_table
-from tidemark.sources.marks import load_mark, load_state, mark_of, save_mark
+from tidemark.sources.marks import batch_after, load_mark, load_state, mark_of, save_mark
 from tidemark.sources.schemas import LOG_SCHEMA
 from tidemark.sources.tables import literal_table, read_stored
 
-# Kept beside the mark: the last written run's date. No row delivered by then is after the mark.
-SETTLED_KEY = "settled_through"
+# Kept beside the mark. It tells which runs are due; only the mark tells which rows are.
+LAST_RUN_KEY = "last_written_run"
 
 # Rows that agree in these two belong to the same runs, whatever the gate decides.
 _COHORT = ("delivery_date", "marks_below")
@@ -61,7 +63,8 @@ def run_daily(logs: DataFrame, job: DailyJob, through: date | None = None) -> di
     """Make the runs that are due, in order. ``through`` is the last completely delivered date.
 
     Each run writes its report, appends its metrics if it passes, and only then saves its mark. The
-    rows of a failed run come up again within the next one.
+    rows of a failed run come up again within the next one. So do rows after the mark that reach
+    the table when the run of their date has been written already.
     """
     spark = logs.sparkSession
     state = load_state(spark, job.state_path)
@@ -70,8 +73,9 @@ def run_daily(logs: DataFrame, job: DailyJob, through: date | None = None) -> di
         raise ValueError(f"the mark in {job.state_path} is not a valid time: {mark!r}")
 
     logs = having(logs, "received_at")
-    if SETTLED_KEY in state:
-        logs = rows_received_after(logs, date.fromisoformat(state[SETTLED_KEY]))
+    last_run = date.fromisoformat(state[LAST_RUN_KEY]) if LAST_RUN_KEY in state else None
+    if last_run:
+        logs = logs.filter(is_received_after(last_run) | (F.col("timestamp") > mark))
     if through:
         logs = rows_received_by(logs, through)
 
@@ -81,17 +85,21 @@ def run_daily(logs: DataFrame, job: DailyJob, through: date | None = None) -> di
 
     deliveries = list_deliveries(logs, mark)
     possible = sorted({delivery.mark_before for delivery in deliveries})
+    due = [delivery for delivery in deliveries if not last_run or delivery.run_date > last_run]
     marks_below = bounds_below(F.col("timestamp"), possible).alias("marks_below")
-    rows = rows_after(logs, mark).select("*", delivery_date(), marks_below)
+    first_due = F.lit(due[0].run_date if due else None).cast("date")
+    taken_from = F.greatest(delivery_date(), first_due).alias("delivery_date")
+    rows = rows_after(logs, mark).select("*", taken_from, marks_below)
     counted = rows.groupBy(*_COHORT, "service", "level", "response_time_ms").count()
 
     with temporary_table(counted) as counts, ExitStack() as cleanup:
-        runs = _judge_runs(counts, deliveries, possible, job.gate)
+        runs = _judge_runs(counts, due, possible, job.gate)
         staged = {}
         for table, metrics in _metrics_of_written(rows, counts, runs, possible, job).items():
             folder = cleanup.enter_context(storage.staging_folder(spark, table)) + "/runs"
-            metrics.hint("rebalance", "run_date").write.parquet(folder, partitionBy="run_date")
-            staged[table] = folder
+            by_run = metrics.withColumn("run", F.col("run_date")).hint("rebalance", "run")
+            by_run.write.parquet(folder, partitionBy="run")
+            staged[table] = folder, metrics.schema
         for run_date, run in runs.items():
             _commit(spark, job, run_date, run, schema, staged)
     return runs
@@ -108,22 +116,24 @@ def read_plan_table(spark: SparkSession, job: DailyJob) -> DataFrame:
 
 
 def _read_runs(spark: SparkSession, path: str, columns: str) -> DataFrame:
-    table = read_stored(spark, path, f"{columns}, run_date date")
-    return table.select("run_date", *table.drop("run_date").columns)
+    return read_stored(spark, path, f"run_date date, {columns}, batch_id string").drop("batch_id")
 
 
 def _judge_runs(
     counts: DataFrame, deliveries: Sequence[Delivery], possible: Sequence[str], gate: QualityGate
 ) -> dict[date, Run]:
     """Decide every run from the measures of each cohort: a few rows per calendar day."""
-    cohorts = counts.groupBy(*_COHORT).agg(*gate.measures("count")).collect()
-    runs, mark = {}, min(possible, default=None)
+    cohorts = defaultdict(list)
+    for cohort in counts.groupBy(*_COHORT).agg(*gate.measures("count")).collect():
+        cohorts[cohort.delivery_date].append(cohort)
+    runs, mark, carried = {}, min(possible, default=None), []
     for delivery in deliveries:
         run_date, rank = delivery.run_date, possible.index(mark)
-        batch = [c for c in cohorts if c.delivery_date <= run_date and c.marks_below > rank]
+        batch = carried + [cohort for cohort in cohorts[run_date] if cohort.marks_below > rank]
         measures = {name: sum(cohort[name] for cohort in batch) for name in gate.measure_names}
         runs[run_date] = Run(mark, delivery.mark_after, measures, gate.failed_in(measures))
         mark = runs[run_date].mark_after
+        carried = [] if runs[run_date].outcome is Outcome.WRITTEN else [measures]
     return runs
 
 
@@ -164,7 +174,7 @@ def _commit(
     run_date: date,
     run: Run,
     schema: SchemaCheck,
-    staged: Mapping[str, str],
+    staged: Mapping[str, tuple[str, StructType]],
 ) -> None:
     if load_mark(spark, job.state_path) != run.mark_before:
         raise RuntimeError(f"another job moved the mark in {job.state_path}")
@@ -172,9 +182,12 @@ def _commit(
         report = quality_report(run, schema, job.gate)
         storage.write_document(spark, job.report_path(run_date), report)
     if run.outcome is Outcome.WRITTEN:
-        for table, staging in staged.items():
-            source, target = (f"{folder}/run_date={run_date}" for folder in (staging, table))
-            # A target that exists comes from an attempt at this run that stopped before its mark.
-            if storage.exists(spark, source) and not storage.exists(spark, target):
+        for table, (staging, columns) in staged.items():
+            source = f"{staging}/run={run_date}"
+            target = f"{table}/batch_id={batch_after(run.mark_before)}"
+            if storage.exists(spark, target):
+                # An attempt from the same mark stopped before its end, maybe with fewer rows.
+                read_stored(spark, source, columns).write.parquet(target, mode="overwrite")
+            elif storage.exists(spark, source):
                 storage.move(spark, source, target)
-        save_mark(spark, job.state_path, run.mark_after, **{SETTLED_KEY: run_date.isoformat()})
+        save_mark(spark, job.state_path, run.mark_after, **{LAST_RUN_KEY: run_date.isoformat()})

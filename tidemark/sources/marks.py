@@ -1,11 +1,10 @@
 """The saved high-water mark: the latest event time that a job has processed.
 
 A state file is a JSON object. A job without a file, or with one that lacks the key, starts from
-1970. A null or empty mark asks for all rows again, even those without a valid time.
+1970. A null or empty mark asks for all rows again, even those without a valid time. A file that
+cannot be read stops the job, since starting over would count every row a second time.
 """
 
-import json
-import logging
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,21 +16,22 @@ from tidemark.functions.times import EPOCH
 
 MARK_KEY = "last_processed_timestamp"
 
-_log = logging.getLogger(__name__)
+
+class DamagedStateError(Exception):
+    """A state file exists but does not hold a JSON object."""
 
 
 def load_state(spark: SparkSession, path: str) -> dict[str, Any]:
-    """Read a job's state file; empty if there is none or it is not a JSON object."""
+    """Read a job's state file; empty if there is none."""
     try:
         state = storage.read_document(spark, path)
     except FileNotFoundError:
         return {}
-    except json.JSONDecodeError:
+    except ValueError:
         state = None
-    if isinstance(state, dict):
-        return state
-    _log.warning("%s is not a JSON object; starting from %s", path, EPOCH)
-    return {}
+    if not isinstance(state, dict):
+        raise DamagedStateError(f"{path} does not hold a JSON object; restore it to go on")
+    return state
 
 
 def mark_of(state: dict[str, Any]) -> str | None:
@@ -50,8 +50,13 @@ def save_mark(spark: SparkSession, path: str, mark: str | None, **details: str)
     storage.write_document(spark, path, {MARK_KEY: mark, **details})
 
 
+def batch_after(mark: str | None) -> str:
+    """Name the batch that starts from a mark. A retry has the same name, and so replaces it."""
+    return f"after-{mark.replace(':', '')}" if mark else "all"
+
+
 def consumer_marks(state_files: DataFrame) -> DataFrame:
-    """Apply the rules of :func:`load_mark` to a table of ``(consumer, body)``."""
+    """Read the marks in a table of ``(consumer, body)``. A damaged body shows as 1970."""
     saved = F.col("state")[MARK_KEY]
     mark = F.when(saved.isNull(), EPOCH).otherwise(value_as(saved, "string"))
     states = with_json_object(state_files, "state", F.col("body"))
