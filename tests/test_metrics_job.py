@@ -11,10 +11,12 @@ import pytest
 from tests.support import Outage, break_down, data_files, frame, json_line, rows_of, write_lines
 from tidemark.plans import incremental
 from tidemark.plans.full_refresh import refresh_service_metrics
-from tidemark.plans.incremental import MetricsJob, read_metrics, run_metrics_job
+from tidemark.plans.incremental import MetricsJob, read_metrics, run_bounded, run_metrics_job
+from tidemark.plans.ledger import FileLedger
 from tidemark.plans.reports import Outcome
-from tidemark.sources.marks import load_mark, save_mark
-from tidemark.sources.schemas import LOG_SCHEMA
+from tidemark.sources.marks import DamagedStateError, load_mark, save_mark
+from tidemark.sources.schemas import LOG_SCHEMA, load_expected_schema
+from tidemark.sources.users import UsersSource
 
 TEN, ELEVEN, NOON = (f"2025-03-01T{hour}:00:00" for hour in (10, 11, 12))
 
@@ -22,9 +24,10 @@ TEN, ELEVEN, NOON = (f"2025-03-01T{hour}:00:00" for hour in (10, 11, 12))
 @pytest.fixture
 def job(spark, tmp_path) -> MetricsJob:
     (tmp_path / "schema.json").write_text(json.dumps(LOG_SCHEMA.to_document()))
+    users = frame(spark, "app_users", [{"user_id": 1, "plan": "plus"}])
     return MetricsJob(
         input_path=str(tmp_path / "landing"),
-        users=lambda: frame(spark, "app_users", [{"user_id": 1, "plan": "plus"}]),
+        users=UsersSource(lambda: users, "accounts", "memory"),
         service_table=str(tmp_path / "services"),
         plan_table=str(tmp_path / "plans"),
         schema_path=str(tmp_path / "schema.json"),
@@ -72,7 +75,7 @@ def test_a_passing_run_writes_metrics_report_catalog_and_mark(spark, job):
     catalog = document(job.catalog_path)
     assert datetime.now(UTC) - datetime.fromisoformat(catalog["created_at"]) < timedelta(minutes=10)
     assert [c["name"] for c in catalog["raw_schema"]] == sorted([*LOG_SCHEMA.names, "host"])
-    assert [d["path"] for d in catalog["lineage"]["inputs"]] == [job.input_path]
+    assert [d["path"] for d in catalog["lineage"]["inputs"]] == [job.input_path, "accounts"]
     assert [d["path"] for d in catalog["lineage"]["outputs"]] == [job.service_table, job.plan_table]
     assert len(catalog["metrics"]) == len(catalog["processed_schema"]) - 1
 
@@ -173,13 +176,73 @@ def test_an_empty_mark_takes_rows_without_a_valid_time_too(spark, job):
     assert stored_counts(spark, job) == [("auth", 3), ("plus", 3)]
 
 
-def test_files_behind_the_lookback_are_not_opened(spark, job):
+def spoil_unnoticed(file: Path) -> None:
+    """Overwrite a file but keep its size and time, so that only a run that opens it can tell."""
+    before = file.stat()
+    file.write_bytes(b"x" * before.st_size)
+    os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
+def test_by_default_a_bounded_run_leaves_the_future_for_later(spark, job):
+    deliver(job, "a.jsonl", json_line(TEN), json_line("2999-01-01T00:00:00"))
+    assert run_bounded(spark, job).mark_after == TEN
+    ledger = data_files(job.ledger_path)
+    assert run_bounded(spark, job).outcome is Outcome.EMPTY
+    assert data_files(job.ledger_path) == ledger
+    assert run_bounded(spark, job, datetime(2999, 1, 1)).measures["total_rows"] == 1
+
+
+def test_old_files_are_not_opened_but_back_dated_and_grown_ones_are(spark, job):
+    old = deliver(job, "old [1] *.jsonl", json_line(TEN, host="a"))
+    deliver(job, "growing.jsonl", json_line(TEN))
+    run_metrics_job(spark, job)
+    spoil_unnoticed(old)
+    ledger = data_files(job.ledger_path)
+    assert run_metrics_job(spark, job).outcome is Outcome.EMPTY
+    assert data_files(job.ledger_path) == ledger
+
+    os.utime(deliver(job, "restored.jsonl", json_line(NOON)), (1, 1))
+    deliver(job, "growing.jsonl", json_line(TEN), json_line(ELEVEN))
+    run = run_metrics_job(spark, job)
+    assert (run.measures["total_rows"], run.measures["broken_line_count"]) == (2, 0)
+    assert document(job.report_path)["extra_fields"] == ["host"]
+    entries = FileLedger(spark, job.ledger_path).read()
+    runs = entries.select("first_run", "last_read_run", "records")
+    assert rows_of(runs) == [(1, 1, 1), (1, 2, 2), (2, 2, 1)]
+
+
+def test_an_old_mistyped_record_fails_the_gate_until_its_file_is_gone(spark, job):
+    save_mark(spark, job.state_path, ELEVEN)
+    old = deliver(job, "old.jsonl", json_line(TEN, user_id="1"))
+    assert run_metrics_job(spark, job).outcome is Outcome.EMPTY
+    spoil_unnoticed(old)
+    deliver(job, "new.jsonl", json_line(NOON))
+    assert run_metrics_job(spark, job).failed_checks == ["schema_ok"]
+    old.unlink()
+    assert run_metrics_job(spark, job).outcome is Outcome.WRITTEN
+
+
+def test_the_documents_list_every_name_however_many_there_are(spark, job):
+    names = [f"trace_{number:05}" for number in range(20_000)]
+    deliver(job, "a.jsonl", *[json_line(**{name: 1}) for name in reversed(names)])
+    assert run_metrics_job(spark, job).outcome is Outcome.WRITTEN
+    assert document(job.report_path)["extra_fields"] == names
+    assert len(document(job.catalog_path)["raw_schema"]) == 20_006
+
+
+@pytest.mark.parametrize("content", [b"", b'{"last_processed_timestamp": "20', b"[]", b"\xff"])
+def test_a_damaged_state_file_stops_the_job_with_nothing_written(spark, job, content):
+    deliver(job, "a.jsonl", json_line())
     save_mark(spark, job.state_path, TEN)
-    long_ago = datetime(2025, 2, 1, tzinfo=UTC).timestamp()
-    os.utime(deliver(job, "old.jsonl", json_line(NOON, level="DEBUG")), (long_ago, long_ago))
-    deliver(job, "new.jsonl", json_line(ELEVEN))
-    run = run_metrics_job(spark, replace(job, file_lookback=timedelta(days=1, milliseconds=1)))
-    assert (run.outcome, run.mark_after) == (Outcome.WRITTEN, ELEVEN)
+    Path(job.state_path).write_bytes(content)
+    with pytest.raises(DamagedStateError):
+        run_metrics_job(spark, job)
+    assert written(job) == {"state_path"} and Path(job.state_path).read_bytes() == content
+
+
+def test_the_default_schema_document_is_version_one(spark):
+    path = Path(__file__).parents[1] / MetricsJob().schema_path
+    assert load_expected_schema(spark, str(path)) == LOG_SCHEMA
 
 
 def test_the_catalog_names_the_format_really_used(spark, job):
@@ -196,9 +259,21 @@ def test_a_refresh_reports_its_input_and_replaces_its_table(spark, job, capsys):
     deliver(job, "a.jsonl", *lines)
 
     refresh = refresh_service_metrics(spark, job.input_path, job.service_table)
-    assert (refresh.total_rows, refresh.field_types["host"]) == (4, "double")
-    assert refresh.null_counts == {**dict.fromkeys(LOG_SCHEMA.names, 1), "host": 3}
+    expected = [(field.name, field.type, 1) for field in LOG_SCHEMA.fields]
+    assert refresh.total_rows == 4
+    assert rows_of(refresh.columns) == sorted([*expected, ("host", "double", 3)])
     assert rows_of(refresh.metrics.select("service", "total_logs")) == [("auth", 1), ("feed", 2)]
     refresh.show()
     shown = capsys.readouterr().out
     assert shown.index("4 records") < shown.index("feed") < shown.index("auth")
+
+
+def test_a_refresh_counts_mistyped_values_as_null_and_shows_every_service(spark, job, capsys):
+    records = [{"service": f"service-{number}", "response_time_ms": 1} for number in range(60)]
+    records += [{"service": 5, "response_time_ms": 1}, {"service": "x", "response_time_ms": "1"}]
+    deliver(job, "a.jsonl", *map(json.dumps, records))
+    refresh = refresh_service_metrics(spark, job.input_path, job.service_table)
+    nulls = dict(refresh.columns.select("field", "null_count").collect())
+    assert nulls == dict.fromkeys(LOG_SCHEMA.names, 62) | {"service": 1, "response_time_ms": 1}
+    refresh.show()
+    assert capsys.readouterr().out.count("service-") == 60

@@ -5,7 +5,7 @@ counted by *shape*, their list of names and value kinds. A file has few shapes h
 so everything after that first aggregation works on a small table.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,8 +14,7 @@ from tidemark.functions.general import labels_that_apply
 from tidemark.functions.json_values import kinds_in
 from tidemark.operators.quality import DEFAULT_GATE, QualityGate
 from tidemark.scratch import checkpointed
-from tidemark.sources.schemas import LOG_SCHEMA, ExpectedSchema
-from tidemark.sources.tables import literal_rows
+from tidemark.sources.schemas import LOG_SCHEMA, ExpectedSchema, parse_schema_documents
 
 
 def _shape_entries() -> Column:
@@ -25,18 +24,24 @@ def _shape_entries() -> Column:
     return F.inline(F.concat(entries, F.array(own))).alias("field", "kind")
 
 
-def observed_fields(parsed: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def observed_fields(
+    parsed: DataFrame, keys: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
     """Describe every top-level name that occurs in a group of lines.
 
     ``kinds`` are the kinds of its non-null values and ``field_type`` the one type that holds them
-    all. ``present_n`` counts the records with the name, ``filled_n`` those where it is not null.
+    all. ``present_n`` counts the records with the name, ``filled_n`` those where it is neither
+    null nor mistyped. ``weight`` names a column of lines that were counted already.
     """
-    return _fields_and_groups(parsed, keys).filter(F.isnotnull("field"))
+    return _fields_and_groups(parsed, keys, weight).filter(F.isnotnull("field"))
 
 
-def _fields_and_groups(parsed: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _fields_and_groups(
+    parsed: DataFrame, keys: Sequence[str], weight: str | None = None
+) -> DataFrame:
     """Return :func:`observed_fields` plus a row with a null field for every group."""
     kinds, filled = F.col("kinds"), F.col("kind") != "null"
+    usable = filled & ~_is_mistyped(LOG_SCHEMA)
     field_type = (
         F.when(F.size(kinds) == 1, kinds[0])
         .when(kinds == F.lit(["bigint", "double"]), "double")
@@ -44,13 +49,13 @@ def _fields_and_groups(parsed: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     return (
         parsed.groupBy(*keys, "shape")
-        .agg(F.count("*").alias("records"))
+        .agg((F.sum(weight) if weight else F.count("*")).alias("records"))
         .select(*keys, "records", _shape_entries())
         .groupBy(*keys, "field")
         .agg(
             F.sort_array(F.collect_set(F.when(filled, F.col("kind")))).alias("kinds"),
             F.sum("records").alias("present_n"),
-            F.sum(F.when(filled, F.col("records")).otherwise(0)).alias("filled_n"),
+            F.sum(F.when(usable, F.col("records")).otherwise(0)).alias("filled_n"),
         )
         .withColumn("field_type", field_type)
     )
@@ -64,8 +69,8 @@ def file_schemas(parsed: DataFrame) -> DataFrame:
     )
 
 
-def compare_schemas(parsed: DataFrame, schemas: Mapping[str, ExpectedSchema]) -> DataFrame:
-    """List how each file's inferred schema departs from each named expected schema.
+def compare_schemas(parsed: DataFrame, documents: DataFrame) -> DataFrame:
+    """List how each file's inferred schema departs from each ``(schema_name, body)`` document.
 
     An extra field is reported but does not fail. Any JSON field can be left out, so a field that a
     schema declares non-nullable is always reported.
@@ -74,16 +79,11 @@ def compare_schemas(parsed: DataFrame, schemas: Mapping[str, ExpectedSchema]) ->
         _fields_and_groups(parsed, ["file_name"]).select("file_name", "field", "field_type")
     )
 
-    documents = [{"schema_name": name, "schema_version": s.version} for name, s in schemas.items()]
-    entries = [
-        {**document, "field": field.name, "declared": field.type, "nullable": field.nullable}
-        for document in documents
-        for field in schemas[document["schema_name"]].fields
-    ]
-    header = "schema_name string, schema_version string"
-    actual = found.filter(F.isnotnull("field")).select("*", literal_rows(documents, header))
-    declared = literal_rows(entries, f"{header}, field string, declared string, nullable boolean")
-    expected = found.filter(F.isnull("field")).select("file_name", declared)
+    # Every file is held against every schema.
+    schemas = checkpointed(parse_schema_documents(documents))
+    actual = found.filter(F.isnotnull("field")).crossJoin(schemas.drop("fields"))
+    declared = schemas.select("schema_name", "schema_version", F.inline("fields"))
+    expected = found.filter(F.isnull("field")).select("file_name").crossJoin(declared)
 
     is_expected, is_present = F.isnotnull("nullable"), F.isnotnull("field_type")
     issues = {

@@ -1,6 +1,6 @@
 """The catalog: one JSON document that tells what the metrics are and where they came from."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import Any
@@ -36,19 +36,21 @@ class Dataset:
     name: str
     path: str
     format: str
-    fields: Sequence[FoundField]
+    fields: Iterable[FoundField] = ()
     steps: Sequence[str] = ()
 
     def location(self) -> dict[str, str]:
         """Where the dataset is and how it is stored."""
         return {"name": self.name, "path": self.path, "format": self.format}
 
-    def columns(self) -> list[dict[str, Any]]:
+    def columns(self) -> Iterator[dict[str, Any]]:
         """The dataset's columns, in order."""
-        return [{"name": f.name, "type": f.type, "nullable": f.nullable} for f in self.fields]
+        return ({"name": f.name, "type": f.type, "nullable": f.nullable} for f in self.fields)
 
 
-def describe(source: Dataset, outputs: Sequence[Dataset], schema_version: str) -> dict[str, Any]:
+def describe(
+    source: Dataset, users: Dataset, outputs: Sequence[Dataset], schema_version: str
+) -> dict[str, Any]:
     """Lay out the catalog. The first output is the main one and gives the catalog its name.
 
     Formats, metrics and lineage are taken from the datasets, so they say only what the job does.
@@ -70,7 +72,7 @@ def describe(source: Dataset, outputs: Sequence[Dataset], schema_version: str) -
             if name in published
         ],
         "lineage": {
-            "inputs": [source.location()],
+            "inputs": [source.location(), users.location()],
             "outputs": locations,
             "transformations": [f"{o.name}: {step}" for o in outputs for step in o.steps],
         },

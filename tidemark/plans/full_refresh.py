@@ -3,37 +3,49 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators.metrics import busiest_first, metrics_by_service
+from tidemark.operators.schema_drift import observed_fields
 from tidemark.plans.intake import take_in
+from tidemark.scratch import checkpointed
 from tidemark.sinks.tables import save_table
 from tidemark.sources.json_lines import read_lines
+from tidemark.sources.schemas import LOG_SCHEMA
+from tidemark.sources.tables import literal_table
 
 
 @dataclass(frozen=True)
 class Refresh:
-    """What a refresh found in its input, and the table it stored."""
+    """What a refresh found in its input, and the table it stored.
+
+    ``columns`` has the ``field``, ``field_type`` and ``null_count`` of every name that is expected
+    or occurs. Absent and mistyped values count as null; a name that never occurs has no type.
+    """
 
-    field_types: dict[str, str]
     total_rows: int
-    null_counts: dict[str, int]
+    columns: DataFrame
     metrics: DataFrame
 
-    def show(self, services: int = 50) -> None:
-        """Print the input's schema, size and null counts, and the busiest services' metrics."""
+    def show(self) -> None:
+        """Print the input's size, schema and null counts, then all services, busiest first."""
         print(f"{self.total_rows} records")
-        for name, field_type in self.field_types.items():
-            print(f"  {name}: {field_type}, {self.null_counts[name]} null or absent")
-        busiest_first(self.metrics).show(services, truncate=False)
+        for name, field_type, nulls in self.columns.orderBy("field").toLocalIterator():
+            print(f"  {name}: {field_type or 'missing'}, {nulls} null")
+        print(*self.metrics.columns, sep="\t")
+        for row in busiest_first(self.metrics).toLocalIterator():
+            print(*row, sep="\t")
 
 
 def refresh_service_metrics(spark: SparkSession, input_path: str, table_path: str) -> Refresh:
     """Replace the Parquet table at ``table_path`` by the metrics of all JSON-lines input."""
+    expected = literal_table(spark, [{"field": name} for name in LOG_SCHEMA.names], "field string")
     with take_in(read_lines(spark, input_path)) as intake:
         total_rows = intake.batch.count()
+        nulls = (total_rows - F.zeroifnull("filled_n")).alias("null_count")
+        found = observed_fields(intake.summaries, weight="records").join(expected, "field", "full")
         return Refresh(
-            field_types={row.field: row.field_type for row in intake.field_counts},
-            total_rows=total_rows,
-            null_counts={row.field: total_rows - row.filled_n for row in intake.field_counts},
+            total_rows,
+            columns=checkpointed(found.select("field", "field_type", nulls)),
             metrics=save_table(metrics_by_service(intake.batch), table_path),
         )

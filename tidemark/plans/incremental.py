@@ -2,13 +2,14 @@
 
 The mark is saved last, and each table's batch is named after the mark the run started from. A run
 that stops anywhere in between is simply started again: it reads the same mark and replaces whatever
-the first attempt had written.
+the first attempt had written. A ledger of the input files spares a run from opening those that
+have not changed and hold nothing after the mark.
 """
 
 import logging
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from datetime import datetime, timedelta
+from dataclasses import dataclass, replace
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,13 +22,14 @@ from tidemark.operators.metrics import metrics_by_service
 from tidemark.operators.quality import DEFAULT_GATE, QualityGate
 from tidemark.operators.user_plans import metrics_by_plan
 from tidemark.plans import catalog
-from tidemark.plans.intake import Intake, take_in
+from tidemark.plans.intake import Intake
+from tidemark.plans.ledger import FileLedger
 from tidemark.plans.reports import REPORT_FILE, Outcome, Run, SchemaCheck, fields_of, quality_report
 from tidemark.sinks.tables import append_batch
-from tidemark.sources.json_lines import read_lines
-from tidemark.sources.marks import load_mark, save_mark
+from tidemark.sources.marks import batch_after, load_mark, save_mark
 from tidemark.sources.schemas import ExpectedSchema, load_expected_schema
 from tidemark.sources.tables import read_stored
+from tidemark.sources.users import UsersSource, database_users
 
 _log = logging.getLogger(__name__)
 
@@ -45,24 +47,28 @@ _PLAN_STEPS = (
 class MetricsJob:
     """What the job reads and where it writes.
 
-    ``users`` is called only once a batch has passed the gate. With ``file_lookback``, files last
-    modified more than that long before the mark are not opened, so a run costs as much as the new
-    files do and not the whole history; it must cover the worst clock skew of any service. With
-    ``summary_table``, each batch also leaves the summaries behind :func:`read_all_time_metrics`.
+    ``users`` is called only once a batch has passed the gate; by default they come from the
+    database that the environment names. With ``summary_table``, each batch also leaves the
+    summaries behind :func:`read_all_time_metrics`.
     """
 
-    input_path: str
-    users: Callable[[], DataFrame]
-    service_table: str
-    plan_table: str
-    schema_path: str
-    reports_dir: str
-    state_path: str
+    users: Callable[[], DataFrame] | None = None
+    # The default layout, relative to the working directory.
+    input_path: str = "data/raw/logs.jsonl"
+    service_table: str = "data/processed/service_metrics"
+    plan_table: str = "data/processed/user_metrics"
+    schema_path: str = "schemas/expected_schema.json"
+    reports_dir: str = "reports"
+    state_path: str = "state/last_run.json"
     table_format: str = "parquet"
     gate: QualityGate = DEFAULT_GATE
-    file_lookback: timedelta | None = None
     summary_table: str | None = None
 
+    @property
+    def ledger_path(self) -> str:
+        """The ledger of the input files, which lies beside the state file."""
+        return f"{self.state_path.removesuffix('.json')}-files"
+
     @property
     def report_path(self) -> str:
         """The quality report of the latest run that had rows."""
@@ -79,17 +85,20 @@ def run_metrics_job(spark: SparkSession, job: MetricsJob, until: datetime | None
 
     Records later than ``until``, a time in UTC without a zone, wait for a later run. Setting it a
     little behind the clock gives stragglers time to arrive, and keeps one record from a wrong clock
-    from pushing the mark past everything that is still to come.
+    from pushing the mark past everything that is still to come. A damaged state file raises
+    :class:`~tidemark.sources.marks.DamagedStateError` before anything is written.
     """
     mark = load_mark(spark, job.state_path)
+    if mark and not is_valid_time(mark):
+        _log.warning("no row is newer than the malformed mark %r in %s", mark, job.state_path)
     expected = load_expected_schema(spark, job.schema_path)
-    with take_in(_input_lines(spark, job, mark), mark, until) as intake:
+    with FileLedger(spark, job.ledger_path).take_in(job.input_path, mark, until) as intake:
         _log.info("parsed %s", job.input_path)
         run = _judge(spark, job, intake, mark, expected)
         if run.outcome is Outcome.WRITTEN:
             outputs = []
-            for dataset, metrics in _outputs(job, intake):
-                append_batch(metrics, dataset.path, _batch_id(mark), job.table_format)
+            for dataset, metrics in _outputs(spark, job, intake):
+                append_batch(metrics, dataset.path, batch_after(mark), job.table_format)
                 _log.info("appended %s to %s", dataset.name, dataset.path)
                 outputs.append(dataset)
             _write_catalog(spark, job, intake, outputs, expected)
@@ -98,11 +107,16 @@ def run_metrics_job(spark: SparkSession, job: MetricsJob, until: datetime | None
     return run
 
 
+def run_bounded(spark: SparkSession, job: MetricsJob, upper_bound: datetime | None = None) -> Run:
+    """Process the records up to ``upper_bound``, by default the start of this run in UTC."""
+    return run_metrics_job(spark, job, upper_bound or datetime.now(UTC).replace(tzinfo=None))
+
+
 def publish_catalog(spark: SparkSession, job: MetricsJob) -> None:
     """Write the job's catalog on its own, for a job that has not passed its gate yet."""
     expected = load_expected_schema(spark, job.schema_path)
-    with take_in(read_lines(spark, job.input_path)) as intake:
-        outputs = [dataset for dataset, _ in _outputs(job, intake)]
+    with FileLedger(spark, job.ledger_path).take_in(job.input_path) as intake:
+        outputs = [dataset for dataset, _ in _outputs(spark, job, intake)]
         _write_catalog(spark, job, intake, outputs, expected)
 
 
@@ -128,45 +142,48 @@ def read_all_time_metrics(spark: SparkSession, job: MetricsJob) -> DataFrame:
     return sketches.summary_metrics(sketches.merge_service_summaries(stored))
 
 
-def _input_lines(spark: SparkSession, job: MetricsJob, mark: str | None) -> DataFrame:
-    if mark and not is_valid_time(mark):
-        _log.warning("no row is newer than the malformed mark %r in %s", mark, job.state_path)
-    elif mark and job.file_lookback is not None:
-        return read_lines(spark, job.input_path, datetime.fromisoformat(mark) - job.file_lookback)
-    return read_lines(spark, job.input_path)
+def _users(spark: SparkSession, job: MetricsJob) -> UsersSource:
+    users = job.users or database_users(spark)
+    return users if isinstance(users, UsersSource) else UsersSource(users)
 
 
 def _judge(
     spark: SparkSession, job: MetricsJob, intake: Intake, mark: str | None, expected: ExpectedSchema
 ) -> Run:
     """Measure the batch and, unless it is empty, apply the gate and write the report."""
-    totals = intake.lines.agg(
-        *job.gate.measures("in_batch"),
-        # These never reach a batch, so the report is the only place where they show.
-        F.count_if("is_broken").alias("broken_line_count"),
-        F.count_if("has_bad_time").alias("bad_timestamp_count"),
-        format_time(F.max("event_time")).alias("latest_time"),
+    # These never reach a batch, so the report is the only place where they show.
+    faults = {"broken_line_count": "broken_lines", "bad_timestamp_count": "bad_time_records"}
+    sums = [F.zeroifnull(F.sum(column)).alias(name) for name, column in faults.items()]
+    latest = format_time(F.max("event_time")).alias("latest_time")
+    totals = (
+        intake.batch.agg(*job.gate.measures(), latest)
+        .withColumn("faults", intake.summaries.select(F.struct(*sums)).scalar())
+        .select(*job.gate.measure_names, "faults.*", "latest_time")
     )
     measures = totals.first().asDict()
     latest_time = measures.pop("latest_time")
     if not measures["total_rows"]:
         return Run(mark, latest_time, measures)
 
-    schema = SchemaCheck.of(expected, intake.fields)
+    schema = SchemaCheck.of(expected, intake.fields_named(expected.names))
+    extras = (field.name for field in intake.all_fields() if field.name not in expected.names)
     run = Run(mark, latest_time, measures, job.gate.failed_in(measures, schema.ok))
-    report = quality_report(run, schema, job.gate, job.schema_path)
+    report = quality_report(run, replace(schema, extra_fields=extras), job.gate, job.schema_path)
     storage.write_document(spark, job.report_path, report)
     return run
 
 
-def _outputs(job: MetricsJob, intake: Intake) -> Iterator[tuple[catalog.Dataset, DataFrame]]:
+def _outputs(
+    spark: SparkSession, job: MetricsJob, intake: Intake
+) -> Iterator[tuple[catalog.Dataset, DataFrame]]:
     def output(name: str, path: str, metrics: DataFrame, steps: tuple[str, ...]):
         fields = fields_of(metrics.schema)
         return catalog.Dataset(name, path, job.table_format, fields, steps), metrics
 
     batch = intake.batch
     yield output("service_metrics", job.service_table, metrics_by_service(batch), _SERVICE_STEPS)
-    yield output("user_metrics", job.plan_table, metrics_by_plan(batch, job.users()), _PLAN_STEPS)
+    users = _users(spark, job).read()
+    yield output("user_metrics", job.plan_table, metrics_by_plan(batch, users), _PLAN_STEPS)
     if job.summary_table:
         summaries = sketches.service_summaries(batch)
         yield output("service_summaries", job.summary_table, summaries, _SERVICE_STEPS)
@@ -179,10 +196,8 @@ def _write_catalog(
     outputs: list[catalog.Dataset],
     expected: ExpectedSchema,
 ) -> None:
-    source = catalog.Dataset("raw_logs", job.input_path, "jsonl", intake.fields)
-    document = catalog.describe(source, outputs, expected.version)
+    logs = catalog.Dataset("raw_logs", job.input_path, "jsonl", intake.all_fields())
+    source = _users(spark, job)
+    users = catalog.Dataset("users", source.path, source.format)
+    document = catalog.describe(logs, users, outputs, expected.version)
     storage.write_document(spark, job.catalog_path, document)
-
-
-def _batch_id(mark: str | None) -> str:
-    return f"after-{mark.replace(':', '')}" if mark else "all"

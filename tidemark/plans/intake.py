@@ -1,12 +1,12 @@
 """The one pass that a batch job makes over its JSON-lines input."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import time_literal
@@ -14,31 +14,41 @@ from tidemark.operators.records import parse_lines
 from tidemark.operators.schema_drift import observed_fields
 from tidemark.operators.selection import is_after, with_event_time
 from tidemark.plans.reports import FoundField
-from tidemark.scratch import temporary_table
+from tidemark.scratch import checkpointed, temporary_table
 
-_MEASURED = ("event_time", "service", "level", "response_time_ms", "user_id")
+SUMMARY_SCHEMA = (
+    "file_name string, shape string, records bigint, mistyped_records bigint, broken_lines bigint, "
+    "bad_time_records bigint, first_time timestamp_ntz, last_time timestamp_ntz"
+)
+
+_MEASURED = ("service", "level", "response_time_ms", "user_id")
 
 
 @dataclass(frozen=True)
 class Intake:
-    """The parsed input: the shape of every line, and the values of the records in the batch."""
-
-    lines: DataFrame
+    """The parsed input: the records of the ``batch``, and ``summaries`` per file and shape."""
 
-    @property
-    def batch(self) -> DataFrame:
-        """The records after the mark and, if the batch has an upper bound, not after that."""
-        return self.lines.filter("in_batch").select(*_MEASURED)
+    batch: DataFrame
+    summaries: DataFrame
 
     @cached_property
-    def field_counts(self) -> list[Row]:
-        """One row per distinct top-level name in any record, in code point order."""
-        return sorted(observed_fields(self.lines).collect(), key=lambda row: row.field)
+    def field_counts(self) -> DataFrame:
+        """One row per distinct top-level name in any record. There may be very many."""
+        return checkpointed(observed_fields(self.summaries, weight="records"))
+
+    def fields_named(self, names: Sequence[str]) -> list[FoundField]:
+        """Describe those of the given names that the input has."""
+        found = self.field_counts.filter(F.col("field").isin(list(names))).collect()
+        return [FoundField(row.field, row.field_type, row.kinds) for row in found]
 
-    @property
-    def fields(self) -> list[FoundField]:
-        """The schema that the input really has."""
-        return [FoundField(row.field, row.field_type, row.kinds) for row in self.field_counts]
+    def all_fields(self) -> Iterator[FoundField]:
+        """Stream the schema that the input really has, in code point order."""
+        for row in self._in_order.toLocalIterator():
+            yield FoundField(row.field, row.field_type, row.kinds)
+
+    @cached_property
+    def _in_order(self) -> DataFrame:
+        return self.field_counts.orderBy("field")
 
 
 @contextmanager
@@ -47,18 +57,32 @@ def take_in(
 ) -> Iterator[Intake]:
     """Parse the lines once into a narrow columnar copy that lasts for the length of the block.
 
-    Parsing is the costly part of a job, and the copy is a small fraction of the input. It also
-    fixes the batch: lines that arrive during the run cannot reach the metrics unchecked.
+    The batch is the records after ``mark`` and not after ``until``. Parsing is the costly part of a
+    job, and the copy is a small fraction of the input. It also fixes the batch: lines that arrive
+    during the run cannot reach the metrics unchecked.
     """
-    in_batch = F.coalesce(F.col("is_record") & is_after(mark), F.lit(False))
-    if until:
-        in_batch &= F.isnull("event_time") | (F.col("event_time") <= time_literal(until))
+    is_ahead = F.col("event_time") > time_literal(until) if until else F.lit(False)
+    is_ahead = F.coalesce(is_ahead, F.lit(False))
+    in_batch = F.coalesce(F.col("is_record") & is_after(mark), F.lit(False)) & ~is_ahead
     narrow = with_event_time(parse_lines(lines)).select(
+        "file_name",
         "shape",
-        "is_broken",
-        (F.col("is_record") & F.isnull("event_time")).alias("has_bad_time"),
+        "is_record",
+        "line_state",
+        "event_time",
         in_batch.alias("in_batch"),
         *[F.when(in_batch, F.col(name)).alias(name) for name in _MEASURED],
     )
     with temporary_table(narrow) as stored:
-        yield Intake(stored)
+        # Records that are ahead get a range of times of their own. One from a wrong clock would
+        # otherwise make its file seem to reach into every batch until then.
+        summaries = stored.groupBy("file_name", "shape", is_ahead.alias("is_ahead")).agg(
+            F.count_if("is_record").alias("records"),
+            F.count_if(F.col("line_state") == "mistyped").alias("mistyped_records"),
+            F.count_if(F.col("line_state") == "broken").alias("broken_lines"),
+            F.count_if(F.col("is_record") & F.isnull("event_time")).alias("bad_time_records"),
+            F.min("event_time").alias("first_time"),
+            F.max("event_time").alias("last_time"),
+        )
+        batch = stored.filter("in_batch").select("event_time", *_MEASURED)
+        yield Intake(batch, summaries.drop("is_ahead"))

@@ -1,7 +1,7 @@
 """What a gated run leaves behind: its result and its quality report."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from enum import StrEnum
 from typing import Any
 
@@ -16,11 +16,16 @@ REPORT_FILE = "dq_report.json"
 class Outcome(StrEnum):
     """How a run ended. Only a written run publishes anything or moves the mark."""
 
+    STOPPED = "stopped"
     EMPTY = "empty"
     FAILED = "failed"
     WRITTEN = "written"
 
 
+# Stands for :meth:`Run.summary` when a damaged state file keeps a run from starting.
+STOPPED_SUMMARY = {"outcome": Outcome.STOPPED.value, "exit_code": 1, "mark_after": None}
+
+
 @dataclass(frozen=True)
 class Run:
     """A batch as the gate saw it. Everything else about the run follows from that."""
@@ -85,7 +90,7 @@ class SchemaCheck:
 
     schema_version: str
     missing_fields: list[str]
-    extra_fields: list[str]
+    extra_fields: Iterable[str]
     type_mismatches: list[dict[str, Any]]
     nullable_mismatches: list[dict[str, Any]]
 
@@ -127,7 +132,7 @@ def quality_report(
     return {
         "schema_ok": schema.ok,
         "schema_path": schema_path,
-        **asdict(schema),
+        **vars(schema),
         "dq": {**counts, "null_counts": null_counts},
         "quality_passed": not run.failed_checks,
         "failed_checks": list(run.failed_checks),

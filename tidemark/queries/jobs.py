@@ -1,26 +1,39 @@
 """The batch jobs, run end to end in a new folder, and what they leave behind."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, suppress
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import storage
 from tidemark.functions.times import EPOCH
+from tidemark.operators.joins import lookup_join
+from tidemark.operators.ranks import exact_percentiles
 from tidemark.plans import catalog, daily
 from tidemark.plans.full_refresh import refresh_service_metrics
-from tidemark.plans.incremental import MetricsJob, publish_catalog, read_metrics, run_metrics_job
+from tidemark.plans.incremental import (
+    MetricsJob,
+    publish_catalog,
+    read_metrics,
+    run_bounded,
+    run_metrics_job,
+)
+from tidemark.plans.ledger import FileLedger
 from tidemark.plans.reconciliation import reconcile
-from tidemark.plans.reports import Outcome
+from tidemark.plans.reports import STOPPED_SUMMARY, Outcome
 from tidemark.queries import sql
 from tidemark.queries.extracts import SAVED_MARK
-from tidemark.scratch import new_folder
-from tidemark.sources.marks import load_mark, save_mark
-from tidemark.sources.replay import landed_lines
+from tidemark.scratch import checkpointed, new_folder
+from tidemark.sources.marks import DamagedStateError, batch_after, load_mark, save_mark
+from tidemark.sources.replay import landed_lines, replay_growing_files
 from tidemark.sources.schemas import LOG_SCHEMA
 from tidemark.sources.tables import literal_table, read_table
+from tidemark.sources.users import parquet_users
+
+UPPER_BOUNDS = ("2025-03-09T07:00:00", "2025-03-17T00:00:00")
 
 
 @contextmanager
@@ -30,7 +43,7 @@ def _metrics_job(spark: SparkSession, data_dir: str, mark: str | None) -> Iterat
     with landed_lines(read_table(spark, data_dir, "log_lines")) as landing:
         job = MetricsJob(
             input_path=landing,
-            users=lambda: read_table(spark, data_dir, "app_users"),
+            users=parquet_users(spark, f"{data_dir}/app_users.parquet"),
             service_table=f"{home}/service_metrics",
             plan_table=f"{home}/user_metrics",
             schema_path=f"{home}/schema.json",
@@ -43,12 +56,17 @@ def _metrics_job(spark: SparkSession, data_dir: str, mark: str | None) -> Iterat
         yield job
 
 
-def _gated_batch_sql(mark: str) -> str:
+def _stored_logs(spark: SparkSession, job: MetricsJob) -> int:
+    services = read_metrics(spark, job).filter(F.col("dataset") == "service_metrics")
+    return services.select(F.sum("total_logs")).first()[0] or 0
+
+
+def _gated_batch_sql(mark: str, condition: str = "true") -> str:
     """Define ``batch``, the records after the mark, and ``report``, the gate's view of it."""
     return f"""
     WITH batch AS (
         SELECT * FROM {sql.with_times(sql.parsed("log_lines"))}
-        WHERE event_time > TIMESTAMP '{mark}'),
+        WHERE event_time > TIMESTAMP '{mark}' AND {condition}),
     names AS (
         SELECT {sql.FIELD_LISTS}
         FROM {sql.top_level_values("log_lines")} LEFT JOIN {sql.EXPECTED_FIELDS} USING (field)),
@@ -82,6 +100,45 @@ WHERE (SELECT written FROM report)
 """
 
 
+def bounded_metrics_job(
+    spark: SparkSession,
+    data_dir: str,
+    mark: str = SAVED_MARK,
+    upper_bounds: Sequence[str] = UPPER_BOUNDS,
+) -> DataFrame:
+    """Run the main job up to each time in turn, so that later records wait for a later run."""
+    batches = []
+    with _metrics_job(spark, data_dir, mark) as job:
+        for bound in upper_bounds:
+            run = run_bounded(spark, job, datetime.fromisoformat(bound))
+            if run.outcome is Outcome.WRITTEN:
+                batch = {"batch_id": batch_after(run.mark_before), "upper_bound": bound}
+                batches.append(batch | {"new_mark": load_mark(spark, job.state_path)})
+    runs = literal_table(spark, batches, "batch_id string, upper_bound string, new_mark string")
+    stored = read_metrics(spark, job).drop("p95_response_time_ms")
+    figures = stored.drop("batch_id").columns
+    return stored.join(runs, "batch_id").select("upper_bound", *figures, "new_mark")
+
+
+def _bounded_run_sql(bound: str, after: str) -> str:
+    return f"""
+    {_gated_batch_sql(SAVED_MARK, f"timestamp > {after} AND timestamp <= '{bound}'")}
+    SELECT '{bound}' AS upper_bound, *, (SELECT latest FROM report) AS new_mark
+    FROM (SELECT 'service_metrics' AS dataset, service AS group_value, {sql.METRICS}
+          FROM batch WHERE {sql.COMPLETE} GROUP BY service
+          UNION ALL
+          SELECT 'user_metrics', plan, {sql.METRICS}
+          FROM batch LEFT JOIN app_users USING (user_id) GROUP BY plan)
+    WHERE (SELECT written FROM report)"""
+
+
+BOUNDED_METRICS_JOB_SQL = f"""
+WITH first_run AS ({_bounded_run_sql(UPPER_BOUNDS[0], "''")})
+FROM first_run UNION ALL
+FROM ({_bounded_run_sql(UPPER_BOUNDS[1], "(SELECT coalesce(max(new_mark), '') FROM first_run)")})
+"""
+
+
 def first_run_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main job without a saved mark and return its stored report, exit code and mark."""
     with _metrics_job(spark, data_dir, mark=None) as job:
@@ -124,8 +181,7 @@ def rerun_without_new_data(spark: SparkSession, data_dir: str, mark: str = SAVED
     with _metrics_job(spark, data_dir, mark) as job:
         for run_no in (1, 2):
             run = run_metrics_job(spark, job)
-            services = read_metrics(spark, job).filter(F.col("dataset") == "service_metrics")
-            stored_logs = services.select(F.sum("total_logs")).first()[0] or 0
+            stored_logs = _stored_logs(spark, job)
             rows.append({"run_no": run_no, **run.summary(), "stored_logs": stored_logs})
     schema = """
         run_no int, mark_before string, batch_rows bigint, outcome string, exit_code int,
@@ -145,6 +201,72 @@ FROM (SELECT *, unnest([1, 2]) AS run_no FROM report)
 """
 
 
+def stop_on_damaged_state(spark: SparkSession, data_dir: str, mark: str = SAVED_MARK) -> DataFrame:
+    """A recovery drill: run the main job, then with its state file cut short, then restored."""
+
+    def attempt(run_no: int) -> dict:
+        try:
+            summary = run_metrics_job(spark, job).summary()
+        except DamagedStateError:
+            summary = STOPPED_SUMMARY
+        return {"run_no": run_no, **summary, "stored_logs": _stored_logs(spark, job)}
+
+    with _metrics_job(spark, data_dir, mark) as job:
+        rows = [attempt(1)]
+        state = storage.read_text(spark, job.state_path)
+        for run_no, text in ((2, state[: len(state) // 2]), (3, state)):
+            storage.write_text(spark, job.state_path, [text])
+            rows.append(attempt(run_no))
+    schema = "run_no int, outcome string, exit_code int, mark_after string, stored_logs bigint"
+    return literal_table(spark, rows, schema)
+
+
+STOP_ON_DAMAGED_STATE_SQL = f"""
+WITH undisturbed AS ({RERUN_WITHOUT_NEW_DATA_SQL})
+SELECT 2 * run_no - 1 AS run_no, outcome, exit_code, mark_after, stored_logs FROM undisturbed
+UNION ALL SELECT 2, 'stopped', 1, NULL, stored_logs FROM undisturbed WHERE run_no = 1
+"""
+
+
+def landing_file_ledger(
+    spark: SparkSession,
+    data_dir: str,
+    first_name: str = "2025-02-24",
+    growing_from: str = "2025-03-09",
+    end_name: str = "2025-03-10",
+) -> DataFrame:
+    """Keep a ledger of the landing files through three runs, as late files come and others grow.
+
+    The first run finds the names from ``first_name`` to before ``end_name``, those from
+    ``growing_from`` on with half of their lines. The other two find all files complete.
+    """
+    lines, name = read_table(spark, data_dir, "log_lines"), F.col("file_name")
+    is_early = (name >= first_name) & (name < end_name)
+    growing = lines.filter(is_early & (name >= growing_from)).withColumn("total_logs", F.lit(1))
+    halves = exact_percentiles(growing.drop("line"), ["file_name"], "line_id", {"middle": 50})
+    marked = lookup_join(lines, checkpointed(halves), ["file_name"], "left")
+    is_there = is_early & (F.isnull("middle") | (F.col("line_id") <= F.col("middle")))
+
+    ledger = FileLedger(spark, new_folder(spark, "file-ledger"))
+    arrivals = replay_growing_files(marked.filter(is_there), marked.filter(~is_there))
+    for landing, run_numbers in zip(arrivals, [(1,), (2, 3)]):
+        for run_no in run_numbers:
+            ledger.update(landing, run_no)
+    return ledger.read()
+
+
+LANDING_FILE_LEDGER_SQL = f"""
+WITH files AS (
+    SELECT file_name, if(file_name >= '2025-02-24' AND file_name < '2025-03-10', 1, 2) AS first_run,
+           if(file_name >= '2025-03-09' AND count(*) > 1, 2, first_run) AS last_read_run
+    FROM log_lines GROUP BY file_name)
+SELECT file_name, first_run, last_read_run, count(doc) AS records,
+       count(*) FILTER ({sql.IS_MISTYPED}) AS mistyped_records,
+       min(event_time) AS first_time, max(event_time) AS last_time
+FROM files LEFT JOIN {sql.with_times(sql.parsed("log_lines"))} USING (file_name) GROUP BY ALL
+"""
+
+
 class _UsersOutage(Exception):
     """The planned failure of a recovery drill."""
 

@@ -12,7 +12,7 @@ from tidemark.plans.quarantine import separate_bad_rows
 from tidemark.queries import sql
 from tidemark.scratch import new_folder
 from tidemark.sinks.tables import save_table
-from tidemark.sources.schemas import LOG_SCHEMA, collect_expected_schemas
+from tidemark.sources.schemas import LOG_SCHEMA
 from tidemark.sources.tables import LOG_FIELDS, read_table
 
 
@@ -151,7 +151,7 @@ FROM {sql.top_level_values("canary_lines")} GROUP BY file_name, field
 
 def schema_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each canary file departs from each version of the expected schema."""
-    schemas = collect_expected_schemas(read_table(spark, data_dir, "schema_files"))
+    schemas = read_table(spark, data_dir, "schema_files")
     return schema_drift.compare_schemas(_canary_lines(spark, data_dir), schemas)
 
 

@@ -4,13 +4,13 @@ import json
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark import storage
+from tidemark.functions.json_values import value_as, with_json_object
 
 UNKNOWN_VERSION = "unknown"
-# Schema documents are written by hand; a table with more than this is not a table of them.
-MAX_SCHEMA_DOCUMENTS = 10_000
 
 
 @dataclass(frozen=True)
@@ -88,16 +88,33 @@ def load_expected_schema(spark: SparkSession, path: str) -> ExpectedSchema:
     return ExpectedSchema.from_document(document)
 
 
-def collect_expected_schemas(documents: DataFrame) -> dict[str, ExpectedSchema]:
-    """Read a table of ``(schema_name, body)``. A body that is not JSON expects nothing."""
-    rows = documents.select("schema_name", "body").take(MAX_SCHEMA_DOCUMENTS + 1)
-    if len(rows) > MAX_SCHEMA_DOCUMENTS:
-        raise ValueError(f"more than {MAX_SCHEMA_DOCUMENTS} schema documents")
-    schemas = {}
-    for name, body in rows:
-        try:
-            document = json.loads(body)
-        except ValueError:
-            document = None
-        schemas[name] = ExpectedSchema.from_document(document)
-    return schemas
+def parse_schema_documents(documents: DataFrame) -> DataFrame:
+    """Read a table of ``(schema_name, body)`` by the rules of :meth:`ExpectedSchema.from_document`.
+
+    Each row gets its ``schema_version`` and its ``fields``, with the name ``field``, the type
+    ``declared`` and ``nullable``. A body that is not a JSON object expects nothing.
+    """
+
+    def entry(value: Column) -> Column:
+        def part(name: str) -> Column:
+            return F.try_variant_get(value, f"$.{name}", "variant")
+
+        return F.struct(
+            value_as(part("name"), "string").alias("field"),
+            part("type").cast("string").alias("declared"),
+            (~F.to_json(part("nullable")).eqNullSafe("false")).alias("nullable"),
+        )
+
+    def is_last_of_its_name(field: Column, at: Column) -> Column:
+        from_the_end = F.array_position(F.reverse("entries.field"), field["field"])
+        return at + from_the_end == F.size("entries")
+
+    document = F.col("document")
+    listed = F.try_variant_get(document["fields"], "$", "array<variant>")
+    version = F.coalesce(document["version"].cast("string"), F.lit(UNKNOWN_VERSION))
+    return (
+        with_json_object(documents, "document", F.col("body"))
+        .withColumn("entries", F.transform(listed, entry))
+        .select("schema_name", version, F.filter("entries", is_last_of_its_name))
+        .toDF("schema_name", "schema_version", "fields")
+    )
