@@ -48,7 +48,21 @@ def test_the_exit_code_tells_a_failed_gate(command, tmp_path, capsys):
     assert run() == (0, "written")
     write_lines(tmp_path / "lines" / "b.jsonl", [json_line("2999-01-01T00:00:00", level="DEBUG")])
     assert run("--settle-minutes=10") == (0, "empty")
-    assert run() == (1, "failed")
+    assert run() == (0, "empty")
+    assert run("--unbounded") == run("--until=2999-01-01T00:00:00") == (1, "failed")
+    (tmp_path / "state.json").write_text("{")
+    assert run() == (1, "stopped")
+
+
+def test_a_stored_table_is_compacted_and_erased_from(spark, command, tmp_path, capsys):
+    for user_id in (1, 2, 3):
+        file = tmp_path / "table" / "day=2025-03-01" / f"{user_id}.parquet"
+        write_rows(file, [log_row(user_id=user_id)])
+    write_rows(tmp_path / "changes", [{"user_id": 2, "change_type": "delete"}], "user_changes")
+    assert command("compact", table="table") == 0
+    assert len(read_parquet(spark, str(tmp_path / "table")).inputFiles()) == 1
+    assert command("erase", table="table", changes="changes") == 0
+    assert json.loads(capsys.readouterr().out)["rows_after"] == 2
 
 
 def test_the_daily_command_prints_a_line_per_run(command, capsys):

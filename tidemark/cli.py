@@ -8,20 +8,22 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tidemark.operators.selection import rows_received_by
-from tidemark.plans import archive, daily, event_days
+from tidemark.plans import archive, daily, event_days, upkeep
 from tidemark.plans.full_refresh import refresh_service_metrics
-from tidemark.plans.incremental import MetricsJob, run_metrics_job
+from tidemark.plans.incremental import MetricsJob, run_bounded, run_metrics_job
 from tidemark.plans.quarantine import separate_bad_rows
+from tidemark.plans.reports import STOPPED_SUMMARY
 from tidemark.queries.registry import QUERIES
 from tidemark.session import build_session
 from tidemark.sinks.tables import save_table
-from tidemark.sources.database import DatabaseTable, read_database_table
 from tidemark.sources.json_lines import stream_lines
+from tidemark.sources.marks import DamagedStateError
 from tidemark.sources.schemas import LOG_SCHEMA
 from tidemark.sources.tables import stream_rows
+from tidemark.sources.users import UsersSource, database_users, parquet_users
 from tidemark.streaming import alerts, gated, last_seen, metrics, routing
 
 # Each stream's reader, of JSON lines or of Parquet rows, and the function that starts it.
@@ -37,16 +39,20 @@ _STREAMS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit code: 1 if a quality gate failed, otherwise 0."""
+    """Run one command and return its exit code: 1 for a failed gate or damaged state, else 0."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tidemark").setLevel(logging.INFO)
-    return options.command(options) or 0
+    try:
+        return options.command(options) or 0
+    except DamagedStateError as error:
+        print(json.dumps({**STOPPED_SUMMARY, "reason": str(error)}))
+        return STOPPED_SUMMARY["exit_code"]
 
 
 def _run(options: argparse.Namespace) -> int:
     """Check the JSON lines newer than the saved mark and append their metrics."""
-    spark, hours = _session(), options.lookback_hours
+    spark = _session()
     job = MetricsJob(
         input_path=options.input,
         users=_users(spark, options),
@@ -56,13 +62,12 @@ def _run(options: argparse.Namespace) -> int:
         reports_dir=options.reports,
         state_path=options.state,
         table_format=options.format,
-        file_lookback=None if hours is None else timedelta(hours=hours),
         summary_table=options.summary_table,
     )
-    until = None
+    until = options.until
     if options.settle_minutes is not None:
         until = datetime.now(UTC).replace(tzinfo=None) - timedelta(minutes=options.settle_minutes)
-    run = run_metrics_job(spark, job, until)
+    run = run_metrics_job(spark, job) if options.unbounded else run_bounded(spark, job, until)
     print(json.dumps(run.summary()))
     return run.exit_code
 
@@ -110,6 +115,19 @@ def _backfill(options: argparse.Namespace) -> None:
     event_days.backfill(logs, options.output, options.first, options.last)
 
 
+def _compact(options: argparse.Namespace) -> None:
+    """Merge the small files of a Parquet table that is in folders by date."""
+    upkeep.compact(upkeep.open_table(_session(), options.table), options.file_megabytes << 20)
+
+
+def _erase(options: argparse.Namespace) -> None:
+    """Erase the rows of deleted accounts from a Parquet table that is in folders by date."""
+    spark = _session()
+    users = upkeep.deleted_users(spark.read.parquet(options.changes))
+    for row in upkeep.erase_users(upkeep.open_table(spark, options.table), users).collect():
+        print(json.dumps(row.asDict(), default=str))
+
+
 def _stream(options: argparse.Namespace) -> None:
     """Process the files that arrive in a folder, resuming after the last start."""
     spark = _session()
@@ -144,10 +162,10 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
-def _users(spark: SparkSession, options: argparse.Namespace) -> Callable[[], DataFrame]:
+def _users(spark: SparkSession, options: argparse.Namespace) -> UsersSource:
     if options.users_parquet:
-        return lambda: spark.read.parquet(options.users_parquet)
-    return lambda: read_database_table(spark, DatabaseTable.from_environment(options.users_table))
+        return parquet_users(spark, options.users_parquet)
+    return database_users(spark, options.users_table)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -162,13 +180,25 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(f"--{path}", required=True, metavar="PATH")
         return added
 
-    gated_paths = ("input", "service-table", "plan-table", "reports", "state")
-    run = add(_run, *gated_paths, "schema")
+    run, defaults = add(_run), MetricsJob()
+    default_paths = {
+        "input": defaults.input_path,
+        "service-table": defaults.service_table,
+        "plan-table": defaults.plan_table,
+        "schema": defaults.schema_path,
+        "reports": defaults.reports_dir,
+        "state": defaults.state_path,
+    }
+    for name, path in default_paths.items():
+        run.add_argument(f"--{name}", default=path, metavar="PATH", help=f"by default {path}")
     run.add_argument("--format", default="parquet", help="format of the tables")
     run.add_argument("--summary-table", metavar="PATH", help="also keep summaries that combine")
-    run.add_argument("--lookback-hours", type=float, help="skip files this far behind the mark")
-    run.add_argument("--settle-minutes", type=float, help="leave younger records for the next run")
+    bound = run.add_mutually_exclusive_group()
+    bound.add_argument("--until", type=datetime.fromisoformat, help="in UTC; by default, now")
+    bound.add_argument("--settle-minutes", type=float, help="leave younger records for later")
+    bound.add_argument("--unbounded", action="store_true", help="take records from the future too")
 
+    gated_paths = ("input", "service-table", "plan-table", "reports", "state")
     each_day, merge = add(_daily, *gated_paths), add(_merge, "input", "output")
     for job in (each_day, merge):
         job.add_argument(
@@ -181,6 +211,9 @@ def _parser() -> argparse.ArgumentParser:
     for command in (_refresh, _archive, _quarantine):
         add(command, "input", "output")
 
+    add(_compact, "table").add_argument("--file-megabytes", type=int, default=128)
+    add(_erase, "table", "changes")
+
     backfill = add(_backfill, "input", "output")
     backfill.add_argument("--first", type=date.fromisoformat, required=True)
     backfill.add_argument("--last", type=date.fromisoformat, required=True)

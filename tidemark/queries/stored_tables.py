@@ -5,14 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.times import time_literal
-from tidemark.plans import archive, event_days
+from tidemark.functions.times import delivery_date, time_literal
+from tidemark.plans import archive, event_days, upkeep
 from tidemark.queries import sql
-from tidemark.scratch import new_folder
+from tidemark.scratch import checkpointed, new_folder
+from tidemark.sinks.dated import FILE_BYTES
 from tidemark.sinks.snapshots import SnapshotTable
 from tidemark.sinks.widening import WideningTable
 from tidemark.sources.replay import replay_files
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import literal_table, read_table
 
 
 def typed_log_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,3 +114,51 @@ FROM (SELECT 'v1' AS schema_version, * FROM app_logs
       UNION ALL BY NAME SELECT 'v2' AS schema_version, * FROM http_logs)
 GROUP BY ALL
 """
+
+
+def erase_deleted_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store both log tables, erase the rows of deleted accounts from them, and report what went."""
+    users = checkpointed(upkeep.deleted_users(read_table(spark, data_dir, "user_changes")))
+
+    def erased_from(source: str) -> DataFrame:
+        logs = read_table(spark, data_dir, source)
+        table = upkeep.store_by_delivery(logs, new_folder(spark, source))
+        return upkeep.erase_users(table, users).select(F.lit(source).alias("source"), "*")
+
+    return erased_from("app_logs").unionByName(erased_from("http_logs"))
+
+
+ERASE_DELETED_USERS_SQL = """
+WITH deleted AS (
+    SELECT user_id, user_id AS erased FROM user_changes GROUP BY user_id
+    HAVING last(change_type ORDER BY changed_at, change_id) = 'delete')
+SELECT source, CAST(received_at AS DATE) AS delivery_date, count(*) AS rows_before,
+       count(erased) AS erased_rows, count(DISTINCT erased) AS erased_users,
+       rows_before - erased_rows AS rows_after
+FROM (SELECT 'app_logs' AS source, user_id, received_at FROM app_logs
+      UNION ALL SELECT 'http_logs', user_id, received_at FROM http_logs)
+LEFT JOIN deleted USING (user_id) GROUP BY source, delivery_date
+"""
+
+
+def compact_log_archive(
+    spark: SparkSession, data_dir: str, file_bytes: int = FILE_BYTES
+) -> DataFrame:
+    """Archive the logs as daily appends would, merge the small files, and describe each date."""
+    logs = read_table(spark, data_dir, "app_logs")
+    table = upkeep.append_deliveries(logs, new_folder(spark, "log-archive"))
+    before = table.folders()
+    upkeep.compact(table, file_bytes)
+    counts = [
+        {"day": day, "files_before": before[day].files, "files_after": folder.files}
+        for day, folder in table.folders().items()
+    ]
+    files = literal_table(spark, counts, "day date, files_before bigint, files_after bigint")
+    dates = table.read().groupBy("event_date")
+    contents = dates.agg(
+        F.count("*").alias("total_logs"),
+        F.count_distinct(delivery_date()).alias("deliveries"),
+        F.min("received_at").alias("first_received"),
+        F.max("received_at").alias("last_received"),
+    )
+    return contents.join(files, F.equal_null("event_date", "day")).drop("day")
