@@ -1,9 +1,9 @@
 """The separate effects of service, plan and hour of day on response time."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+import math
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.selection import plausible_responses, timed_rows
@@ -13,6 +13,8 @@ from tidemark.sources.tables import literal_table
 
 _FACTORS = ("service", "plan", "hour")
 _SCHEMA = "factor string, factor_value string, total_logs bigint, multiplier double"
+# Two entries of the normal equations beside the factor values, which are JSON arrays.
+_BASE, _LABEL = "base", "label"
 
 
 def latency_multipliers(logs: DataFrame, users: DataFrame, penalty: float = 1.0) -> DataFrame:
@@ -21,68 +23,102 @@ def latency_multipliers(logs: DataFrame, users: DataFrame, penalty: float = 1.0)
     This is a ridge regression on the response's logarithm: it minimises the squared residuals plus
     ``penalty`` times the squared effects, leaving the base free. Rows that share all three factors
     enter as their mean with their count as its weight, which gives the same fit as the rows would.
+
+    The fit is exact at any size. Each row has just one value of the factor with the most values, so
+    Spark can eliminate those effects one by one. Only the equations of the other two are collected.
     """
+    spark, weight = logs.sparkSession, F.col("weight")
     cells = checkpointed(_cells(logs, users))
-    weight, label = F.col("weight"), F.col("label")
-    rows, mean = cells.select(F.sum(weight), F.sum(weight * label) / F.sum(weight)).first()
-    if not rows:
-        return literal_table(logs.sparkSession, [], _SCHEMA)
-    cells = cells.withColumn("label", label - mean)
-    deviation = cells.select(F.sqrt(F.sum(weight * label * label) / rows)).first()[0]
-
-    def named(suffix: str) -> list[str]:
-        return [f"{factor}_{suffix}" for factor in _FACTORS]
-
-    # The indexer takes neither null nor empty text, so each value goes in as a JSON array.
-    cells = cells.withColumns({f"{name}_key": F.to_json(F.array(name)) for name in _FACTORS})
-    stages = [
-        StringIndexer(inputCols=named("key"), outputCols=named("index")),
-        OneHotEncoder(inputCols=named("index"), outputCols=named("flags"), dropLast=False),
-        VectorAssembler(inputCols=named("flags"), outputCol="features"),
-        # Spark averages the residuals and divides the penalty by the labels' deviation.
-        LinearRegression(
-            weightCol="weight",
-            regParam=penalty * deviation / rows,
-            standardization=False,
-            maxIter=2_000,
-            tol=1e-14,
-        ),
+    levels = [
+        F.struct(F.lit(name).alias("factor"), _text(name).alias("factor_value"), _level(name))
+        for name in _FACTORS
     ]
-    indexer, *_, regression = Pipeline(stages=stages).fit(cells).stages
-
-    effects, offset, levels = regression.coefficients.toArray().tolist(), 0, []
-    for factor, keys in zip(_FACTORS, indexer.labelsArray):
-        levels.append(
-            F.struct(
-                F.lit(factor).alias("factor"),
-                F.col(factor).cast("string").alias("factor_value"),
-                (F.col(f"{factor}_index").cast("int") + offset).alias("position"),
-            )
-        )
-        offset += len(keys)
-    base = F.struct(
-        F.lit("base").alias("factor"),
-        F.lit(None).cast("string").alias("factor_value"),
-        F.lit(offset).alias("position"),
+    values = checkpointed(
+        cells.select(weight, F.inline(F.array(*levels)))
+        .groupBy("factor", "factor_value", "level")
+        .agg(F.sum(weight).alias("total_logs"))
     )
-    fitted = literal_table(
-        logs.sparkSession,
-        [
-            {"position": position, "effect": effect}
-            for position, effect in enumerate([*effects, regression.intercept + mean])
-        ],
-        "position int, effect double",
+    sizes = values.groupBy("factor").agg(F.count("*"), F.sum("total_logs")).collect()
+    if not sizes:
+        return literal_table(spark, [], _SCHEMA)
+    widest, _, total_logs = max(sizes, key=lambda size: (size[1], size[0]))
+    others = [name for name in _FACTORS if name != widest]
+
+    def entry(level: Column, value: Column = F.lit(1.0)) -> Column:
+        return F.struct(level.alias("level"), value.alias("value"))
+
+    flags = map(entry, [F.lit(_BASE), *map(_level, others)])
+    vector = F.array(*flags, entry(F.lit(_LABEL), F.col("label"))).alias("vector")
+    rows = cells.select(_level(widest).alias("group"), weight, vector)
+    groups = checkpointed(_summed(rows, penalty))
+    solved = _solve(rows.unionByName(groups.withColumn("weight", -weight)), penalty)
+
+    known = literal_table(
+        spark, [{"level": k, "effect": v} for k, v in solved.items()], "level string, effect double"
+    )
+    unexplained = F.col("value") * F.coalesce(-F.col("effect"), F.lit(1.0))
+    eliminated = (
+        groups.select("group", weight, F.inline("vector"))
+        .join(known, "level", "left")
+        .groupBy(F.col("group").alias("level"))
+        .agg(F.sum(weight * unexplained).alias("effect"))
     )
+    effects = checkpointed(values.join(known.unionByName(eliminated), "level"))
+    return _as_multipliers(effects, solved[_BASE], total_logs)
+
+
+def _text(factor: str) -> Column:
+    return F.col(factor).cast("string")
+
+
+def _level(factor: str) -> Column:
+    return F.to_json(F.array(F.lit(factor), _text(factor))).alias("level")
+
+
+def _summed(rows: DataFrame, penalty: float) -> DataFrame:
+    """Sum the weighted vectors of each group, and weigh the sum by its penalised inverse count."""
+    count = F.max(F.when(F.col("level") == _BASE, F.col("value")))
     return (
-        indexer.transform(cells)
-        .select(weight, F.inline(F.array(*levels, base)))
-        .groupBy("factor", "factor_value", "position")
-        .agg(F.sum(weight).alias("total_logs"))
-        .join(fitted, "position")
-        .select("factor", "factor_value", "total_logs", F.exp("effect").alias("multiplier"))
+        rows.select("group", "weight", F.inline("vector"))
+        .groupBy("group", "level")
+        .agg(F.sum(F.col("weight") * F.col("value")).alias("value"))
+        .groupBy("group")
+        .agg(
+            (1 / (count + penalty)).alias("weight"),
+            F.collect_list(F.struct("level", "value")).alias("vector"),
+        )
     )
 
 
+def _solve(vectors: DataFrame, penalty: float) -> dict[str, float]:
+    """Solve the normal equations that are the weighted sum of the vectors' outer products."""
+    products = (
+        vectors.withColumn("row", F.explode("vector"))
+        .withColumn("column", F.explode("vector"))
+        .groupBy("row.level", "column.level")
+        .agg(F.sum(F.col("weight") * F.col("row.value") * F.col("column.value")))
+        .collect()
+    )
+    unknowns = sorted({row for row, _, _ in products} - {_LABEL})
+    place = {level: number for number, level in enumerate([*unknowns, _LABEL])}
+    sums = np.zeros((len(place), len(place)))
+    for row, column, value in products:
+        sums[place[row], place[column]] = value
+    ridge = np.diag([penalty * (level != _BASE) for level in unknowns])
+    return dict(zip(unknowns, np.linalg.solve(sums[:-1, :-1] + ridge, sums[:-1, -1]).tolist()))
+
+
+def _as_multipliers(effects: DataFrame, base: float, total_logs: int) -> DataFrame:
+    """At the optimum a factor's effects sum to zero. What rounding leaves over goes to the base."""
+    means = dict(effects.groupBy("factor").avg("effect").collect())
+    mean = F.map_from_arrays(F.lit(list(means)), F.lit(list(means.values())))[F.col("factor")]
+    multiplier = F.exp(F.col("effect") - mean).alias("multiplier")
+    whole = {"factor": _BASE, "total_logs": total_logs}
+    whole["multiplier"] = math.exp(base + sum(means.values()))
+    factors = effects.select("factor", "factor_value", "total_logs", multiplier)
+    return factors.unionByName(literal_table(effects.sparkSession, [whole], _SCHEMA))
+
+
 def _cells(logs: DataFrame, users: DataFrame) -> DataFrame:
     listings = F.coalesce("listings", F.lit(1))
     rows, log_sum = (F.sum(F.col(name) * listings) for name in ("logs", "log_sum"))

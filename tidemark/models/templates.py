@@ -5,7 +5,7 @@ differ in nothing but that word. Lines are never compared in pairs: each word of
 gets a hash of the line with that word blanked, and the lines are counted per hash.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.measures import is_error
@@ -21,128 +21,144 @@ _WORD_WITH_DIGIT = rf"(?<!{_WORD_CHARACTER}){_LETTER}*+\p{{N}}{_WORD_CHARACTER}*
 _TOKEN = rf"(?s)<\*>|{_LETTER}++|."
 
 
-def mine_templates(logs: DataFrame, min_variants: int = 3, shown_words: int = 20) -> DataFrame:
-    """Count the messages of each template, ignoring case and spacing.
+def mine_templates(logs: DataFrame, min_variants: int = 3) -> DataFrame:
+    """Count the messages of each template and of each of its variable words.
 
-    Every line of a message takes part. Successive lines with one template, such as the frames of a
-    stack trace, appear once in the message's template. ``wordings`` counts the template's messages
-    that differ in more than their numbers, and ``variable_words`` lists the ``shown_words`` most
-    frequent words that its wildcards stand for.
+    There is one row per ``template`` and ``variable_word``, numbers included, and ``word_logs``
+    counts the template's messages with that word. A template without variables has one row with a
+    null word. The other columns describe the whole template; ``wordings`` counts its messages that
+    differ in more than their numbers.
+
+    Case and spacing are ignored, and every line of a message takes part. Successive lines with one
+    template, such as the frames of a stack trace, appear once in the message's template.
     """
-    masked = F.regexp_replace(F.lower("message"), _WORD_WITH_DIGIT, WILDCARD)
-    messages = checkpointed(
-        with_event_time(having(logs, "message"))
-        .groupBy(F.regexp_replace(masked, r"[\h\r]+", " ").alias("text"))
-        .agg(
-            F.struct(
-                F.count("*").alias("total_logs"),
-                F.count_if(is_error()).alias("error_count"),
-                F.min("event_time").alias("first_seen"),
-                F.max("event_time").alias("last_seen"),
-            ).alias("usage")
-        )
-    )
+    counts = _message_counts(logs)
     lines = (
-        messages.withColumn("message_id", F.unhex(F.sha2("text", 256)))
+        counts.filter(F.isnull("word"))
         .select("message_id", "usage", F.posexplode(F.split("text", "\n")).alias("number", "line"))
         .withColumn("line", F.trim("line"))
     )
-    templates = _line_templates(lines.select("line").distinct(), min_variants)
+    line_templates = _line_templates(lines.select("line").distinct(), min_variants)
 
     in_order = F.sort_array(F.collect_list(F.struct("number", "template")))["template"]
-    blanked = F.collect_list(F.array_except(_tokens("line"), _tokens("template")))
-    parts = F.col("parts")
+    parts, blanked = F.col("parts"), F.array_distinct(F.flatten(F.collect_list("blanked")))
     unrepeated = F.filter(parts, lambda part, at: ~F.equal_null(part, F.get(parts, at - 1)))
     wordings = checkpointed(
-        lookup_join(lines, templates, ["line"], "inner")
+        lookup_join(lines.withColumn("line", _id("line")), line_templates, ["line"], "inner")
         .groupBy("message_id", "usage")
-        .agg(F.array_remove(in_order, "").alias("parts"), F.flatten(blanked).alias("words"))
-        .select(F.array_join(unrepeated, "\n").alias("template"), "words", "usage.*")
+        .agg(F.array_remove(in_order, "").alias("parts"), blanked.alias("words"))
+        .select("message_id", F.array_join(unrepeated, "\n").alias("template"), "words", "usage.*")
+        .withColumn("template_id", _id("template"))
     )
-    return (
-        wordings.groupBy("template")
-        .agg(
-            F.sum("total_logs").alias("total_logs"),
-            F.sum("error_count").alias("error_count"),
-            F.count("*").alias("wordings"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-        )
-        .join(_frequent_words(wordings, shown_words), "template", "left")
-        .withColumn("variable_words", F.coalesce("variable_words", F.array()))
+    templates = wordings.groupBy("template_id", "template").agg(
+        F.sum("total_logs").alias("total_logs"),
+        F.sum("error_count").alias("error_count"),
+        F.count("*").alias("wordings"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
     )
+    words = lookup_join(_word_counts(counts, wordings), templates, ["template_id"], "inner")
+    return words.select(*templates.columns[1:], "variable_word", "word_logs")
 
 
-def _frequent_words(wordings: DataFrame, most: int) -> DataFrame:
-    ranking = Window.partitionBy("template").orderBy(F.desc("messages"), "word")
-    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
-    return (
-        wordings.withColumn("word", F.explode(F.array_distinct("words")))
-        .groupBy("template", "word")
-        .agg(F.sum("total_logs").alias("messages"))
-        .withColumn("place", F.row_number().over(ranking))
-        .filter(F.col("place") <= most)
-        .groupBy("template")
-        .agg(in_order.alias("variable_words"))
+def _id(text: str | Column) -> Column:
+    return F.unhex(F.sha2(text, 256))
+
+
+def _message_counts(logs: DataFrame) -> DataFrame:
+    """Count the messages by their ``text`` without numbers, and by each such ``word`` in them."""
+    message, word = F.lower("message"), F.col("word")
+    text = F.regexp_replace(F.regexp_replace(message, _WORD_WITH_DIGIT, WILDCARD), r"[\h\r]+", " ")
+    numbers = F.array_distinct(F.regexp_extract_all(message, F.lit(_WORD_WITH_DIGIT), 0))
+    usage = F.struct(
+        F.count("*").alias("total_logs"),
+        F.count_if(is_error()).alias("error_count"),
+        F.min("event_time").alias("first_seen"),
+        F.max("event_time").alias("last_seen"),
+    )
+    return checkpointed(
+        with_event_time(having(logs, "message"))
+        .withColumn("text", text)
+        .withColumn("message_id", _id("text"))
+        .withColumn("word", F.explode(F.array_append(numbers, F.lit(None).cast("string"))))
+        .groupBy("message_id", word, F.when(word.isNull(), F.col("text")).alias("text"))
+        .agg(usage.alias("usage"))
+    )
+
+
+def _word_counts(counts: DataFrame, wordings: DataFrame) -> DataFrame:
+    """Count messages per template and variable word; a template with none gets a null word."""
+    numbers = lookup_join(
+        having(counts, "word").select("message_id", "word", "usage.total_logs"),
+        wordings.select("message_id", "template_id"),
+        ["message_id"],
+        "inner",
+    )
+    others = wordings.select("template_id", F.explode("words").alias("word"), "total_logs")
+    words = checkpointed(
+        others.unionByName(numbers.drop("message_id"))
+        .groupBy("template_id", F.col("word").alias("variable_word"))
+        .agg(F.sum("total_logs").alias("word_logs"))
     )
+    constant = wordings.select("template_id").subtract(words.select("template_id").distinct())
+    return words.unionByName(constant, allowMissingColumns=True)
 
 
 def _line_templates(lines: DataFrame, min_variants: int) -> DataFrame:
-    """Map each distinct line to its template, generalising until nothing changes.
+    """Give the id of each distinct ``line`` its ``template`` and the words ``blanked`` in it.
 
-    Blanking one word can reveal that another is a variable too, hence the repetition. Every pass
-    blanks at least one word, so it ends.
+    Lines are tokenised once. Blanking one word can reveal that another is a variable too, hence the
+    repetition. Every pass blanks at least one word, so it ends.
     """
-    templates = checkpointed(lines.withColumn("template", F.col("line")))
-    while True:
-        changes = checkpointed(_generalised(templates.select("template").distinct(), min_variants))
-        if changes.isEmpty():
-            return templates
-        changed = lookup_join(templates, changes, ["template"], "left")
-        templates = checkpointed(
-            changed.select("line", F.coalesce("general", "template").alias("template"))
+    tokens, blanks = F.col("tokens"), F.col("blanks")
+    general = F.transform(
+        tokens, lambda token: F.when(F.array_contains(blanks, token), WILDCARD).otherwise(token)
+    )
+    state = checkpointed(
+        lines.select(
+            _id("line").alias("line"),
+            F.regexp_extract_all("line", F.lit(_TOKEN), 0).alias("tokens"),
+            F.array().cast("array<string>").alias("blanked"),
         )
+    )
+    while (changes := checkpointed(_words_to_blank(state, min_variants))).count():
+        blanked = F.concat("blanked", F.coalesce(blanks, F.array()))
+        changed = state.join(changes, "line", "left").select("line", general, blanked)
+        state = checkpointed(changed.toDF(*state.columns))
+    return state.select("line", F.array_join(tokens, "").alias("template"), "blanked")
 
 
-def _tokens(text: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
-
-
-def _generalised(templates: DataFrame, min_variants: int) -> DataFrame:
-    """Return ``(template, general)`` for the templates that have words to blank."""
-    templates = templates.withColumn("template_id", F.unhex(F.sha2("template", 256)))
+def _words_to_blank(lines: DataFrame, min_variants: int) -> DataFrame:
+    """Return the ``blanks`` of each ``line`` that has any."""
     token_hashes = F.transform("tokens", lambda token, at: F.xxhash64(at, token))
     line_hash = F.aggregate(token_hashes, F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b))
-    words = F.array_distinct(F.filter("tokens", lambda token: token.rlike(_LETTER)))
+    words = F.size(F.array_distinct(F.filter("tokens", lambda token: token.rlike(_LETTER))))
     # XOR swaps a word's part of the hash for the wildcard's without hashing the line again.
     swap = F.xxhash64("at", "word").bitwiseXOR(F.xxhash64("at", F.lit(WILDCARD)))
-    hashed = templates.withColumn("tokens", _tokens("template")).withColumn("line_hash", line_hash)
-    blanks = (
-        # A template keeps at least one word, or all one-word messages would become the same.
-        hashed.filter(F.size(words) > 1)
-        .select("template_id", "line_hash", F.posexplode("tokens").alias("at", "word"))
+    hashed = lines.withColumns({"line_hash": line_hash, "words": words})
+    candidates = (
+        hashed.filter("words > 1")
+        .select("line", "line_hash", "words", F.posexplode("tokens").alias("at", "word"))
         .filter(F.col("word").rlike(_LETTER))
-        .groupBy("template_id", "line_hash", "word")
+        .groupBy("line", "line_hash", "words", "word")
         .agg(F.col("line_hash").bitwiseXOR(F.bit_xor(swap)).alias("blanked_hash"))
     )
     # A template that exists already takes in its special cases without further evidence.
-    known = hashed.select(F.col("line_hash").alias("blanked_hash"), F.lit(min_variants).alias("n"))
+    evidence = F.when(F.col("line_hash") == F.col("blanked_hash"), min_variants).otherwise(1)
     accepted = checkpointed(
-        blanks.select("blanked_hash", F.lit(1).alias("n"))
-        .unionByName(known)
+        candidates.select("blanked_hash", "line_hash")
+        .union(hashed.select("line_hash", "line_hash"))
+        .distinct()
         .groupBy("blanked_hash")
-        .agg(F.sum("n").alias("variants"))
-        .filter(F.col("variants") >= min_variants)
-    )
-    general = F.transform(
-        _tokens("template"),
-        lambda token: F.when(F.array_contains("words", token), WILDCARD).otherwise(token),
+        .agg(F.sum(evidence).alias("variants"), F.min(evidence).alias("least"))
+        .filter((F.col("variants") >= min_variants) & (F.col("least") == 1))
+        .select("blanked_hash")
     )
     return (
-        lookup_join(blanks, accepted, ["blanked_hash"], "left_semi")
-        .groupBy("template_id")
-        .agg(F.collect_set("word").alias("words"))
-        .join(templates, "template_id")
-        .select("template", F.array_join(general, "").alias("general"))
-        .filter(F.col("general").rlike(_LETTER))
+        candidates.join(accepted, "blanked_hash", "left_semi")
+        .groupBy("line", "words")
+        .agg(F.collect_set("word").alias("blanks"))
+        # A template keeps at least one word, or all one-word messages would become the same.
+        .filter(F.size("blanks") < F.col("words"))
+        .drop("words")
     )

@@ -58,5 +58,5 @@ def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_template_mining(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The templates behind the web tier's messages, with ``<*>`` for their variable words."""
+    """The templates behind the web tier's messages, and every word that their ``<*>`` hide."""
     return mine_templates(read_table(spark, data_dir, "http_logs"))
