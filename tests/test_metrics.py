@@ -4,7 +4,7 @@ import random
 
 from tests.support import assert_percentile, assert_same_rows, frame, log_row, rows_of
 from tidemark.operators import latency
-from tidemark.operators.metrics import busiest_first, metrics_by_service
+from tidemark.operators.metrics import busiest_first, metrics_by_service, sketched_latency_metrics
 from tidemark.operators.user_plans import metrics_by_plan
 
 
@@ -68,3 +68,14 @@ def test_percentiles_are_exact_for_every_group_size_and_range(spark):
         assert total_logs == len(groups[service])
         for percent, value in zip((0, 50, 95, 99, 100), values, strict=True):
             assert_percentile(value, groups[service], percent)
+
+
+def test_the_sketched_percentile_is_within_one_place_in_ten_thousand(spark):
+    logs = spark.range(0, 400_000, numPartitions=13).selectExpr(
+        "CASE WHEN id < 9999 THEN 'small' WHEN id % 3 = 0 THEN 'third' ELSE 'most' END AS endpoint",
+        "IF(id % 2 = 0, id, pmod(hash(id), 400000)) AS response_time_ms",
+        "'INFO' AS level",
+    )
+    values = logs.toPandas().groupby("endpoint")["response_time_ms"].apply(list)
+    for row in sketched_latency_metrics(logs, ["endpoint"]).collect():
+        assert_percentile(row.p95_response_time_ms, values[row.endpoint], 95, slack=1e-4)

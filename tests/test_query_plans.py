@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from tidemark.operators import latency, metrics, selection
+from tidemark.operators import activity, duplicates, latency, metrics, selection
 from tidemark.operators.quality import quality_measures
 from tidemark.operators.records import parse_records
 from tidemark.operators.user_plans import metrics_by_plan
@@ -43,13 +43,25 @@ def test_service_metrics_read_three_columns_once(logs, plan_of):
     assert pushed_filters(plan) == "IsNotNull(service), IsNotNull(response_time_ms)"
 
 
-@pytest.mark.parametrize(
-    "operator", [metrics.hourly_metrics, latency.percentiles, latency.daily_drift]
-)
+def test_hours_and_endpoints_take_one_aggregation(spark, awkward_dir, logs, plan_of):
+    requests = read_table(spark, awkward_dir, "http_logs")
+    endpoints = metrics.sketched_latency_metrics(requests, ["endpoint"])
+    for plan in map(plan_of, (metrics.hourly_metrics(logs), endpoints)):
+        assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
+        assert not re.search("Join|Window|SinglePartition|Python", plan)
+
+
+def test_requests_and_activity_take_one_plain_pass(spark, awkward_dir, logs, plan_of):
+    assert plan_of(duplicates.first_per_request(logs)).count("FileScan") == 1
+    users = read_table(spark, awkward_dir, "app_users")
+    assert "Expand" not in plan_of(activity.activity_by_user(logs, users))
+
+
+@pytest.mark.parametrize("operator", [latency.percentiles, latency.daily_drift])
 def test_exact_ranks_need_one_scan_and_no_global_sort(logs, plan_of, operator):
     plan = plan_of(operator(logs))
     assert plan.count("FileScan") == 1
-    assert not re.search("SinglePartition|rangepartitioning|Python", plan)
+    assert not re.search("SinglePartition|rangepartitioning|Python|HashJoin", plan)
 
 
 def test_all_quality_measures_share_one_scan(logs, plan_of):
@@ -61,7 +73,7 @@ def test_marks_and_date_ranges_reach_the_scan(logs, plan_of):
     assert "GreaterThan(timestamp,2025-03-01T00:00:00)" in pushed_filters(after)
     between = plan_of(selection.rows_between(logs, date(2025, 3, 1), date(2025, 3, 2)))
     assert "LessThanOrEqual(timestamp,2025-03-02T23:59:59)" in pushed_filters(between)
-    received = plan_of(selection.rows_received_after(logs, date(2025, 3, 1)))
+    received = plan_of(logs.filter(selection.is_received_after(date(2025, 3, 1))))
     assert "GreaterThanOrEqual(received_at," in pushed_filters(received)
 
 

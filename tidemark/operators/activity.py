@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.measures import is_error
+from tidemark.functions.measures import is_error, tallies
 from tidemark.functions.times import epoch_seconds, event_date, from_epoch_seconds
 from tidemark.operators.selection import having, timed_rows, with_event_time
 
@@ -11,17 +11,20 @@ from tidemark.operators.selection import having, timed_rows, with_event_time
 def activity_by_user(logs: DataFrame, users: DataFrame) -> DataFrame:
     """Summarise every user who is registered, appears in the logs, or both."""
     counts = ["total_logs", "error_count", "services", "active_days"]
+    mean = F.try_divide(F.sum("response_sum_ms"), F.sum("timed_logs"))
     activity = (
         with_event_time(having(logs, "user_id"))
+        .groupBy("user_id", "service", event_date())
+        .agg(*tallies(), F.min("event_time").alias("first"), F.max("event_time").alias("last"))
         .groupBy("user_id")
         .agg(
-            F.count("*").alias("total_logs"),
-            F.count_if(is_error()).alias("error_count"),
-            F.count_distinct("service").alias("services"),
-            F.avg("response_time_ms").alias("avg_response_time_ms"),
-            F.min("event_time").alias("first_seen"),
-            F.max("event_time").alias("last_seen"),
-            F.count_distinct(event_date()).alias("active_days"),
+            F.sum("total_logs").alias("total_logs"),
+            F.sum("error_count").alias("error_count"),
+            F.size(F.collect_set("service")).cast("bigint").alias("services"),
+            mean.alias("avg_response_time_ms"),
+            F.min("first").alias("first_seen"),
+            F.max("last").alias("last_seen"),
+            F.size(F.collect_set("event_date")).cast("bigint").alias("active_days"),
         )
     )
     registered = having(users, "user_id").select("user_id", F.lit(True).alias("registered"))

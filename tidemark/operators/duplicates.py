@@ -1,10 +1,9 @@
-"""Reducing re-sent log rows to one per request or event."""
+"""Reducing re-sent log rows to one per request."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.general import nulls_last
-from tidemark.operators.skew import has_hot_key
 from tidemark.sources.tables import LOG_FIELDS
 
 _CONTENT = [name for name in LOG_FIELDS if name != "request_id"]
@@ -14,30 +13,17 @@ def first_per_request(logs: DataFrame) -> DataFrame:
     """Keep the first received row of each request id, ties going to the smallest content.
 
     ``copies`` counts the id's rows and ``variants`` their different contents; more than one variant
-    means that the id was reused. Rows without an id belong to no request and are not shuffled.
-    Ordinary ids are shuffled once. The rows of a flooded id never meet in one task: they are
-    shuffled by content and then by id, and combined on the map side both times.
+    means that the id was reused. Rows without an id belong to no request and all stay. The logs are
+    read once. The rows of a flooded id never meet in one task: they are shuffled by content and
+    then by id, and combined on the map side both times.
     """
-    has_id = F.col("request_id") != ""
-    named = logs.select(*LOG_FIELDS, "received_at").filter(has_id)
-    is_flooded = has_hot_key(named, ["request_id"])
-    one = F.lit(1).cast("bigint")
-    anonymous = logs.filter(F.isnull("request_id") | ~has_id).select(
-        *LOG_FIELDS, "received_at", one.alias("copies"), one.alias("variants")
-    )
-    return (
-        _first_rows(named.filter(~is_flooded).repartition("request_id"))
-        .unionByName(_first_rows(named.filter(is_flooded)))
-        .unionByName(anonymous)
-    )
-
-
-def _first_rows(named: DataFrame) -> DataFrame:
+    has_id = F.coalesce(F.col("request_id") != "", F.lit(False))
     first = F.min(F.struct("received_at", *nulls_last(*_CONTENT)))
     return (
-        named.groupBy(*LOG_FIELDS)
+        logs.withColumn("own_group", F.when(~has_id, F.monotonically_increasing_id()))
+        .groupBy(*LOG_FIELDS, "own_group")
         .agg(F.min("received_at").alias("received_at"), F.count("*").alias("copies"))
-        .groupBy("request_id")
+        .groupBy("request_id", "own_group")
         .agg(first.alias("first"), F.sum("copies").alias("copies"), F.count("*").alias("variants"))
         .select(
             "request_id",
@@ -46,22 +32,3 @@ def _first_rows(named: DataFrame) -> DataFrame:
             "variants",
         )
     )
-
-
-def new_events(logs: DataFrame, known: DataFrame) -> DataFrame:
-    """Return, once each, the events in ``logs`` that are not among the ``known`` ones.
-
-    One aggregation does the work of a ``distinct`` and an anti join, which would shuffle twice.
-    """
-
-    def events(rows: DataFrame, is_known: bool) -> DataFrame:
-        return rows.select(*LOG_FIELDS, F.lit(is_known).alias("is_known"))
-
-    return (
-        events(logs, False)
-        .unionByName(events(known, True))
-        .groupBy(*LOG_FIELDS)
-        .agg(F.bool_or("is_known").alias("is_known"))
-        .filter(~F.col("is_known"))
-        .drop("is_known")
-    )

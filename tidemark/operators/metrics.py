@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.measures import is_error, metric_columns
+from tidemark.functions.measures import is_error, metric_columns, tallies
 from tidemark.functions.times import HOUR, event_hour, slot_start
 from tidemark.operators.ranks import exact_percentiles
 from tidemark.operators.selection import having, timed_rows
 
+# The sketch is off by at most one place in this many, which leaves room for rounding.
+_SKETCH_ACCURACY = 20_000
+
 
 def latency_metrics(logs: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
     """Report volume, mean and 95th percentile response, and errors per group.
@@ -36,14 +39,26 @@ def latency_metrics(logs: DataFrame, keys: Sequence[str], weight: str | None = N
     )
 
 
+def sketched_latency_metrics(logs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Report :func:`latency_metrics` in one aggregation, for keys that make many small groups.
+
+    Counting by response time saves little there. Of n responses, the percentile is within n/10,000
+    places of the exact one, and so exact in a group of under 10,000.
+    """
+    p95 = F.percentile_approx("response_time_ms", 0.95, _SKETCH_ACCURACY).alias("p95")
+    groups = having(logs, *keys, "response_time_ms").groupBy(*keys)
+    return groups.agg(*tallies(), p95).select(*keys, *metric_columns(F.col("p95")))
+
+
 def metrics_by_service(logs: DataFrame) -> DataFrame:
     """Report :func:`latency_metrics` per service."""
     return latency_metrics(logs, ["service"])
 
 
 def hourly_metrics(logs: DataFrame) -> DataFrame:
-    """Report :func:`latency_metrics` per service and clock hour of the event time."""
-    metrics = latency_metrics(timed_rows(logs).select("*", event_hour()), ["service", "hour"])
+    """Report :func:`sketched_latency_metrics` per service and clock hour of the event time."""
+    rows = timed_rows(logs).select("*", event_hour())
+    metrics = sketched_latency_metrics(rows, ["service", "hour"])
     return metrics.withColumn("hour", slot_start(F.col("hour"), HOUR)).withColumnRenamed(
         "hour", "hour_start"
     )

@@ -51,8 +51,8 @@ def running_totals(
     through = {
         f"{name}_through": F.col(f"{name}_below") + F.sum(name).over(within) for name in measures
     }
-    # The window needs the rows shuffled by these keys anyway, so a broadcast would save nothing.
-    joined = blocked.join(blocks.hint("shuffle_hash"), [*keys, "block"])
+    # The window needs the rows sorted by these keys anyway, so a broadcast would save nothing.
+    joined = blocked.join(blocks.hint("shuffle_merge"), [*keys, "block"])
     return joined.withColumns(through).drop("block", *[f"{name}_below" for name in measures])
 
 

@@ -50,7 +50,8 @@ FROM app_logs GROUP BY service
 
 def endpoint_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the metrics of each HTTP endpoint, exactly as it was requested."""
-    result = metrics.latency_metrics(read_table(spark, data_dir, "http_logs"), ["endpoint"])
+    logs = read_table(spark, data_dir, "http_logs")
+    result = metrics.sketched_latency_metrics(logs, ["endpoint"])
     return save_table(result, new_folder(spark, "endpoint-stats"))
 
 
