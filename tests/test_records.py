@@ -101,3 +101,13 @@ LINES = st.builds(json.dumps, st.dictionaries(NAMES, VALUES), ensure_ascii=st.bo
 @given(lines=st.lists(LINES, min_size=15, max_size=30))
 def test_arbitrary_objects(spark, lines):
     assert_parsed_like_python(spark, lines)
+
+
+def test_records_beyond_the_limits_of_the_parser_count_as_broken(spark):
+    def values(characters: int, levels: int, digits: int) -> list[str]:
+        return [f'"{"x" * characters}"', "[" * levels + "]" * levels, "9" * digits]
+
+    extras = values(1_000_000, 500, 300) + values(21_000_000, 1_200, 1_200)
+    lines = [{"line": f'{{"service": "auth", "extra": {value}}}'} for value in extras]
+    states = parse_lines(frame(spark, "log_lines", lines)).select("line_state").collect()
+    assert [row.line_state for row in states] == ["ok"] * 3 + ["broken"] * 3

@@ -28,7 +28,8 @@ def with_json_object(frame: DataFrame, name: str, text: Column) -> DataFrame:
     """Add a map of the top-level values in ``text``; null unless it is exactly one JSON object.
 
     JSON allows a name twice in an object, and its last value counts. Spark offers that only as a
-    session setting, which this turns on.
+    session setting, which this turns on. Spark's parser also refuses strings of over 20 million
+    characters, numbers of over 1,000 digits and nesting near 1,000 levels; such a text gives null.
     """
     frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The text's own hash, put behind it, is the second item only if the text is a single value.
