@@ -71,6 +71,11 @@ TIMED_LOGS = f"(SELECT * FROM {APP_LOGS} WHERE event_time IS NOT NULL)"
 COMPLETE = "service IS NOT NULL AND response_time_ms IS NOT NULL"
 FIELDS = "request_id, timestamp, service, level, response_time_ms, user_id"
 
+# For a row of :func:`parsed`: some field is null although its JSON value is not.
+IS_MISTYPED = " OR ".join(
+    f"({name} IS NULL AND json_type(doc -> '{name}') <> 'NULL')" for name in FIELDS.split(", ")
+)
+
 EXPECTED_FIELDS = """(
     SELECT unnest(['timestamp', 'service', 'level', 'request_id']) AS field, 'string' AS expected
     UNION ALL SELECT unnest(['response_time_ms', 'user_id']), 'bigint')"""
