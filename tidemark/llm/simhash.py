@@ -156,7 +156,9 @@ def link_fingerprints(
         pairs = pairs.withColumn(f"{side}_block", numbers).join(contents, keys)
     candidates = pairs.where("left_segment != right_segment OR left_block <= right_block")
     verify = partial(_verified_forest, max_distance=max_distance)
-    return candidates.select("left", "right").mapInArrow(verify, "left bigint, right bigint")
+    links = candidates.select("left", "right").mapInArrow(verify, "left bigint, right bigint")
+    # A retried task may pick another forest, and parts of two forests need not span.
+    return checkpointed(links)
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
