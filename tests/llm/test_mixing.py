@@ -17,9 +17,10 @@ def size_of(text: str | None) -> int:
 
 def plain_targets(sizes: dict, weights: dict, volume: float, epochs: int) -> dict:
     targets, left = {}, volume * sum(sizes.values())
+    limits = {source: epochs * size for source, size in sizes.items()}
     while open_sources := [source for source in sizes if source not in targets]:
         level = left / sum(weights[source] for source in open_sources)
-        full = {s: epochs * sizes[s] for s in open_sources if level * weights[s] > epochs * sizes[s]}
+        full = {s: limits[s] for s in open_sources if level * weights[s] > limits[s]}
         targets |= full or {source: level * weights[source] for source in open_sources}
         left -= sum(full.values())
     return targets

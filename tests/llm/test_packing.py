@@ -146,7 +146,9 @@ def test_assembled_sequences_give_the_documents_back(spark):
 
 def test_a_hot_length_is_packed_alike_under_any_partitioning(spark, setting):
     pieces = with_clashing_columns(spark.range(3_000)).drop("length")
-    pieces = pieces.selectExpr("*", "id doc_id", "0 piece", "IF(id % 3 = 0, 6, 5) length", "9 offset")
+    pieces = pieces.selectExpr(
+        "*", "id AS doc_id", "0 AS piece", "IF(id % 3 = 0, 6, 5) AS length", "9 AS offset"
+    )
     first = pack_pieces(pieces, capacity=16).collect()
     assert count_gapless_sequences(first, 16) == 1_000
     setting("spark.sql.shuffle.partitions", "11")

@@ -21,6 +21,7 @@ from tidemark.llm.pseudonyms import pseudonymise, restore
 from tidemark.llm.queries import PSEUDONYM_KEY_SETTING, pseudonymised_texts
 
 KEY = b"key for the tests"
+PRIVATE = re.compile(r"\S+@\S+|\d{16}|\d{3}\) \d{3}-\d{4}|(?:\d+\.){3}\d+|AKIA\w+|[0-9a-f]{18,}")
 VALUES = {
     "Jo.Doe+7@mail.example.com": "email",
     "4111111111111111": "card",
@@ -98,7 +99,8 @@ def test_values_side_by_side_get_the_same_twins_and_only_under_the_same_key(spar
 def test_credentials_keep_their_names(spark):
     texts = ["password=a1b2c3d4e5", 'TOKEN = "0123456789abcdef"', "AKIA" + "EXAMPLEONLYAAAAA"]
     for text, row, kept in zip(texts, hidden(spark, texts), (9, 9, 4)):
-        assert row.text != text and row.text[:kept] == text[:kept] and shape(row.text) == shape(text)
+        assert row.text != text and row.text[:kept] == text[:kept]
+        assert shape(row.text) == shape(text)
 
 
 def test_what_fails_validation_is_left_alone(spark):
@@ -109,11 +111,10 @@ def test_what_fails_validation_is_left_alone(spark):
 
 def test_the_sample_loses_its_personal_data_and_the_key_brings_it_back(spark, setting):
     setting(PSEUDONYM_KEY_SETTING, KEY.decode())
-    private = re.compile(r"\S+@\S+|\d{16}|\d{3}\) \d{3}-\d{4}|(?:\d+\.){3}\d+|AKIA\w+|[0-9a-f]{18,}")
     originals = {doc_id: text for doc_id, text, _ in sample_documents("sf0.01")}
     result = pseudonymised_texts(spark, sample_dir("sf0.01"))
     for doc_id, text, replaced in result.collect():
-        values = [v for v in private.findall(originals[doc_id]) if not v.isdigit() or is_card(v)]
+        values = [v for v in PRIVATE.findall(originals[doc_id]) if not v.isdigit() or is_card(v)]
         assert replaced == len(values) and not any(value in text for value in values)
         assert values or text == originals[doc_id]
     assert {row.doc_id: row.text for row in restore(result, KEY).collect()} == originals

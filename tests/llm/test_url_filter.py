@@ -41,7 +41,7 @@ def test_the_model_learns_from_hosts_and_paths_and_holds_on_unseen_urls(spark, m
 def test_urls_are_split_and_the_longest_rule_overrides_the_model(spark, model):
     expected = {
         "http://A.Example.COM/en/x?q=/#f": ("a.example.com", "/en/x", "example.com/en/", BLOCK),
-        "https://m.www.example.com/en/": ("m.www.example.com", "/en/", "www.example.com/en/", ALLOW),
+        "ftp://m.www.example.com/en/": ("m.www.example.com", "/en/", "www.example.com/en/", ALLOW),
         "https://notexample.com/en/": ("notexample.com", "/en/", "com/", ALLOW),
         "https://example.com/EN/": ("example.com", "/EN/", "com/", ALLOW),
         "https://casino.com/cheap-pills/": ("casino.com", "/cheap-pills/", "com/", ALLOW),
@@ -57,7 +57,7 @@ def test_urls_are_split_and_the_longest_rule_overrides_the_model(spark, model):
 def test_odd_rows_are_all_judged(spark, model):
     long_url = "https://example.com/en/" + "x" * 100_000
     urls = [(1, None), (2, ""), (None, "no scheme"), (4, long_url), (4, long_url)]
-    pages = spark.createDataFrame([(*row, 0, 0) for row in urls], "id int, url string, host int, rule int")
+    pages = spark.createDataFrame(urls, "id int, url string").selectExpr("*", "0 host", "0 rule")
     judged = judge_urls(with_clashing_columns(pages), model, RULES).collect()
     assert [(row.host, row.path, row.rule) for row in judged[:3]] == [("", "", None)] * 3
     assert [(len(row.path), row.verdict) for row in judged[3:]] == [(100_004, BLOCK)] * 2

@@ -54,7 +54,7 @@ class LinearModel:
         return 0.5 + 0.5 * math.tanh(margin / 2)
 
 
-def fit_vectors(vectors: Sequence[SparseVector], targets: Sequence[float], size: int) -> LinearModel:
+def _descend(vectors: Sequence[SparseVector], targets: Sequence[float], size: int) -> LinearModel:
     """Minimise the cross-entropy to ``targets``, which may lie between 0 and 1.
 
     This is stochastic gradient descent in a fixed order with a rate that falls to zero. Without
@@ -88,5 +88,5 @@ def fit(
     vector = per_row(features, "struct<indices: array<int>, values: array<float>>", *inputs)
     examples = sample.select("draw", target.cast("double").alias("target"), vector.alias("vector"))
     table = examples.orderBy("draw").limit(most).toArrow().flatten()
-    vectors = map(SparseVector, table["vector.indices"].to_numpy(), table["vector.values"].to_numpy())
-    return fit_vectors(list(vectors), table["target"].to_pylist(), size)
+    indices, values = (table[f"vector.{name}"].to_numpy() for name in SparseVector._fields)
+    return _descend(list(map(SparseVector, indices, values)), table["target"].to_pylist(), size)

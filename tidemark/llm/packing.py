@@ -27,7 +27,7 @@ CAPACITY = 2048
 _ID_TYPE = np.dtype("<u4")
 _TEXT_BYTES_AT_ONCE = 16 << 20
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-_SLOT_COLUMNS = ("group", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
+_SLOT = ("group", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
@@ -86,8 +86,8 @@ def _slots(plan: Mapping[Configuration, int]) -> pa.Table:
             rows.append((length, first, end, count, sequence, offset))
             ranks[length], offset = end, offset + length * count
         sequence += copies
-    columns = np.array(rows, np.int64).reshape(-1, len(_SLOT_COLUMNS)).T
-    return pa.table(dict(zip(_SLOT_COLUMNS, columns)))
+    columns = np.array(rows, np.int64).reshape(-1, len(_SLOT)).T
+    return pa.table(dict(zip(_SLOT, columns)))
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

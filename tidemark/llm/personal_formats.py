@@ -153,12 +153,16 @@ def _number(kind: str, twin: Callable, value: str) -> Format:
 
 
 _YEAR, _MONTH, _DAY = r"(?P<year>(?:19|20)\d\d)", r"(?P<month>\d\d)", r"(?P<day>\d\d)"
+# A time may follow without a gap.
+_ISO_DATE = re.compile(rf"(?<!\d)(?P<value>{_YEAR}-{_MONTH}-{_DAY})(?!\d)", re.ASCII)
 _LABEL = "[A-Za-z0-9-]{1,63}"
-_EMAIL = rf"(?P<name>[\w.%+-]{{1,64}})@(?P<domain>{_LABEL}(?:\.{_LABEL}){{0,8}})\.(?P<top>[A-Za-z]{{2,24}})"
+_DOMAIN = rf"(?P<domain>{_LABEL}(?:\.{_LABEL}){{0,8}})\.(?P<top>[A-Za-z]{{2,24}})"
+_EMAIL = r"(?P<name>[\w.%+-]{1,64})@" + _DOMAIN
 _GROUPED_CARD = r"\d{4}(?P<gap>[ -])(?:\d{6}|\d{4}(?P=gap)\d{4})(?P=gap)\d{4,5}"
 _CARD = rf"\d{{16}}|[2-6]\d{{12,18}}|{_GROUPED_CARD}"
 _IBAN = r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d[A-Z0-9]{0,2})?)"
-_AMERICAN_PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+1(?: ?\d{3}){2} ?\d{4}"
+_AREA_CODE = r"(?:\(\d{3}\) ?|\d{3}[.-])"
+_AMERICAN_PHONE = r"(?:\+?1[ .-]?)?" + _AREA_CODE + r"\d{3}[ .-]\d{4}|\+1(?: ?\d{3}){2} ?\d{4}"
 _INTERNATIONAL_PHONE = r"\+[2-9]\d{0,2}(?: ?\(\d{1,4}\))?(?:[ .-]?\d){6,12}"
 _SECRET_NAME = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?"""
 
@@ -173,7 +177,7 @@ FORMATS = (
     _number("phone", _international_phone, _INTERNATIONAL_PHONE),
     _number("card", _card, _CARD),
     _number("social_security", _social_security, r"\d{3}-\d\d-\d{4}"),
-    Format("date", re.compile(rf"(?a)(?<!\d)(?P<value>{_YEAR}-{_MONTH}-{_DAY})(?!\d)"), _date("%F")),
+    Format("date", _ISO_DATE, _date("%Y-%m-%d")),
     _number("date", _date("%Y/%m/%d"), f"{_YEAR}/{_MONTH}/{_DAY}"),
     _number("date", _date("%d.%m.%Y"), rf"{_DAY}\.{_MONTH}\.{_YEAR}"),
     _number("date", _date("%m/%d/%Y"), f"{_MONTH}/{_DAY}/{_YEAR}"),
