@@ -53,7 +53,7 @@ def test_a_large_date_keeps_several_files_and_a_second_run_rewrites_nothing(spar
     assert data_files(table.path) == compacted
 
 
-def test_a_compaction_that_dies_loses_and_doubles_nothing(spark, awkward_dir, tmp_path, monkeypatch):
+def test_a_compaction_that_dies_changes_no_row(spark, awkward_dir, tmp_path, monkeypatch):
     logs = read_table(spark, awkward_dir, "app_logs").filter("day(received_at) <= 3")
     table = upkeep.append_deliveries(logs, str(tmp_path / "archive"))
     with monkeypatch.context() as patch, pytest.raises(Outage):
@@ -83,8 +83,8 @@ def test_only_the_latest_change_tells_whether_a_user_is_deleted(spark):
 
 @pytest.mark.parametrize("dies_first", [False, True])
 def test_no_file_keeps_an_erased_row(spark, tmp_path, monkeypatch, dies_first):
-    users_by_day = {MAR_1: [7, 7, 8, 1, None], MAR_2: [7], MAR_3: [1, 1]}
-    rows = [log_row(f"{day}T10:00:00", user_id=n) for day in users_by_day for n in users_by_day[day]]
+    callers = {MAR_1: [7, 7, 8, 1, None], MAR_2: [7], MAR_3: [1, 1]}
+    rows = [log_row(f"{day}T10:00:00", user_id=n) for day in callers for n in callers[day]]
     logs, users = frame(spark, "app_logs", rows), spark.range(7, 10).toDF("user_id")
     table = upkeep.store_by_delivery(logs, str(tmp_path / "logs"))
     untouched = data_files(f"{table.path}/delivery_date={MAR_3}")

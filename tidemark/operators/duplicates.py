@@ -18,9 +18,14 @@ def first_per_request(logs: DataFrame) -> DataFrame:
     then by id, and combined on the map side both times.
     """
     has_id = F.coalesce(F.col("request_id") != "", F.lit(False))
+    # Rows without an id are grouped with their exact copies in one split, and spelled out again.
+    own_group = F.when(~has_id, F.struct(*_CONTENT, "received_at", F.spark_partition_id()))
+    repeats = F.when(has_id, F.array("copies")).otherwise(
+        F.array_repeat(F.lit(1).cast("bigint"), F.col("copies").cast("int"))
+    )
     first = F.min(F.struct("received_at", *nulls_last(*_CONTENT)))
     return (
-        logs.withColumn("own_group", F.when(~has_id, F.monotonically_increasing_id()))
+        logs.withColumn("own_group", own_group)
         .groupBy(*LOG_FIELDS, "own_group")
         .agg(F.min("received_at").alias("received_at"), F.count("*").alias("copies"))
         .groupBy("request_id", "own_group")
@@ -28,7 +33,7 @@ def first_per_request(logs: DataFrame) -> DataFrame:
         .select(
             "request_id",
             *[f"first.{name}" for name in (*_CONTENT, "received_at")],
-            "copies",
+            F.explode(repeats).alias("copies"),
             "variants",
         )
     )
