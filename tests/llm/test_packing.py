@@ -59,7 +59,6 @@ def count_gapless_sequences(rows, capacity: int = 2048) -> int:
     for pieces in sequences.values():
         offsets, lengths = zip(*sorted(pieces))
         assert offsets == (0, *accumulate(lengths[:-1])) and sum(lengths) <= capacity
-    assert set(sequences) == set(range(len(sequences)))
     return len(sequences)
 
 
@@ -145,7 +144,8 @@ def test_assembled_sequences_give_the_documents_back(spark):
 
 
 def test_a_hot_length_is_packed_alike_under_any_partitioning(spark, setting):
-    pieces = with_clashing_columns(spark.range(3_000)).drop("length")
+    pieces = spark.range(3_000).selectExpr("id", "nullif(id % 7, 0) AS split")
+    pieces = with_clashing_columns(pieces).drop("length")
     pieces = pieces.selectExpr(
         "*", "id AS doc_id", "0 AS piece", "IF(id % 3 = 0, 6, 5) AS length", "9 AS offset"
     )
@@ -157,6 +157,20 @@ def test_a_hot_length_is_packed_alike_under_any_partitioning(spark, setting):
         pack_pieces(pieces, capacity=5)
 
 
+def test_sequences_follow_the_order_of_the_files(spark, tmp_path):
+    # Later files are larger, and Spark reads the largest first.
+    docs = spark.range(0, 20_000, numPartitions=10).selectExpr(
+        "id AS doc_id",
+        "repeat(' a', 255 + 256 * pmod(hash(id), 5)) AS text",
+        "repeat(sha2(string(id), 256), id DIV 2000) AS padding",
+    )
+    docs.write.parquet(str(tmp_path / "docs"), compression="none")
+    rows = packing_layout(spark.read.parquet(str(tmp_path / "docs"))).collect()
+    files = np.array([row.doc_id // 2_000 for row in sorted(rows, key=lambda row: row.sequence_id)])
+    assert np.mean(files == np.arange(20_000) // 2_000) > 0.9
+    count_gapless_sequences(rows)
+
+
 def test_odd_rows(spark):
     rows = packing_layout(odd_corpus(spark)).collect()
     assert_same_rows([row[:5] for row in rows], plain_pieces(odd_documents()))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +38,18 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
+def stored_order(docs: DataFrame) -> Column:
+    """A key that sorts the splits of a table as its files do, which Spark's partitions need not.
+
+    Rows that do not come from one table of files go by their partitions.
+    """
+    try:
+        file = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.spark_partition_id()
+    return F.struct(file["file_path"].alias("file"), file["file_block_start"].alias("start"))
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once for all its uses in ``body``, also those inside array functions."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

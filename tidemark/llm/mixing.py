@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.corpus import bind, whole_row, whole_text
 from tidemark.llm.running_totals import lane_totals, with_amount_before
 from tidemark.scratch import checkpointed
+from tidemark.session import shuffle_tasks
 
 Schedule = Sequence[float]
 
@@ -114,12 +115,14 @@ def _targets(lanes: DataFrame, curriculum: Curriculum) -> DataFrame:
 
 
 def _sized(docs: DataFrame, *carried: Column | str) -> DataFrame:
+    """Order each source by a hash, whose leading bits cut even the largest into even lanes."""
+    lane_bits = shuffle_tasks(docs.sparkSession).bit_length()
     return docs.select(
         *carried,
         F.struct("source").alias("group"),
         F.regexp_count(whole_text(), F.lit(_WORD)).cast("bigint").alias("amount"),
         F.xxhash64("doc_id", whole_text()).alias("draw"),
-    )
+    ).withColumn("lane", F.shiftright("draw", 64 - lane_bits))
 
 
 def _with_positions(sized: DataFrame, curriculum: Curriculum) -> DataFrame:

@@ -1,36 +1,43 @@
 """Pack documents into training sequences of a fixed length, cutting only those that must be cut.
 
 The packing is planned on the histogram of piece lengths, which has one entry per possible length
-however large the corpus is. The plan lists the places that each length has. Spark numbers the
-pieces of each length and looks their places up, so every piece may share a sequence with any other.
+however large the corpus is. Spark then numbers the pieces of each length in the order of the input
+and deals them evenly to the configurations that use this length. So the sequences of every
+configuration are spread over the whole input, and a training order outlasts the packing.
 """
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tidemark.functions.general import exact_product
 from tidemark.llm.batches import binary_array, offsets_of, ranges, slices_by_size
 from tidemark.llm.configuration_lp import Configuration, plan_sequences
 from tidemark.llm.corpus import whole_row, whole_text
 from tidemark.llm.running_totals import lane_totals, with_amount_before
 from tidemark.llm.tokens import WordEncoder, check_byte_level_bpe
 from tidemark.scratch import checkpointed
+from tidemark.sources.tables import literal_table
 
 CAPACITY = 2048
 
 _ID_TYPE = np.dtype("<u4")
 _TEXT_BYTES_AT_ONCE = 16 << 20
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-_SLOT = ("group", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
+# A slot is the places for one length in all the sequences of one configuration.
+_SLOT = ("configuration", "sequences", "per_sequence", "offset")
 
 
-def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
+def _pieces(
+    docs: pa.RecordBatch, ids: np.ndarray, sizes: np.ndarray, capacity: int
+) -> pa.RecordBatch:
     counts = -(-sizes // capacity)
     owner = np.repeat(np.arange(len(sizes)), counts)
     piece = ranges(np.zeros_like(counts), counts)
@@ -38,17 +45,22 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int
     start = np.maximum(end - capacity, 0)
     return pa.record_batch(
         {
-            "doc_id": doc_ids.take(owner),
+            "doc_id": docs["doc_id"].take(owner),
             "piece": piece.astype(np.int32),
             "start": start,
             "length": end - start,
             "ids": binary_array(ids, offsets_of(end - start) * _ID_TYPE.itemsize),
+            "split": docs["split"].take(owner),
         }
     )
 
 
 def cut_into_pieces(
-    docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = 0
+    docs: DataFrame,
+    tokenizer_file: str,
+    capacity: int = CAPACITY,
+    end_id: int = 0,
+    split: Column | None = None,
 ) -> DataFrame:
     """Tokenize whole documents, append ``end_id``, and cut those longer than ``capacity``.
 
@@ -57,6 +69,7 @@ def cut_into_pieces(
     integers. A null or empty text is the end id alone. Repeated rows and rows without an id give
     pieces like any other. Other columns are ignored, and no rows give no rows.
 
+    Pieces also get the ``split`` of the input that they come from, by default its partition.
     ``tokenizer_file``, a byte-level BPE, is read on the submitting machine and sent to the tasks.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
@@ -70,58 +83,93 @@ def cut_into_pieces(
             for part in slices_by_size(sizes, _TEXT_BYTES_AT_ONCE):
                 ids, offsets = encoder.encode(batch["text"][part])
                 ids = np.insert(ids, offsets[1:], end_id).astype(_ID_TYPE, copy=False)
-                yield _pieces(batch["doc_id"][part], ids, np.diff(offsets) + 1, capacity)
+                yield _pieces(batch[part], ids, np.diff(offsets) + 1, capacity)
 
     text = F.make_valid_utf8(whole_text()).alias("text")
-    return docs.select(F.col("doc_id").cast("bigint"), text).mapInArrow(cut, _PIECE)
+    split = F.spark_partition_id() if split is None else split
+    texts = docs.select(F.col("doc_id").cast("bigint"), text, split.alias("split"))
+    return texts.mapInArrow(cut, StructType.fromDDL(_PIECE).add(texts.schema["split"]))
 
 
-def _slots(plan: Mapping[Configuration, int]) -> pa.Table:
-    """List which ranks of each length fill which sequences: a row per length of a configuration."""
-    rows, ranks, sequence = [], Counter(), 0
-    for configuration, copies in plan.items():
+def _slots(spark: SparkSession, plan: Mapping[Configuration, int]) -> DataFrame:
+    """List the ``slots`` of each length, which is the ``group``, and the ``places`` in them."""
+    slots, places = defaultdict(list), defaultdict(int)
+    for number, (configuration, sequences) in enumerate(plan.items()):
         offset = 0
         for length, count in configuration:
-            first, end = ranks[length], ranks[length] + copies * count
-            rows.append((length, first, end, count, sequence, offset))
-            ranks[length], offset = end, offset + length * count
-        sequence += copies
-    columns = np.array(rows, np.int64).reshape(-1, len(_SLOT)).T
-    return pa.table(dict(zip(_SLOT, columns)))
+            slots[length].append(dict(zip(_SLOT, (number, sequences, count, offset))))
+            places[length] += sequences * count
+            offset += length * count
+    rows = [{"group": length, "places": places[length], "slots": slots[length]} for length in slots]
+    slot = ", ".join(f"{name}: bigint" for name in _SLOT)
+    return literal_table(spark, rows, f"group bigint, places bigint, slots array<struct<{slot}>>")
+
+
+def _scaled(number: Column, numerator: Column, denominator: Column) -> Column:
+    """Round ``number * numerator / denominator`` to a whole number, without overflow."""
+    doubled = 2 * exact_product(number, numerator) + denominator
+    return F.call_function("div", doubled, 2 * denominator)
+
+
+def _dealt(rank: Column, places: Column, slots: Column) -> Column:
+    """The ``slot`` of the piece with this rank among those of its length, and its ``rank`` there.
+
+    Each slot in turn takes its share, evenly spaced, of the pieces that the earlier ones left.
+    """
+
+    def state(rank: Column, places: Column, slot: Column) -> Column:
+        return F.struct(rank.alias("rank"), places.alias("places"), slot.alias("slot"))
+
+    def offer(so_far: Column, slot: Column) -> Column:
+        rank, places = so_far["rank"], so_far["places"]
+        share = slot["sequences"] * slot["per_sequence"]
+        taken = _scaled(rank, share, places)
+        return (
+            F.when(so_far["slot"].isNotNull(), so_far)
+            .when(_scaled(rank + 1, share, places) > taken, state(taken, share, slot))
+            .otherwise(state(rank - taken, places - share, so_far["slot"]))
+        )
+
+    return F.aggregate(slots, state(rank, places, F.get(slots, -1)), offer)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there, using as few sequences as it can.
 
-    The pieces need ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``. Their other
-    columns are carried along, except any with one of the two new names. Sequences are numbered from
-    zero and filled without gaps. Repeated pieces each get a place, and reruns agree.
+    The pieces need ``doc_id``, ``piece``, a ``length`` from 1 to ``capacity`` and a ``split``,
+    which is dropped. Their other columns stay, except any with one of the two new names. Sequences
+    are filled without gaps. Their ids rise with the splits that their pieces come from, the more
+    closely the larger the corpus is. Repeated pieces each get a place, and reruns agree.
     """
     numbered = checkpointed(
         pieces.drop("sequence_id", "offset").select(
-            whole_row(),
+            whole_row().dropFields("split").alias("row"),
             F.col("length").cast("bigint").alias("group"),
+            F.struct("split").alias("lane"),
             F.xxhash64("doc_id", "piece").alias("draw"),
             F.lit(1).alias("amount"),
         )
     )
-    length = F.when(F.col("group").between(1, capacity), F.col("group")).otherwise(0)
-    demand = np.zeros(capacity + 1, np.int64)
-    for size, count in numbered.groupBy(length).count().collect():
+    length, demand = F.col("group"), np.zeros(capacity + 1, np.int64)
+    histogram = numbered.groupBy(F.when(length.between(1, capacity), length).otherwise(0)).count()
+    for size, count in histogram.collect():
         demand[size] = count
     if demand[0]:
         raise ValueError(f"{demand[0]} pieces have no length between 1 and {capacity}")
 
-    # Each step of the solver half settles a length, so the capacity bounds the size of the plan.
-    slots = pieces.sparkSession.createDataFrame(_slots(plan_sequences(demand)))
+    plan = plan_sequences(demand)
+    rank, slot = F.col("place.rank"), F.col("place.slot")
+    copy = F.call_function("div", rank, slot["per_sequence"])
+    time = _scaled(2 * copy + 1, F.lit(sum(plan.values())), 2 * slot["sequences"])
     return (
         with_amount_before(numbered, lane_totals(numbered))
-        .join(F.broadcast(slots), "group")
-        .where("before >= first_rank AND before < end_rank")
-        .selectExpr(
+        # Each step of the solver half settles a length, so the capacity bounds the plan's size.
+        .join(F.broadcast(_slots(pieces.sparkSession, plan)), "group")
+        .withColumn("place", _dealt(F.col("before"), F.col("places"), F.col("slots")))
+        .select(
             "row.*",
-            "first_sequence + (before - first_rank) DIV per_sequence AS sequence_id",
-            "first_offset + (before - first_rank) % per_sequence * `group` AS offset",
+            (time * len(plan) + slot["configuration"]).alias("sequence_id"),
+            (slot["offset"] + rank % slot["per_sequence"] * length).alias("offset"),
         )
     )
 

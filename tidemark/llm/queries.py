@@ -6,7 +6,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.corpus import read_documents
+from tidemark.llm.corpus import read_documents, stored_order
 from tidemark.llm.exact_dedup import find_exact_copies
 from tidemark.llm.line_dedup import MIN_SITES, remove_boilerplate_lines
 from tidemark.llm.mixing import Curriculum, plan_mix
@@ -71,7 +71,7 @@ def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     The tokenizer's folder defaults to the one in the environment variable ``TOKENIZER_DIR``.
     """
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = cut_into_pieces(docs, tokenizer_file)
+    pieces = cut_into_pieces(docs, tokenizer_file, split=stored_order(docs))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 

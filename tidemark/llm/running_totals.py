@@ -1,20 +1,13 @@
 """Running totals within groups that are too large for one task.
 
-Rows have a non-null ``group``, an ``amount`` and a ``draw``, an evenly spread 64-bit hash that
-orders them. The leading bits of the draw cut each group into lanes. A row's running total is that
-of the lanes before its own plus that within its lane, so no task sorts more than a lane.
+Rows have an ``amount`` and a non-null ``group``, within which they are ordered by ``lane`` and then
+by ``draw``. A row's running total is that of the lanes before its own plus that within its lane, so
+no task sorts more than a lane.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidemark.session import shuffle_tasks
-
-
-def _with_lane(rows: DataFrame) -> DataFrame:
-    bits = shuffle_tasks(rows.sparkSession).bit_length()
-    return rows.withColumn("lane", F.shiftright("draw", 64 - bits))
-
 
 def _amount_before(window: WindowSpec) -> Column:
     so_far = F.sum("amount").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -23,7 +16,7 @@ def _amount_before(window: WindowSpec) -> Column:
 
 def lane_totals(rows: DataFrame) -> DataFrame:
     """Sum the ``amount`` of every ``group`` and ``lane``."""
-    return _with_lane(rows).groupBy("group", "lane").agg(F.sum("amount").alias("amount"))
+    return rows.groupBy("group", "lane").agg(F.sum("amount").alias("amount"))
 
 
 def with_amount_before(rows: DataFrame, lanes: DataFrame) -> DataFrame:
@@ -35,8 +28,7 @@ def with_amount_before(rows: DataFrame, lanes: DataFrame) -> DataFrame:
     within_lane = _amount_before(Window.partitionBy("group", "lane").orderBy("draw"))
     starts = lanes.withColumn("lane_start", lane_start).drop("amount")
     return (
-        _with_lane(rows)
-        .join(starts.hint("shuffle_merge"), ["group", "lane"])
+        rows.join(starts.hint("shuffle_merge"), ["group", "lane"])
         .withColumn("before", F.col("lane_start") + within_lane)
         .drop("lane", "lane_start")
     )
