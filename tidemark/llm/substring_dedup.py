@@ -41,65 +41,86 @@ MIN_BYTES = 100
 
 _BLOCKS_PER_BUCKET = 4
 _CONTEXT_BYTES_AT_ONCE = 1 << 20
-_TALLY = "block int, triggers array<bigint>, counts array<bigint>"
+_TRIGGERS = "bucket int, block int, hashes array<int>"
+_FIRSTS = "block int, starts array<int>, sizes array<int>"
 _CONTEXT = "context binary, lead int, shard int, start int, doc_id bigint, block int"
 _RESULT = "doc_id bigint, kept binary, removed array<struct<start: bigint, end: bigint>>"
 
 
+class _Layout(NamedTuple):
+    """How text is parsed, in how many buckets triggers are counted, and when one is crowded."""
+
+    parser: Parser
+    buckets: int
+    shard_phrases: int
+
+
 class _Block(NamedTuple):
-    """The documents of a block in a fixed order, their phrases, and the hashes of the triggers."""
+    """The documents of a block in a fixed order, their phrases, and the ids of the triggers."""
 
     number: np.int32
-    ids: pa.Array
+    doc_ids: pa.Array
     data: np.ndarray
     offsets: np.ndarray
     phrases: Phrases
-    hashes: np.ndarray
+    trigger_ids: np.ndarray
+
 
+def _trigger_ids(buckets: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Buckets multiply with the corpus, so within one, 32 bits of hash are enough at any size."""
+    return buckets.astype(np.int64) << 32 | hashes.astype(np.uint32)
 
-def _parsed(parser: Parser, docs: pa.Table) -> _Block:
+
+def _parsed(layout: _Layout, docs: pa.Table) -> _Block:
     docs = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     data, offsets = bytes_and_offsets(docs["text"].combine_chunks())
-    phrases = parser.parse(data, offsets)
-    hashes = hash_strings(data, phrases.trigger, parser.trigger_width)
+    phrases = layout.parser.parse(data, offsets)
+    hashes = hash_strings(data, phrases.trigger, layout.parser.trigger_width)
+    trigger_ids = _trigger_ids((hashes >> 32) % layout.buckets, hashes)
     number = np.int32(docs["block"][0].as_py())
-    return _Block(number, docs["doc_id"].combine_chunks(), data, offsets, phrases, hashes)
+    return _Block(number, docs["doc_id"].combine_chunks(), data, offsets, phrases, trigger_ids)
 
 
-def _packed(key: str, keys: np.ndarray, triggers: np.ndarray, counts: np.ndarray) -> pa.Table:
-    """Gather the triggers and counts into one row per key, which shuffles in half the bytes."""
+def _packed(key: str, keys: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """Gather the columns into one row of lists per key, which shuffles in far fewer bytes."""
     order = np.argsort(keys, kind="stable")
     distinct, sizes = np.unique(keys, return_counts=True)
     as_lists = partial(pa.ListArray.from_arrays, offsets_of(sizes))
-    lists = {"triggers": as_lists(triggers[order]), "counts": as_lists(counts[order])}
+    lists = {name: as_lists(values[order].astype(np.int32)) for name, values in columns.items()}
     return pa.table({key: distinct.astype(np.int32), **lists})
 
 
-def _unpacked(tallies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return tuple(pc.list_flatten(tallies[name]).to_numpy() for name in ("triggers", "counts"))
+def _unpacked(table: pa.Table, name: str) -> np.ndarray:
+    return pc.list_flatten(table[name]).to_numpy()
+
 
+def _per_hash(table: pa.Table, name: str) -> np.ndarray:
+    return np.repeat(table[name].to_numpy(), pc.list_value_length(table["hashes"]).to_numpy())
 
-def _count_triggers(parser: Parser, buckets: int, docs: pa.Table) -> pa.Table:
-    block = _parsed(parser, docs)
-    triggers, counts = np.unique(block.hashes, return_counts=True)
-    tallies = _packed("bucket", triggers % buckets, triggers, counts)
+
+def _count_triggers(layout: _Layout, docs: pa.Table) -> pa.Table:
+    block = _parsed(layout, docs)
+    ids, counts = np.unique(block.trigger_ids, return_counts=True)
+    tallies = _packed("bucket", ids >> 32, hashes=ids, counts=counts)
     return tallies.append_column("block", [np.full(len(tallies), block.number)])
 
 
-def _repeated_triggers(tallies: pa.Table) -> pa.Table:
-    """Tell each block the corpus counts of those of its triggers that occur more than once."""
-    triggers, counts = _unpacked(tallies)
-    sizes = pc.list_value_length(tallies["triggers"]).to_numpy()
-    blocks = np.repeat(tallies["block"].to_numpy(), sizes)
-    numbers = np.unique(triggers, return_inverse=True)[1]
-    totals = np.bincount(numbers, counts).astype(np.int64)[numbers]
-    return _packed("block", blocks[totals > 1], triggers[totals > 1], totals[totals > 1])
+def _repeated_triggers(layout: _Layout, tallies: pa.Table) -> pa.Table:
+    """Tell each block which of its triggers in one bucket are repeated, and if they are crowded."""
+    hashes = _unpacked(tallies, "hashes")
+    numbers = np.unique(hashes, return_inverse=True)[1]
+    totals = np.bincount(numbers, _unpacked(tallies, "counts"))[numbers]
+    repeated = totals > 1
+    blocks, crowded = _per_hash(tallies, "block")[repeated], totals[repeated] > layout.shard_phrases
+    found = _packed("block", blocks, hashes=hashes[repeated], crowded=crowded)
+    return found.append_column("bucket", tallies["bucket"][: len(found)])
 
 
-def _corpus_counts(block: _Block, repeated: pa.Table) -> np.ndarray:
-    triggers, counts = _unpacked(repeated)
-    found = pc.index_in(block.hashes, pa.array(triggers)).fill_null(len(triggers))
-    return np.append(counts, 1)[found.to_numpy()]
+def _suspects(block: _Block, repeated: pa.Table) -> tuple[Phrases, np.ndarray]:
+    """The phrases of a block whose trigger is repeated, and for each whether that is crowded."""
+    ids = _trigger_ids(_per_hash(repeated, "bucket"), _unpacked(repeated, "hashes"))
+    found = pc.index_in(block.trigger_ids, pa.array(ids)).fill_null(-1).to_numpy()
+    return block.phrases.take(found >= 0), _unpacked(repeated, "crowded")[found[found >= 0]] > 0
 
 
 def _distinct_contexts(contexts: pa.Table) -> pa.Table:
@@ -126,17 +147,16 @@ def _spelled_out(parser: Parser, data: np.ndarray, phrases: Phrases, split: np.n
     return _distinct_contexts(pa.table(contexts))
 
 
-def _block_contexts(parser: Parser, limit: int, docs: pa.Table, repeated: pa.Table) -> pa.Table:
+def _block_contexts(layout: _Layout, docs: pa.Table, repeated: pa.Table) -> pa.Table:
     """The first occurrence in a block of each context whose trigger is repeated in the corpus."""
-    block = _parsed(parser, docs)
-    counts = _corpus_counts(block, repeated)
-    phrases, split = block.phrases.take(counts > 1), counts[counts > 1] > limit
+    parser, block = layout.parser, _parsed(layout, docs)
+    phrases, split = _suspects(block, repeated)
     sizes = parser.depth * np.where(split, phrases.last - phrases.first + 1, 1)
     parts = list(slices_by_size(sizes, _CONTEXT_BYTES_AT_ONCE)) or [slice(0)]
     tables = [_spelled_out(parser, block.data, phrases.take(part), split[part]) for part in parts]
     contexts = _distinct_contexts(pa.concat_tables(tables))
     owners = np.searchsorted(block.offsets, contexts["start"].to_numpy(), side="right") - 1
-    ids = block.ids.fill_null(np.iinfo(np.int64).max).take(owners)
+    ids = block.doc_ids.fill_null(np.iinfo(np.int64).max).take(owners)
     numbers = np.full(len(contexts), block.number)
     return contexts.append_column("doc_id", ids).append_column("block", [numbers])
 
@@ -162,20 +182,21 @@ def _first_windows(parser: Parser, batches: Iterator[pa.RecordBatch]) -> Iterato
         # A spare column keeps the runs of neighbouring contexts apart.
         low, high = _runs(np.pad(is_first, [(0, 0), (0, 1)]).ravel())
         rows, lead = np.divmod(low, is_first.shape[1] + 1)
-        end = shards["start"].to_numpy()[rows] - lead + 1
-        yield pa.record_batch(
-            {"block": shards["block"].take(rows), "start": end - (high - low), "end": end}
-        )
+        sizes = high - low
+        starts = shards["start"].to_numpy()[rows] - lead - sizes + 1
+        blocks = shards["block"].to_numpy()[rows]
+        yield from _packed("block", blocks, starts=starts, sizes=sizes).to_batches()
 
 
-def _cut_repeats(parser: Parser, docs: pa.Table, findings: pa.Table) -> pa.Table:
+def _cut_repeats(layout: _Layout, docs: pa.Table, findings: pa.Table) -> pa.Table:
     """Cut a block's documents, given its repeated triggers and its ranges of first windows."""
-    block = _parsed(parser, docs)
+    block = _parsed(layout, docs)
     size, offsets = len(block.data), block.offsets
-    suspects = block.phrases.take(_corpus_counts(block, findings) > 1)
-    firsts = (findings[name].drop_null().to_numpy() for name in ("start", "end"))
-    starts, ends = _runs(_flags(size, suspects.first, suspects.last + 1) & ~_flags(size, *firsts))
-    ends = ends + parser.depth - 1
+    suspects, _ = _suspects(block, findings)
+    firsts = _unpacked(findings, "starts")
+    is_first = _flags(size, firsts, firsts + _unpacked(findings, "sizes"))
+    starts, ends = _runs(_flags(size, suspects.first, suspects.last + 1) & ~is_first)
+    ends = ends + layout.parser.depth - 1
 
     owners = np.searchsorted(offsets, starts, side="right") - 1
     opens = np.ones(len(starts), bool)
@@ -188,7 +209,7 @@ def _cut_repeats(parser: Parser, docs: pa.Table, findings: pa.Table) -> pa.Table
     spans = pa.StructArray.from_arrays(bounds, ["start", "end"])
     return pa.table(
         {
-            "doc_id": block.ids,
+            "doc_id": block.doc_ids,
             "kept": binary_array(block.data[~_flags(size, starts, ends)], kept_offsets),
             "removed": pa.ListArray.from_arrays(spans_before, spans),
         }
@@ -219,17 +240,19 @@ def remove_repeated_passages(
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().cast("binary").alias("text"))
     total_bytes = texts.select(F.sum(F.length("text").cast("bigint") + 16)).first()[0] or 0
     block_count = max(tasks, -(-total_bytes // block_bytes))
-    buckets = max(tasks, block_count // _BLOCKS_PER_BUCKET)
+    layout = _Layout(parser, max(tasks, block_count // _BLOCKS_PER_BUCKET), shard_phrases)
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(block_count)).cast("int")
     # All three passes read this one shuffle.
     blocks = texts.withColumn("block", block).repartition(tasks, "block").groupBy("block")
 
     tallies = blocks.applyInArrow(
-        lambda docs: _count_triggers(parser, buckets, docs), f"bucket int, {_TALLY}"
+        lambda docs: _count_triggers(layout, docs), f"{_TRIGGERS}, counts array<int>"
+    )
+    repeated = tallies.groupBy("bucket").applyInArrow(
+        lambda counts: _repeated_triggers(layout, counts), f"{_TRIGGERS}, crowded array<int>"
     )
-    repeated = tallies.groupBy("bucket").applyInArrow(_repeated_triggers, _TALLY)
     contexts = blocks.cogroup(repeated.groupBy("block")).applyInArrow(
-        lambda docs, found: _block_contexts(parser, shard_phrases, docs, found), _CONTEXT
+        lambda docs, found: _block_contexts(layout, docs, found), _CONTEXT
     )
     dictionary = (
         contexts.repartition("shard")
@@ -237,10 +260,12 @@ def remove_repeated_passages(
         .agg(F.min(F.struct("doc_id", "block", "start")).alias("first"))
         .select("shard", "context", "lead", "first.*")
     )
-    firsts = dictionary.sortWithinPartitions("shard").mapInArrow(
-        partial(_first_windows, parser), "block int, start bigint, end bigint"
+    sorted_shards = dictionary.sortWithinPartitions("shard")
+    firsts = sorted_shards.mapInArrow(partial(_first_windows, parser), _FIRSTS)
+    # Spark hands empty lists to Python much faster than null ones.
+    findings = repeated.withColumns({"starts": F.array(), "sizes": F.array()}).unionByName(
+        firsts.withColumns({"bucket": F.lit(0), "hashes": F.array(), "crowded": F.array()})
     )
-    findings = repeated.unionByName(firsts, allowMissingColumns=True)
     return blocks.cogroup(findings.groupBy("block")).applyInArrow(
-        lambda docs, found: _cut_repeats(parser, docs, found), _RESULT
+        lambda docs, found: _cut_repeats(layout, docs, found), _RESULT
     )
