@@ -2,9 +2,13 @@
 
 A *configuration* is a set of lengths that fit into one sequence together. The program asks how
 often to use each so that the demand for every length is met with the fewest sequences. There are
-far too many configurations to list, so multiplicative weights keep a price for every length and a
-knapsack finds the most valuable configuration under those prices. The fractional solution is then
-rounded, and the few pieces that rounding leaves over go where they fit best.
+far too many configurations to list. So every length has a weight, and a pass meets the demand with
+the configurations that a knapsack finds most valuable under those weights. Then each weight is
+multiplied by how far the configurations of its length fell short of the best. At a fixed point all
+configurations in use are worth the same and none is worth more, which makes the solution optimal.
+Any weights also give a lower bound, and the passes end when a solution comes close to it.
+
+The fractional solution is then rounded, and the pieces that this leaves over go where they fit best.
 
 Time and memory depend on the capacity of a sequence, not on the number of pieces.
 """
@@ -19,13 +23,17 @@ Configuration = tuple[tuple[int, int], ...]
 
 # One step meets at most this share of any length's demand.
 _STEP = 0.5
-# Meeting all of a length's demand lowers its weight by this power of e.
+# Within a pass, meeting all of a length's demand lowers its price by this power of e.
 _RATE = 0.001
 # Weights start at this power of the length, since long pieces are the harder ones to place.
 _FIRST_POWER = 1.003
 # Prices are the weights in whole units, this many to a token. Their sums are exact, and an entry
 # of the knapsack table can be corrected only a few times in a phase.
 _UNITS = 8
+# The passes end within this share of the lower bound.
+_GAP = 0.001
+# Failing that, the best of so many passes is taken, or of fewer if they have many lengths each.
+_MAX_PASSES, _LENGTHS_IN_ALL_PASSES = 30, 12_000
 
 
 def _gains(prices: np.ndarray, best: np.ndarray, room: int) -> np.ndarray:
@@ -61,24 +69,51 @@ def configuration_worth(goal: float, prices: np.ndarray, best: np.ndarray) -> Co
     return tuple(sorted(Counter(chosen).items(), reverse=True))
 
 
-def solve_fractionally(demand: np.ndarray) -> dict[Configuration, float]:
-    """Meet ``demand``, a count for each length from zero to the capacity, with few sequences."""
-    weights = np.where(demand > 0, _UNITS * np.arange(len(demand)) ** _FIRST_POWER, -np.inf)
+def _meet_demand(demand: np.ndarray, weights: np.ndarray) -> Counter[Configuration]:
+    """One pass: keep adding a most valuable configuration of the lengths that are still needed."""
+    prices = np.where(demand > 0, _UNITS * np.maximum(weights, 1), -np.inf)
     unmet, amounts = demand.astype(float), Counter()
-    while (best := knapsack_values(np.floor(weights)))[-1]:
+    while (best := knapsack_values(np.floor(prices)))[-1]:
         # A phase takes every configuration that is within a token's price of the best.
         goal = max(best[-1] - _UNITS + 1, 1)
-        while configuration := configuration_worth(goal, np.floor(weights), best):
+        while configuration := configuration_worth(goal, np.floor(prices), best):
             amount = min(min(_STEP * demand[size], unmet[size]) / n for size, n in configuration)
             amounts[configuration] += amount
             for length, count in configuration:
                 unmet[length] -= amount * count
-                weights[length] *= math.exp(-_RATE * amount * count / demand[length])
+                prices[length] *= math.exp(-_RATE * amount * count / demand[length])
                 if unmet[length] < 0.01:
-                    weights[length] = -np.inf
+                    prices[length] = -np.inf
     return amounts
 
 
+def _shortfalls(amounts: dict[Configuration, float], weights: np.ndarray) -> np.ndarray:
+    """For each length, the mean factor by which its configurations miss a full sequence's worth."""
+    pieces, factors = np.zeros(len(weights)), np.zeros(len(weights))
+    for configuration, amount in amounts.items():
+        worth = sum(weights[length] * count for length, count in configuration)
+        for length, count in configuration:
+            pieces[length] += amount * count
+            factors[length] += amount * count * (len(weights) - 1) / worth
+    return np.divide(factors, pieces, out=np.ones(len(weights)), where=pieces > 0)
+
+
+def solve_fractionally(demand: np.ndarray) -> dict[Configuration, float]:
+    """Meet ``demand``, a count for each length from zero to the capacity, with few sequences."""
+    lengths = np.arange(len(demand))
+    weights = np.where(demand > 0, lengths**_FIRST_POWER, 0)
+    solution, sequences, bound = {}, math.inf, demand @ lengths / lengths[-1]
+    for _ in range(min(_MAX_PASSES, 1 + _LENGTHS_IN_ALL_PASSES // (1 + np.count_nonzero(demand)))):
+        amounts = _meet_demand(demand, weights)
+        if amounts.total() < sequences:
+            solution, sequences = amounts, amounts.total()
+        if sequences < (1 + _GAP) * bound + 1:
+            break
+        weights *= _shortfalls(amounts, weights)
+        bound = max(bound, demand @ weights / knapsack_values(weights)[-1])
+    return solution
+
+
 def _room(configuration: Configuration, capacity: int) -> int:
     return capacity - sum(length * count for length, count in configuration)
 
