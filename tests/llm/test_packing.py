@@ -85,6 +85,11 @@ def test_every_character_of_the_common_scripts_is_split_as_the_tokenizer_does():
     assert ENCODER.encode(pa.array([text]))[0].tolist() == plain_ids(text)
 
 
+def test_endless_words_and_gaps_are_encoded():
+    texts = ["a " + filler * 1_200_000 + " b" for filler in ("x", " ")]
+    assert ENCODER.encode(pa.array(texts))[0].tolist() == plain_ids(texts[0]) + plain_ids(texts[1])
+
+
 def test_a_tokenizer_that_rewrites_text_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         check_byte_level_bpe(json.dumps(json.loads(DEFINITION) | {"normalizer": {"type": "NFC"}}))
@@ -116,6 +121,13 @@ def test_the_program_is_optimal_where_best_fit_alone_is_not():
     assert count_planned_sequences(demand) == 9_000
 
 
+def test_the_weights_learn_to_save_short_pieces_for_the_long_ones():
+    # Four pieces of 25 fill a sequence exactly, but each piece of 70 needs one of them.
+    demand = np.zeros(101, np.int64)
+    demand[[70, 25]] = 4_000, 4_400
+    assert count_planned_sequences(demand) == 4_100
+
+
 def test_a_huge_corpus_is_planned_close_to_the_lower_bound():
     lengths = np.random.default_rng(1).lognormal(5, 1, 200_000).astype(int) % 512 + 1
     demand = np.bincount(lengths) * 100_000

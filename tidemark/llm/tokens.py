@@ -36,6 +36,8 @@ _ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
 _STARTS_A_WORD = np.isin(np.arange(256), [*_ALPHANUMERIC, *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 # A word in Latin, Greek or Cyrillic, on whose characters all versions of Unicode agree.
 _COMMON_WORD = r"^ [0-9A-Za-z\x{C0}-\x{4FF}][\x00-\x{4FF}]*$"
+# Merging a longer word can take tiktoken quadratic time.
+_LONGEST_COMMON_WORD = 256
 _IDS_AT_ONCE = 1 << 17
 
 
@@ -97,6 +99,7 @@ class WordEncoder:
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Return the ids of all words, and for each word where its ids start and their number."""
         common = pc.match_substring_regex(words, _COMMON_WORD).to_numpy(zero_copy_only=False)
+        common &= pc.binary_length(words).to_numpy() <= _LONGEST_COMMON_WORD
         for special in self._specials:
             common &= ~pc.match_substring(words, special).to_numpy(zero_copy_only=False)
         both = self._encode_any(words.filter(~common)), self._encode_common(words.filter(common))
