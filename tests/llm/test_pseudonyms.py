@@ -2,7 +2,7 @@
 
 import ipaddress
 import re
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -96,6 +96,16 @@ def test_values_side_by_side_get_the_same_twins_and_only_under_the_same_key(spar
     assert not {row.text for row in other} & set(twins.values())
 
 
+@pytest.mark.parametrize("layout", ["%Y-%m-%dT10:00", "%-m/%-d/%Y", "%B %-d, %Y", "%-d %B %Y"])
+def test_the_days_of_a_year_become_as_many_real_days_and_come_back(spark, layout):
+    days = [f"{date(2020, 1, 1) + timedelta(days):{layout}}" for days in range(366)]
+    result = pseudonymise(corpus(spark, numbered(days)), KEY)
+    twins = [row.text for row in result.collect()]
+    assert len({datetime.strptime(twin, layout.replace("%-", "%")) for twin in twins}) == 366
+    assert all(twin != day and len(twin) == len(day) for day, twin in zip(days, twins))
+    assert [row.text for row in restore(result, KEY).collect()] == days
+
+
 def test_credentials_keep_their_names(spark):
     texts = ["password=a1b2c3d4e5", 'TOKEN = "0123456789abcdef"', "AKIA" + "EXAMPLEONLYAAAAA"]
     for text, row, kept in zip(texts, hidden(spark, texts), (9, 9, 4)):

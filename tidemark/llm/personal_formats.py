@@ -1,6 +1,6 @@
 """The formats of personal data: how each is found, validated and permuted into a valid twin.
 
-A twin has the length and punctuation of the original. It depends on the value and not on how that
+A twin has the length and layout of the original. It depends on the value and not on how that
 is spaced or capitalised, so differently written mentions stay linked as well.
 """
 
@@ -14,6 +14,10 @@ from tidemark.llm.feistel import Permutation
 
 # The dates that are permuted among each other.
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
+# The English names of the months, by their numbers.
+_MONTHS = (
+    "- January February March April May June July August September October November December"
+).split()
 # The values of an address octet by its number of digits.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _LETTER_OR_DIGIT = re.compile("[A-Za-z0-9]")
@@ -104,24 +108,6 @@ def _ip_address(found: re.Match, permute: Permutation) -> str | None:
     return ".".join(map(str, permute.of_symbols("ip address", octets, alphabets)))
 
 
-def _date(layout: str, least_day: int = 1) -> Callable[[re.Match, Permutation], str | None]:
-    """Dates in one layout. One that is only recognised by a day above 12 keeps such a day."""
-
-    def fits(days: list[int]) -> bool:
-        return date.fromordinal(days[0]).day >= least_day
-
-    def twin(found: re.Match, permute: Permutation) -> str | None:
-        try:
-            day = date(int(found["year"]), int(found["month"]), int(found["day"])).toordinal()
-        except ValueError:
-            return None
-        if not fits([day]):
-            return None
-        return date.fromordinal(*permute.of_symbols("date", [day], [_DAYS], fits)).strftime(layout)
-
-    return twin
-
-
 def _email(found: re.Match, permute: Permutation) -> str:
     """Keep the top-level domain. Addresses of one domain stay in one domain."""
     name, domain, top = found["name"], found["domain"], found["top"]
@@ -152,9 +138,39 @@ def _number(kind: str, twin: Callable, value: str) -> Format:
     return _format(kind, twin, value, before=r"(?<!\d\.)", after=r"(?!\.\d)")
 
 
-_YEAR, _MONTH, _DAY = r"(?P<year>(?:19|20)\d\d)", r"(?P<month>\d\d)", r"(?P<day>\d\d)"
-# A time may follow without a gap.
-_ISO_DATE = re.compile(rf"(?<!\d)(?P<value>{_YEAR}-{_MONTH}-{_DAY})(?!\d)", re.ASCII)
+def _date(layout: str, least_day: int = 1) -> Format:
+    """Dates in one layout. Where its length varies, a date's twin is one of the same length.
+
+    A layout that only a day above 12 tells from another keeps such a day.
+    """
+
+    def written(ordinal: int) -> str:
+        day = date.fromordinal(ordinal)
+        return layout.format(year=day.year, month=day.month, day=day.day, name=_MONTHS[day.month])
+
+    def twin(found: re.Match, permute: Permutation) -> str | None:
+        def fits(days: list[int]) -> bool:
+            is_as_long = len(written(*days)) == len(found["value"])
+            return is_as_long and date.fromordinal(*days).day >= least_day
+
+        month = _MONTHS.index(found["name"]) if "{name}" in layout else int(found["month"])
+        try:
+            day = date(int(found["year"]), month, int(found["day"])).toordinal()
+        except ValueError:
+            return None
+        if written(day) != found["value"] or not fits([day]):
+            return None
+        return written(*permute.of_symbols("date", [day], [_DAYS], fits))
+
+    fields = {"year": r"(?:19|20)\d\d", "month": r"\d\d?", "day": r"\d\d?"}
+    fields["name"] = "|".join(_MONTHS[1:])
+    parts = string.Formatter().parse(layout)
+    value = "".join(f"{re.escape(text)}(?P<{name}>{fields[name]})" for text, name, _, _ in parts)
+    # A letter may follow, since a time does so without a gap.
+    pattern = rf"(?<!\d)(?<!\d\.)(?P<value>{value})(?!\.?\d)"
+    return Format("date", re.compile(pattern, re.ASCII), twin)
+
+
 _LABEL = "[A-Za-z0-9-]{1,63}"
 _DOMAIN = rf"(?P<domain>{_LABEL}(?:\.{_LABEL}){{0,8}})\.(?P<top>[A-Za-z]{{2,24}})"
 _EMAIL = r"(?P<name>[\w.%+-]{1,64})@" + _DOMAIN
@@ -177,11 +193,15 @@ FORMATS = (
     _number("phone", _international_phone, _INTERNATIONAL_PHONE),
     _number("card", _card, _CARD),
     _number("social_security", _social_security, r"\d{3}-\d\d-\d{4}"),
-    Format("date", _ISO_DATE, _date("%Y-%m-%d")),
-    _number("date", _date("%Y/%m/%d"), f"{_YEAR}/{_MONTH}/{_DAY}"),
-    _number("date", _date("%d.%m.%Y"), rf"{_DAY}\.{_MONTH}\.{_YEAR}"),
-    _number("date", _date("%m/%d/%Y"), f"{_MONTH}/{_DAY}/{_YEAR}"),
-    _number("date", _date("%d/%m/%Y", least_day=13), f"{_DAY}/{_MONTH}/{_YEAR}"),
+    _date("{year}-{month:02}-{day:02}"),
+    _date("{year}/{month:02}/{day:02}"),
+    _date("{day:02}.{month:02}.{year}"),
+    _date("{month:02}/{day:02}/{year}"),
+    _date("{day:02}/{month:02}/{year}", least_day=13),
+    _date("{day}.{month}.{year}"),
+    _date("{month}/{day}/{year}"),
+    _date("{name} {day}, {year}"),
+    _date("{day} {name} {year}"),
 )
 # No format matches in a line without one of these.
 CLUE = "[0-9@]|A[KS]IA"

@@ -1,10 +1,10 @@
 """Replace personal data by look-alikes that keep their format and their links.
 
-Mail addresses, phone, card, bank account and social security numbers, IPv4 addresses, numeric
-dates and credentials are validated and then permuted within their format under a secret key. Equal
-values get equal pseudonyms in all documents and different values different ones, with no table of
-values and no shuffle. Whoever holds the key can undo the change, so the result is pseudonymous and
-not anonymous. Names and postal addresses are not recognised.
+Mail addresses, phone, card, bank account and social security numbers, IPv4 addresses, dates and
+credentials are validated and then permuted within their format under a secret key. Equal values get
+equal pseudonyms in all documents and different values different ones, with no table of values and
+no shuffle. Whoever holds the key can undo the change, so the result is pseudonymous and not
+anonymous. Names and postal addresses are not recognised.
 """
 
 import re
