@@ -1,4 +1,4 @@
-"""Tables whose readers never meet a half-written state."""
+"""Tables that stay whole wherever their writer stops."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
