@@ -165,8 +165,9 @@ def _judge(
     if not measures["total_rows"]:
         return Run(mark, latest_time, measures)
 
-    schema = SchemaCheck.of(expected, intake.fields_named(expected.names))
-    extras = (field.name for field in intake.all_fields() if field.name not in expected.names)
+    names = set(expected.names)
+    schema = SchemaCheck.of(expected, [field for field in intake.fields() if field.name in names])
+    extras = (field.name for field in intake.fields() if field.name not in names)
     run = Run(mark, latest_time, measures, job.gate.failed_in(measures, schema.ok))
     report = quality_report(run, replace(schema, extra_fields=extras), job.gate, job.schema_path)
     storage.write_document(spark, job.report_path, report)
@@ -196,7 +197,7 @@ def _write_catalog(
     outputs: list[catalog.Dataset],
     expected: ExpectedSchema,
 ) -> None:
-    logs = catalog.Dataset("raw_logs", job.input_path, "jsonl", intake.all_fields())
+    logs = catalog.Dataset("raw_logs", job.input_path, "jsonl", intake.fields())
     source = _users(spark, job)
     users = catalog.Dataset("users", source.path, source.format)
     document = catalog.describe(logs, users, outputs, expected.version)

@@ -1,6 +1,6 @@
 """The one pass that a batch job makes over its JSON-lines input."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
@@ -14,7 +14,7 @@ from tidemark.operators.records import parse_lines
 from tidemark.operators.schema_drift import observed_fields
 from tidemark.operators.selection import is_after, with_event_time
 from tidemark.plans.reports import FoundField
-from tidemark.scratch import checkpointed, temporary_table
+from tidemark.scratch import temporary_table
 
 SUMMARY_SCHEMA = (
     "file_name string, shape string, records bigint, mistyped_records bigint, broken_lines bigint, "
@@ -31,24 +31,15 @@ class Intake:
     batch: DataFrame
     summaries: DataFrame
 
-    @cached_property
-    def field_counts(self) -> DataFrame:
-        """One row per distinct top-level name in any record. There may be very many."""
-        return checkpointed(observed_fields(self.summaries, weight="records"))
-
-    def fields_named(self, names: Sequence[str]) -> list[FoundField]:
-        """Describe those of the given names that the input has."""
-        found = self.field_counts.filter(F.col("field").isin(list(names))).collect()
-        return [FoundField(row.field, row.field_type, row.kinds) for row in found]
-
-    def all_fields(self) -> Iterator[FoundField]:
-        """Stream the schema that the input really has, in code point order."""
-        for row in self._in_order.toLocalIterator():
+    def fields(self) -> Iterator[FoundField]:
+        """Stream every top-level name in any record, in code point order. There may be millions."""
+        for row in self._sorted_fields.toLocalIterator():
             yield FoundField(row.field, row.field_type, row.kinds)
 
     @cached_property
-    def _in_order(self) -> DataFrame:
-        return self.field_counts.orderBy("field")
+    def _sorted_fields(self) -> DataFrame:
+        """Reading the same DataFrame again reuses its shuffle."""
+        return observed_fields(self.summaries, weight="records").orderBy("field")
 
 
 @contextmanager
