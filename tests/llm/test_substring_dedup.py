@@ -62,7 +62,7 @@ def test_the_sample_matches(spark):
 
 @pytest.mark.parametrize(
     ("width", "settings"),
-    [(100, {}), (100, {"shard_phrases": 3, "block_bytes": 2_000}), (16, {}), (41, {})],
+    [(100, {"block_bytes": 2_000}), (100, {"shard_contexts": 0}), (16, {}), (41, {})],
 )
 def test_patchwork_matches_however_the_work_is_divided(spark, setting, width, settings):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "97")
@@ -71,6 +71,14 @@ def test_patchwork_matches_however_the_work_is_divided(spark, setting, width, se
     assert_same_rows(found, plain_removal(documents, width))
 
 
+def test_a_notice_in_a_third_of_the_documents_is_cut_from_all_but_the_first(spark):
+    notice = prose(0, 40)
+    texts = [prose(n, 6) + notice * (n % 3 == 0) + prose(-n - 1_000, 6) for n in range(1, 900)]
+    found = removal(corpus(spark, numbered(texts)), shard_contexts=50)
+    assert_same_rows(found, plain_removal(numbered(texts), 100))
+    assert sum(notice.encode() in kept for _, kept, _ in found) == 1
+
+
 def test_limits_of_a_repeat(spark):
     text = prose(1, 200).replace("ä", "a")
     texts = [text[:300], "<" + text[:99] + ">", "[" + text[:100] + "]", text[300:360]]

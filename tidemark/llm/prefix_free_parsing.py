@@ -16,6 +16,8 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+from tidemark.llm.batches import ranges
+
 MIN_DEPTH = 16
 
 _WORD = 8
@@ -36,6 +38,12 @@ class Phrases(NamedTuple):
         """Select some of the occurrences."""
         return Phrases(self.trigger[which], self.first[which], self.last[which])
 
+    def one_per_window(self) -> "Phrases":
+        """Split the occurrences so that each stands for a single window."""
+        counts = self.last - self.first + 1
+        starts = ranges(self.first, counts)
+        return Phrases(np.repeat(self.trigger, counts), starts, starts)
+
 
 def _words(data: np.ndarray) -> np.ndarray:
     """The eight bytes at every position, read as a number in base 256."""
@@ -87,6 +95,11 @@ class Parser:
         """How many bytes of a window lie outside its trigger."""
         return self.depth - self.trigger_width
 
+    @property
+    def mean_step(self) -> int:
+        """About how many bytes lie between the starts of two triggers."""
+        return (self.trigger_width - _WORD + 1) // 2
+
     def triggers(self, data: np.ndarray) -> np.ndarray:
         """Find where the triggers start."""
         span = self.trigger_width - _WORD
@@ -107,6 +120,11 @@ class Parser:
         last = np.minimum(trigger, np.repeat(offsets[1:], per_text) - self.depth)
         return Phrases(trigger, first, last).take(first <= last)
 
+    def hash_contexts(self, data: np.ndarray, phrases: Phrases) -> np.ndarray:
+        """Hash the context of each phrase, which its first and last window cover."""
+        first, last = (hash_strings(data, at, self.depth) for at in (phrases.first, phrases.last))
+        return 3 * first + last
+
     def _sorted_sequels(self, sequels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The parse's suffix array: each sequel's rank, and the bytes that neighbours share."""
         distinct, ranks = _ranks(sequels)

@@ -11,10 +11,12 @@ The documents are shuffled once, into blocks of a few megabytes, and parsed into
    and reports the windows that come first among their equals.
 4. Each block cuts out what its other windows with repeated triggers cover.
 
-Hashes only decide where bytes are compared, so a collision cannot change the result. A trigger too
-frequent for one shard is split up: each of its windows goes to the shard of its own content.
+Hashes only decide where bytes are compared, so a collision cannot change the result. A trigger is
+*crowded* if it has too many different contexts for one shard, as at the edge of a common notice.
+Each of its windows then goes to the shard of its own content.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -40,6 +42,8 @@ from tidemark.session import shuffle_tasks
 MIN_BYTES = 100
 
 _BLOCKS_PER_BUCKET = 4
+# No trigger may fill more than one in so many parts of a task.
+_SHARDS_PER_TASK = 4
 _CONTEXT_BYTES_AT_ONCE = 1 << 20
 _TRIGGERS = "bucket int, block int, hashes array<int>"
 _FIRSTS = "block int, starts array<int>, sizes array<int>"
@@ -52,7 +56,7 @@ class _Layout(NamedTuple):
 
     parser: Parser
     buckets: int
-    shard_phrases: int
+    shard_contexts: int
 
 
 class _Block(NamedTuple):
@@ -99,9 +103,14 @@ def _per_hash(table: pa.Table, name: str) -> np.ndarray:
 
 
 def _count_triggers(layout: _Layout, docs: pa.Table) -> pa.Table:
+    """Count each trigger of a block, and how many contexts it has there beside its first."""
     block = _parsed(layout, docs)
-    ids, counts = np.unique(block.trigger_ids, return_counts=True)
-    tallies = _packed("bucket", ids >> 32, hashes=ids, counts=counts)
+    ids, numbers, counts = np.unique(block.trigger_ids, return_inverse=True, return_counts=True)
+    recurs = counts[numbers] > 1
+    contexts = layout.parser.hash_contexts(block.data, block.phrases.take(recurs))
+    distinct = numbers[recurs][np.unique(contexts, return_index=True)[1]]
+    variants = np.maximum(np.bincount(distinct, minlength=len(ids)) - 1, 0)
+    tallies = _packed("bucket", ids >> 32, hashes=ids, counts=counts, variants=variants)
     return tallies.append_column("block", [np.full(len(tallies), block.number)])
 
 
@@ -109,9 +118,9 @@ def _repeated_triggers(layout: _Layout, tallies: pa.Table) -> pa.Table:
     """Tell each block which of its triggers in one bucket are repeated, and if they are crowded."""
     hashes = _unpacked(tallies, "hashes")
     numbers = np.unique(hashes, return_inverse=True)[1]
-    totals = np.bincount(numbers, _unpacked(tallies, "counts"))[numbers]
-    repeated = totals > 1
-    blocks, crowded = _per_hash(tallies, "block")[repeated], totals[repeated] > layout.shard_phrases
+    repeated = np.bincount(numbers, _unpacked(tallies, "counts"))[numbers] > 1
+    variants = np.bincount(numbers, _unpacked(tallies, "variants"))[numbers[repeated]]
+    blocks, crowded = _per_hash(tallies, "block")[repeated], variants > layout.shard_contexts
     found = _packed("block", blocks, hashes=hashes[repeated], crowded=crowded)
     return found.append_column("bucket", tallies["bucket"][: len(found)])
 
@@ -123,42 +132,50 @@ def _suspects(block: _Block, repeated: pa.Table) -> tuple[Phrases, np.ndarray]:
     return block.phrases.take(found >= 0), _unpacked(repeated, "crowded")[found[found >= 0]] > 0
 
 
-def _distinct_contexts(contexts: pa.Table) -> pa.Table:
-    groups = contexts.group_by(["context", "lead", "shard"], use_threads=False)
-    return groups.aggregate([("start", "min")]).rename_columns({"start_min": "start"})
+def _distinct_contexts(parser: Parser, data: np.ndarray, phrases: Phrases) -> pa.Table:
+    """Spell out each ``context`` once, with its ``lead`` and the ``index`` of its first phrase."""
 
+    def distinct(table: pa.Table) -> pa.Table:
+        groups = table.group_by(["context", "lead"], use_threads=False)
+        return groups.aggregate([("index", "min")]).rename_columns({"index_min": "index"})
 
-def _spelled_out(parser: Parser, data: np.ndarray, phrases: Phrases, split: np.ndarray) -> pa.Table:
-    """The contexts of some phrases. One that is to be ``split`` gives one for each window."""
-    whole, crowded = phrases.take(~split), phrases.take(split)
-    windows = crowded.last - crowded.first + 1
-    singles = ranges(crowded.first, windows)
-    trigger = np.concatenate([whole.trigger, np.repeat(crowded.trigger, windows)])
-    first = np.concatenate([whole.first, singles])
-    sizes = np.concatenate([whole.last, singles]) - first + parser.depth
-    by_trigger = hash_strings(data, whole.trigger, parser.trigger_width)
-    shard = np.concatenate([by_trigger, hash_strings(data, singles, parser.depth)])
-    contexts = {
-        "context": binary_array(data[ranges(first, sizes)], offsets_of(sizes)),
-        "lead": (trigger - first).astype(np.int32),
-        "shard": shard.astype(np.int32),
-        "start": trigger.astype(np.int32),
-    }
-    return _distinct_contexts(pa.table(contexts))
+    def spelled(part: slice) -> pa.Table:
+        text = data[ranges(phrases.first[part], sizes[part])]
+        contexts = binary_array(text, offsets_of(sizes[part]))
+        return distinct(pa.table({"context": contexts, "lead": leads[part], "index": index[part]}))
+
+    sizes, index = phrases.last - phrases.first + parser.depth, np.arange(len(phrases.first))
+    leads = (phrases.trigger - phrases.first).astype(np.int32)
+    parts = list(slices_by_size(sizes, _CONTEXT_BYTES_AT_ONCE)) or [slice(0)]
+    return distinct(pa.concat_tables(map(spelled, parts)))
 
 
 def _block_contexts(layout: _Layout, docs: pa.Table, repeated: pa.Table) -> pa.Table:
     """The first occurrence in a block of each context whose trigger is repeated in the corpus."""
     parser, block = layout.parser, _parsed(layout, docs)
-    phrases, split = _suspects(block, repeated)
-    sizes = parser.depth * np.where(split, phrases.last - phrases.first + 1, 1)
-    parts = list(slices_by_size(sizes, _CONTEXT_BYTES_AT_ONCE)) or [slice(0)]
-    tables = [_spelled_out(parser, block.data, phrases.take(part), split[part]) for part in parts]
-    contexts = _distinct_contexts(pa.concat_tables(tables))
-    owners = np.searchsorted(block.offsets, contexts["start"].to_numpy(), side="right") - 1
-    ids = block.doc_ids.fill_null(np.iinfo(np.int64).max).take(owners)
-    numbers = np.full(len(contexts), block.number)
-    return contexts.append_column("doc_id", ids).append_column("block", [numbers])
+    doc_ids = block.doc_ids.fill_null(np.iinfo(np.int64).max)
+
+    def sharded(phrases: Phrases, key_starts: np.ndarray, key_width: int) -> pa.Table:
+        contexts = _distinct_contexts(parser, block.data, phrases)
+        firsts = contexts["index"].to_numpy()
+        starts = phrases.trigger[firsts]
+        return pa.table(
+            {
+                "context": contexts["context"],
+                "lead": contexts["lead"],
+                "shard": hash_strings(block.data, key_starts[firsts], key_width).astype(np.int32),
+                "start": starts.astype(np.int32),
+                "doc_id": doc_ids.take(np.searchsorted(block.offsets, starts, side="right") - 1),
+                "block": np.full(len(starts), block.number),
+            }
+        )
+
+    suspects, is_crowded = _suspects(block, repeated)
+    whole, crowded = suspects.take(~is_crowded), suspects.take(is_crowded)
+    distinct = _distinct_contexts(parser, block.data, crowded)["index"].to_numpy()
+    windows = crowded.take(distinct).one_per_window()
+    by_trigger = sharded(whole, whole.trigger, parser.trigger_width)
+    return pa.concat_tables([by_trigger, sharded(windows, windows.first, parser.depth)])
 
 
 def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -220,7 +237,7 @@ def remove_repeated_passages(
     docs: DataFrame,
     min_bytes: int = MIN_BYTES,
     block_bytes: int = 4 << 20,
-    shard_phrases: int = 50_000,
+    shard_contexts: int = 50_000,
 ) -> DataFrame:
     """Remove every byte covered by a string of ``min_bytes`` that also starts earlier.
 
@@ -233,20 +250,25 @@ def remove_repeated_passages(
     documents, in an order that hashes fix, so one of two repeated rows stays. Other columns are
     ignored, and no rows give no rows.
 
-    A task holds about ``block_bytes`` of text at a time, or one longer document, and a trigger with
-    more than ``shard_phrases`` occurrences is split up.
+    The other settings only divide the work. A task holds one block of ``block_bytes`` at a time,
+    or of about 25 MB at 100 TB, and a trigger is crowded with ``shard_contexts`` at the latest.
     """
     parser, tasks = Parser(min_bytes), shuffle_tasks(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().cast("binary").alias("text"))
     total_bytes = texts.select(F.sum(F.length("text").cast("bigint") + 16)).first()[0] or 0
-    block_count = max(tasks, -(-total_bytes // block_bytes))
-    layout = _Layout(parser, max(tasks, block_count // _BLOCKS_PER_BUCKET), shard_phrases)
+    phrases = total_bytes // parser.mean_step
+    # With no more blocks than this, a trigger found in all of them at most doubles its bucket.
+    most_blocks = math.isqrt(_BLOCKS_PER_BUCKET * phrases)
+    block_count = max(tasks, min(-(-total_bytes // block_bytes), most_blocks))
+    buckets = max(tasks, block_count // _BLOCKS_PER_BUCKET)
+    layout = _Layout(parser, buckets, min(shard_contexts, phrases // (_SHARDS_PER_TASK * tasks)))
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(block_count)).cast("int")
     # All three passes read this one shuffle.
     blocks = texts.withColumn("block", block).repartition(tasks, "block").groupBy("block")
 
     tallies = blocks.applyInArrow(
-        lambda docs: _count_triggers(layout, docs), f"{_TRIGGERS}, counts array<int>"
+        lambda docs: _count_triggers(layout, docs),
+        f"{_TRIGGERS}, counts array<int>, variants array<int>",
     )
     repeated = tallies.groupBy("bucket").applyInArrow(
         lambda counts: _repeated_triggers(layout, counts), f"{_TRIGGERS}, crowded array<int>"
