@@ -59,6 +59,12 @@ def test_differing_branches_locate_the_edits(spark):
     assert 0.95 < found.likeness < 1
 
 
+def test_an_edit_within_a_paragraph_is_narrowed_to_its_sentence(spark):
+    [found] = compared(spark, ("One. Two! Three?\nEnd", "One. Twice! Three?\nEnd"))
+    assert (found.removed, found.added) == ([(5, 10)], [(5, 12)])
+    assert found.likeness == pytest.approx(1 - (5 + 7) / (21 + 23))
+
+
 def test_likeness_is_the_share_of_unchanged_text(spark):
     pairs = [(None, ""), ("aaa\nbbb", "aaa\nccc"), ("aaa", "bbb"), ("", "a"), ("a\nb", "b\na")]
     likeness = [found.likeness for found in compared(spark, *pairs, ("x\nx\nx", "x"))]

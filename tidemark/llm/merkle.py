@@ -2,8 +2,9 @@
 
 A text's Merkle tree has its paragraphs (lines) as leaves and sections above them. A section ends at
 a blank line, or after a paragraph picked by its hash, one in eight, so that an edit leaves the
-sections around it as they were. Trees are built without a shuffle, and can be stored and compared
-later without the texts.
+sections around it as they were. A paragraph also lists short hashes of its sentences, which narrow
+an edit down within it. Trees are built without a shuffle, and can be stored and compared later
+without the texts.
 """
 
 from collections import Counter
@@ -16,6 +17,7 @@ from tidemark.functions.general import evaluated_once
 from tidemark.llm.batches import per_row
 from tidemark.llm.corpus import bind
 
+_AFTER_SENTENCE = "(?<=[.!?] )"
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 _COMPARISON = f"struct<likeness: double, removed: {_SPANS}, added: {_SPANS}>"
 
@@ -28,8 +30,17 @@ def _digest(level: str, content: Column) -> Column:
     return F.sha2(F.concat(F.lit(level), content), 256)
 
 
+def _sentence(text: Column) -> Column:
+    return F.struct(F.xxhash64(text).alias("hash"), F.length(text).alias("chars"))
+
+
 def _paragraph(line: Column) -> Column:
-    return F.struct(_digest("P", line).alias("hash"), (F.length(line) + 1).alias("chars"))
+    sentences = F.split(F.concat(line, F.lit("\n")), _AFTER_SENTENCE)
+    return F.struct(
+        _digest("P", line).alias("hash"),
+        (F.length(line) + 1).alias("chars"),
+        F.transform(sentences, _sentence).alias("sentences"),
+    )
 
 
 def _section(paragraphs: Column) -> Column:
@@ -58,9 +69,9 @@ def _sections(paragraphs: Column) -> Column:
 def merkle_tree(text: Column) -> Column:
     """The tree of a whole text, null as empty: its SHA-256 ``root`` and its ``sections``.
 
-    Sections and their ``paragraphs`` each have a ``hash`` and their size in ``chars``, in which
-    every paragraph counts with a line break. Roots are equal exactly if the texts are. Select the
-    tree as a column of its own; it is then built once, however often it is used.
+    Sections, their ``paragraphs`` and their ``sentences`` have a ``hash`` and a size in
+    ``chars``, in which every paragraph counts with a line break. Roots are equal exactly if the
+    texts are. Select the tree as a column of its own; it is then built once, however often used.
     """
 
     def tree(sections: Column) -> Column:
@@ -81,25 +92,25 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     return trees.withColumn("fingerprint", F.col("tree.root"))
 
 
-def _placed(nodes: Iterable[Node], start: int = 0) -> Iterator[Placed]:
-    for node in nodes:
-        yield start, node
-        start += node["chars"]
+def _children(parents: Iterable[Placed], level: str) -> list[Placed]:
+    placed = []
+    for start, parent in parents:
+        for node in parent[level]:
+            placed.append((start, node))
+            start += node["chars"]
+    return placed
 
 
 def _unmatched(nodes: Sequence[Placed], others: Sequence[Placed]) -> Iterator[Placed]:
     """Leave out one node for each of the others with the same hash, wherever it stands."""
     spare = Counter(node["hash"] for _, node in others)
     for start, node in nodes:
-        spare[node["hash"]] -= 1
-        if spare[node["hash"]] < 0:
+        if spare.get(node["hash"]):
+            spare[node["hash"]] -= 1
+        else:
             yield start, node
 
 
-def _leaves(sections: Iterable[Placed]) -> list[Placed]:
-    return [leaf for start, node in sections for leaf in _placed(node["paragraphs"], start)]
-
-
 def _spans(leaves: Iterable[Placed], text_chars: int) -> list[tuple[int, int]]:
     spans = []
     for start, leaf in leaves:
@@ -115,10 +126,11 @@ def _compare(before: Node | None, after: Node | None) -> tuple | None:
         return None
     if before["root"] == after["root"]:
         return 1.0, [], []
-    old, new = list(_placed(before["sections"])), list(_placed(after["sections"]))
-    old_chars, new_chars = (sum(node["chars"] for _, node in side) for side in (old, new))
-    old, new = _leaves(_unmatched(old, new)), _leaves(_unmatched(new, old))
-    removed, added = list(_unmatched(old, new)), list(_unmatched(new, old))
+    removed, added = [(0, before)], [(0, after)]
+    for level in ("sections", "paragraphs", "sentences"):
+        old, new = _children(removed, level), _children(added, level)
+        removed, added = list(_unmatched(old, new)), list(_unmatched(new, old))
+    old_chars, new_chars = (sum(node["chars"] for node in t["sections"]) for t in (before, after))
     likeness = 1 - sum(leaf["chars"] for _, leaf in removed + added) / (old_chars + new_chars)
     return likeness, _spans(removed, old_chars - 1), _spans(added, new_chars - 1)
 
@@ -126,8 +138,8 @@ def _compare(before: Node | None, after: Node | None) -> tuple | None:
 def compare_trees(before: Column, after: Column) -> Column:
     """Descend into the branches in which two trees differ. A null tree gives null.
 
-    ``removed`` and ``added`` are the paragraphs that only the first or the second text has, as
+    ``removed`` and ``added`` are the sentences that only the first or the second text has, as
     ranges of its code points from ``start`` to before ``end``. ``likeness``, from 0 to 1, is the
-    share of both texts outside them. A paragraph that only moved is no edit.
+    share of both texts outside them. Text that only moved is no edit.
     """
     return per_row(_compare, _COMPARISON, before, after)
