@@ -11,6 +11,7 @@ from xxhash import xxh64_intdigest
 from tests.llm.support import (
     corpus,
     documents_in,
+    executed_plan,
     numbered,
     odd_corpus,
     odd_documents,
@@ -102,8 +103,9 @@ def test_odd_rows(spark):
     expected = [(*pair, plain_fingerprint(row[1])) for pair, row in zip(pairs, odd_documents())]
     assert_same_rows([(r.doc_id, r.component_id, r.fingerprint % 2**64) for r in groups], expected)
 
-    kept = documents_in(drop_near_copies(odd_corpus(spark)))
-    assert_same_rows(kept, [odd_documents()[row] for row in (0, 2, 5, 6, 8, 9, 10, 13)])
+    kept = drop_near_copies(odd_corpus(spark))
+    assert_same_rows(documents_in(kept), [odd_documents()[n] for n in (0, 2, 5, 6, 8, 9, 10, 13)])
+    assert executed_plan(kept).count("Exchange hashpartitioning(key") == 2
 
 
 def test_no_rows_give_no_rows(spark):

@@ -30,7 +30,9 @@ def document_key() -> Column:
 
     It is never null itself, and equal only for rows that agree in both id and text.
     """
-    return F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash"))
+    key = F.struct("doc_id", F.xxhash64(whole_text()))
+    # With one type wherever it is made, a join on the key needs no cast and keeps its partitioning.
+    return key.cast("struct<doc_id: bigint, text_hash: bigint>")
 
 
 def whole_row() -> Column:
