@@ -29,7 +29,7 @@ from tidemark.sources.tables import literal_table
 CAPACITY = 2048
 
 _ID_TYPE = np.dtype("<u4")
-_TEXT_BYTES_AT_ONCE = 16 << 20
+_TEXT_BYTES_AT_ONCE = 8 << 20
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 # A slot is the places for one length in all the sequences of one configuration.
 _SLOT = ("configuration", "sequences", "per_sequence", "offset")
