@@ -17,7 +17,7 @@ from tests.support import (
 )
 from tidemark.functions.times import delivery_date
 from tidemark.operators import sketches
-from tidemark.operators.selection import rows_received_after, rows_received_by
+from tidemark.operators.selection import is_received_after, rows_received_by
 from tidemark.plans.summaries import store_summaries
 from tidemark.queries import sql, streams, summaries
 from tidemark.queries.jobs import FULL_REFRESH_JOB_SQL
@@ -72,7 +72,7 @@ def test_storing_a_batch_again_changes_nothing(spark, awkward_dir, tmp_path):
     logs = read_table(spark, awkward_dir, "app_logs")
     overlapping = (
         rows_received_by(logs, date(2025, 3, 5)),
-        rows_received_after(logs, date(2025, 3, 1)),
+        logs.filter(is_received_after(date(2025, 3, 1))),
     )
     for part in overlapping:
         batches = sketches.service_summaries(part, [delivery_date()])
