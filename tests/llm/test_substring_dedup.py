@@ -73,7 +73,7 @@ def test_patchwork_matches_however_the_work_is_divided(spark, setting, width, se
 
 def test_a_notice_in_a_third_of_the_documents_is_cut_from_all_but_the_first(spark):
     notice = prose(0, 40)
-    texts = [prose(n, 6) + notice * (n % 3 == 0) + prose(-n - 1_000, 6) for n in range(1, 900)]
+    texts = [prose(n, 6) + notice * (n % 3 == 0) + prose(n + 9_000, 6) for n in range(1, 9_000)]
     found = removal(corpus(spark, numbered(texts)), shard_contexts=50)
     assert_same_rows(found, plain_removal(numbered(texts), 100))
     assert sum(notice.encode() in kept for _, kept, _ in found) == 1

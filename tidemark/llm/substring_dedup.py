@@ -27,6 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.general import row_spread
 from tidemark.llm.batches import (
     binary_array,
     bytes_and_offsets,
@@ -173,7 +174,8 @@ def _block_contexts(layout: _Layout, docs: pa.Table, repeated: pa.Table) -> pa.T
     suspects, is_crowded = _suspects(block, repeated)
     whole, crowded = suspects.take(~is_crowded), suspects.take(is_crowded)
     distinct = _distinct_contexts(parser, block.data, crowded)["index"].to_numpy()
-    windows = crowded.take(distinct).one_per_window()
+    # Grouping loses the corpus order, which tells the first of equal windows.
+    windows = crowded.take(np.sort(distinct)).one_per_window()
     by_trigger = sharded(whole, whole.trigger, parser.trigger_width)
     return pa.concat_tables([by_trigger, sharded(windows, windows.first, parser.depth)])
 
@@ -215,6 +217,7 @@ def _cut_repeats(layout: _Layout, docs: pa.Table, findings: pa.Table) -> pa.Tabl
     starts, ends = _runs(_flags(size, suspects.first, suspects.last + 1) & ~is_first)
     ends = ends + layout.parser.depth - 1
 
+    # Ranges that touch or overlap within one document become one.
     owners = np.searchsorted(offsets, starts, side="right") - 1
     opens = np.ones(len(starts), bool)
     opens[1:] = (starts[1:] > ends[:-1]) | (owners[1:] != owners[:-1])
@@ -247,11 +250,11 @@ def remove_repeated_passages(
     ``removed``, from ``start`` to before ``end``.
 
     A null text is empty. Rows without an id come last; they and rows that share an id are separate
-    documents, in an order that hashes fix, so one of two repeated rows stays. Other columns are
+    documents, in no particular order, so just one of two repeated rows stays. Other columns are
     ignored, and no rows give no rows.
 
-    The other settings only divide the work. A task holds one block of ``block_bytes`` at a time,
-    or of about 25 MB at 100 TB, and a trigger is crowded with ``shard_contexts`` at the latest.
+    The other settings only divide the work. A task holds one block at a time, of ``block_bytes``
+    or, at 100 TB, of about 25 MB. A trigger with over ``shard_contexts`` variants is crowded.
     """
     parser, tasks = Parser(min_bytes), shuffle_tasks(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().cast("binary").alias("text"))
@@ -262,7 +265,7 @@ def remove_repeated_passages(
     block_count = max(tasks, min(-(-total_bytes // block_bytes), most_blocks))
     buckets = max(tasks, block_count // _BLOCKS_PER_BUCKET)
     layout = _Layout(parser, buckets, min(shard_contexts, phrases // (_SHARDS_PER_TASK * tasks)))
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(block_count)).cast("int")
+    block = F.pmod(row_spread(texts), F.lit(block_count)).cast("int")
     # All three passes read this one shuffle.
     blocks = texts.withColumn("block", block).repartition(tasks, "block").groupBy("block")
 
