@@ -4,11 +4,11 @@ A *configuration* is a set of lengths that fit into one sequence together. The p
 often to use each so that the demand for every length is met with the fewest sequences. There are
 far too many configurations to list. So every length has a weight, and a pass meets the demand with
 the configurations that a knapsack finds most valuable under those weights. Then each weight is
-multiplied by how far the configurations of its length fell short of the best. At a fixed point all
-configurations in use are worth the same and none is worth more, which makes the solution optimal.
-Any weights also give a lower bound, and the passes end when a solution comes close to it.
+multiplied by how far the configurations of its length fell short of a full sequence's worth. This
+drives towards the optimum, where all configurations in use are worth the same and none is worth
+more. Any weights also give a lower bound, and the passes end when a solution comes close to it.
 
-The fractional solution is then rounded, and the pieces that this leaves over go where they fit best.
+The fractional solution is then rounded, and the pieces left over go where they fit best.
 
 Time and memory depend on the capacity of a sequence, not on the number of pieces.
 """
