@@ -64,6 +64,14 @@ def test_a_compaction_that_dies_changes_no_row(spark, awkward_dir, tmp_path, mon
     assert rows_of(spark.read.parquet(table.path).drop("event_date")) == rows_of(logs)
 
 
+@pytest.mark.parametrize("folders", [["id"], ["id", "day"], []])
+def test_a_table_in_another_layout_is_refused(spark, tmp_path, folders):
+    rows = spark.range(1).selectExpr("'x' AS text", "id", "DATE '2025-03-01' AS day")
+    rows.write.parquet(str(tmp_path / "table"), partitionBy=folders)
+    with pytest.raises(ValueError, match="one date column"):
+        upkeep.open_table(spark, str(tmp_path / "table"))
+
+
 def test_only_the_latest_change_tells_whether_a_user_is_deleted(spark):
     changes = [
         (1, 1, "delete", 2),

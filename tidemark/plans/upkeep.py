@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark import storage
 from tidemark.functions.general import row_spread
 from tidemark.functions.times import delivery_date, event_date
 from tidemark.operators.change_feed import is_delete
@@ -17,9 +18,10 @@ from tidemark.sources.tables import literal_table
 def open_table(spark: SparkSession, path: str) -> DatedTable:
     """Open an existing Parquet table that is in folders by one date column."""
     rows = spark.read.parquet(path, mergeSchema=True)
-    date_column = rows.columns[-1]
-    if not all(f"/{date_column}=" in file for file in rows.inputFiles()[:1]):
-        raise ValueError(f"{path} is not in folders by date")
+    date_column, kind = rows.dtypes[-1]
+    names = [name for name in storage.list_names(spark, path) if name[0] not in "_."]
+    if kind != "date" or not all(name.startswith(f"{date_column}=") for name in names):
+        raise ValueError(f"{path} is not in folders by one date column")
     return DatedTable(spark, path, rows.drop(date_column).schema.toDDL(), date_column)
 
 
@@ -36,6 +38,8 @@ def append_deliveries(logs: DataFrame, path: str) -> DatedTable:
     A backlog of deliveries so leaves the same layout as one append a day, but in a single write.
     """
     spark = logs.sparkSession
+    table = DatedTable(spark, path, logs.schema.toDDL(), "event_date")
+    table.finish_rewrite()
     sizes = sorted(logs.groupBy(delivery_date()).count().collect(), key=str)
     share = sum(rows for _, rows in sizes) / spark.sparkContext.defaultParallelism
     plan, writers = [], 0
@@ -52,7 +56,7 @@ def append_deliveries(logs: DataFrame, path: str) -> DatedTable:
         .select(*logs.columns, event_date())
         .write.parquet(path, mode="append", partitionBy="event_date")
     )
-    return DatedTable(spark, path, logs.schema.toDDL(), "event_date")
+    return table
 
 
 def compact(table: DatedTable, file_bytes: int = FILE_BYTES) -> None:
