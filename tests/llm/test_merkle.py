@@ -4,21 +4,26 @@ from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tests.llm.support import corpus, numbered, odd_corpus, odd_documents, prose
 from tidemark.llm.merkle import compare_trees, fingerprint_documents, merkle_tree
 
-LINES = [prose(seed, 8).replace("\n", " ") for seed in range(80)]
+LINES = [prose(seed, 20).replace("\n", " ") for seed in range(80)]
 
 
 def plain_root(text: str | None) -> str:
     def digest(level: str, *parts: str) -> str:
         return sha256("".join([level, *parts]).encode()).hexdigest()
 
-    sections = [[]]
-    for line in (text or "").split("\n"):
-        sections[-1].append(digest("P", line))
-        if not line or sections[-1][-1][0] in "01":
+    paragraphs, sections = [""], [[]]
+    for character in text or "":
+        if len(paragraphs[-1]) > 64 and paragraphs[-1][-1] == "\n" != character:
+            paragraphs.append("")
+        paragraphs[-1] += character
+    for paragraph in filter(None, paragraphs):
+        sections[-1].append(digest("P", paragraph))
+        if paragraph.endswith("\n\n") or xxh64_intdigest(paragraph.encode(), 42) % 8 == 0:
             sections.append([])
     return digest("D", *(digest("S", *leaves) for leaves in sections if leaves))
 
@@ -50,27 +55,35 @@ def test_an_inserted_paragraph_leaves_the_other_sections_alone(spark):
 
 
 def test_differing_branches_locate_the_edits(spark):
-    old = "\n".join(LINES)
-    new = "\n".join([*LINES[:10], "Nëw öne.", *LINES[12:50], *LINES[51:], LINES[3]])
+    lines, inserted = [f"{line}\n" for line in LINES], "Nëw " * 20 + "öne.\n"
+    old = "".join(lines)
+    new = "".join([*lines[:10], inserted, *lines[12:50], *lines[51:], lines[3]])
     [found] = compared(spark, (old, new))
-    removed = [f"{LINES[10]}\n{LINES[11]}\n", f"{LINES[50]}\n"]
-    assert [old[start:end] for start, end in found.removed] == removed
-    assert [new[start:end] for start, end in found.added] == ["Nëw öne.\n", LINES[3]]
+    assert [old[start:end] for start, end in found.removed] == [lines[10] + lines[11], lines[50]]
+    assert [new[start:end] for start, end in found.added] == [inserted, lines[3]]
     assert 0.95 < found.likeness < 1
 
 
 def test_an_edit_within_a_paragraph_is_narrowed_to_its_sentence(spark):
-    [found] = compared(spark, ("One. Two! Three?\nEnd", "One. Twice! Three?\nEnd"))
-    assert (found.removed, found.added) == ([(5, 10)], [(5, 12)])
-    assert found.likeness == pytest.approx(1 - (5 + 7) / (21 + 23))
+    old = "This is the first one. Here is the second! And is this the third?"
+    [found] = compared(spark, (old, old.replace("second", "next")))
+    assert (found.removed, found.added) == ([(23, 43)], [(23, 41)])
+    assert found.likeness == pytest.approx(1 - (20 + 18) / (65 + 63))
 
 
 def test_likeness_is_the_share_of_unchanged_text(spark):
-    pairs = [(None, ""), ("aaa\nbbb", "aaa\nccc"), ("aaa", "bbb"), ("", "a"), ("a\nb", "b\na")]
-    likeness = [found.likeness for found in compared(spark, *pairs, ("x\nx\nx", "x"))]
+    a, b, c = (letter * 70 + "\n" for letter in "abc")
+    pairs = [(None, ""), (a + b, a + c), (a, b), ("", a), (a + b, b + a), (a * 3, a)]
+    likeness = [found.likeness for found in compared(spark, *pairs)]
     assert likeness == pytest.approx([1, 0.5, 0, 0, 1, 0.5])
 
 
+def test_a_flood_of_short_lines_does_not_blow_the_tree_up(spark):
+    trees = fingerprint_documents(corpus(spark, numbered(["\n" * 400_000, "a\n" * 200_000])))
+    sizes = trees.select(F.size(F.flatten("tree.sections.paragraphs"))).collect()
+    assert [size for (size,) in sizes] == [1, 6_061]
+
+
 def test_a_missing_tree_gives_no_comparison(spark):
     trees = fingerprint_documents(corpus(spark, numbered(["a", "b"])))
     found = trees.select(compare_trees(F.col("tree"), F.when(F.col("doc_id") > 0, F.col("tree"))))

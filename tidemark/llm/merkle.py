@@ -1,10 +1,10 @@
 """Fingerprints that tell whether two texts are equal, and if not, where they differ.
 
-A text's Merkle tree has its paragraphs (lines) as leaves and sections above them. A section ends at
-a blank line, or after a paragraph picked by its hash, one in eight, so that an edit leaves the
-sections around it as they were. A paragraph also lists short hashes of its sentences, which narrow
-an edit down within it. Trees are built without a shuffle, and can be stored and compared later
-without the texts.
+A text's Merkle tree has its paragraphs as leaves and sections above them. A paragraph is a line,
+with the short lines before it and the blank ones after it. A section ends at a blank line, or after
+a paragraph picked by its hash, one in eight, so that an edit leaves the sections around it as they
+were. A paragraph also lists short hashes of its sentences, which narrow an edit down within it.
+Trees are built without a shuffle, and can be stored and compared later without the texts.
 """
 
 from collections import Counter
@@ -17,7 +17,10 @@ from tidemark.functions.general import evaluated_once
 from tidemark.llm.batches import per_row
 from tidemark.llm.corpus import bind
 
-_AFTER_SENTENCE = "(?<=[.!?] )"
+# The least sizes in these keep a tree in proportion to its text, however short the lines are.
+_PARAGRAPH = r"(?s).{1,64}[^\n]*\n*"
+_SENTENCE = r"(?s).{1,16}.*?(?:[.!?] |\n|\z)"
+_PARAGRAPHS_PER_SECTION = 8
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 _COMPARISON = f"struct<likeness: double, removed: {_SPANS}, added: {_SPANS}>"
 
@@ -34,11 +37,11 @@ def _sentence(text: Column) -> Column:
     return F.struct(F.xxhash64(text).alias("hash"), F.length(text).alias("chars"))
 
 
-def _paragraph(line: Column) -> Column:
-    sentences = F.split(F.concat(line, F.lit("\n")), _AFTER_SENTENCE)
+def _paragraph(text: Column) -> Column:
+    sentences = F.regexp_extract_all(text, F.lit(_SENTENCE), 0)
     return F.struct(
-        _digest("P", line).alias("hash"),
-        (F.length(line) + 1).alias("chars"),
+        _digest("P", text).alias("hash"),
+        F.length(text).alias("chars"),
         F.transform(sentences, _sentence).alias("sentences"),
     )
 
@@ -54,12 +57,14 @@ def _section(paragraphs: Column) -> Column:
 def _sections(paragraphs: Column) -> Column:
     def closes_a_section(count: Column) -> Column:
         last = F.get(paragraphs, count - 1)
-        picked = F.substring(last["hash"], 1, 1).isin("0", "1")
-        return count.isin(0, F.size(paragraphs)) | (last["chars"] == 1) | picked
+        picked = F.pmod(F.xxhash64(last), _PARAGRAPHS_PER_SECTION) == 0
+        return count.isin(0, F.size(paragraphs)) | last.endswith("\n\n") | picked
 
     def between(cuts: Column) -> Column:
         def members(end: Column, number: Column) -> Column:
-            return F.slice(paragraphs, cuts[number] + 1, end - cuts[number])
+            # Spark's slice would copy all paragraphs for every section.
+            places = F.sequence(cuts[number], end - 1)
+            return F.transform(places, lambda at: _paragraph(paragraphs[at]))
 
         return F.transform(F.transform(F.array_remove(cuts, 0), members), _section)
 
@@ -70,15 +75,15 @@ def merkle_tree(text: Column) -> Column:
     """The tree of a whole text, null as empty: its SHA-256 ``root`` and its ``sections``.
 
     Sections, their ``paragraphs`` and their ``sentences`` have a ``hash`` and a size in
-    ``chars``, in which every paragraph counts with a line break. Roots are equal exactly if the
-    texts are. Select the tree as a column of its own; it is then built once, however often used.
+    ``chars``. Roots are equal exactly if the texts are. Select the tree as a column of its own; it
+    is then built once, however often it is used.
     """
 
     def tree(sections: Column) -> Column:
         root = _digest("D", F.concat_ws("", sections["hash"]))
         return F.struct(root.alias("root"), sections.alias("sections"))
 
-    paragraphs = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), _paragraph)
+    paragraphs = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_PARAGRAPH), 0)
     return evaluated_once(bind(bind(paragraphs, _sections), tree))
 
 
@@ -111,10 +116,10 @@ def _unmatched(nodes: Sequence[Placed], others: Sequence[Placed]) -> Iterator[Pl
             yield start, node
 
 
-def _spans(leaves: Iterable[Placed], text_chars: int) -> list[tuple[int, int]]:
+def _spans(leaves: Iterable[Placed]) -> list[tuple[int, int]]:
     spans = []
     for start, leaf in leaves:
-        end = min(start + leaf["chars"], text_chars)
+        end = start + leaf["chars"]
         if spans and spans[-1][1] == start:
             start = spans.pop()[0]
         spans.append((start, end))
@@ -130,9 +135,9 @@ def _compare(before: Node | None, after: Node | None) -> tuple | None:
     for level in ("sections", "paragraphs", "sentences"):
         old, new = _children(removed, level), _children(added, level)
         removed, added = list(_unmatched(old, new)), list(_unmatched(new, old))
-    old_chars, new_chars = (sum(node["chars"] for node in t["sections"]) for t in (before, after))
-    likeness = 1 - sum(leaf["chars"] for _, leaf in removed + added) / (old_chars + new_chars)
-    return likeness, _spans(removed, old_chars - 1), _spans(added, new_chars - 1)
+    chars = sum(section["chars"] for tree in (before, after) for section in tree["sections"])
+    likeness = 1 - sum(leaf["chars"] for _, leaf in removed + added) / chars
+    return likeness, _spans(removed), _spans(added)
 
 
 def compare_trees(before: Column, after: Column) -> Column:
