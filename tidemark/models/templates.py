@@ -56,9 +56,11 @@ def mine_templates(logs: DataFrame, min_variants: int = 3) -> DataFrame:
         F.count("*").alias("wordings"),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
+        F.bool_or(F.col("has_numbers") | (F.size("words") > 0)).alias("varies"),
     )
     words = lookup_join(_word_counts(counts, wordings), templates, ["template_id"], "inner")
-    return words.select(*templates.columns[1:], "variable_word", "word_logs")
+    rows = templates.filter("NOT varies").unionByName(words, allowMissingColumns=True)
+    return rows.drop("template_id", "varies")
 
 
 def _id(text: str | Column) -> Column:
@@ -75,19 +77,20 @@ def _message_counts(logs: DataFrame) -> DataFrame:
         F.count_if(is_error()).alias("error_count"),
         F.min("event_time").alias("first_seen"),
         F.max("event_time").alias("last_seen"),
+        F.bool_or("has_numbers").alias("has_numbers"),
     )
     return checkpointed(
         with_event_time(having(logs, "message"))
-        .withColumn("text", text)
-        .withColumn("message_id", _id("text"))
-        .withColumn("word", F.explode(F.array_append(numbers, F.lit(None).cast("string"))))
+        .withColumns({"text": text, "numbers": numbers})
+        .withColumns({"message_id": _id("text"), "has_numbers": F.size("numbers") > 0})
+        .withColumn("word", F.explode(F.array_append("numbers", F.lit(None).cast("string"))))
         .groupBy("message_id", word, F.when(word.isNull(), F.col("text")).alias("text"))
         .agg(usage.alias("usage"))
     )
 
 
 def _word_counts(counts: DataFrame, wordings: DataFrame) -> DataFrame:
-    """Count messages per template and variable word; a template with none gets a null word."""
+    """Count messages per template and variable word."""
     numbers = lookup_join(
         having(counts, "word").select("message_id", "word", "usage.total_logs"),
         wordings.select("message_id", "template_id"),
@@ -95,13 +98,11 @@ def _word_counts(counts: DataFrame, wordings: DataFrame) -> DataFrame:
         "inner",
     )
     others = wordings.select("template_id", F.explode("words").alias("word"), "total_logs")
-    words = checkpointed(
+    return (
         others.unionByName(numbers.drop("message_id"))
         .groupBy("template_id", F.col("word").alias("variable_word"))
         .agg(F.sum("total_logs").alias("word_logs"))
     )
-    constant = wordings.select("template_id").subtract(words.select("template_id").distinct())
-    return words.unionByName(constant, allowMissingColumns=True)
 
 
 def _line_templates(lines: DataFrame, min_variants: int) -> DataFrame:
