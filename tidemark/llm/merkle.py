@@ -19,7 +19,7 @@ from tidemark.llm.corpus import bind
 
 # The least sizes in these keep a tree in proportion to its text, however short the lines are.
 _PARAGRAPH = r"(?s).{1,64}[^\n]*\n*"
-_SENTENCE = r"(?s).{1,16}.*?(?:[.!?] |\n|\z)"
+_SENTENCE = r"(?s).{1,16}[^.!?\n]*[.!?]*\s*"
 _PARAGRAPHS_PER_SECTION = 8
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 _COMPARISON = f"struct<likeness: double, removed: {_SPANS}, added: {_SPANS}>"
