@@ -34,10 +34,17 @@ VALUES = {
     "212.555.0123": "phone",
     "+44 20 7946 0958": "phone",
     "192.0.2.14": "ip_address",
+    "212 555 0123": "phone",
+    "2001:db8::8a2e:370:7334": "ip_address",
+    "2001:0DB8:0000:0000:0000:8A2E:0370:7334": "ip_address",
+    "00:00:5E:00:53:AF": "mac_address",
+    "00-00-5e-00-53-af": "mac_address",
     "2020-02-29": "date",
     "29.02.2020": "date",
     "02/29/2020": "date",
     "29/02/2020": "date",
+    "02-29-2020": "date",
+    "29-02-2020": "date",
 }
 
 
@@ -85,6 +92,10 @@ def test_twins_differ_from_their_values_and_are_valid_in_the_same_format(twins):
 def test_a_value_stays_linked_however_it_is_written(twins):
     assert twins["4111111111111111"] == digits(twins["4111 1111 1111 1111"])
     assert digits(twins["+1 (212) 555-0123"]) == "1" + digits(twins["212.555.0123"])
+    assert digits(twins["212 555 0123"]) == digits(twins["212.555.0123"])
+    short, full = twins["2001:db8::8a2e:370:7334"], twins["2001:0DB8:0000:0000:0000:8A2E:0370:7334"]
+    assert ipaddress.ip_address(short) == ipaddress.ip_address(full)
+    assert twins["00:00:5E:00:53:AF"].lower().split(":") == twins["00-00-5e-00-53-af"].split("-")
     day = date.fromisoformat(twins["2020-02-29"])
     assert (twins["29.02.2020"], twins["02/29/2020"]) == (f"{day:%d.%m.%Y}", f"{day:%m/%d/%Y}")
 
@@ -108,14 +119,33 @@ def test_the_days_of_a_year_become_as_many_real_days_and_come_back(spark, layout
 
 def test_credentials_keep_their_names(spark):
     texts = ["password=a1b2c3d4e5", 'TOKEN = "0123456789abcdef"', "AKIA" + "EXAMPLEONLYAAAAA"]
-    for text, row, kept in zip(texts, hidden(spark, texts), (9, 9, 4)):
+    texts += ["Bearer " + "example0" * 3, "ghp_" + "Example00" * 4]
+    for text, row, kept in zip(texts, hidden(spark, texts), (9, 9, 4, 7, 4), strict=True):
         assert row.text != text and row.text[:kept] == text[:kept]
         assert shape(row.text) == shape(text)
 
 
+def test_names_beyond_ascii_are_hidden_whole_and_come_back(spark):
+    texts = ["José.García@example.com", "jörg.weiß@müller.example", "Иван.Петров@example.org"]
+    result = pseudonymise(corpus(spark, numbered(texts)), KEY)
+    for text, row in zip(texts, result.collect(), strict=True):
+        assert row.replaced == [(0, len(text), "email")]
+        assert not any(part in row.text for part in re.split("[.@]", text)[:-1])
+    assert [row.text for row in restore(result, KEY).collect()] == texts
+
+
+def test_neighbouring_groups_do_not_shield_a_number(spark):
+    card, account = "4111 1111 1111 1111", "BE68 5390 0754 7034"
+    texts = [card, account, f"1234 {card}", f"{account} BANK", f"{account} 2024"]
+    card_twin, account_twin, *flanked = (row.text for row in hidden(spark, texts))
+    assert card_twin != card and account_twin != account
+    assert flanked == [f"1234 {card_twin}", f"{account_twin} BANK", f"{account_twin} 2024"]
+
+
 def test_what_fails_validation_is_left_alone(spark):
     texts = ["4111111111111112", "GB83WEST12345698765432", "666-45-6789", "300.1.2.3", "1.2.3.4.5"]
     texts += ["2021-02-29", "0.4111111111111111", "Version 2.0", "in 1999", "password: required"]
+    texts += ["at 10:20:30", "rows[1::2]", "100 200 3000", ":".join(["a1"] * 16)]
     assert [(row.text, row.replaced) for row in hidden(spark, texts)] == [(t, []) for t in texts]
 
 
@@ -137,7 +167,7 @@ def test_every_format_is_restored(spark):
 
 def test_odd_rows(spark):
     assert documents_in(pseudonymise(odd_corpus(spark), KEY).drop("replaced")) == odd_documents()
-    runs = ["1" * 200_000, "a." * 100_000 + "@", "1 " * 100_000, "a@" * 100_000]
+    runs = ["1" * 200_000, "a." * 100_000 + "@", "1 " * 100_000, "a@" * 100_000, "1:" * 100_000]
     assert [row.text for row in hidden(spark, runs)] == runs
     assert hidden(spark, []) == []
     with pytest.raises(ValueError, match="key"):

@@ -8,6 +8,7 @@ import re
 import string
 from collections.abc import Callable, Iterable
 from datetime import date
+from ipaddress import IPv6Address
 from typing import NamedTuple
 
 from tidemark.llm.feistel import Permutation
@@ -20,7 +21,24 @@ _MONTHS = (
 ).split()
 # The values of an address octet by its number of digits.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
-_LETTER_OR_DIGIT = re.compile("[A-Za-z0-9]")
+_HEX_LETTERS = "abcdef"
+
+
+def _small_letters(first: str, last: str) -> str:
+    """The small letters in a range that have a capital of their own."""
+    letters = map(chr, range(ord(first), ord(last) + 1))
+    return "".join(small for small in letters if small.islower() and small.upper().lower() == small)
+
+
+# A symbol is replaced by one of its own alphabet: digits, plain, accented or Cyrillic letters.
+_ALPHABETS = (
+    string.digits,
+    string.ascii_lowercase,
+    _small_letters("à", "ž"),
+    _small_letters("\N{CYRILLIC SMALL LETTER A}", "\N{CYRILLIC SMALL LETTER DZHE}"),
+)
+_ALPHABET_OF = {symbol: alphabet for alphabet in _ALPHABETS for symbol in alphabet}
+_LETTER_OR_DIGIT = re.compile(f"[{''.join(_ALPHABETS)}{''.join(_ALPHABETS).upper()}]")
 
 
 def _symbols(value: str) -> str:
@@ -39,7 +57,7 @@ def _permuted(
     permute: Permutation, domain: str, symbols: str, valid: Callable[[str], object] = lambda _: True
 ) -> str:
     """Permute digits into digits and letters into letters."""
-    alphabets = [string.digits if c.isdigit() else string.ascii_lowercase for c in symbols]
+    alphabets = [_ALPHABET_OF[symbol] for symbol in symbols]
     return "".join(permute.of_symbols(domain, symbols, alphabets, lambda s: valid("".join(s))))
 
 
@@ -64,12 +82,15 @@ def _card(found: re.Match, permute: Permutation) -> str | None:
 
 
 def _iban(found: re.Match, permute: Permutation) -> str | None:
-    symbols = _symbols(found["value"])
-    country, check, account = symbols[:2], symbols[2:4], symbols[4:]
-    if len(account) < 11 or iban_digits(country, account) != check:
-        return None
-    account = _permuted(permute, f"iban {country}", account)
-    return _laid_out(found["value"], country + iban_digits(country, account) + account)
+    """The last groups of a match may be words or numbers that only follow the account."""
+    value = found["value"]
+    while len(symbols := _symbols(value)) >= 15:
+        country, check, account = symbols[:2], symbols[2:4], symbols[4:]
+        if iban_digits(country, account) == check:
+            account = _permuted(permute, f"iban {country}", account)
+            return _laid_out(value, country + iban_digits(country, account) + account)
+        value = value.rpartition(" ")[0]
+    return None
 
 
 def _social_security(found: re.Match, permute: Permutation) -> str | None:
@@ -108,6 +129,34 @@ def _ip_address(found: re.Match, permute: Permutation) -> str | None:
     return ".".join(map(str, permute.of_symbols("ip address", octets, alphabets)))
 
 
+def _hex_alphabets(symbols: str) -> list[str]:
+    return [string.digits if symbol.isdigit() else _HEX_LETTERS for symbol in symbols]
+
+
+def _ipv6_address(found: re.Match, permute: Permutation) -> str | None:
+    """Leading zeros stay, so the short and the full spelling of an address get the same twin."""
+    try:
+        IPv6Address(found["value"])
+    except ValueError:
+        return None
+    significant = re.compile("[^0:][^:]*")
+    groups = significant.findall(found["value"].lower())
+    # Anything shorter is more often a slice or a scoped name in program code.
+    if len(groups) < 3:
+        return None
+    alphabets = []
+    for first, *others in map(_hex_alphabets, groups):
+        alphabets += first.lstrip("0"), *others
+    twin = iter(permute.of_symbols("ipv6 address", "".join(groups), alphabets))
+    return significant.sub(lambda group: _laid_out(group[0], twin), found["value"])
+
+
+def _mac_address(found: re.Match, permute: Permutation) -> str:
+    symbols = _symbols(found["value"])
+    twin = permute.of_symbols("mac address", symbols, _hex_alphabets(symbols))
+    return _laid_out(found["value"], twin)
+
+
 def _email(found: re.Match, permute: Permutation) -> str:
     """Keep the top-level domain. Addresses of one domain stay in one domain."""
     name, domain, top = found["name"], found["domain"], found["top"]
@@ -121,7 +170,10 @@ def _credential(found: re.Match, permute: Permutation) -> str:
 
 
 class Format(NamedTuple):
-    """A pattern with a group ``value``, and what gives that value's twin, or None if invalid."""
+    """A pattern with a group ``value``, and what gives that value's twin, or None if invalid.
+
+    If only the start of the group is valid, the twin is as long as that start.
+    """
 
     kind: str
     pattern: re.Pattern
@@ -138,6 +190,13 @@ def _number(kind: str, twin: Callable, value: str) -> Format:
     return _format(kind, twin, value, before=r"(?<!\d\.)", after=r"(?!\.\d)")
 
 
+def _hex_groups(kind: str, twin: Callable, value: str) -> Format:
+    """A format that does not count as part of a longer run of bytes, such as a checksum."""
+    before = rf"(?<!\b{_HEX}[:-])(?<!\b{_HEX}{{2}}[:-])"
+    after = rf"(?![:-]{_HEX}{{1,2}}\b|\.\d)"
+    return _format(kind, twin, value, before, after)
+
+
 def _date(layout: str, least_day: int = 1) -> Format:
     """Dates in one layout. Where its length varies, a date's twin is one of the same length.
 
@@ -171,9 +230,14 @@ def _date(layout: str, least_day: int = 1) -> Format:
     return Format("date", re.compile(pattern, re.ASCII), twin)
 
 
-_LABEL = "[A-Za-z0-9-]{1,63}"
+# The accented Latin and the Cyrillic letters.
+_OTHER_LETTERS = r"À-ÖØ-öø-ž\u0400-\u045f"
+_LABEL = f"[A-Za-z0-9{_OTHER_LETTERS}-]{{1,63}}"
 _DOMAIN = rf"(?P<domain>{_LABEL}(?:\.{_LABEL}){{0,8}})\.(?P<top>[A-Za-z]{{2,24}})"
-_EMAIL = r"(?P<name>[\w.%+-]{1,64})@" + _DOMAIN
+_EMAIL = rf"(?P<name>[\w{_OTHER_LETTERS}.%+-]{{1,64}})@{_DOMAIN}"
+_HEX = "[0-9A-Fa-f]"
+_IPV6 = rf"(?=[A-Fa-f:]{{0,38}}\d){_HEX}{{1,4}}(?:::?{_HEX}{{1,4}}){{2,7}}(?:::)?"
+_MAC = rf"(?=[A-Fa-f:-]{{0,16}}\d){_HEX}{{2}}(?P<gap>[:-])(?:{_HEX}{{2}}(?P=gap)){{4}}{_HEX}{{2}}"
 _GROUPED_CARD = r"\d{4}(?P<gap>[ -])(?:\d{6}|\d{4}(?P=gap)\d{4})(?P=gap)\d{4,5}"
 _CARD = rf"\d{{16}}|[2-6]\d{{12,18}}|{_GROUPED_CARD}"
 _IBAN = r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d[A-Z0-9]{0,2})?)"
@@ -181,23 +245,31 @@ _AREA_CODE = r"(?:\(\d{3}\) ?|\d{3}[.-])"
 _AMERICAN_PHONE = r"(?:\+?1[ .-]?)?" + _AREA_CODE + r"\d{3}[ .-]\d{4}|\+1(?: ?\d{3}){2} ?\d{4}"
 _INTERNATIONAL_PHONE = r"\+[2-9]\d{0,2}(?: ?\(\d{1,4}\))?(?:[ .-]?\d){6,12}"
 _SECRET_NAME = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?"""
+# How the access tokens of common services begin.
+_TOKEN_PREFIX = "(?:Bearer |gh[oprsu]_|glpat-|xox[abp]-|[rs]k_(?:live|test)_)"
 
 # Where matches overlap, the earlier format wins.
 FORMATS = (
     _format("email", _email, _EMAIL),
     _format("credential", _credential, "[A-Z0-9]{16}", before="A[KS]IA"),
     _format("credential", _credential, r"(?=[\w+/-]{0,255}\d)[\w+/-]{8,256}", before=_SECRET_NAME),
+    _format("credential", _credential, r"(?=[\w-]{0,255}\d)[\w-]{16,256}", before=_TOKEN_PREFIX),
     _format("iban", _iban, _IBAN),
+    _hex_groups("ip_address", _ipv6_address, _IPV6),
+    _hex_groups("mac_address", _mac_address, _MAC),
     _number("phone", _american_phone, _AMERICAN_PHONE),
     _number("ip_address", _ip_address, r"\d{1,3}(?:\.\d{1,3}){3}"),
     _number("phone", _international_phone, _INTERNATIONAL_PHONE),
     _number("card", _card, _CARD),
+    _number("phone", _american_phone, r"[2-9]\d\d [2-9]\d\d[ .-]\d{4}"),
     _number("social_security", _social_security, r"\d{3}-\d\d-\d{4}"),
     _date("{year}-{month:02}-{day:02}"),
     _date("{year}/{month:02}/{day:02}"),
     _date("{day:02}.{month:02}.{year}"),
     _date("{month:02}/{day:02}/{year}"),
     _date("{day:02}/{month:02}/{year}", least_day=13),
+    _date("{month:02}-{day:02}-{year}"),
+    _date("{day:02}-{month:02}-{year}", least_day=13),
     _date("{day}.{month}.{year}"),
     _date("{month}/{day}/{year}"),
     _date("{name} {day}, {year}"),

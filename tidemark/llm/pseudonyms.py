@@ -1,6 +1,6 @@
 """Replace personal data by look-alikes that keep their format and their links.
 
-Mail addresses, phone, card, bank account and social security numbers, IPv4 addresses, dates and
+Mail, IP and MAC addresses, phone, card, bank account and social security numbers, dates and
 credentials are validated and then permuted within their format under a secret key. Equal values get
 equal pseudonyms in all documents and different values different ones, with no table of values and
 no shuffle. Whoever holds the key can undo the change, so the result is pseudonymous and not
@@ -26,11 +26,16 @@ _LINE_WITH_CLUE = re.compile(rf"(?m)^[^\n]*?(?:{CLUE})[^\n]*")
 def _twins(line: str, permute: Permutation) -> Iterator[tuple[int, int, str, str]]:
     claimed = bytearray(len(line))
     for kind, pattern, twin_of in FORMATS:
-        for found in pattern.finditer(line):
-            start, end = found.span("value")
-            if not any(claimed[start:end]) and (twin := twin_of(found, permute)):
-                claimed[start:end] = b"\1" * (end - start)
-                yield start, end, kind, twin
+        at = 0
+        while found := pattern.search(line, at):
+            start, twin = found.start("value"), twin_of(found, permute)
+            if twin and not any(claimed[start : start + len(twin)]):
+                at = start + len(twin)
+                claimed[start:at] = b"\1" * len(twin)
+                yield start, at, kind, twin
+            else:
+                # A valid value may start within a match that is none.
+                at = found.start() + 1
 
 
 def _rewritten(text: str, permute: Permutation) -> tuple[str | None, list]:
@@ -69,5 +74,9 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
 
 
 def restore(docs: DataFrame, key: bytes) -> DataFrame:
-    """Undo :func:`pseudonymise` with the same key."""
+    """Undo :func:`pseudonymise` with the same key.
+
+    Values are found anew. A card or account number that adjoins further groups of digits does not
+    come back if its twin happens to pass the check together with those.
+    """
     return _permute_values(docs, Permutation(key, backwards=True))
