@@ -24,10 +24,12 @@ def junk(seed: int) -> str:
     return kinds[seed % len(kinds)]
 
 
+TRAINING_TEXTS = [*map(prose, range(100, 400)), *map(junk, range(60))]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
-    texts = [*map(prose, range(100, 400)), *map(junk, range(60))]
-    return train_quality_model(corpus(spark, numbered(texts)), max_examples=250)
+    return train_quality_model(corpus(spark, numbered(TRAINING_TEXTS)), max_examples=250)
 
 
 def test_verdicts_agree_with_labels_that_the_model_never_saw(spark):
@@ -43,6 +45,12 @@ def test_the_scorer_holds_on_new_documents(spark, model):
     assert sorted(row.doc_id for row in kept) == list(range(40))
 
 
+def test_a_large_group_of_copies_does_not_change_the_scorer(spark, model):
+    docs = corpus(spark, numbered(TRAINING_TEXTS + [junk(1)] * 180))
+    flooded = train_quality_model(docs, max_examples=250)
+    assert (flooded.scorer.weights == model.scorer.weights).all()
+
+
 def test_accuracies_are_recovered_from_votes_alone():
     rng, shares = np.random.default_rng(1), np.array([0.7, 0.2, 0.1])
     accuracy = np.array(

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from tests.llm.support import with_clashing_columns
+from tidemark.llm.linear import training_sample
 from tidemark.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, train_url_model
 
 LABELLED = "url string, blocked boolean"
@@ -38,6 +39,13 @@ def test_the_model_learns_from_hosts_and_paths_and_holds_on_unseen_urls(spark, m
     assert {row.rule for row in judged} == {None}
 
 
+def test_copies_of_the_first_url_drawn_do_not_change_the_model(spark, model):
+    rows = labelled_urls(1, 900)
+    first = training_sample(spark.createDataFrame(rows, LABELLED), 900, 300).orderBy("draw").first()
+    flooded = train_url_model(spark.createDataFrame(rows + [first[:2]] * 450, LABELLED), 300)
+    assert (flooded.weights == model.weights).all()
+
+
 def test_urls_are_split_and_the_longest_rule_overrides_the_model(spark, model):
     expected = {
         "http://A.Example.COM/en/x?q=/#f": ("a.example.com", "/en/x", "example.com/en/", BLOCK),

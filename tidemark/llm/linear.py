@@ -71,9 +71,12 @@ def _descend(vectors: Sequence[SparseVector], targets: Sequence[float], size: in
 
 
 def training_sample(rows: DataFrame, total: int, most: int) -> DataFrame:
-    """Draw about ``most`` of the ``total`` rows by their hash, which is added as ``draw``."""
+    """Draw about ``most`` of the ``total`` distinct rows by their hash, which is added as ``draw``.
+
+    A repeated row is drawn once at most, so no group of copies crowds out the other rows.
+    """
     drawn = rows.withColumn("draw", F.pmod(F.xxhash64(*rows.columns), F.lit(_DRAWS)))
-    return drawn.where(F.col("draw") < _DRAWS * most // max(total, most))
+    return drawn.where(F.col("draw") < _DRAWS * most // max(total, most)).distinct()
 
 
 def fit(

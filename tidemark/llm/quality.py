@@ -48,22 +48,21 @@ def train_quality_model(docs: DataFrame, max_examples: int = MAX_EXAMPLES) -> Qu
 
     The label model sees the votes on every distinct text, so that no group of copies sways it; one
     count per pattern of votes is collected. The scorer is fitted on at most ``max_examples``
-    documents, chosen by hash. Trained on no rows, it gives every text with a word one half.
+    distinct texts, chosen by hash. Trained on no rows, it gives every text with a word one half.
     """
     content = whole_text().cast("binary")
     votes = per_row(votes_on, "array<tinyint>", content).alias("votes")
     tally = (
         docs.select(votes, F.xxhash64(content).alias("text_hash"))
         .groupBy("votes")
-        .agg(F.count_distinct("text_hash").alias("texts"), F.count("*").alias("rows"))
+        .agg(F.count_distinct("text_hash").alias("texts"))
         .collect()
     )
     tally.sort()
     patterns = np.array([row.votes for row in tally]).reshape(-1, len(LABELLERS))
     labellers = fit_label_model(patterns, np.array([row.texts for row in tally]))
 
-    total = sum(row.rows for row in tally)
-    sample = training_sample(docs.select("doc_id", "text"), total, max_examples)
+    sample = training_sample(docs.select("text"), sum(row.texts for row in tally), max_examples)
     label = per_row(lambda text: labellers.posterior(np.array(votes_on(text))), "double", content)
     scorer = fit(sample, max_examples, _features, [content], label, _BAGS << _BITS)
     return QualityModel(labellers, scorer)

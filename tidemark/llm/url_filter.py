@@ -60,11 +60,12 @@ def _model_inputs() -> list[Column]:
 def train_url_model(labelled: DataFrame, max_examples: int = 10_000) -> LinearModel:
     """Learn the chance that a URL is unwanted from a table of ``url`` and boolean ``blocked``.
 
-    At most ``max_examples`` rows are used, chosen by hash. Rows with a null are left out. A model
-    that had no rows to learn from blocks nothing.
+    At most ``max_examples`` distinct rows are used, chosen by hash. Rows with a null are left out.
+    A model that had no rows to learn from blocks nothing.
     """
     known = labelled.select("url", "blocked").dropna()
-    sample = training_sample(known, known.count(), max_examples)
+    total = known.select(F.xxhash64("url", "blocked")).distinct().count()
+    sample = training_sample(known, total, max_examples)
     return fit(sample, max_examples, _features, _model_inputs(), F.col("blocked"), 2 << _BITS)
 
 
