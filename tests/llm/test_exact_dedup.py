@@ -17,7 +17,12 @@ from tests.llm.support import (
     prose,
 )
 from tests.support import assert_same_rows, sample_dir
-from tidemark.llm.exact_dedup import drop_exact_copies, find_exact_copies, frequent_winners
+from tidemark.llm.exact_dedup import (
+    drop_exact_copies,
+    find_exact_copies,
+    frequent_winners,
+    stored_digests,
+)
 from tidemark.llm.queries import EXACT_COPY_GROUPS_SQL, exact_copy_groups
 
 # A third are one text, and the others come in pairs.
@@ -31,10 +36,22 @@ def test_the_sample_matches_sql_without_any_python_task(spark):
 
 
 def test_a_small_summary_finds_the_hot_text_and_counts_it_exactly(spark):
-    digests = corpus(spark, SKEWED).select("doc_id", F.sha2("text", 256).alias("text_sha256"))
+    digests = stored_digests(corpus(spark, SKEWED))
     winners = frequent_winners(digests.repartition(5), counters=4).collect()
     assert len(winners) <= 4
-    assert (sha256(b"hot").hexdigest(), 597, 200) in map(tuple, winners)
+    assert (sha256(b"hot").hexdigest(), 597, 200) in [winner[:3] for winner in winners]
+
+
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_the_repeats_of_a_winning_row_stay_spread_over_the_tasks(spark, doc_id):
+    docs = corpus(spark, [(doc_id, "hot", "web")] * 300).repartition(5)
+    verdicts = find_exact_copies(docs).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row[1:4] for row in verdicts) == {
+        (doc_id, 300, True): 1,
+        (doc_id, 300, False): 299,
+    }
+    assert len({row.task for row in verdicts}) == 5
+    assert drop_exact_copies(docs).collect() == [(doc_id, "hot", "web")]
 
 
 @pytest.mark.parametrize("counters", [4, 10_000])

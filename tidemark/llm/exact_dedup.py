@@ -26,31 +26,32 @@ def _place_among_copies() -> Column:
     return F.row_number().over(copies.orderBy(F.desc_nulls_last("doc_id")))
 
 
+def stored_digests(docs: DataFrame) -> DataFrame:
+    """Store each row's ``doc_id``, ``text_sha256`` and a ``row_no`` that tells repeats apart."""
+    row_no = F.monotonically_increasing_id().alias("row_no")
+    return checkpointed(docs.select("doc_id", _digest(), row_no))
+
+
 def frequent_winners(digests: DataFrame, counters: int = COUNTERS) -> DataFrame:
-    """Return ``text_sha256``, ``keep_id`` and ``group_size`` of at most ``counters`` texts.
+    """Return ``text_sha256``, ``keep_id``, ``group_size`` and ``keep_row`` of the frequent texts.
 
-    Every repeated text that holds more than one in ``counters`` rows is among them.
+    There are at most ``counters`` of them. Every repeated text that holds more than one in
+    ``counters`` of the :func:`stored_digests` is among them.
     """
     item = F.xxhash64("text_sha256")
     items = digests.select(item.alias("item")).coalesce(_MAX_SUMMARIES)
     # Spark's frequent-items aggregate is the mergeable Misra-Gries summary.
     summary = items.freqItems(["item"], 1 / counters)
     candidates = summary.select(F.explode("item_freqItems").alias("candidate"))
+    keep_row = F.coalesce(F.max_by("row_no", "doc_id"), F.max("row_no")).alias("keep_row")
     return checkpointed(
         digests.join(F.broadcast(candidates), item == F.col("candidate"), "left_semi")
         .groupBy("text_sha256")
-        .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+        .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"), keep_row)
         .where(F.col("group_size") > 1)
     )
 
 
-def _split_off_losers(rows: DataFrame, winners: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Separate, without a shuffle, the rows that lose to a frequent winner from all others."""
-    marked = rows.join(F.broadcast(winners), "text_sha256", "left")
-    lost = F.isnotnull("group_size") & ~F.col("doc_id").eqNullSafe(F.col("keep_id"))
-    return marked.where(lost), marked.where(~lost)
-
-
 def find_exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """Give every row its ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
@@ -58,22 +59,25 @@ def find_exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     id is kept; a null id loses to any other. Exactly one row of a group is kept even if the
     winning row is repeated. Other columns are ignored, and no rows give no rows.
     """
-    digests = checkpointed(docs.select("doc_id", _digest()))
-    lost, others = _split_off_losers(digests, frequent_winners(digests, counters))
-    copies = Window.partitionBy("text_sha256")
-    ranked = others.withColumns(
+    digests = stored_digests(docs)
+    marked = digests.join(F.broadcast(frequent_winners(digests, counters)), "text_sha256", "left")
+    is_frequent, copies = F.isnotnull("group_size"), Window.partitionBy("text_sha256")
+    settled = marked.where(is_frequent).withColumn("kept", F.col("row_no") == F.col("keep_row"))
+    ranked = marked.where(~is_frequent).withColumns(
         {
             "keep_id": F.max("doc_id").over(copies),
-            "group_size": F.coalesce("group_size", F.count("*").over(copies)),
+            "group_size": F.count("*").over(copies),
             "kept": _place_among_copies() == 1,
         }
     )
-    verdicts = ranked.unionByName(lost.withColumn("kept", F.lit(False)))
+    verdicts = ranked.unionByName(settled)
     return verdicts.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def drop_exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """Return the rows that :func:`find_exact_copies` keeps, with all their columns unchanged."""
-    winners = frequent_winners(checkpointed(docs.select("doc_id", _digest())), counters)
-    _, others = _split_off_losers(docs.select(whole_row(), "doc_id", _digest()), winners)
+    winners = F.broadcast(frequent_winners(stored_digests(docs), counters))
+    marked = docs.select(whole_row(), "doc_id", _digest()).join(winners, "text_sha256", "left")
+    others = marked.where(F.isnull("group_size") | F.equal_null("doc_id", "keep_id"))
+    # Spark applies this limit before the shuffle too, so a repeated winner leaves each task once.
     return others.withColumn("place", _place_among_copies()).where("place = 1").select("row.*")
