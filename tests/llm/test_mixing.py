@@ -75,6 +75,16 @@ def test_schedules_go_to_sources_by_code_point_with_null_last(spark):
     assert [row.target for row in sorted(plan.collect())] == pytest.approx([80, 60, 40, 20])
 
 
+def test_thousands_of_sources_are_ranked_and_reshared_across_tasks(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    sizes = {f"site{number}": 3_000 // (number + 1) for number in range(4_000)}
+    weights = {source: (5, 2, 1)[place % 3] for place, source in enumerate(sorted(sizes))}
+    documents = [(n, "w " * size, source) for n, (source, size) in enumerate(sizes.items())]
+    plan = plan_mix(corpus(spark, documents), Curriculum([(5, 5), (2, 2), (1, 1)], 1.5, 2))
+    targets = {row.source: row.target for row in plan.collect()}
+    assert targets == pytest.approx(plain_targets(sizes, weights, 1.5, 2))
+
+
 def test_odd_rows(spark):
     everything_twice = Curriculum([(1, 2), (3, 0)], volume=5, max_epochs=2)
     plan = plan_mix(odd_corpus(spark), everything_twice).select("doc_id", "source", "taken")

@@ -11,11 +11,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.corpus import bind, whole_row, whole_text
-from tidemark.llm.running_totals import lane_totals, with_amount_before
+from tidemark.llm.running_totals import lane_totals, with_amount_before, with_rank
 from tidemark.scratch import checkpointed
 from tidemark.session import shuffle_tasks
 
@@ -78,40 +78,45 @@ def _time_of(demand: Column, rates: Column, integrals: Column) -> Column:
     return bind(F.size(F.filter(integrals, lambda reached: reached < demand)) - 1, within)
 
 
-def _schedule_number(curriculum: Curriculum) -> Column:
-    source = F.col("group.source")
-    if isinstance(curriculum.schedules, Mapping):
-        names = enumerate(curriculum.schedules)
-        return F.coalesce(*[F.when(source.eqNullSafe(name), number) for number, name in names])
-    place = F.row_number().over(Window.orderBy(source.asc_nulls_last()))
-    return (place - 1) % len(curriculum.schedules)
+def _scheduled_sources(lanes: DataFrame, curriculum: Curriculum) -> DataFrame:
+    """One row per source with its ``source_size`` and the number of its ``schedule``, if any."""
+    sources = lanes.groupBy("group").agg(F.sum("amount").alias("source_size"))
+    source, schedules = F.col("group.source"), curriculum.schedules
+    if isinstance(schedules, Mapping):
+        numbers = [F.when(source.eqNullSafe(name), number) for number, name in enumerate(schedules)]
+        return checkpointed(sources.withColumn("schedule", F.coalesce(*numbers)))
+    ranked = with_rank(sources, F.struct(source.isNull(), source))
+    in_turn = (F.col("rank") % len(schedules)).cast("int")
+    return checkpointed(ranked.withColumn("schedule", in_turn).drop("rank"))
 
 
-def _targets(lanes: DataFrame, curriculum: Curriculum) -> DataFrame:
-    """One row per source with its ``schedule``, ``source_size`` and ``target``.
+def _targets(sources: DataFrame, curriculum: Curriculum) -> tuple[Column, np.ndarray]:
+    """Return a source's target in words, and the sum of the targets under each schedule.
 
-    Sources reach their limits in the order of limit over weight. For each, the words per unit of
-    weight are worked out as if just those before it were full; the greatest such level is right.
+    The *level*, in words per unit of weight, is raised by what the full sources cannot give until
+    no further source fills up. A step collects two rows per schedule, however many sources there
+    are, and only whole numbers, whose sums do not depend on the order of the tasks.
     """
-    totals = _integrals(curriculum.weights)[:, -1]
-    sources = (
-        lanes.groupBy("group")
-        .agg(F.sum("amount").alias("source_size"))
-        .withColumn("schedule", _schedule_number(curriculum))
-        .withColumn("weight", F.get(F.lit(totals.tolist()), "schedule"))
-    )
-    size, weight = F.col("source_size"), F.col("weight")
-    limit = F.when(weight.isNotNull(), size * curriculum.max_epochs).otherwise(0)
-    everything = Window.partitionBy()
-    so_far = Window.orderBy(limit / weight, "group")
-    from_here = Window.orderBy((limit / weight).desc(), F.desc("group"))
-    left = F.sum(size).over(everything) * curriculum.volume - (F.sum(limit).over(so_far) - limit)
-    target = F.least(limit, F.max("level").over(everything) * weight)
-    return checkpointed(
-        sources.withColumn("level", left / F.sum(weight).over(from_here)).select(
-            "group", "schedule", size, target.alias("target")
+    weights = _integrals(curriculum.weights)[:, -1]
+    weight = F.get(F.lit(weights.tolist()), "schedule")
+    limit = F.when(weight.isNotNull(), F.col("source_size") * curriculum.max_epochs).otherwise(0)
+    level = 0.0
+    while True:
+        tally = sources.groupBy("schedule", limit <= level * weight).agg(
+            F.count("*"), F.sum("source_size")
         )
-    )
+        words, given, open_weights = 0, np.zeros_like(weights), np.zeros_like(weights)
+        for schedule, is_full, count, size in tally.collect():
+            words += size
+            if is_full:
+                given[schedule] = size * curriculum.max_epochs
+            elif schedule is not None:
+                open_weights[schedule] = count * weights[schedule]
+        left = words * curriculum.volume - given.sum()
+        raised = float(left / open_weights.sum()) if open_weights.any() else level
+        if raised <= level:
+            return F.least(limit, level * weight), given + level * open_weights
+        level = raised
 
 
 def _sized(docs: DataFrame, *carried: Column | str) -> DataFrame:
@@ -128,12 +133,12 @@ def _sized(docs: DataFrame, *carried: Column | str) -> DataFrame:
 def _with_positions(sized: DataFrame, curriculum: Curriculum) -> DataFrame:
     """Add the source's figures to each row, and the ``positions`` at which the mix takes it."""
     lanes = checkpointed(lane_totals(sized))
-    sources = _targets(lanes, curriculum)
+    sources = _scheduled_sources(lanes, curriculum)
+    source_target, words_per_schedule = _targets(sources, curriculum)
+    sources = sources.withColumn("target", source_target)
     integrals = _integrals(curriculum.weights)
     shapes, shares = curriculum.weights / integrals[:, -1:], integrals / integrals[:, -1:]
-    total_rates = np.zeros(shapes.shape[1])
-    for number, words in sorted(sources.dropna().groupBy("schedule").sum("target").collect()):
-        total_rates += words * shapes[number]
+    total_rates = words_per_schedule @ shapes
 
     size, target, schedule = F.col("amount"), F.col("target"), F.col("schedule")
 
@@ -145,7 +150,7 @@ def _with_positions(sized: DataFrame, curriculum: Curriculum) -> DataFrame:
     middles = F.transform(epochs, lambda n: n * F.col("source_size") + F.col("before") + size / 2)
     due = F.filter(middles, lambda middle: (size > 0) & (middle <= target))
     positions = F.transform(F.transform(due, lambda middle: middle / target), position)
-    placed = with_amount_before(sized, lanes.join(sources, "group"))
+    placed = with_amount_before(sized, lanes.join(sources.hint("shuffle_merge"), "group"))
     return placed.withColumn("positions", positions)
 
 

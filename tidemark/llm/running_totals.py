@@ -8,6 +8,9 @@ no task sorts more than a lane.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tidemark.llm.corpus import whole_row
+from tidemark.scratch import checkpointed
+
 
 def _amount_before(window: WindowSpec) -> Column:
     so_far = F.sum("amount").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -32,3 +35,13 @@ def with_amount_before(rows: DataFrame, lanes: DataFrame) -> DataFrame:
         .withColumn("before", F.col("lane_start") + within_lane)
         .drop("lane", "lane_start")
     )
+
+
+def with_rank(rows: DataFrame, key: Column) -> DataFrame:
+    """Add each row's ``rank``, from zero, by a unique ``key``. Ranges of the key are the lanes."""
+    keyed = rows.select(whole_row(), key.alias("draw")).repartitionByRange("draw")
+    # The ranges come from a sample, so they are stored before two steps rely on them.
+    ranged = checkpointed(
+        keyed.withColumns({"group": F.lit(0), "lane": F.spark_partition_id(), "amount": F.lit(1)})
+    )
+    return with_amount_before(ranged, lane_totals(ranged)).selectExpr("row.*", "before AS rank")
