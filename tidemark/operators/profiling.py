@@ -1,13 +1,18 @@
 """Profiles of the values in a table's columns."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.general import quoted
+from tidemark.scratch import checkpointed
+from tidemark.session import settings_applied, shuffle_tasks
 from tidemark.sources.tables import literal_table
 
+VALUES_SETTING = "spark.tidemark.valuesPerTask"
+
 
 def count_nulls(table: DataFrame) -> DataFrame:
     """Return one row that holds, under each column's name, its number of nulls."""
@@ -18,7 +23,7 @@ def profile_columns(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count each column's nulls, empty and distinct values, and find its most frequent value.
 
     Values are compared as text, and a tie goes to the first in code point order. All columns share
-    one scan and one aggregation by value.
+    one scan of their values and one aggregation by value. The profile is computed at once.
     """
     value, rows = F.col("value"), F.col("rows")
     # These give every column a profile even if the table is empty.
@@ -27,7 +32,7 @@ def profile_columns(table: DataFrame, columns: Sequence[str]) -> DataFrame:
         [{"column_name": name, "rows": 0} for name in columns],
         "column_name string, value string, rows bigint",
     )
-    return (
+    profile = (
         _value_counts(table, columns)
         .unionByName(no_rows)
         .groupBy("column_name")
@@ -40,12 +45,14 @@ def profile_columns(table: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.coalesce(-_most_frequent()["negated_rows"], F.lit(0)).alias("top_count"),
         )
     )
+    return _in_bounded_tasks(profile, table, columns)
 
 
 def spelling_variants(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """List the values that differ from a more frequent one only in case or outer white space.
 
     Metrics compare text exactly, so each such variant splits a group or fails the level check.
+    The list is computed at once.
     """
     value, rows = F.col("value"), F.col("rows")
     family = ["column_name", "folded"]
@@ -55,7 +62,7 @@ def spelling_variants(table: DataFrame, columns: Sequence[str]) -> DataFrame:
         .withColumn("folded", F.coalesce(F.lower(F.btrim(value, F.lit(" \t\r\n"))), F.lit("")))
     )
     usual = counts.groupBy(*family).agg(_most_frequent().alias("usual"))
-    return (
+    variants = (
         counts.join(usual, family)
         .filter(value != F.col("usual.value"))
         .select(
@@ -66,6 +73,27 @@ def spelling_variants(table: DataFrame, columns: Sequence[str]) -> DataFrame:
             (-F.col("usual.negated_rows")).alias("usual_logs"),
         )
     )
+    return _in_bounded_tasks(variants, table, columns)
+
+
+def _in_bounded_tasks(result: DataFrame, table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Compute a result of value counts in as many tasks as the size of ``table`` calls for.
+
+    A task holds every distinct value that it meets, and ids take many times their compressed size
+    there. Spark sizes its tasks by compressed bytes, so here their number follows the rows. The
+    result is checkpointed because a lazy one would be planned after the settings are put back.
+    """
+    spark = table.sparkSession
+    values_per_task = int(spark.conf.get(VALUES_SETTING, "4000000"))
+    tasks = math.ceil(table.count() * len(columns) / values_per_task)
+    settings = {
+        "spark.sql.files.minPartitionNum": max(tasks, spark.sparkContext.defaultParallelism),
+        "spark.sql.shuffle.partitions": max(tasks, shuffle_tasks(spark)),
+        # Keeps Spark from merging the shuffle's partitions into large tasks again.
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 2 * values_per_task,
+    }
+    with settings_applied(spark, settings):
+        return checkpointed(result)
 
 
 def _value_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
