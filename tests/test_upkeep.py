@@ -110,3 +110,29 @@ def test_no_file_keeps_an_erased_row(spark, tmp_path, monkeypatch, dies_first):
     assert data_files(f"{table.path}/delivery_date={MAR_3}") == untouched
     assert rows_of(upkeep.erase_users(table, users)) == settled
     assert data_files(table.path) == files
+
+
+@pytest.mark.parametrize(
+    ("erased", "report"),
+    [
+        ([7, 7, None], [(None, 3, 2, 1, 1), (MAR_1, 1, 1, 1, 0), (MAR_2, 1, 0, 0, 1)]),
+        ([7, 8], [(None, 3, 3, 2, 0), (MAR_1, 1, 1, 1, 0), (MAR_2, 1, 0, 0, 1)]),
+        ([7, 8, 9], [(None, 3, 3, 2, 0), (MAR_1, 1, 1, 1, 0), (MAR_2, 1, 1, 1, 0)]),
+    ],
+)
+def test_an_erasure_covers_undated_rows_and_may_leave_nothing(spark, tmp_path, erased, report):
+    undated = [log_row(received_at=None, user_id=n) for n in (7, 7, 8)]
+    rows = [*undated, log_row(user_id=7), log_row(f"{MAR_2}T10:00:00", user_id=9)]
+    table = upkeep.store_by_delivery(frame(spark, "app_logs", rows), str(tmp_path / "logs"))
+    users = frame(spark, "app_users", [{"user_id": n} for n in erased])
+    assert rows_of(upkeep.erase_users(table, users)) == report
+    kept = frame(spark, "app_logs", [row for row in rows if row["user_id"] not in erased])
+    assert rows_of(table.read().drop("delivery_date")) == rows_of(kept)
+
+
+def test_dates_from_wrong_clocks_keep_their_other_rows(spark, tmp_path):
+    days = [date(1, 1, 1), date(1582, 10, 10), date(1969, 12, 31), date(9999, 12, 31)]
+    rows = [log_row(f"{day}T10:00:00", user_id=n) for day in days for n in (1, 7)]
+    table = upkeep.store_by_delivery(frame(spark, "app_logs", rows), str(tmp_path / "logs"))
+    report = upkeep.erase_users(table, spark.range(7, 8).toDF("user_id"))
+    assert rows_of(report) == [(day, 2, 1, 1, 1) for day in days]

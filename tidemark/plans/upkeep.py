@@ -10,10 +10,17 @@ from tidemark.operators.change_feed import is_delete
 from tidemark.operators.joins import lookup_join
 from tidemark.operators.selection import with_event_time
 from tidemark.scratch import checkpointed
+from tidemark.session import settings_applied
 from tidemark.sinks.dated import FILE_BYTES, DatedTable, Folder
 from tidemark.sinks.tables import gathered_by
 from tidemark.sources.tables import literal_table
 
+# With these, Spark takes a count per folder from the Parquet footers. Only its V2 reader can.
+_FOOTER_COUNTS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
 
 def open_table(spark: SparkSession, path: str) -> DatedTable:
     """Open an existing Parquet table that is in folders by one date column."""
@@ -107,7 +114,8 @@ def erase_users(table: DatedTable, users: DataFrame) -> DataFrame:
         {row[day]: folders[row[day]] for row in affected},
         lambda rows: lookup_join(rows, users, ["user_id"], "left_anti"),
     )
-    after = table.read().groupBy(day).agg(F.count("*").alias("rows_after"))
-    counts = before.unionByName(after, allowMissingColumns=True)
-    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in counts.columns[1:]]
-    return checkpointed(counts.groupBy(day).agg(*totals))
+    with settings_applied(table.spark, _FOOTER_COUNTS):
+        after = table.read().groupBy(day).agg(F.count("*").alias("rows_after"))
+        counts = before.unionByName(after, allowMissingColumns=True)
+        totals = [F.zeroifnull(F.sum(name)).alias(name) for name in counts.columns[1:]]
+        return checkpointed(counts.groupBy(day).agg(*totals))

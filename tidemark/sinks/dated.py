@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import storage
@@ -89,10 +89,12 @@ class DatedTable:
         if not note["dates"]:
             return
         copy, nothing = self._copy(), empty_table(self.spark, self.schema)
-        filled = {name for (name,) in copy.select(self._folder_name()).distinct().collect()}
         by_file = copy.repartitionById(note["writers"], F.col("writer")).drop("writer")
-        replace_partitions(by_file, self.path, self.date_column)
-        for name in set(note["dates"]) - filled:
+        # The write itself tells which dates still have rows, so the copy is read only once.
+        written = Observation()
+        rows = by_file.observe(written, self._folder_names().alias("filled"))
+        replace_partitions(rows, self.path, self.date_column)
+        for name in set(note["dates"]) - set(written.get["filled"]):
             nothing.write.parquet(f"{self.path}/{self.date_column}={name}", mode="overwrite")
         self._save_note([], 0)
         nothing.write.parquet(self._copy_path, mode="overwrite")
@@ -100,6 +102,12 @@ class DatedTable:
     def _folder_name(self) -> Column:
         return F.coalesce(quoted(self.date_column).cast("string"), F.lit(_UNDATED))
 
+    def _folder_names(self) -> Column:
+        """Aggregate rows into their distinct folder names, formatting each date only once."""
+        day = quoted(self.date_column)
+        dated = F.collect_set(day).cast("array<string>")
+        return F.when(F.bool_or(day.isNull()), F.array_append(dated, _UNDATED)).otherwise(dated)
+
     def _copy(self) -> DataFrame:
         return self.spark.read.schema(f"{self._columns}, writer int").parquet(self._copy_path)
 
