@@ -57,6 +57,11 @@ def test_requests_and_activity_take_one_plain_pass(spark, awkward_dir, logs, pla
     assert "Expand" not in plan_of(activity.activity_by_user(logs, users))
 
 
+def test_requests_without_a_flooded_id_take_one_shuffle_and_one_sort(logs, plan_of):
+    plan = plan_of(duplicates.first_per_request(logs))
+    assert (plan.count("Exchange"), plan.count("Sort [")) == (1, 1)
+
+
 @pytest.mark.parametrize("operator", [latency.percentiles, latency.daily_drift])
 def test_exact_ranks_need_one_scan_and_no_global_sort(logs, plan_of, operator):
     plan = plan_of(operator(logs))

@@ -1,9 +1,11 @@
 """Keys that hold a third of all rows, and lookup tables too large to broadcast."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, frame, rows_of
+from tests.support import assert_matches_sql, frame, log_row, rows_of, write_tables
 from tidemark.operators.joins import fits_broadcast, lookup_join
 from tidemark.operators.skew import has_hot_key
 from tidemark.queries.registry import QUERIES, sql_of
@@ -64,3 +66,20 @@ def test_results_are_the_same_without_broadcasts(spark, awkward_dir, setting, na
     setting(THRESHOLD, "-1")
     setting("spark.sql.shuffle.partitions", "8")
     assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, sql_of(name))
+
+
+@pytest.mark.parametrize("flooded", ["a", "other", "", None])
+def test_a_flooded_request_id_is_reduced_like_any_other(spark, tmp_path, flooded):
+    contents = [
+        {},
+        {},
+        {"service": None},
+        {"service": "Auth", "user_id": None},
+        {"service": "A", "received_at": datetime(2025, 3, 2)},
+        {"received_at": datetime(2025, 3, 2)},
+        *[dict.fromkeys(["service", "level", "response_time_ms", "user_id"])] * 2,
+    ]
+    ids = ["a", "A", "a ", "", None, *[flooded] * 30, *[f"req_{n}" for n in range(30)]]
+    logs = [log_row(request_id=name, **content) for name in ids for content in contents]
+    data_dir, name = write_tables(tmp_path, app_logs=logs), "dedupe_requests"
+    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql_of(name))

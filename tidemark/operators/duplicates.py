Shuffle the rows of dedupe_requests once instead of twice

Symptom: dedupe_requests shuffled 308 MB to reduce 0.06 GB of logs.
Evidence: every row was shuffled by content (141 MB) and again by request id (167 MB), although the first step removed under 1% of the 4,046,500 rows and only flooded ids need it.
Fix: ordinary ids take one shuffle and one sort; a sketch over two columns finds the flooded ids, which keep the two combining steps, so that their rows still never meet in one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 712 -> 466 s, shuffle 3.37 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.88 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 705 -> 302 MB; at 6 GB of input CPU 3148 -> 1862 s, shuffle 20.80 -> 9.09 GB, spill 6.92 -> 0.00 GB, read 3.43 -> 5.27 GB, longest task 26 -> 13 s, peak JVM execution memory of a task 1007 -> 201 MB; with hot keys, at 1 GB of input CPU 629 -> 660 s, shuffle 3.35 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.87 GB, longest task 14 -> 23 s, peak JVM execution memory of a task 705 -> 302 MB.

@@ -1,35 +1,40 @@
 """Reducing re-sent log rows to one per request."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.general import nulls_last
+from tidemark.operators.skew import has_hot_key
 from tidemark.sources.tables import LOG_FIELDS
 
 _CONTENT = [name for name in LOG_FIELDS if name != "request_id"]
+_REQUEST = ("request_id", "own_group")
 
 
 def first_per_request(logs: DataFrame) -> DataFrame:
     """Keep the first received row of each request id, ties going to the smallest content.
 
     ``copies`` counts the id's rows and ``variants`` their different contents; more than one variant
-    means that the id was reused. Rows without an id belong to no request and all stay. The logs are
-    read once. The rows of a flooded id never meet in one task: they are shuffled by content and
-    then by id, and combined on the map side both times.
+    means that the id was reused. Rows without an id belong to no request and all stay.
+
+    The rows are shuffled once, by id. Those of a flooded id must not meet in one task, so the call
+    first looks for such ids in two columns. If it finds any, their rows get a scan of their own.
     """
     has_id = F.coalesce(F.col("request_id") != "", F.lit(False))
+    # Rows without an id can only flood a task if they also share their time of arrival.
+    arrival = F.col("received_at").cast("string")
+    keyed = logs.withColumn("flood_key", F.when(has_id, F.col("request_id")).otherwise(arrival))
+    is_flooded = has_hot_key(keyed, ["flood_key"])
+
     # Rows without an id are grouped with their exact copies in one split, and spelled out again.
     own_group = F.when(~has_id, F.struct(*_CONTENT, "received_at", F.spark_partition_id()))
     repeats = F.when(has_id, F.array("copies")).otherwise(
         F.array_repeat(F.lit(1).cast("bigint"), F.col("copies").cast("int"))
     )
-    first = F.min(F.struct("received_at", *nulls_last(*_CONTENT)))
+    rows = keyed.withColumn("own_group", own_group)
     return (
-        logs.withColumn("own_group", own_group)
-        .groupBy(*LOG_FIELDS, "own_group")
-        .agg(F.min("received_at").alias("received_at"), F.count("*").alias("copies"))
-        .groupBy("request_id", "own_group")
-        .agg(first.alias("first"), F.sum("copies").alias("copies"), F.count("*").alias("variants"))
+        _reduced_by_id(rows.filter(~is_flooded))
+        .unionByName(_reduced_by_content_first(rows.filter(is_flooded)))
         .select(
             "request_id",
             *[f"first.{name}" for name in (*_CONTENT, "received_at")],
@@ -37,3 +42,27 @@ def first_per_request(logs: DataFrame) -> DataFrame:
             "variants",
         )
     )
+
+
+def _first() -> Column:
+    return F.min(F.struct("received_at", *nulls_last(*_CONTENT))).alias("first")
+
+
+def _reduced_by_id(rows: DataFrame) -> DataFrame:
+    """The window and the aggregation share one shuffle and one sort."""
+    variant = F.dense_rank().over(Window.partitionBy(*_REQUEST).orderBy(*_CONTENT))
+    return (
+        rows.withColumn("variant", variant.cast("bigint"))
+        .groupBy(*_REQUEST)
+        .agg(_first(), F.count("*").alias("copies"), F.max("variant").alias("variants"))
+    )
+
+
+def _reduced_by_content_first(rows: DataFrame) -> DataFrame:
+    """Shuffle by content and then by id, combining the rows on the map side both times."""
+    return (
+        rows.groupBy(*LOG_FIELDS, "own_group")
+        .agg(F.min("received_at").alias("received_at"), F.count("*").alias("copies"))
+        .groupBy(*_REQUEST)
+        .agg(_first(), F.sum("copies").alias("copies"), F.count("*").alias("variants"))
+    )
