@@ -9,11 +9,13 @@ from pathlib import Path
 import pytest
 
 from tests.support import Outage, break_down, data_files, frame, json_line, rows_of, write_lines
+from tidemark.operators.quality import QualityGate
 from tidemark.plans import incremental
 from tidemark.plans.full_refresh import refresh_service_metrics
 from tidemark.plans.incremental import MetricsJob, read_metrics, run_bounded, run_metrics_job
 from tidemark.plans.ledger import FileLedger
 from tidemark.plans.reports import Outcome
+from tidemark.sources.json_lines import read_lines
 from tidemark.sources.marks import DamagedStateError, load_mark, save_mark
 from tidemark.sources.schemas import LOG_SCHEMA, load_expected_schema
 from tidemark.sources.users import UsersSource
@@ -142,6 +144,48 @@ def test_a_restart_counts_every_row_once(spark, job, monkeypatch, step, reached)
     assert stored_counts(spark, job) == [("auth", 2), ("plus", 2)]
 
 
+def stop_between_the_tables(spark, job: MetricsJob) -> None:
+    with pytest.raises(Outage):
+        run_metrics_job(spark, replace(job, users=break_down))
+
+
+def test_a_restart_reports_odd_lines_as_the_first_attempt_did(spark, job):
+    job = replace(job, gate=QualityGate(max_null_rate=0.5, levels=("INFO", "DEBUG")))
+    save_mark(spark, job.state_path, TEN)
+    nulls = json_line(NOON, service=None, level=None, user_id=None, host="a")
+    outside = [json_line(TEN, response_time_ms=-1), json_line("soon"), json_line(None), "{cut", ""]
+    deliver(job, "a.jsonl", *[json_line(ELEVEN, level="DEBUG")] * 2, nulls, *outside)
+    gone = deliver(job, "gone.jsonl", json_line(TEN))
+    stop_between_the_tables(spark, job)
+    report = document(job.report_path)
+    assert report["dq"] == {
+        "total_rows": 3,
+        "negative_response_time_count": 0,
+        "response_time_over_10s_count": 0,
+        "invalid_level_count": 0,
+        "broken_line_count": 1,
+        "bad_timestamp_count": 2,
+        "null_counts": {"service_nulls": 1, "response_time_ms_nulls": 0},
+    }
+
+    gone.unlink()
+    assert run_metrics_job(spark, job).mark_after == NOON
+    assert document(job.report_path) == report
+    assert stored_counts(spark, job) == [("auth", 2), ("plus", 2), (None, 1)]
+    assert rows_of(FileLedger(spark, job.ledger_path).read().select("records")) == [(6,)]
+
+
+def test_a_record_added_just_after_a_restart_listed_the_files_is_checked(spark, job, monkeypatch):
+    def read_after_a_delivery(*arguments):
+        deliver(job, "a.jsonl", json_line(TEN), json_line(ELEVEN, user_id="1"))
+        return read_lines(*arguments)
+
+    deliver(job, "a.jsonl", json_line(TEN))
+    stop_between_the_tables(spark, job)
+    monkeypatch.setattr("tidemark.plans.ledger.read_lines", read_after_a_delivery)
+    assert run_metrics_job(spark, job).failed_checks == ["schema_ok"]
+
+
 def test_summaries_combine_the_batches_into_all_time_metrics(spark, job, tmp_path):
     job = replace(job, summary_table=str(tmp_path / "summaries"))
     deliver(job, "a.jsonl", json_line(TEN, response_time_ms=2_100, level="ERROR"))
@@ -192,6 +236,16 @@ def test_by_default_a_bounded_run_leaves_the_future_for_later(spark, job):
     assert run_bounded(spark, job, datetime(2999, 1, 1)).measures["total_rows"] == 1
 
 
+def test_an_unchanged_file_is_left_alone_once_only_its_far_future_remains(spark, job):
+    deliver(job, "a.jsonl", *map(json_line, (ELEVEN, "2999-01-01T00:00:00")))
+    ledger = FileLedger(spark, job.ledger_path)
+    ledger.update(job.input_path)
+    assert run_bounded(spark, job).mark_after == ELEVEN
+    entries = data_files(ledger.path)
+    assert run_bounded(spark, job).outcome is Outcome.EMPTY
+    assert data_files(ledger.path) == entries
+
+
 def test_old_files_are_not_opened_but_back_dated_and_grown_ones_are(spark, job):
     old = deliver(job, "old [1] *.jsonl", json_line(TEN, host="a"))
     deliver(job, "growing.jsonl", json_line(TEN))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark import storage
 from tidemark.functions.measures import metric_schema
-from tidemark.functions.times import format_time, is_valid_time
+from tidemark.functions.times import is_valid_time
 from tidemark.operators import sketches
 from tidemark.operators.metrics import metrics_by_service
 from tidemark.operators.quality import DEFAULT_GATE, QualityGate
@@ -92,7 +92,8 @@ def run_metrics_job(spark: SparkSession, job: MetricsJob, until: datetime | None
     if mark and not is_valid_time(mark):
         _log.warning("no row is newer than the malformed mark %r in %s", mark, job.state_path)
     expected = load_expected_schema(spark, job.schema_path)
-    with FileLedger(spark, job.ledger_path).take_in(job.input_path, mark, until) as intake:
+    ledger = FileLedger(spark, job.ledger_path)
+    with ledger.take_in(job.input_path, mark, until, gate=job.gate) as intake:
         _log.info("parsed %s", job.input_path)
         run = _judge(spark, job, intake, mark, expected)
         if run.outcome is Outcome.WRITTEN:
@@ -150,18 +151,12 @@ def _users(spark: SparkSession, job: MetricsJob) -> UsersSource:
 def _judge(
     spark: SparkSession, job: MetricsJob, intake: Intake, mark: str | None, expected: ExpectedSchema
 ) -> Run:
-    """Measure the batch and, unless it is empty, apply the gate and write the report."""
+    """Unless the batch is empty, apply the gate to its measures and write the report."""
     # These never reach a batch, so the report is the only place where they show.
     faults = {"broken_line_count": "broken_lines", "bad_timestamp_count": "bad_time_records"}
     sums = [F.zeroifnull(F.sum(column)).alias(name) for name, column in faults.items()]
-    latest = format_time(F.max("event_time")).alias("latest_time")
-    totals = (
-        intake.batch.agg(*job.gate.measures(), latest)
-        .withColumn("faults", intake.summaries.select(F.struct(*sums)).scalar())
-        .select(*job.gate.measure_names, "faults.*", "latest_time")
-    )
-    measures = totals.first().asDict()
-    latest_time = measures.pop("latest_time")
+    measures = {**intake.measures, **intake.summaries.select(*sums).first().asDict()}
+    latest_time = intake.latest_time
     if not measures["total_rows"]:
         return Run(mark, latest_time, measures)
 

@@ -1,15 +1,16 @@
 """The one pass that a batch job makes over its JSON-lines input."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tidemark.functions.times import time_literal
+from tidemark.functions.times import format_time, time_literal
+from tidemark.operators.quality import DEFAULT_GATE, QualityGate
 from tidemark.operators.records import parse_lines
 from tidemark.operators.schema_drift import observed_fields
 from tidemark.operators.selection import is_after, with_event_time
@@ -26,10 +27,17 @@ _MEASURED = ("service", "level", "response_time_ms", "user_id")
 
 @dataclass(frozen=True)
 class Intake:
-    """The parsed input: the records of the ``batch``, and ``summaries`` per file and shape."""
+    """The parsed input: the records of the ``batch``, and ``summaries`` per file and shape.
+
+    The gate's ``measures`` and ``latest_time`` describe the batch. ``parsed_records`` also counts
+    the records outside it.
+    """
 
     batch: DataFrame
     summaries: DataFrame
+    measures: Mapping[str, int]
+    latest_time: str | None
+    parsed_records: int
 
     def fields(self) -> Iterator[FoundField]:
         """Stream every top-level name in any record, in code point order. There may be millions."""
@@ -44,13 +52,16 @@ class Intake:
 
 @contextmanager
 def take_in(
-    lines: DataFrame, mark: str | None = None, until: datetime | None = None
+    lines: DataFrame,
+    mark: str | None = None,
+    until: datetime | None = None,
+    gate: QualityGate = DEFAULT_GATE,
 ) -> Iterator[Intake]:
     """Parse the lines once into a narrow columnar copy that lasts for the length of the block.
 
     The batch is the records after ``mark`` and not after ``until``. Parsing is the costly part of a
     job, and the copy is a small fraction of the input. It also fixes the batch: lines that arrive
-    during the run cannot reach the metrics unchecked.
+    during the run cannot reach the metrics unchecked. The batch is measured as it is written.
     """
     is_ahead = F.col("event_time") > time_literal(until) if until else F.lit(False)
     is_ahead = F.coalesce(is_ahead, F.lit(False))
@@ -64,7 +75,14 @@ def take_in(
         in_batch.alias("in_batch"),
         *[F.when(in_batch, F.col(name)).alias(name) for name in _MEASURED],
     )
-    with temporary_table(narrow) as stored:
+    written = Observation()
+    measured = narrow.observe(
+        written,
+        *gate.measures("in_batch"),
+        format_time(F.max(F.when(F.col("in_batch"), F.col("event_time")))).alias("latest_time"),
+        F.count_if("is_record").alias("records"),
+    )
+    with temporary_table(measured) as stored:
         # Records that are ahead get a range of times of their own. One from a wrong clock would
         # otherwise make its file seem to reach into every batch until then.
         summaries = stored.groupBy("file_name", "shape", is_ahead.alias("is_ahead")).agg(
@@ -76,4 +94,11 @@ def take_in(
             F.max("event_time").alias("last_time"),
         )
         batch = stored.filter("in_batch").select("event_time", *_MEASURED)
-        yield Intake(batch, summaries.drop("is_ahead"))
+        totals = written.get
+        yield Intake(
+            batch,
+            summaries.drop("is_ahead"),
+            measures={name: totals[name] for name in gate.measure_names},
+            latest_time=totals["latest_time"],
+            parsed_records=totals["records"],
+        )

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import is_valid_time, time_literal
+from tidemark.operators.quality import DEFAULT_GATE, QualityGate
 from tidemark.plans.intake import SUMMARY_SCHEMA, Intake, take_in
 from tidemark.scratch import checkpointed
 from tidemark.sinks.swapped import SwappedTable
@@ -62,31 +63,53 @@ class FileLedger:
         mark: str | None = _END_OF_TIME,
         until: datetime | None = None,
         run_no: int | None = None,
+        gate: QualityGate = DEFAULT_GATE,
     ) -> Iterator[Intake]:
         """Open the files that are new, changed or known to reach into the batch, and enter them.
 
         The intake's summaries cover all files in the folder, opened or not. By default the batch
-        is empty. If no file is opened, the ledger stays as it is.
+        is empty. If no file is opened, the ledger stays as it is. If its entries still describe all
+        opened files, as on a restart, those are not summarised again.
         """
         entries = self._table.read()
-        files = self._compared(entries, landing, _may_hold_batch_rows(mark, until), run_no)
+        files = self._compared(entries, landing, mark, until, run_no)
         due = files.filter("is_due")
-        # One number per file, which is less than Spark's own listing of the folder holds.
-        parts = [part for (part,) in due.select(F.explode("parts")).collect()]
+        # Two numbers per file, which is less than Spark's own listing of the folder holds.
+        opened = due.select("parts", "known_records").collect()
+        parts = [part for file in opened for part in file.parts]
+        known = [file.known_records for file in opened]
         summaries = entries.join(files.filter("NOT is_due"), "file_name", "left_semi")
-        with take_in(read_lines(self.spark, landing, parts), mark, until) as intake:
+        with take_in(read_lines(self.spark, landing, parts), mark, until, gate) as intake:
             if parts:
-                fresh = due.select(*_FILE_COLUMNS).join(intake.summaries, "file_name")
-                self._table.replace(summaries.unionByName(fresh).hint("rebalance"))
+                # The count gives away a file that has grown since the folder was listed.
+                if None not in known and sum(known) == intake.parsed_records:
+                    summaries = entries.join(files, "file_name", "left_semi")
+                else:
+                    fresh = due.select(*_FILE_COLUMNS).join(intake.summaries, "file_name")
+                    summaries = summaries.unionByName(fresh)
+                self._table.replace(summaries.hint("rebalance"))
                 summaries = self._table.read()
             yield replace(intake, summaries=summaries)
 
     def _compared(
-        self, entries: DataFrame, landing: str, reopen: Column, run_no: int | None
+        self,
+        entries: DataFrame,
+        landing: str,
+        mark: str | None,
+        until: datetime | None,
+        run_no: int | None,
     ) -> DataFrame:
-        """List the folder, before any file is read, and flag the files that are due."""
+        """List the folder, before any file is read, and flag the files that are due.
+
+        ``known_records`` is null for a file that needs new entries: it is new or changed, or one of
+        its ranges of times has to be divided at ``until``.
+        """
+        reopen = _may_hold_batch_rows(mark, until)
+        divides = reopen & (F.col("last_time") > time_literal(until or _END_OF_TIME))
         known = entries.groupBy("file_name", "first_run", "last_read_run").agg(
-            F.max("stamp").alias("known_stamp"), F.bool_or(reopen).alias("reopen")
+            F.max("stamp").alias("known_stamp"),
+            F.bool_or(reopen).alias("reopen"),
+            F.when(F.count_if(divides) == 0, F.sum("records")).alias("records"),
         )
         run = F.lit(run_no) if run_no else entries.select(F.max("last_read_run") + 1).scalar()
         changed = ~F.equal_null("stamp", "known_stamp")
@@ -101,6 +124,7 @@ class FileLedger:
                 F.coalesce("first_run", "run").alias("first_run"),
                 F.coalesce(F.when(changed, F.col("run")), "last_read_run").alias("last_read_run"),
                 (changed | F.coalesce("reopen", F.lit(False))).alias("is_due"),
+                F.when(~changed, F.col("records")).alias("known_records"),
             )
         )
 
